@@ -1,0 +1,105 @@
+"""Runs that both update and create: a folder of uploaded sheets, or the table of received rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording, ApplyConfig
+from fondsmith.plans.sheet_run import SheetRun
+from fondsmith.sources import sheets
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.sources.sheets import HEADER_ROW, SHEET_ROW_KEY, SheetFolder
+from fondsmith.sources.uploads import unpacked_uploads
+
+
+def _unusable_lines(lines: DataFrame) -> DataFrame:
+    """Audit entries for what never becomes a row: rejected files and malformed records."""
+    is_header = f"row_no = {HEADER_ROW}"
+    return lines.where(
+        f"if(verdict = 'ok', size(cells) != expected_cells, {is_header})"
+    ).selectExpr(
+        *SHEET_ROW_KEY,
+        "mode",
+        f"if({is_header}, verdict, 'malformed') AS status",
+        """CASE verdict
+            WHEN 'ok' THEN size(cells) || ' cells under a header of ' || expected_cells
+            WHEN 'bad_header' THEN 'the header lacks ' || missing_columns
+            WHEN 'no_mode' THEN 'the path says neither create nor update'
+            ELSE 'the file has no header' END AS reason""",
+    )
+
+
+def apply_folder(spark: SparkSession, config: ApplyConfig) -> DataFrame:
+    """Apply all sheets in a folder as one run; no bad file or row stops it.
+
+    The sheets are staged first, so a restart sees the same input whatever has since happened to
+    the folder. Returns the audit log with each written record: one row per data record, or one row
+    numbered -1 for a file that was rejected whole.
+    """
+    run = Run(spark, config.output_folder, config.run_id)
+    folder = SheetFolder(spark, config.input_folder, config.escaped_names)
+    lines = run.keep("sheet_lines", lambda: sheets.sheet_lines(folder.read_all()))
+    accepted = lines.where("verdict = 'ok'")
+    job = SheetRun(
+        run,
+        Catalogue(spark, config.catalogue_folder),
+        sheets.well_formed_rows(accepted),
+        SHEET_ROW_KEY,
+        config.repository,
+        config.wording,
+    )
+    job.settle_outcomes()
+    of_rows = job.update_audit().unionByName(job.create_audit())
+    stored = run.keep_all(
+        changes=job.updated_records(),
+        new_records=job.new_records(),
+        audit=of_rows.unionByName(run.stamped(_unusable_lines(lines)), allowMissingColumns=True),
+        quarantine=job.refused_rows(of_rows),
+        quarantine_lines=sheets.malformed_rows(accepted),
+        quarantine_files=sheets.rejected_lines(lines),
+    )
+    if config.publish_snapshot:
+        job.publish_all()
+
+    written = stored["changes"].unionByName(stored["new_records"], allowMissingColumns=True)
+    return (
+        stored["audit"]
+        .select(*SHEET_ROW_KEY, "mode", "status")
+        .join(written.select(*SHEET_ROW_KEY, "record_json"), list(SHEET_ROW_KEY), "left")
+    )
+
+
+def apply_template_folder(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Unpack the table of uploads into a folder and apply that, writing change sets and logs."""
+    run = Run.open(spark, output_dir, run_id)
+    inbox = unpacked_uploads(run, Catalogue(spark, data_dir))
+    config = ApplyConfig(
+        catalogue_folder=data_dir,
+        input_folder=inbox.path,
+        output_folder=run.output_dir,
+        run_id=run.run_id,
+        escaped_names=inbox.escaped_names,
+        publish_snapshot=False,
+    )
+    return apply_folder(spark, config)
+
+
+def snapshot_publish(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    repository: int = DEFAULT_REPOSITORY,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Apply all received rows and return the catalogue's next complete snapshot, as published."""
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    rows = catalogue.table("template_row")
+    job = SheetRun(run, catalogue, rows, repository=repository, wording=wording)
+    job.settle_outcomes()
+    run.keep("audit", job.update_audit().unionByName(job.create_audit()))
+    return job.publish_all().select(
+        "source_key", "uri", "origin", "resource_uri", "lock_version", "record_json"
+    )

@@ -1,0 +1,100 @@
+"""Backups taken before records are edited, and the per-record backup files of earlier days."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.json_values import canonical_json
+from fondsmith.functions.uris import file_stem
+from fondsmith.operators.edits import update_rows
+from fondsmith.operators.fetch import fetch_objects, fetch_records
+from fondsmith.operators.parsing import with_json
+from fondsmith.operators.skew import spread
+from fondsmith.operators.staging import staged
+from fondsmith.operators.versions import greatest_per_key
+from fondsmith.sources.backup_files import split_copies
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.sources.snapshots import Snapshots
+
+RECORD_BACKUP = "backup_records"
+OBJECT_BACKUP = "backup_digital_objects"
+
+
+def back_up(run: Run, fetched: DataFrame, objects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store fetched records, and the digital objects they need, exactly as they are.
+
+    Jobs edit the stored copies that this returns. So no change can exist without its backup, and a
+    restarted run starts from the same documents as before.
+    """
+    records = run.keep(RECORD_BACKUP, run.stamped(fetched)).drop("run_id")
+    linked = run.keep(OBJECT_BACKUP, run.stamped(fetch_objects(records, objects)))
+    return records, linked.drop("run_id")
+
+
+def preimage_backup(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Back up what the update sheets would fetch, and list the stored copies.
+
+    Readable copies are shown as compact JSON with sorted members, others as they were stored.
+    """
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    rows = update_rows(catalogue.table("template_row"))
+    fetched = fetch_records(rows, Snapshots(run, catalogue).base())
+    records, objects = back_up(run, fetched, catalogue.table("digital_object"))
+    columns = ("uri", "fetches", "record_json")
+    copies = records.selectExpr("'record' AS kind", *columns).unionByName(
+        objects.selectExpr("'digital_object' AS kind", *columns)
+    )
+    return with_json(spread(copies, "uri"), "record_json", "members").select(
+        "kind",
+        "uri",
+        F.concat(file_stem("uri"), F.lit(".json")).alias("backup_name"),
+        "fetches",
+        F.coalesce(canonical_json("members"), "record_json").alias("record_json"),
+    )
+
+
+def backup_files_load(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Load the old backup files into a table of copies; damaged and empty files are set aside."""
+    run = Run.open(spark, output_dir, run_id)
+    catalogue = Catalogue(spark, data_dir)
+    copies = staged(split_copies(catalogue.for_parsing("backup_file")))
+    problems = copies.where("coalesce(copy_no, 1) = 1 AND (file_damaged OR record_json IS NULL)")
+    stored = run.keep_all(
+        copies=copies.where("record_json IS NOT NULL"),
+        quarantine=catalogue.table("backup_file").join(
+            problems.selectExpr("file_path", "if(file_damaged, 'damaged', 'empty') AS reason"),
+            "file_path",
+        ),
+    )
+    return stored["copies"].drop("written_at")
+
+
+def restore_from_backups(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """The state to which each record returns if the last old run that touched it is undone.
+
+    That is the first copy in its latest file, since later copies may already show that run's edits.
+    Records that differ from it, or are gone, are written as a change set.
+    """
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    copies = (
+        split_copies(catalogue.for_parsing("backup_file"))
+        .where("kind = 'archival_object' AND uri IS NOT NULL")
+        .selectExpr("uri", "written_at", "file_path", "-copy_no AS earliness", "record_json")
+    )
+    chosen = greatest_per_key(copies, ["uri"], "written_at", "file_path", "earliness")
+    documents = catalogue.table("record_document").selectExpr("uri", "record_json AS stored_json")
+    outcome = (
+        F.when(F.isnull("stored_json"), "recreate")
+        .when(canonical_json("members") == F.col("record_json"), "same")
+        .otherwise("restore")
+    )
+    compared = with_json(chosen.join(documents, "uri", "left"), "stored_json", "members")
+    states = staged(compared.select("uri", "file_path", outcome.alias("outcome"), "record_json"))
+    run.keep("changes", states.where("outcome != 'same'"))
+    return states

@@ -1,0 +1,92 @@
+"""Bulk edits beyond a single set of sheets: a backlog of them, or a rule in place of any."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import DEFAULT_WORDING, FILE_LEVEL, AccessWording
+from fondsmith.operators.access import standard_wording
+from fondsmith.operators.backlog import apply_in_order, judge_in_order
+from fondsmith.operators.edits import as_edits, update_rows
+from fondsmith.operators.fetch import fetch_records, with_subjects
+from fondsmith.operators.overlay import check_edits, edited_record
+from fondsmith.operators.parsing import with_links
+from fondsmith.operators.staging import staged
+from fondsmith.operators.versions import upsert
+from fondsmith.plans.backups import back_up
+from fondsmith.plans.sheet_run import DOCUMENT_COLUMNS
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.sources.snapshots import Snapshots
+from fondsmith.template import ACCESS_TYPE, STANDARD_FLAG, STANDARD_REQUESTED
+
+
+def bulk_update_in_order(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Replay a backlog of update sheets, applying the rows for one record one after another.
+
+    A row that fails changes nothing and later rows go on. Each record is backed up once and
+    written once, in its final state.
+    """
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    rows = update_rows(catalogue.table("template_row"))
+    fetched = fetch_records(rows, Snapshots(run, catalogue).base())
+    records, objects = back_up(run, fetched, catalogue.table("digital_object"))
+    judged = staged(judge_in_order(as_edits(rows, "row_id", "uri"), records))
+    stored = run.keep_all(
+        changes=apply_in_order(judged, with_subjects(records, objects), wording),
+        audit=run.stamped(judged.select("row_id", "uri", "status")),
+    )
+    return stored["changes"].drop("resource_uri", "last_row_id")
+
+
+def _lacking_access_note(documents: DataFrame) -> DataFrame:
+    """The file-level documents that link to digital objects and have no access note."""
+    parsed = with_links(documents, "level: string", "notes: array<struct<type: string>>")
+    has_access_note = F.array_contains("document.notes.type", ACCESS_TYPE).eqNullSafe(True)
+    is_file = F.col("document.level").contains(FILE_LEVEL)
+    chosen = parsed.where(is_file & (F.array_size("links") > 0) & ~has_access_note)
+    return chosen.select(*DOCUMENT_COLUMNS)
+
+
+def standard_access_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Add the standard access note to each file-level record with digital objects that has none.
+
+    Publishes a new snapshot, over which a second rollout finds nothing to update.
+    """
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    snapshots = Snapshots(run, catalogue)
+    chosen = _lacking_access_note(snapshots.base(for_parsing=True))
+    fetched = chosen.selectExpr("*", "1L AS fetches", "1L AS standard_fetches")
+    records = with_subjects(*back_up(run, fetched, catalogue.table("digital_object")))
+
+    flagged = records.withColumn(STANDARD_FLAG, F.lit(STANDARD_REQUESTED))
+    checked = check_edits(as_edits(flagged, *DOCUMENT_COLUMNS, "subject", cells=[STANDARD_FLAG]))
+    fits = F.isnull("failed_step")
+    outcomes = run.keep(
+        "rollout_outcomes",
+        checked.select(
+            "uri",
+            F.when(fits, "updated").otherwise("failed").alias("status"),
+            "subject",
+            F.when(fits, edited_record(standard_wording(wording))).alias("record_json"),
+            "resource_uri",
+            F.when(fits, F.col("lock_version") + 1).alias("lock_version"),
+        ),
+    )
+    reason = "if(status = 'failed', 'the record has no list of notes', NULL) AS reason"
+    run.keep("audit", run.stamped(outcomes.selectExpr("uri", "status", reason)))
+    snapshots.publish(lambda: upsert(snapshots.base(), outcomes.where("status = 'updated'")))
+    return outcomes.drop("resource_uri", "lock_version")

@@ -1,0 +1,71 @@
+"""Bulk create: one new file-level record per row of the create sheets."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording
+from fondsmith.plans.sheet_run import SheetRun
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+
+INSTALMENTS = 3
+
+
+def _start(run: Run, data_dir: str, repository: int, wording: AccessWording) -> SheetRun:
+    catalogue = Catalogue(run.spark, data_dir)
+    rows = catalogue.table("template_row")
+    return SheetRun(run, catalogue, rows, repository=repository, wording=wording)
+
+
+def _logs(job: SheetRun) -> dict[str, DataFrame]:
+    audit = job.create_audit()
+    return {"audit": audit, "quarantine": job.refused_rows(audit)}
+
+
+def bulk_create(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    repository: int = DEFAULT_REPOSITORY,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Build and write a record for each create row whose parent exists; return every outcome."""
+    job = _start(Run.open(spark, output_dir, run_id), data_dir, repository, wording)
+    job.run.keep_all(new_records=job.new_records(), **_logs(job))
+    return job.creates.select("row_id", "status", "target", "other_repository", "record_json")
+
+
+def store_in_instalments(job: SheetRun, stop_after: int = INSTALMENTS) -> DataFrame:
+    """Store the new records under lasting URIs, and return those stored so far.
+
+    A row always falls into the same instalment, and each instalment is stored whole and once, so
+    a restart adds exactly the records that are missing. The logs go with the last instalment.
+    """
+    records = job.new_records_with_uris()
+    instalment = F.pmod(F.xxhash64(*job.key), F.lit(INSTALMENTS))
+    due = {f"new_records_{n}": records.where(instalment == n) for n in range(stop_after)}
+    stored = job.run.keep_all(**due, **(_logs(job) if stop_after == INSTALMENTS else {}))
+    return reduce(DataFrame.unionByName, (stored[name] for name in due))
+
+
+def bulk_create_resume(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    repository: int = DEFAULT_REPOSITORY,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Rehearse recovery: stop a bulk create midway, restart it, and start it again when done.
+
+    Returns the stored records, exactly one for each row that has a parent.
+    """
+    run = Run.open(spark, output_dir, run_id)
+    for stop_after in (1, INSTALMENTS, INSTALMENTS):
+        stored = store_in_instalments(_start(run, data_dir, repository, wording), stop_after)
+    return stored.select("row_id", "uri", "parent_uri", "record_json")

@@ -1,0 +1,146 @@
+"""How well the records are described, and how much they describe."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.text import names_where
+from fondsmith.operators.cells import OWNER, owned
+from fondsmith.operators.parsing import notes_of_type, readable
+from fondsmith.operators.terms import file_level, with_terms
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import named_output
+from fondsmith.template import ACCESS_TYPE, EXTENT_SLOTS, SCOPE_TYPE
+
+# What the minimum description of a file consists of.
+ELEMENTS = ("title", "date", "extent", "scope", "access")
+
+BYTES_PER_UNIT = {"kilobytes": 1e3, "megabytes": 1e6, "gigabytes": 1e9, "terabytes": 1e12}
+
+
+def _lacking(catalogue: Catalogue) -> DataFrame:
+    """The file-level records with one flag ``no_<element>`` per element."""
+    terms = catalogue.terms()
+    dates = catalogue.table("record_date").where("date_expression != '' OR date_begin != ''")
+    extents = with_terms(
+        catalogue.table("record_extent"), terms, unit="extent_type_id", portion="portion_id"
+    ).where("extent_number != '' AND unit IS NOT NULL AND portion IS NOT NULL")
+    notes = notes_of_type(catalogue.for_parsing("record_note"), SCOPE_TYPE, ACCESS_TYPE)
+    evidence = (
+        dates.selectExpr(OWNER, "'date' AS element"),
+        extents.selectExpr(OWNER, "'extent' AS element"),
+        notes.where("wording != ''").selectExpr(
+            OWNER, f"if(note_type = '{SCOPE_TYPE}', 'scope', 'access') AS element"
+        ),
+    )
+    present = (
+        owned(reduce(DataFrame.unionByName, evidence))
+        .groupBy(F.col(OWNER).alias("id"))
+        .agg(*(F.expr(f"bool_or(element = '{name}') AS has_{name}") for name in ELEMENTS[1:]))
+    )
+    return (
+        file_level(catalogue.table("archival_object"), terms)
+        .selectExpr("id", "repo_id", "root_record_id AS resource_id", "title != '' AS has_title")
+        .join(present, "id", "left")
+        .selectExpr("*", *(f"has_{name} IS NOT TRUE AS no_{name}" for name in ELEMENTS))
+    )
+
+
+def description_gaps(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write the worklist: each file-level record that falls short, and the elements it lacks."""
+    worklist = _lacking(Catalogue(spark, data_dir)).select(
+        F.col("id").alias(OWNER),
+        "resource_id",
+        names_where({name: F.col(f"no_{name}") for name in ELEMENTS}).alias("missing_elements"),
+        F.expr(" + ".join(f"int(no_{name})" for name in ELEMENTS)).alias("missing_count"),
+    )
+    return named_output(spark, output_dir, "worklist").store(worklist.where("missing_count > 0"))
+
+
+def description_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many file-level records lack each element, per resource, per repository and overall."""
+    flags = [f"no_{name}" for name in ELEMENTS]
+    per_resource = (
+        _lacking(Catalogue(spark, data_dir))
+        .groupBy("repo_id", "resource_id")
+        .agg(
+            F.count("*").alias("records"),
+            *(F.expr(f"count_if({flag}) AS {flag}") for flag in flags),
+            F.expr(f"count_if(NOT ({' OR '.join(flags)})) AS complete"),
+        )
+    )
+    counts = ("records", *flags, "complete")
+    grain = "CASE grouping_id() WHEN 0 THEN 'resource' WHEN 1 THEN 'repository' ELSE 'all' END"
+    return (
+        per_resource.rollup("repo_id", "resource_id")
+        .agg(F.expr(f"{grain} AS grain"), *(F.expr(f"sum({name}) AS {name}") for name in counts))
+        .selectExpr(
+            "grain", "repo_id", "resource_id", *counts, "complete / records AS complete_share"
+        )
+    )
+
+
+def extent_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each resource's file-level records by unit, digital sizes in bytes.
+
+    Numbers that are not plain decimals, such as 'ca. 4', are counted as ``unusable``.
+    """
+    catalogue = Catalogue(spark, data_dir)
+    terms = catalogue.terms()
+    files = file_level(catalogue.table("archival_object"), terms).selectExpr(
+        f"id AS {OWNER}", "root_record_id AS resource_id"
+    )
+    factor = F.create_map(*(F.lit(part) for unit in BYTES_PER_UNIT.items() for part in unit))
+    factor = F.try_element_at(factor, "term")
+    number = F.col("extent_number")
+    amount = F.when(number.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), number.try_cast("double"))
+    sizes = with_terms(catalogue.table("record_extent"), terms, term="extent_type_id").select(
+        OWNER,
+        F.coalesce(F.when(factor.isNotNull(), "bytes"), "term", F.lit("unknown")).alias("unit"),
+        (amount * F.coalesce(factor, F.lit(1.0))).alias("size"),
+    )
+    return (
+        sizes.join(files, OWNER)
+        .groupBy("resource_id", "unit")
+        .agg(
+            F.count("*").alias("extents"),
+            F.count_if(F.isnull("size")).alias("unusable"),
+            F.sum("size").alias("total"),
+        )
+    )
+
+
+def multi_valued_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, the records with more dates, extents or notes than a row can edit safely."""
+    catalogue = Catalogue(spark, data_dir)
+    notes = readable(catalogue.for_parsing("record_note"), "notes", "note", "struct<type: string>")
+    children = (
+        catalogue.table("record_date").selectExpr(OWNER, "'dates' AS list", "'' AS type"),
+        catalogue.table("record_extent").selectExpr(OWNER, "'extents' AS list", "'' AS type"),
+        notes.selectExpr(OWNER, "'notes' AS list", "note.type").where("type IS NOT NULL"),
+    )
+    conditions = {
+        "multi_date": "list = 'dates'",
+        "multi_extent": "list = 'extents'",
+        "over_two_extents": f"list = 'extents' AND count > {len(EXTENT_SLOTS)}",
+        "multi_note": "list = 'notes'",
+        "multi_any": "true",
+    }
+    crowded = (
+        owned(reduce(DataFrame.unionByName, children))
+        .groupBy(OWNER, "list", "type")
+        .count()
+        .where("count > 1")
+        .groupBy(F.col(OWNER).alias("id"))
+        .agg(*(F.expr(f"bool_or({holds}) AS {name}") for name, holds in conditions.items()))
+    )
+    return (
+        catalogue.table("archival_object")
+        .join(crowded, "id", "left")
+        .groupBy("repo_id")
+        .agg(F.count("*").alias("records"), *(F.count_if(name).alias(name) for name in conditions))
+        .selectExpr("*", "multi_any / records AS multi_share")
+    )

@@ -1,0 +1,125 @@
+"""Figures for sizing a project, from mergeable sketches of fixed size."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.periods import utc_day
+from fondsmith.operators.parsing import parse_notes
+from fondsmith.sources.catalogue import Catalogue
+
+# 2**14 registers give distinct counts a standard error below one per cent.
+_HLL_BITS = 14
+
+# Percentiles are off by at most one part in this many of a group's notes.
+_PERCENTILE_ACCURACY = 2000
+
+# With this many counters, a wording's count is off by less than 0.2 per cent of its type's notes.
+_TRACKED_WORDINGS = 1500
+
+# Wordings above this estimated share are reported: all from 1 per cent up, none below 0.5.
+_BOILERPLATE_SHARE = 0.0075
+
+LONG_NOTE = 1024
+WEEK_DAYS = 7
+
+
+def _distinct_sketch(name: str) -> Column:
+    """The values are hashed first, because the sketch itself would skip the empty text."""
+    return F.expr(f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_HLL_BITS})")
+
+
+def _worded_notes(catalogue: Catalogue) -> DataFrame:
+    notes = parse_notes(catalogue.for_parsing("record_note"))
+    return notes.where("note_type IS NOT NULL AND wording IS NOT NULL")
+
+
+def approx_repository_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct titles, parents and labels per repository, and overall in a row with null id."""
+    counted = {
+        "distinct_titles": "title",
+        "distinct_parents": "parent_id",
+        "distinct_components": "component_id",
+    }
+    repositories = (
+        Catalogue(spark, data_dir)
+        .table("archival_object")
+        .groupBy("repo_id")
+        .agg(
+            F.count("*").alias("records"),
+            *(_distinct_sketch(column).alias(name) for name, column in counted.items()),
+        )
+    )
+    overall = repositories.selectExpr(
+        "NULL AS repo_id",
+        "coalesce(sum(records), 0) AS records",
+        *(f"hll_union_agg({name}) AS {name}" for name in counted),
+    )
+    return repositories.unionByName(overall).selectExpr(
+        "repo_id", "records", *(f"hll_sketch_estimate({name}) AS {name}" for name in counted)
+    )
+
+
+def approx_records_touched(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records changed on each UTC day and in the week ending on it.
+
+    Each day's sketch is merged into the seven weeks that contain it; the changes are read once.
+    """
+    days = (
+        Catalogue(spark, data_dir)
+        .table("record_change")
+        .select("change_id", utc_day("changed_at").alias("day"), F.xxhash64("uri").alias("record"))
+        .distinct()
+        .groupBy("day")
+        .agg(F.count("*").alias("changes"), _distinct_sketch("record").alias("records"))
+    )
+    return (
+        days.selectExpr("*", f"explode(sequence(0, {WEEK_DAYS - 1})) AS age")
+        .groupBy(F.date_add("day", "age").alias("change_day"))
+        .agg(
+            F.expr("sum(changes) FILTER (WHERE age = 0) AS changes"),
+            F.expr("sum(hll_sketch_estimate(records)) FILTER (WHERE age = 0) AS records_day"),
+            F.expr("hll_sketch_estimate(hll_union_agg(records)) AS records_week"),
+        )
+        .where("changes IS NOT NULL")
+    )
+
+
+def approx_note_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of wording length per note type, to see which notes outgrow a spreadsheet cell."""
+    percents = (50, 90, 99)
+    shares = [percent / 100 for percent in percents]
+    return (
+        _worded_notes(Catalogue(spark, data_dir))
+        .selectExpr("note_type", "length(wording) AS length")
+        .groupBy("note_type")
+        .agg(
+            F.count("*").alias("notes"),
+            F.max("length").alias("longest"),
+            F.expr(f"count_if(length > {LONG_NOTE}) AS over_{LONG_NOTE}"),
+            F.percentile_approx("length", shares, _PERCENTILE_ACCURACY).alias("percentiles"),
+        )
+        .selectExpr(
+            "* EXCEPT (percentiles)",
+            *(f"percentiles[{at}] AS p{percent}" for at, percent in enumerate(percents)),
+        )
+    )
+
+
+def approx_boilerplate_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wordings that make up a noticeable share of a note type: candidates for standard notes.
+
+    Only one frequent-items sketch per task and type is shuffled, never the wordings themselves.
+    """
+    most = int(1 / _BOILERPLATE_SHARE) * 2
+    return (
+        _worded_notes(Catalogue(spark, data_dir))
+        .where("wording != ''")
+        .groupBy("note_type")
+        .agg(
+            F.count("*").alias("type_notes"),
+            F.expr(f"approx_top_k(wording, {most}, {_TRACKED_WORDINGS}) AS frequent"),
+        )
+        .selectExpr("note_type", "type_notes", "inline(frequent) AS (wording, estimated_notes)")
+        .where(F.col("estimated_notes") >= F.col("type_notes") * _BOILERPLATE_SHARE)
+        .select("note_type", "wording", "type_notes", "estimated_notes")
+    )

@@ -1,0 +1,83 @@
+"""Hand the report out as edit sheets, and see what comes of handing it straight back."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import DEFAULT_SCOPE, ReportScope
+from fondsmith.functions.json_values import canonical_json
+from fondsmith.functions.text import count_beyond_latin_1, fit_latin_1, null_text, unix_line_ends
+from fondsmith.functions.uris import file_stem
+from fondsmith.operators.edits import as_edits
+from fondsmith.operators.overlay import check_edits, edited_lists
+from fondsmith.operators.skew import spread
+from fondsmith.operators.staging import staged
+from fondsmith.plans.report import REPORT_ORDER, report_rows
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import named_output
+from fondsmith.sources.sheets import WRITE_OPTIONS, SheetFolder, sheet_lines, well_formed_rows
+from fondsmith.template import TEMPLATE_COLUMNS
+
+# The name of the per-resource folders; it also routes the sheets in them to the update job.
+_FOLDER = "update"
+
+
+def template_export(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: ReportScope = DEFAULT_SCOPE,
+    faithful: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Write the report as Latin-1 CSV sheets, one folder per resource, and read them back.
+
+    A large resource gets several sheets, which follow each other in report order. Each export is a
+    new version of ``sheets`` that replaces the one before. ``lost_characters`` counts what Latin-1
+    could not hold and was written as '?'.
+    """
+    report = staged(report_rows(Catalogue(spark, data_dir), scope, faithful=faithful))
+    order = (_FOLDER, *REPORT_ORDER)
+    fitted = F.transform(F.array(*TEMPLATE_COLUMNS), lambda cell: fit_latin_1(unix_line_ends(cell)))
+    sheets = (
+        report.select(file_stem("resource").alias(_FOLDER), *REPORT_ORDER, fitted.alias("cells"))
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr(_FOLDER, *(f"cells[{at}] AS {name}" for at, name in enumerate(TEMPLATE_COLUMNS)))
+    )
+    export = named_output(spark, output_dir, "sheets").publish(
+        sheets, file_format="csv", partition_by=[_FOLDER], **WRITE_OPTIONS
+    )
+
+    lost = count_beyond_latin_1(F.concat_ws("", *TEMPLATE_COLUMNS)).cast("bigint")
+    losses = report.select("archival_object_uri", lost.alias("lost_characters"))
+    read_back = well_formed_rows(sheet_lines(SheetFolder(spark, export.path).read()))
+    return read_back.join(losses, "archival_object_uri").select(*TEMPLATE_COLUMNS, "lost_characters")
+
+
+def report_round_trip(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: ReportScope = DEFAULT_SCOPE,
+    faithful: bool = False,
+) -> DataFrame:
+    """Which records would change if the report were applied without anyone editing a cell."""
+    catalogue = Catalogue(spark, data_dir)
+    uri = "archival_object_uri"
+    edits = as_edits(report_rows(catalogue, scope, faithful=faithful), uri)
+    documents = catalogue.table("record_document").selectExpr(f"uri AS {uri}", "record_json")
+    checked = check_edits(spread(edits.join(documents, uri, "left"), uri))
+
+    changes = {"title": F.expr("new_title IS NOT NULL AND NOT new_title <=> old_title")}
+    for name, edited in edited_lists(null_text()).items():
+        changes[name] = ~canonical_json(edited).eqNullSafe(canonical_json(name))
+    fits = F.isnull("failed_step")
+    flags = {f"{name}_changed": F.when(fits, changed) for name, changed in changes.items()}
+    return checked.withColumns(flags).selectExpr(
+        uri,
+        f"""CASE WHEN record_json IS NULL THEN 'not_found'
+                 WHEN failed_step IS NOT NULL THEN 'failed'
+                 WHEN {" OR ".join(flags)} THEN 'changed'
+                 ELSE 'same' END AS status""",
+        *flags,
+    )

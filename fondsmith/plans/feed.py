@@ -1,0 +1,72 @@
+"""The feed of changes that staff make directly in the catalogue, taken as a whole."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.operators.parsing import with_json
+from fondsmith.operators.versions import (
+    greatest_per_key,
+    newest_changes,
+    upsert,
+    with_adjacent_versions,
+)
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run, named_output
+from fondsmith.sources.snapshots import Snapshots
+
+
+def _effective_changes(changes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The newest change of each record, where it is ahead of the snapshot."""
+    stored = documents.selectExpr(
+        "uri", "lock_version AS stored_version", "resource_uri AS stored_resource"
+    )
+    ahead = (
+        newest_changes(changes)
+        .join(stored, "uri", "left")
+        .where("stored_version IS NULL OR lock_version > stored_version")
+    )
+    return with_json(ahead, "record_json", "saved", "struct<resource: struct<ref: string>>").selectExpr(
+        "uri",
+        "coalesce(saved.resource.ref, stored_resource) AS resource_uri",
+        "lock_version",
+        "record_json",
+        """CASE WHEN change_kind = 'delete' THEN 'deleted'
+                WHEN stored_version IS NULL THEN 'inserted' ELSE 'replaced' END AS origin""",
+    )
+
+
+def change_feed_merge(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Publish the snapshot brought up to date with the feed. Merging it again changes nothing."""
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    snapshots = Snapshots(run, catalogue)
+    documents = snapshots.base().withColumn("origin", F.lit("kept"))
+    changes = run.keep("changes", _effective_changes(catalogue.table("record_change"), documents))
+    saved = changes.where("origin != 'deleted'")
+    merged = snapshots.publish(lambda: upsert(documents, saved, replaced=changes))
+    return merged.select("uri", "origin", "lock_version", "record_json")
+
+
+def record_version_history(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Write each version of each record with its period of validity and the members it changed."""
+    changes = Catalogue(spark, data_dir).table("record_change")
+    versions = greatest_per_key(changes, ["uri", "lock_version"], "change_id")
+    chained = with_adjacent_versions(versions, before="record_json", after="changed_at")
+    if_comparable = F.expr("if(previous IS NULL, NULL, record_json)")
+    parsed = with_json(with_json(chained, "previous", "old"), if_comparable, "new")
+    history = parsed.selectExpr(
+        "uri",
+        "lock_version",
+        "change_id",
+        "change_kind",
+        "editor",
+        "changed_at AS valid_from",
+        "following AS valid_to",
+        """array_join(sort_array(map_values(map_zip_with(
+            old, new, (name, before, after) -> if(to_json(before) <=> to_json(after), NULL, name)
+        ))), ',') AS changed_members""",
+    )
+    return named_output(spark, output_dir, "version_history").store(history)

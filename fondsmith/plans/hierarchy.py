@@ -1,0 +1,137 @@
+"""Questions that need a record's whole line of ancestors, or everything beneath it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import FILE_LEVEL
+from fondsmith.functions.periods import leading_year
+from fondsmith.operators.cells import OWNER, owned
+from fondsmith.operators.numbering import numbered
+from fondsmith.operators.parsing import notes_of_type
+from fondsmith.operators.staging import staged
+from fondsmith.operators.terms import with_terms
+from fondsmith.operators.trees import climb, roll_up
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.template import ACCESS_TYPE
+
+SERIES_LEVEL = "series"
+
+
+def _with_level(catalogue: Catalogue) -> DataFrame:
+    return with_terms(catalogue.table("archival_object"), catalogue.terms(), level="level_id")
+
+
+def record_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's top record, depth and path, or whether its chain is broken or circular."""
+    records = Catalogue(spark, data_dir).table("archival_object").select("id", "parent_id")
+    return climb(records, trail="id").selectExpr(
+        f"id AS {OWNER}",
+        "status",
+        "top_id",
+        "depth",
+        "array_join(cast(trail AS array<string>), '/') AS id_path",
+    )
+
+
+def series_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest series above each file-level record, for citing in copy requests."""
+    records = _with_level(Catalogue(spark, data_dir))
+    is_series = F.col("level").eqNullSafe(SERIES_LEVEL)
+    series = records.where(is_series).selectExpr(
+        "id AS series_id", "title AS series_title", "component_id AS series_component_id"
+    )
+    nodes = records.select("id", "level", F.when(~is_series, F.col("parent_id")).alias("parent_id"))
+    return (
+        climb(nodes)
+        .where(F.col("level").contains(FILE_LEVEL))
+        .join(series, F.expr("top_id = series_id"), "left")
+        .selectExpr(
+            f"id AS {OWNER}",
+            "series_id",
+            "if(series_id IS NULL, NULL, depth) AS steps_up",
+            "series_title",
+            "series_component_id",
+        )
+    )
+
+
+def inherited_access_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The access note that governs each record: its own, or that of its nearest ancestor with one."""
+    catalogue = Catalogue(spark, data_dir)
+    sources = staged(
+        owned(notes_of_type(catalogue.for_parsing("record_note"), ACCESS_TYPE))
+        .groupBy(F.col(OWNER).alias("source_id"))
+        .agg(
+            F.count("*").alias("source_notes"),
+            F.min("id").alias("note_id"),
+            F.min_by("wording", "id").alias("wording"),
+        )
+    )
+    nodes = (
+        catalogue.table("archival_object")
+        .join(sources, F.expr("id = source_id"), "left")
+        .selectExpr("id", "if(source_id IS NULL, parent_id, NULL) AS parent_id")
+    )
+    return (
+        climb(nodes)
+        .selectExpr(f"id AS {OWNER}", "top_id AS source_id", "depth AS steps_up")
+        .join(sources, "source_id")
+        .select(OWNER, "source_id", "steps_up", "source_notes", "note_id", "wording")
+    )
+
+
+def finding_aid_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number each resource's records in reading order: a record, then everything beneath it.
+
+    A record's outline is the trail of its ancestors' places among their siblings, and sorting by
+    outline gives the reading order.
+    """
+    records = Catalogue(spark, data_dir).table("archival_object").selectExpr(
+        "id", "parent_id", "sibling_position", "if(parent_id IS NULL, root_record_id, NULL) AS resource_id"
+    )
+    placed = numbered(records, "place", ["parent_id", "resource_id"], ["sibling_position", "id"])
+    tops = records.where("parent_id IS NULL").selectExpr("id AS top_id", "resource_id")
+    outlined = (
+        climb(placed.select("id", "parent_id", "place"), trail="place")
+        .join(tops, "top_id")
+        .select("id", "resource_id", "trail")
+    )
+    return numbered(outlined, "sequence_no", ["resource_id"], ["trail"]).selectExpr(
+        f"id AS {OWNER}",
+        "resource_id",
+        "sequence_no",
+        "array_join(cast(trail AS array<string>), '.') AS outline",
+    )
+
+
+def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each record with children: how much lies beneath it, and the years that all of it covers."""
+    catalogue = Catalogue(spark, data_dir)
+    years = (leading_year("date_begin"), leading_year("date_end"))
+    own_years = (
+        owned(catalogue.table("record_date"))
+        .groupBy(F.col(OWNER).alias("id"))
+        .agg(F.min(F.least(*years)).alias("own_first"), F.max(F.greatest(*years)).alias("own_last"))
+    )
+    nodes = _with_level(catalogue).join(own_years, "id", "left").selectExpr(
+        "id",
+        "parent_id",
+        "1L AS descendants",
+        f"if(contains(level, '{FILE_LEVEL}'), 1L, 0L) AS file_descendants",
+        "own_first AS first_year",
+        "own_last AS last_year",
+    )
+    measures = {
+        "descendants": F.sum,
+        "file_descendants": F.sum,
+        "first_year": F.min,
+        "last_year": F.max,
+    }
+    return roll_up(nodes, measures).join(own_years, "id", "left").selectExpr(
+        f"id AS {OWNER}",
+        "descendants",
+        "file_descendants",
+        "height",
+        "least(first_year, own_first) AS first_year",
+        "greatest(last_year, own_last) AS last_year",
+    )

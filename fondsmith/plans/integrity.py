@@ -1,0 +1,96 @@
+"""Faults in the tables that make the report drop records, show empty cells or repeat itself."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.text import ascii_lower
+from fondsmith.operators.cells import OWNER
+from fondsmith.operators.skew import join_summary, used_salts, with_salt
+from fondsmith.sources.catalogue import Catalogue
+
+# For each table that ids point into, the columns that do so.
+FOREIGN_KEYS = {
+    "collection_resource": {"archival_object": ["root_record_id"]},
+    "archival_object": {
+        "archival_object": ["parent_id"],
+        "record_date": [OWNER],
+        "record_extent": [OWNER],
+        "record_note": [OWNER],
+    },
+    "enumeration_value": {
+        "archival_object": ["level_id"],
+        "record_date": ["date_type_id", "label_id"],
+        "record_extent": ["extent_type_id", "portion_id"],
+    },
+}
+
+
+def _dangling(catalogue: Catalogue, target: str) -> DataFrame:
+    pointers = (
+        catalogue.table(table)
+        .selectExpr(f"'{table}' AS table_name", "id AS row_id", *columns)
+        .unpivot(["table_name", "row_id"], columns, "column_name", "bad_value")
+        for table, columns in FOREIGN_KEYS[target].items()
+    )
+    ids = catalogue.terms() if target == "enumeration_value" else catalogue.table(target)
+    return (
+        reduce(DataFrame.unionByName, pointers)
+        .where("bad_value IS NOT NULL")
+        .join(ids.selectExpr("id AS bad_value"), "bad_value", "left_anti")
+        .selectExpr("table_name", "row_id", "column_name", "'unknown' AS problem", "bad_value")
+    )
+
+
+def _disagreeing(records: DataFrame, pointer: str, target: DataFrame, column: str) -> DataFrame:
+    theirs = target.selectExpr(f"id AS {pointer}", f"{column} AS their_value")
+    return (
+        records.join(theirs, pointer)
+        .where(f"{column} != their_value")
+        .selectExpr(
+            "'archival_object' AS table_name",
+            "id AS row_id",
+            f"'{column}' AS column_name",
+            "'mismatch' AS problem",
+            f"{column} AS bad_value",
+        )
+    )
+
+
+def catalogue_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that lead nowhere, and records that disagree with their resource or parent."""
+    catalogue = Catalogue(spark, data_dir)
+    records = catalogue.table("archival_object")
+    findings = (
+        *(_dangling(catalogue, target) for target in FOREIGN_KEYS),
+        _disagreeing(records, "root_record_id", catalogue.table("collection_resource"), "repo_id"),
+        _disagreeing(records, "parent_id", records, "root_record_id"),
+    )
+    return reduce(DataFrame.unionByName, findings)
+
+
+def duplicate_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that repeat the title of an older sibling, as a create sheet run twice leaves them.
+
+    Titles are compared without what a trip through a spreadsheet tends to alter: the kind of quote,
+    the case of ASCII letters and the amount of white space.
+    """
+    unquoted = F.replace("title", F.lit('"'), F.lit("'"))
+    title_key = F.trim(F.regexp_replace(ascii_lower(unquoted), r"[ \t\r\n]+", " "))
+    keyed = (
+        Catalogue(spark, data_dir)
+        .table("archival_object")
+        .where("parent_id IS NOT NULL")
+        .where(F.col("title").rlike(r"[^ \t\r\n]"))
+        .select(F.col("id").alias(OWNER), "parent_id", title_key.alias("title_key"))
+    )
+    siblings, keys = with_salt(keyed, OWNER), ["parent_id", "title_key"]
+    groups = siblings.groupBy(*keys).agg(
+        F.min(OWNER).alias("original_id"), F.count("*").alias("group_size"), used_salts()
+    )
+    return (
+        join_summary(siblings, groups.where("group_size > 1"), keys)
+        .where(f"{OWNER} != original_id")
+        .select(OWNER, *keys, "original_id", "group_size")
+    )

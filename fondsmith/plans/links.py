@@ -1,0 +1,69 @@
+"""The links between records and digital objects."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.operators.access import object_titles
+from fondsmith.operators.components import connected_components
+from fondsmith.operators.parsing import with_links
+from fondsmith.operators.skew import join_summary, used_salts, with_salt
+from fondsmith.operators.staging import staged
+from fondsmith.sources.catalogue import Catalogue
+
+
+def digital_object_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per digital object or link target: whether it is dangling, unused or untitled, and its use."""
+    catalogue = Catalogue(spark, data_dir)
+    # Repeats within a document are recognised in the row, which saves a shuffle for distinct counts.
+    links = (
+        with_links(catalogue.for_parsing("record_document"))
+        .selectExpr("resource_uri", "sort_array(links) AS links")
+        .selectExpr(
+            "resource_uri",
+            """inline(transform(links, (link, at) ->
+                struct(link AS object_uri, link <=> get(links, at - 1) AS is_repeat)))""",
+        )
+    )
+    usage = (
+        links.groupBy("object_uri", "resource_uri")
+        .agg(F.count("*").alias("links"), F.expr("count_if(NOT is_repeat) AS records"))
+        .groupBy("object_uri")
+        .agg(
+            F.sum("links").alias("links"),
+            F.sum("records").alias("records"),
+            F.count("resource_uri").alias("resources"),
+        )
+    )
+    objects = object_titles(catalogue.table("digital_object")).selectExpr("*", "true AS is_known")
+    return objects.join(usage, "object_uri", "full").selectExpr(
+        "object_uri",
+        """CASE WHEN is_known IS NULL THEN 'dangling' WHEN links IS NULL THEN 'unused'
+                WHEN title != '' THEN 'ok' ELSE 'untitled' END AS status""",
+        "title",
+        *(f"coalesce({name}, 0) AS {name}" for name in ("links", "records", "resources")),
+    )
+
+
+def shared_object_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of records tied together by shared digital objects, directly or through a chain.
+
+    The graph has only objects for nodes: each record ties its other objects to its first one. An
+    object that a great many records link to therefore adds no edges by itself.
+    """
+    documents = with_links(Catalogue(spark, data_dir).for_parsing("record_document"))
+    records = staged(
+        documents.where("size(links) > 0").selectExpr("uri", "array_min(links) AS node", "links")
+    )
+    components = connected_components(records.selectExpr("node AS `left`", "explode(links) AS `right`"))
+    members = with_salt(
+        records.join(components, "node", "left").selectExpr("uri", "coalesce(label, node) AS label"),
+        "uri",
+    )
+    groups = (
+        members.groupBy("label")
+        .agg(F.min("uri").alias("group_uri"), F.count("*").alias("group_records"), used_salts())
+        .join(components.groupBy("label").count(), "label", "left")
+    )
+    return join_summary(members, groups, ["label"]).selectExpr(
+        "uri", "group_uri", "group_records", "coalesce(count, 1) AS group_objects"
+    )

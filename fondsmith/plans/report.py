@@ -1,0 +1,169 @@
+"""The flat report: catalogue tables in, one editable template row per record out."""
+
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import DEFAULT_SCOPE, ReportScope
+from fondsmith.functions.text import ascii_lower, null_text
+from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
+from fondsmith.operators.cells import OWNER, date_cells, extent_cells, note_cells
+from fondsmith.operators.numbering import in_settled_order, number_settled, numbered
+from fondsmith.operators.staging import broadcast_if_few, staged_with
+from fondsmith.operators.terms import with_terms
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Output, named_output
+from fondsmith.template import NOTE_TYPES, STANDARD_FLAG, TEMPLATE_COLUMNS
+
+REPORT_ORDER = ("parent_id", "sibling_position", OWNER)
+
+FLAT_COLUMNS = (OWNER, "level_term", *TEMPLATE_COLUMNS)
+_FLAT_SCHEMA = ", ".join(
+    [f"{OWNER} bigint", *(f"{name} string" for name in FLAT_COLUMNS[1:]), "repo_id bigint"]
+)
+
+
+def select_records(catalogue: Catalogue, scope: ReportScope, any_case: bool = False) -> DataFrame:
+    """The records in scope, with their resource's ``identifier`` and their ``level_term``."""
+
+    def holds(column: str, text: str) -> Column:
+        if any_case:
+            return ascii_lower(column).contains(ascii_lower(F.lit(text)))
+        return F.col(column).contains(text)
+
+    resources = (
+        catalogue.table("collection_resource")
+        .where((F.col("repo_id") == scope.repository) & holds("identifier", scope.identifier))
+        .selectExpr("id AS root_record_id", "identifier")
+    )
+    return (
+        with_terms(catalogue.table("archival_object"), catalogue.terms(), level_term="level_id")
+        .where(holds("level_term", scope.level))
+        .join(resources, "root_record_id")
+    )
+
+
+def flatten(
+    catalogue: Catalogue, records: DataFrame, owners: DataFrame | None, *, by_text: bool
+) -> DataFrame:
+    """Add the template columns to records, folding only the children of ``owners`` if given.
+
+    Catalyst cannot carry a filter on resources or levels over to the child tables. Narrowing them
+    by id keeps other records' notes from being parsed and grouped.
+    """
+
+    def narrowed(children: DataFrame) -> DataFrame:
+        return children if owners is None else children.join(owners, OWNER, "left_semi")
+
+    terms = catalogue.terms()
+    read_notes = catalogue.for_parsing if owners is None else catalogue.table
+    folds = (
+        date_cells(narrowed(catalogue.table("record_date")), terms),
+        extent_cells(narrowed(catalogue.table("record_extent")), terms, by_text=by_text),
+        note_cells(narrowed(read_notes("record_note")), NOTE_TYPES, by_text=by_text),
+    )
+    own_cells = {
+        "repository": repository_uri(),
+        "resource": resource_uri(),
+        "archival_object_uri": record_uri(),
+        STANDARD_FLAG: null_text(),
+    }
+    rows = records.withColumns(own_cells).withColumnRenamed("id", OWNER)
+    return reduce(lambda joined, cells: joined.join(cells, OWNER, "left"), folds, rows)
+
+
+def report_rows(catalogue: Catalogue, scope: ReportScope, *, faithful: bool = False) -> DataFrame:
+    """The report's template columns and its sort keys, unsorted.
+
+    A record filed under the scope's resource but belonging to another repository is listed without
+    its children. The classic report turns double quotes in titles into apostrophes and fills note
+    and extent cells by text matching; a ``faithful`` one shows what the record really holds.
+    """
+    selected = select_records(catalogue, scope).select(
+        "id", "repo_id", "root_record_id", "parent_id", "sibling_position", "title"
+    )
+    records, counted = staged_with(selected, records=F.count("*"))
+    owners = records.where(F.col("repo_id") == scope.repository).selectExpr(f"id AS {OWNER}")
+    owners = broadcast_if_few(owners, counted["records"])
+    if not faithful:
+        records = records.withColumn("title", F.replace("title", F.lit('"'), F.lit("'")))
+    rows = flatten(catalogue, records, owners, by_text=not faithful)
+    return rows.select(*TEMPLATE_COLUMNS, *REPORT_ORDER)
+
+
+def catalogue_report(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    scope: ReportScope = DEFAULT_SCOPE,
+    faithful: bool = False,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """One template row per file-level record of a collection, numbered by ``report_order``.
+
+    The template columns are also written to ``report``, in that order across its files.
+    """
+    rows = report_rows(Catalogue(spark, data_dir), scope, faithful=faithful)
+    settled = in_settled_order(rows.withColumn("report", F.lit(0)), *REPORT_ORDER)
+    named_output(spark, output_dir, "report").publish(settled.select(*TEMPLATE_COLUMNS))
+    ordered = number_settled(settled, "report_order", ["report"])
+    return ordered.select(*TEMPLATE_COLUMNS, "report_order")
+
+
+def report_selection_any_case(
+    spark: SparkSession, data_dir: str, *, scope: ReportScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The records that the report would select if it ignored the case of ASCII letters.
+
+    ``exact_case`` marks those that it selects as it is.
+    """
+    exact = F.col("identifier").contains(scope.identifier) & F.col("level_term").contains(scope.level)
+    selected = select_records(Catalogue(spark, data_dir), scope, any_case=True).select(
+        F.col("id").alias(OWNER),
+        F.col("root_record_id").alias("resource_id"),
+        "identifier",
+        "level_term",
+        exact.alias("exact_case"),
+        "parent_id",
+        "sibling_position",
+    )
+    ordered = numbered(selected, "order_in_resource", ["resource_id"], REPORT_ORDER)
+    return ordered.drop("parent_id", "sibling_position")
+
+
+def read_flat_table(table: Output) -> DataFrame:
+    """The last full build, with the repositories that were rebuilt since in their newest form."""
+    parts, rebuilt = [], set()
+    for version in table.versions():
+        stored = table.spark.read.schema(_FLAT_SCHEMA).parquet(version.path)
+        parts.append(stored.where(~F.col("repo_id").isin(sorted(rebuilt))))
+        if version.label is None:
+            break
+        rebuilt.add(int(version.label.split("_")[1]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def catalogue_flat_table(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    repository: int | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store every record of every level as a faithful template row, partitioned by repository.
+
+    Given a ``repository``, only that one is rebuilt and the others stay as they are stored.
+    """
+    catalogue = Catalogue(spark, data_dir)
+    records, owners, label = catalogue.table("archival_object"), None, None
+    if repository is not None:
+        records = records.where(F.col("repo_id") == repository)
+        owners = records.selectExpr(f"id AS {OWNER}")
+        label = f"repository_{repository}_{uuid.uuid4().hex[:12]}"
+    levelled = with_terms(records, catalogue.terms(), level_term="level_id")
+    rows = flatten(catalogue, levelled, owners, by_text=False).select(*FLAT_COLUMNS, "repo_id")
+    table = named_output(spark, output_dir, "flat_table")
+    table.publish(rows, label, partition_by=["repo_id"])
+    return read_flat_table(table).select(*FLAT_COLUMNS)

@@ -1,0 +1,98 @@
+"""Each group of report cells on its own, across the whole catalogue, and where they mislead."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.operators import cells
+from fondsmith.operators.cells import NOTE_COLUMNS, OWNER
+from fondsmith.operators.parsing import mentioning, parse_notes
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.template import ACCESS_COLUMNS, ACCESS_TYPE, EXTENT_SLOTS, NOTE_TYPE_OF
+
+_DESCRIPTIVE_TYPES = tuple(NOTE_TYPE_OF.values())
+
+
+def _of_records(catalogue: Catalogue, folded: DataFrame) -> DataFrame:
+    return cells.of_existing_records(folded, catalogue.table("archival_object"))
+
+
+def _note_cells(catalogue: Catalogue, note_types: tuple[str, ...], *, by_text: bool) -> DataFrame:
+    notes = catalogue.for_parsing("record_note")
+    return _of_records(catalogue, cells.note_cells(notes, note_types, by_text=by_text))
+
+
+def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five date cells of every record that has a date."""
+    catalogue = Catalogue(spark, data_dir)
+    return _of_records(catalogue, cells.date_cells(catalogue.table("record_date"), catalogue.terms()))
+
+
+def report_notes_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four descriptive note cells, with note types found by substring as in the report."""
+    folded = _note_cells(Catalogue(spark, data_dir), _DESCRIPTIVE_TYPES, by_text=True)
+    return folded.select(OWNER, *NOTE_COLUMNS)
+
+
+def report_notes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four descriptive note cells by declared type, which is how edits find their notes."""
+    folded = _note_cells(Catalogue(spark, data_dir), _DESCRIPTIVE_TYPES, by_text=False)
+    return folded.select(OWNER, *NOTE_COLUMNS)
+
+
+def report_access_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four access cells of every record with a note that the report takes for an access note."""
+    folded = _note_cells(Catalogue(spark, data_dir), (ACCESS_TYPE,), by_text=True)
+    return folded.select(OWNER, *ACCESS_COLUMNS)
+
+
+def extent_slots_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two extent slots as the report fills them, by joining and splitting each field's text."""
+    catalogue = Catalogue(spark, data_dir)
+    slots = cells.extent_cells(catalogue.table("record_extent"), catalogue.terms(), by_text=True)
+    return _of_records(catalogue, slots)
+
+
+def extent_slots_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's first two extents intact, and how many more the template cannot show."""
+    catalogue = Catalogue(spark, data_dir)
+    extents = catalogue.table("record_extent")
+    omitted = extents.groupBy(OWNER).agg(
+        F.greatest(F.count("*") - len(EXTENT_SLOTS), F.lit(0)).alias("omitted_extents")
+    )
+    slots = cells.extent_cells(extents, catalogue.terms(), by_text=False)
+    return _of_records(catalogue, slots.join(omitted, OWNER))
+
+
+def _differences(frame: DataFrame, reported: dict[str, Column], actual: dict[str, Column]):
+    pairs = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            reported[name].alias("reported"),
+            actual[name].alias("actual"),
+        )
+        for name in reported
+    )
+    return frame.select(OWNER, F.inline(F.array(*pairs))).where("NOT reported <=> actual")
+
+
+def report_distortions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells in which the report's text matching shows something other than the record holds."""
+    catalogue = Catalogue(spark, data_dir)
+    extents = cells.leading_extents(catalogue.table("record_extent"), catalogue.terms())
+    in_extents = _differences(extents, cells.text_slots(), cells.aligned_slots())
+
+    def folded(name: str, by_text: bool) -> Column:
+        folds = cells.descriptive_folds(by_text=by_text)
+        return F.struct(*(fold.alias(cell) for cell, fold in folds.items())).alias(name)
+
+    def unpacked(name: str) -> dict[str, Column]:
+        return {cell: F.col(f"{name}.{cell}") for cell in NOTE_COLUMNS}
+
+    notes = cells.owned(catalogue.for_parsing("record_note"))
+    both_ways = (
+        parse_notes(notes.where(mentioning([*_DESCRIPTIVE_TYPES, "\\u"])))
+        .groupBy(OWNER)
+        .agg(folded("by_text", True), folded("by_type", False))
+    )
+    in_notes = _differences(both_ways, unpacked("by_text"), unpacked("by_type"))
+    return _of_records(catalogue, in_extents.unionByName(in_notes))

@@ -1,0 +1,91 @@
+"""Access notes: which restrictions still hold, and which wordings could be brought into line."""
+
+import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.periods import first_day, last_day
+from fondsmith.functions.text import ascii_lower
+from fondsmith.operators.cells import OWNER, of_existing_records, owned
+from fondsmith.operators.parsing import notes_of_type
+from fondsmith.operators.staging import computed_once, staged_with
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.template import ACCESS_TYPE
+
+DEFAULT_DAY = datetime.date(2024, 3, 11)
+
+# A wording is common if one in this many notes has it, so there are at most this many.
+COMMON_ONE_IN = 100
+
+
+def _access_notes(catalogue: Catalogue) -> DataFrame:
+    return notes_of_type(catalogue.for_parsing("record_note"), ACCESS_TYPE)
+
+
+def restrictions_expired(
+    spark: SparkSession, data_dir: str, *, day: datetime.date = DEFAULT_DAY
+) -> DataFrame:
+    """Per restricted record, the state of its access notes on a day, and whether it can be opened.
+
+    A note without usable dates stays active: in doubt, a record remains closed.
+    """
+    catalogue = Catalogue(spark, data_dir)
+    state = (
+        F.when(F.col("ends") < day, "expired")
+        .when(first_day("restriction_begin") > day, "pending")
+        .otherwise("active")
+    )
+    states = (
+        owned(_access_notes(catalogue))
+        .withColumn("ends", last_day("restriction_end"))
+        .withColumn("state", state)
+        .groupBy(OWNER)
+        .agg(
+            *(
+                F.expr(f"count_if(state = '{name}') AS {name}_notes")
+                for name in ("active", "pending", "expired")
+            ),
+            F.expr("bool_and(state = 'expired') AS can_open"),
+            F.expr("min(ends) FILTER (WHERE state = 'active') AS next_expiry"),
+        )
+    )
+    return of_existing_records(states, catalogue.table("archival_object"))
+
+
+def access_wording_variants(
+    spark: SparkSession, data_dir: str, *, min_similarity: float = 0.75
+) -> DataFrame:
+    """Map each rare access wording to the common one that shares most of its words.
+
+    The common wordings are few by definition. They reach every task as one array, and each distinct
+    rare wording is scored against them within its row.
+    """
+    vocabulary = F.regexp_extract_all(ascii_lower("wording"), F.lit("[a-z0-9]+"), 0)
+    counted = (
+        _access_notes(Catalogue(spark, data_dir))
+        .where("wording != ''")
+        .groupBy("wording")
+        .agg(F.count("*").alias("notes"))
+        .withColumn("words", F.array_distinct(vocabulary))
+    )
+    wordings, total = staged_with(counted, notes=F.sum("notes"))
+    is_common = F.col("notes") * COMMON_ONE_IN >= F.lit(total["notes"])
+    common = wordings.where(is_common).agg(F.collect_list(F.struct("wording", "words"))).scalar()
+
+    def may_reach_threshold(other: Column) -> Column:
+        sizes = F.size("words"), F.size(other["words"])
+        return F.try_divide(F.least(*sizes), F.greatest(*sizes)) >= min_similarity
+
+    def ranked(other: Column) -> Column:
+        shared = F.size(F.array_intersect("words", other["words"]))
+        similarity = F.try_divide(shared, F.size(F.array_union("words", other["words"])))
+        return F.struct((-similarity).alias("rank"), other["wording"].alias("wording"))
+
+    best = F.array_min(F.transform(F.filter("common", may_reach_threshold), ranked))
+    rare = computed_once(wordings.where(~is_common).withColumn("all", common), "common", F.col("all"))
+    return (
+        computed_once(rare, "best", best)
+        .selectExpr("wording", "best.wording AS common_wording", "-best.rank AS similarity", "notes")
+        .where(F.col("similarity") >= min_similarity)
+    )

@@ -1,0 +1,67 @@
+"""Views of a run for the people who sent the sheets and those who check the result."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from fondsmith.functions.uris import sheet_mode
+from fondsmith.operators import outcomes
+from fondsmith.operators.edits import create_rows, update_rows
+from fondsmith.operators.fetch import fetch_records
+from fondsmith.operators.staging import staged
+from fondsmith.sources.catalogue import Catalogue
+
+_ENTRY = ("row_id", "file_path")
+
+
+def _judged_updates(catalogue: Catalogue) -> DataFrame:
+    """The status of each update row; no edited record is built for it."""
+    rows = update_rows(catalogue.table("template_row"))
+    records = fetch_records(rows, catalogue.table("record_document"))
+    return outcomes.judge_updates(rows, records, catalogue.table("record_change"), _ENTRY)
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sheet, how many rows meet each outcome, and the first row that needs another look."""
+    catalogue = Catalogue(spark, data_dir)
+    rows = catalogue.table("template_row")
+    judged = (
+        _judged_updates(catalogue),
+        outcomes.judge_creates(create_rows(rows), catalogue.table("record_document")),
+        rows.where(sheet_mode().isNull()).withColumn("status", F.lit("unrouted")),
+    )
+    statuses = (*outcomes.UPDATE_STATUSES, *outcomes.CREATE_STATUSES, "unrouted")
+    return (
+        reduce(DataFrame.unionByName, (part.select(*_ENTRY, "status") for part in judged))
+        .groupBy("file_path")
+        .agg(
+            sheet_mode().alias("mode"),
+            F.count("*").alias("sheet_rows"),
+            *(F.expr(f"count_if(status = '{status}') AS {status}") for status in statuses),
+            F.expr(f"min(row_id) FILTER (WHERE NOT {outcomes.IS_APPLIED}) AS first_problem_row"),
+        )
+    )
+
+
+def review_sample(
+    spark: SparkSession, data_dir: str, *, per_resource: int = 5, salt: str = "review:"
+) -> DataFrame:
+    """A few updated records from each resource, to be checked by hand.
+
+    Records are drawn in the order of a salted digest of their URI, so the same salt always gives
+    the same sample. Every task keeps only its own best few before the shuffle.
+    """
+    judged = _judged_updates(Catalogue(spark, data_dir))
+    updated = staged(judged.where("status = 'updated'").select("uri", "resource_uri", "row_id"))
+    digest = F.sha2(F.concat(F.lit(salt), "uri"), 256)
+    draw_no = F.row_number().over(Window.partitionBy("resource_uri").orderBy(digest))
+    sizes = updated.groupBy(F.col("resource_uri").alias("group")).agg(
+        F.count("*").alias("group_size")
+    )
+    return (
+        updated.withColumn("draw_no", draw_no)
+        .where(F.col("draw_no") <= per_resource)
+        .join(sizes, F.expr("resource_uri <=> `group`"))
+        .drop("group")
+    )

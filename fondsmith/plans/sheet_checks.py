@@ -1,0 +1,226 @@
+"""Checks of sheet rows that catch mistakes before a run writes them into the catalogue."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.periods import first_day, last_day
+from fondsmith.functions.text import ascii_lower, reread_as_utf8
+from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
+from fondsmith.operators import edits
+from fondsmith.operators.cells import ACCESS_SEPARATOR, NOTE_COLUMNS, SEPARATOR
+from fondsmith.operators.skew import join_summary, used_salts, with_salt
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.template import (
+    DATE_COLUMNS,
+    EDITABLE_COLUMNS,
+    EXTENT_FIELDS,
+    EXTENT_SLOTS,
+    RESTRICTION_BEGIN,
+    RESTRICTION_COLUMNS,
+    RESTRICTION_END,
+    TEMPLATE_COLUMNS,
+    TERM_LIST_OF,
+)
+
+MAX_TYPO_DISTANCE = 2
+
+
+def _stacked(rows: DataFrame, structs: Iterable[str]) -> DataFrame:
+    """One row per sheet row and entry, each entry being the SQL for a list of named fields."""
+    entries = ", ".join(f"struct({fields})" for fields in structs)
+    return rows.selectExpr("row_id", f"inline(array({entries}))")
+
+
+def _log_warnings(run: Run, check: str, findings: DataFrame) -> DataFrame:
+    warnings = run.stamped(findings.selectExpr("'warning' AS severity", f"'{check}' AS check", "*"))
+    return run.keep(f"audit_{check}", warnings).select(findings.columns)
+
+
+def _unknown_terms(catalogue: Catalogue) -> DataFrame:
+    chosen = _stacked(
+        catalogue.table("template_row"),
+        (
+            f"'{name}' AS column_name, '{term_list}' AS list_name, {name} AS cell"
+            for name, term_list in TERM_LIST_OF.items()
+        ),
+    ).where("cell != ''")
+    terms = catalogue.terms().selectExpr("list_name", "term AS cell")
+    return chosen.join(terms, ["list_name", "cell"], "left_anti").select(chosen.columns)
+
+
+def template_vocabulary_check(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Warn of drop-down cells that are not exactly a term of their own list."""
+    findings = _unknown_terms(Catalogue(spark, data_dir))
+    return _log_warnings(Run.open(spark, output_dir, run_id), "vocabulary", findings)
+
+
+def vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each distinct misspelt drop-down value, the nearest term of its list, if one is near."""
+    catalogue = Catalogue(spark, data_dir)
+    misspelt = _unknown_terms(catalogue).groupBy("list_name", "cell").count()
+    lists = catalogue.terms().groupBy("list_name").agg(F.collect_set("term").alias("terms"))
+
+    def scored(term: Column) -> Column:
+        distance = F.levenshtein(ascii_lower("cell"), ascii_lower(term))
+        return F.struct(distance.alias("distance"), term.alias("suggestion"))
+
+    of_similar_length = F.filter(
+        "terms", lambda term: F.abs(F.length(term) - F.length("cell")) <= MAX_TYPO_DISTANCE
+    )
+    near = F.filter(
+        F.transform(of_similar_length, scored), lambda term: term["distance"] <= MAX_TYPO_DISTANCE
+    )
+    return (
+        misspelt.join(lists, "list_name", "left")
+        .withColumn("best", F.array_min(near))
+        .selectExpr("list_name", "cell", "count AS occurrences", "best.suggestion", "best.distance")
+    )
+
+
+def template_multi_value_cells(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Warn of cells that hold the report's separator: several values would be saved as one."""
+    separators = dict.fromkeys((*DATE_COLUMNS, *NOTE_COLUMNS), SEPARATOR)
+    separators |= dict.fromkeys(RESTRICTION_COLUMNS, ACCESS_SEPARATOR)
+    cells = _stacked(
+        Catalogue(spark, data_dir).table("template_row"),
+        (
+            f"'{name}' AS column_name, {name} AS cell, '{separator}' AS separator"
+            for name, separator in separators.items()
+        ),
+    )
+    findings = cells.where("contains(cell, separator)").selectExpr(
+        "row_id", "column_name", "cell", "size(split(cell, separator)) AS pieces"
+    )
+    return _log_warnings(Run.open(spark, output_dir, run_id), "multi_value", findings)
+
+
+def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells that a run would pass over because of other cells in their row."""
+    standard_wins = f"WHEN {edits.WANTS_STANDARD} THEN 'standard_note_wins'"
+    no_text = "WHEN coalesce(access_restrict, '') = '' THEN 'no_access_text'"
+    reasons = {
+        f"{field}_{slot}": f"WHEN NOT {edits.slot_is_complete(slot)} THEN 'incomplete_extent'"
+        for slot in EXTENT_SLOTS
+        for field in EXTENT_FIELDS
+    }
+    reasons |= dict.fromkeys(DATE_COLUMNS, f"WHEN NOT {edits.DATE_IS_COMPLETE} THEN 'incomplete_date'")
+    reasons |= {"access_restrict": standard_wins}
+    reasons |= dict.fromkeys(RESTRICTION_COLUMNS, f"{standard_wins} {no_text}")
+    return _stacked(
+        Catalogue(spark, data_dir).table("template_row"),
+        (
+            f"'{name}' AS column_name, {name} AS cell, CASE {reason} END AS reason"
+            for name, reason in reasons.items()
+        ),
+    ).where("cell != '' AND reason IS NOT NULL")
+
+
+def template_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The begin and end cells that name no real period, or that are in the wrong order."""
+    pairs = {"date": ("date_begin", "date_end"), "restriction": (RESTRICTION_BEGIN, RESTRICTION_END)}
+    periods = _stacked(
+        Catalogue(spark, data_dir).table("template_row"),
+        (
+            f"'{pair}' AS pair, nullif({begin}, '') AS begin_cell, nullif({end}, '') AS end_cell"
+            for pair, (begin, end) in pairs.items()
+        ),
+    ).withColumns({"starts": first_day("begin_cell"), "ends": last_day("end_cell")})
+    return periods.selectExpr(
+        "row_id",
+        "pair",
+        """explode(array(
+            if(begin_cell IS NOT NULL AND starts IS NULL, 'bad_begin', NULL),
+            if(end_cell IS NOT NULL AND ends IS NULL, 'bad_end', NULL),
+            if(starts > ends, 'reversed', NULL)
+        )) AS problem""",
+        "begin_cell",
+        "end_cell",
+    ).where("problem IS NOT NULL")
+
+
+def repair_encoding(rows: DataFrame) -> DataFrame:
+    """The rows with every cell whose UTF-8 was misread as Latin-1 put right."""
+    repaired = F.transform(
+        F.array(*TEMPLATE_COLUMNS), lambda cell: F.coalesce(reread_as_utf8(cell), cell)
+    )
+    cells = {name: f"repaired[{at}] AS {name}" for at, name in enumerate(TEMPLATE_COLUMNS)}
+    columns = (cells.get(name, name) for name in rows.columns)
+    return rows.withColumn("repaired", repaired).selectExpr(*columns)
+
+
+def template_encoding_repair(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Write a copy of all rows with misread cells repaired, and list those cells."""
+    rows = Catalogue(spark, data_dir).for_parsing("template_row")
+    Run.open(spark, output_dir, run_id).keep("repaired_rows", repair_encoding(rows))
+    cells = _stacked(rows, (f"'{name}' AS column_name, {name} AS original" for name in TEMPLATE_COLUMNS))
+    return cells.withColumn("repaired", reread_as_utf8("original")).where("repaired IS NOT NULL")
+
+
+def update_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update targets that are unknown or that several rows name, with the cells they disagree on.
+
+    Rows disagree on a cell exactly when its smallest and greatest filled value differ, so a target
+    takes constant space however many rows name it.
+    """
+    catalogue = Catalogue(spark, data_dir)
+    filled = edits.update_rows(catalogue.table("template_row")).selectExpr(
+        "coalesce(uri, '') AS uri",
+        "row_id",
+        "file_path",
+        *(f"if({name} = '', NULL, {name}) AS {name}" for name in EDITABLE_COLUMNS),
+    )
+    clashes = (f"if(min({name}) != max({name}), '{name}', NULL)" for name in EDITABLE_COLUMNS)
+    targets = filled.groupBy("uri").agg(
+        F.count("*").alias("sheet_rows"),
+        F.count_distinct("file_path").alias("sheets"),
+        F.min("row_id").alias("first_row_id"),
+        F.expr(f"concat_ws(',', {', '.join(clashes)}) AS clashing_columns"),
+    )
+    known = catalogue.table("record_document").selectExpr("uri", "true AS is_known")
+    return (
+        targets.join(known, "uri", "left")
+        .selectExpr("uri", "is_known IS NOT NULL AS target_exists", *targets.columns[1:])
+        .where("sheet_rows > 1 OR NOT target_exists")
+    )
+
+
+def create_parent_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new record's parent exists where the row says, and has that title beneath it."""
+    catalogue = Catalogue(spark, data_dir)
+    records = catalogue.table("archival_object")
+    parents = records.select(
+        record_uri().alias("parent_uri"),
+        F.col("id").alias("parent_id"),
+        repository_uri().alias("its_repository"),
+        resource_uri().alias("its_resource"),
+    )
+    rows = edits.create_rows(catalogue.table("template_row"))
+    # Each distinct parent and title is looked up once, however many rows repeat it.
+    salted = with_salt(rows.selectExpr("*", "struct(parent_uri, title) AS wish"), "row_id")
+    wishes = salted.groupBy("wish").agg(used_salts()).selectExpr("*", "wish.*")
+    titles = records.where("title != ''").selectExpr("parent_id", "title", "true AS is_taken")
+    answers = (
+        wishes.join(parents, "parent_uri", "left")
+        .join(titles.distinct(), ["parent_id", "title"], "left")
+        .drop("parent_uri", "title")
+    )
+
+    def flag(name: str, condition: str) -> str:
+        return f"if(parent_id IS NULL, NULL, coalesce({condition}, false)) AS {name}"
+
+    return join_summary(salted, answers, ["wish"]).selectExpr(
+        "row_id",
+        "parent_id",
+        flag("repository_matches", "repository = its_repository"),
+        flag("resource_matches", "resource = its_resource"),
+        flag("title_exists", "is_taken"),
+    )

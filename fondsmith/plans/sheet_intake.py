@@ -1,0 +1,34 @@
+"""Read uploaded sheets into rows, and set aside the files and lines that cannot be trusted."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fondsmith.sources import sheets
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.sources.uploads import unpacked_uploads
+
+
+def _uploaded_lines(run: Run, data_dir: str) -> DataFrame:
+    return sheets.sheet_lines(unpacked_uploads(run, Catalogue(run.spark, data_dir)).read())
+
+
+def template_csv_read(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Stage the rows of all uploaded sheets, matching columns by each file's own header."""
+    run = Run.open(spark, output_dir, run_id)
+    return run.keep("staged_rows", sheets.well_formed_rows(_uploaded_lines(run, data_dir)))
+
+
+def template_csv_quarantine(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Quarantine the lines with too few or too many cells, keeping their text for repair."""
+    run = Run.open(spark, output_dir, run_id)
+    return run.keep("quarantine_lines", sheets.malformed_rows(_uploaded_lines(run, data_dir)))
+
+
+def template_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route each upload to create or update by its path, and say whether its header will do."""
+    uploads = Catalogue(spark, data_dir).for_parsing("template_file")
+    return sheets.check_files(uploads).select(*sheets.FILE_CHECK_COLUMNS)

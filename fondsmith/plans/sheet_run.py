@@ -1,0 +1,135 @@
+"""The stages that all bulk runs over sheet rows share.
+
+Each stage stores its result under the run id and reads what earlier stages stored. Asking for a
+stage runs whatever it still lacks, so a run that was interrupted anywhere is resumed by making the
+same calls again, and a finished one does nothing.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording
+from fondsmith.operators import outcomes
+from fondsmith.operators.edits import create_rows, update_rows
+from fondsmith.operators.fetch import fetch_records, with_subjects
+from fondsmith.operators.versions import upsert
+from fondsmith.plans.backups import back_up
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run, side_by_side
+from fondsmith.sources.snapshots import Snapshots
+
+DOCUMENT_COLUMNS = ("uri", "resource_uri", "lock_version", "record_json")
+
+
+class DuplicateUriError(RuntimeError):
+    """A snapshot was about to be published with a URI in it twice."""
+
+
+def require_unique_uris(documents: DataFrame) -> None:
+    repeated = documents.groupBy("uri").count().where("count > 1").first()
+    if repeated:
+        raise DuplicateUriError(f"{repeated['uri']} would be in the snapshot more than once")
+
+
+@dataclass(frozen=True)
+class SheetRun:
+    """One run over template ``rows``, which have a ``file_path`` and are identified by ``key``."""
+
+    run: Run
+    catalogue: Catalogue
+    rows: DataFrame
+    key: tuple[str, ...] = outcomes.ROW_KEY
+    repository: int = DEFAULT_REPOSITORY
+    wording: AccessWording = DEFAULT_WORDING
+
+    @cached_property
+    def snapshots(self) -> Snapshots:
+        return Snapshots(self.run, self.catalogue)
+
+    @cached_property
+    def updates(self) -> DataFrame:
+        """The outcome of every update row, worked out from backups that are stored first."""
+
+        def build() -> DataFrame:
+            rows = update_rows(self.rows)
+            fetched = fetch_records(rows, self.snapshots.base())
+            backups = back_up(self.run, fetched, self.catalogue.table("digital_object"))
+            changes = self.catalogue.table("record_change")
+            judged = outcomes.judge_updates(rows, with_subjects(*backups), changes, self.key)
+            return outcomes.update_outcomes(judged, self.wording, self.key)
+
+        return self.run.keep("update_outcomes", build)
+
+    @cached_property
+    def creates(self) -> DataFrame:
+        """The outcome of every create row."""
+
+        def build() -> DataFrame:
+            judged = outcomes.judge_creates(create_rows(self.rows), self.snapshots.base())
+            return outcomes.create_outcomes(judged, self.repository, self.wording, self.key)
+
+        return self.run.keep("create_outcomes", build)
+
+    def settle_outcomes(self) -> None:
+        """Work out updates and creates at the same time, both from one base snapshot."""
+        self.snapshots.base()
+        side_by_side(self.run.spark, lambda: self.updates, lambda: self.creates)
+
+    def updated_records(self) -> DataFrame:
+        return self.updates.where("status = 'updated'").select(*self.key, *DOCUMENT_COLUMNS)
+
+    def new_records(self) -> DataFrame:
+        """The new records with the ``target`` they go to, as yet without URIs."""
+        return self.creates.where("status = 'created'").select(
+            *self.key, "target", "parent_uri", "resource_uri", "record_json"
+        )
+
+    def new_records_with_uris(self, also_taken: DataFrame | None = None) -> DataFrame:
+        """The new records under unused URIs, which are stored first and so never change."""
+
+        def build() -> DataFrame:
+            taken = self.snapshots.base().select("uri")
+            if also_taken is not None:
+                taken = taken.unionByName(also_taken.select("uri"))
+            return outcomes.assign_uris(self.new_records(), taken, self.key)
+
+        uris = self.run.keep("assigned_uris", build)
+        return self.new_records().join(uris, list(self.key)).selectExpr("*", "0 AS lock_version")
+
+    def update_audit(self) -> DataFrame:
+        entries = self.updates.selectExpr(*self.key, "'update' AS mode", "uri", "status", "reason")
+        return self.run.stamped(entries)
+
+    def create_audit(self) -> DataFrame:
+        entries = self.creates.selectExpr(
+            *self.key, "'create' AS mode", "parent_uri AS uri", "status", "reason"
+        )
+        return self.run.stamped(entries)
+
+    def refused_rows(self, audit: DataFrame) -> DataFrame:
+        """The rows that were not applied, with the reason and all cells, ready to be sent again."""
+        return audit.where(f"NOT {outcomes.IS_APPLIED}").join(self.rows, list(self.key))
+
+    def publish_all(self) -> DataFrame:
+        """Publish the snapshot with updated and new records, each marked with its ``origin``.
+
+        ``source_key`` is the URI, or for a new record the sheet row that made it. Records that so
+        far exist only in the change feed keep their URIs free.
+        """
+
+        def build() -> DataFrame:
+            def marked(records: DataFrame, origin: str, source: str = "uri") -> DataFrame:
+                marks = (f"{source} AS source_key", f"'{origin}' AS origin")
+                return records.selectExpr(*DOCUMENT_COLUMNS, *marks)
+
+            new = self.new_records_with_uris(self.catalogue.table("record_change"))
+            row = f"concat_ws(':', 'row', {', '.join(f'string({name})' for name in self.key)})"
+            documents = upsert(
+                marked(self.snapshots.base(), "kept"), marked(self.updated_records(), "updated")
+            ).unionByName(marked(new, "created", row))
+            require_unique_uris(documents)
+            return documents
+
+        return self.snapshots.publish(build)

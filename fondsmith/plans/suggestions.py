@@ -1,0 +1,115 @@
+"""Learned suggestions for the types and levels that the catalogue lacks.
+
+Each job stores its ``predictions`` and, as ``evaluation``, how well it did on held-out rows.
+"""
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import FILE_LEVEL
+from fondsmith.functions.text import or_empty, words
+from fondsmith.operators import learning
+from fondsmith.operators.parsing import notes_of_type, parse_notes
+from fondsmith.operators.staging import staged
+from fondsmith.operators.terms import with_terms
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.template import ACCESS_TYPE, NOTE_TYPES
+
+logger = logging.getLogger(__name__)
+
+
+def _evaluated(
+    run: Run, predictions: DataFrame, evaluate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    stored = run.keep("predictions", predictions)
+    figures = run.keep("evaluation", evaluate(stored)).first()
+    logger.info("Held-out result of run %s: %s", run.run_id, figures.asDict())
+    return stored
+
+
+def _suggest_from_wording(run: Run, notes: DataFrame, label: Column) -> DataFrame:
+    examples = (
+        notes.where("wording != ''")
+        .withColumn("words", words("wording"))
+        .select(
+            F.col("id").alias("note_id"),
+            learning.split_of("id", label).alias("split"),
+            label.alias("known_type"),
+            learning.with_pairs("words").alias("tokens"),
+        )
+    )
+    predictions = learning.classify(staged(examples)).drop("tokens")
+    return _evaluated(run, predictions, learning.held_out_accuracy)
+
+
+def note_type_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Suggest a type for untyped notes, which the report misses and which make edits fail."""
+    notes = parse_notes(Catalogue(spark, data_dir).for_parsing("record_note"))
+    label = F.col("note_type")
+    candidates = notes.where(label.isNull() | label.isin(*NOTE_TYPES))
+    return _suggest_from_wording(Run.open(spark, output_dir, run_id), candidates, label)
+
+
+def restriction_type_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Suggest a restriction type for access notes with only a wording.
+
+    Notes with several types teach nothing about any one of them and are left out.
+    """
+    notes = (
+        notes_of_type(Catalogue(spark, data_dir).for_parsing("record_note"), ACCESS_TYPE)
+        .selectExpr("*", "coalesce(array_except(restriction_types, array('')), array()) AS types")
+        .where("size(types) <= 1")
+    )
+    return _suggest_from_wording(Run.open(spark, output_dir, run_id), notes, F.get("types", 0))
+
+
+def _pattern(text: str) -> Column:
+    """The look of a text without its wording: 'Box 12: maps' becomes 'A 9: a'."""
+    pattern = F.regexp_replace(or_empty(text), r"\p{Lu}[\p{L}\p{M}]*", "A")
+    pattern = F.regexp_replace(pattern, r"[\p{L}\p{M}&&[^A]][\p{L}\p{M} &&[^A]]*", "a")
+    return F.regexp_replace(pattern, r"\p{N}+", "9")
+
+
+def _level_examples(catalogue: Catalogue) -> DataFrame:
+    """Each record as tokens from its title, its label and its place; no level is among them."""
+    records = catalogue.for_parsing("archival_object")
+    families = catalogue.table("archival_object").groupBy("parent_id").count()
+    placed = with_terms(records, catalogue.terms(), level="level_id").join(
+        families.toDF("id", "children"), "id", "left"
+    )
+    traits = {
+        "title": _pattern("title"),
+        "label": _pattern("component_id"),
+        "first": F.get("words", 0),
+        "top": F.isnull("parent_id"),
+        "children": F.floor(F.log2("children")),
+    }
+    tokens = (F.concat_ws("=", F.lit(f"#{name}"), trait.cast("string")) for name, trait in traits.items())
+    is_file = F.col("level").contains(FILE_LEVEL)
+    return placed.withColumn("words", words("title")).select(
+        F.col("id").alias("archival_object_id"),
+        learning.split_of("id", is_file).alias("split"),
+        is_file.alias("is_file"),
+        F.concat("words", F.array(*tokens)).alias("tokens"),
+    )
+
+
+def missing_level_model(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Estimate which records without a usable level are files, since the report leaves them out."""
+    examples = staged(_level_examples(Catalogue(spark, data_dir)))
+    predictions = learning.estimate_probability(examples, "is_file").drop("tokens")
+    return _evaluated(
+        Run.open(spark, output_dir, run_id),
+        predictions.withColumnRenamed("probability", "file_probability"),
+        lambda stored: learning.held_out_auc(stored, "is_file", "file_probability"),
+    )

@@ -1,0 +1,81 @@
+"""Group records by subject, so that related material can be enhanced in one sheet."""
+
+import math
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.functions.text import null_text, text_array, words
+from fondsmith.operators.cells import OWNER, of_existing_records
+from fondsmith.operators.parsing import notes_of_type
+from fondsmith.operators.skew import spread
+from fondsmith.operators.staging import staged, staged_with
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.template import SCOPE_TYPE
+
+VOCABULARY_SIZE = 4096
+TERMS_PER_TOPIC = 5
+
+_SHORTEST_WORD = 3
+_SEED = 7
+
+
+def _texts(catalogue: Catalogue) -> DataFrame:
+    """The distinct meaningful ``words`` of each title and each scope note."""
+    records = catalogue.for_parsing("archival_object")
+    notes = notes_of_type(catalogue.for_parsing("record_note"), SCOPE_TYPE)
+    texts = records.selectExpr(f"id AS {OWNER}", "title AS text").unionByName(
+        of_existing_records(notes.selectExpr(OWNER, "wording AS text"), records)
+    )
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
+    long_words = F.filter(words("text"), lambda word: F.octet_length(word) >= _SHORTEST_WORD)
+    return texts.select(OWNER, F.array_except(long_words, stop_words).alias("words"))
+
+
+def scope_note_topics(spark: SparkSession, data_dir: str, *, topics: int = 24) -> DataFrame:
+    """Give every record a ``topic_id`` and that topic's most telling ``topic_terms``.
+
+    Records are clustered by spherical k-means over the words of their title and scope notes, rare
+    words weighing more. The model knows the most widespread words only, which fixes its size;
+    ``record_terms`` are the topic terms that the record itself uses. A record without any known
+    word has no topic.
+    """
+    catalogue = Catalogue(spark, data_dir)
+    texts, total = staged_with(_texts(catalogue), texts=F.count("*"))
+    uses = texts.select(OWNER, F.explode("words").alias("word"))
+    widespread = uses.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
+    vocabulary = dict(widespread.limit(VOCABULARY_SIZE).collect())
+    records = catalogue.table("archival_object").selectExpr(f"id AS {OWNER}")
+    if not vocabulary:
+        unknown = {"topic_terms": null_text(), "record_terms": null_text()}
+        return records.withColumns({"topic_id": F.lit(None).cast("int"), **unknown})
+
+    known = list(vocabulary)
+    is_known = F.expr(f"word IN ({', '.join(map(repr, known))})")
+    # A fixed order of rows makes the seeded clustering repeatable.
+    bags = staged(
+        spread(uses.where(is_known).groupBy(OWNER).agg(F.collect_set("word").alias("words")), OWNER)
+        .sortWithinPartitions(OWNER)
+    )
+    rarity = Vectors.dense([math.log(1 + total["texts"] / count) for count in vocabulary.values()])
+    counted = CountVectorizerModel.from_vocabulary(known, "words", "counts").transform(bags)
+    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=_SEED).fit(vectors)
+
+    def telling_terms(centre: np.ndarray) -> list[str]:
+        heaviest = np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]
+        return [known[at] for at in heaviest if centre[at] > 0]
+
+    names = text_array(" ".join(telling_terms(centre)) for centre in model.clusterCenters())
+    terms = F.split(F.get(names, F.col("prediction")), " ")
+    assigned = model.transform(vectors).select(
+        OWNER,
+        F.col("prediction").alias("topic_id"),
+        F.array_join(terms, ", ").alias("topic_terms"),
+        F.array_join(F.array_intersect(terms, "words"), ", ").alias("record_terms"),
+    )
+    return records.join(assigned, OWNER, "left")

@@ -1,0 +1,192 @@
+"""Bulk update: apply the update sheets to the snapshot, resume that, retry conflicts, or undo it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import DEFAULT_WORDING, AccessWording
+from fondsmith.functions.json_values import canonical_json
+from fondsmith.operators.access import standard_wording
+from fondsmith.operators.edits import as_edits, update_rows
+from fondsmith.operators.fetch import fetch_records, with_subjects
+from fondsmith.operators.outcomes import judge_updates
+from fondsmith.operators.overlay import check_edits, edited_record
+from fondsmith.operators.parsing import with_json
+from fondsmith.operators.skew import spread
+from fondsmith.operators.versions import newest_changes, upsert
+from fondsmith.plans.backups import RECORD_BACKUP, back_up
+from fondsmith.plans.sheet_run import DOCUMENT_COLUMNS, SheetRun
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.sources.snapshots import Snapshots
+
+
+def _start(run: Run, data_dir: str, wording: AccessWording) -> SheetRun:
+    catalogue = Catalogue(run.spark, data_dir)
+    return SheetRun(run, catalogue, catalogue.table("template_row"), wording=wording)
+
+
+def finish_update(job: SheetRun) -> DataFrame:
+    """Write the change set, audit log and quarantine, then publish and return the snapshot.
+
+    The snapshot comes last, so a visible change can always be traced and undone.
+    """
+    audit = job.update_audit()
+    stored = job.run.keep_all(
+        changes=job.updated_records(), audit=audit, quarantine=job.refused_rows(audit)
+    )
+    return job.snapshots.publish(lambda: upsert(job.snapshots.base(), stored["changes"]))
+
+
+def bulk_update(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Apply the update sheets as one run and return the outcome of every row.
+
+    A row is refused if its record is unknown, is named by another row too, cannot take the edit,
+    or has changed since the snapshot was taken. Calling this again with the same output folder and
+    run id resumes the run.
+    """
+    job = _start(Run.open(spark, output_dir, run_id), data_dir, wording)
+    finish_update(job)
+    return job.updates.select("row_id", "uri", "status", "lock_version", "record_json")
+
+
+def stored_state(run: Run, snapshot: DataFrame) -> DataFrame:
+    """Each record that a run fetched as it now stands, with its audit entries and backups counted."""
+    entries = run.output("audit").read().selectExpr("uri", "status", "false AS is_backup")
+    copies = run.output(RECORD_BACKUP).read().selectExpr("uri", "NULL AS status", "true AS is_backup")
+    counts = (
+        entries.unionByName(copies)
+        .groupBy("uri")
+        .agg(
+            F.count("status").alias("audit_rows"),
+            F.expr("count_if(status = 'updated') AS times_applied"),
+            F.count_if("is_backup").alias("backups"),
+        )
+    )
+    return snapshot.select("uri", "lock_version", "record_json").join(counts, "uri")
+
+
+def bulk_update_resume(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Rehearse recovery: stop a bulk update midway, restart it, and start it again when done.
+
+    Edits append dates and notes, so applying a row twice would show. The result, read from what
+    was stored, proves that each record was backed up once and edited at most once.
+    """
+    run = Run.open(spark, output_dir, run_id)
+    run.keep("changes", _start(run, data_dir, wording).updated_records())
+    finish_update(_start(run, data_dir, wording))
+    return stored_state(run, finish_update(_start(run, data_dir, wording)))
+
+
+def roll_back(run: Run, catalogue: Catalogue) -> DataFrame:
+    """Undo the updates of a published run from its backups, and return the restored records.
+
+    Versions never go back, so a restored record gets the next one. A record that a later run has
+    edited or removed is left alone and logged as 'changed_since'.
+    """
+    snapshots = Snapshots(Run(run.spark, run.output_dir, f"{run.run_id}.rollback"), catalogue)
+    if not snapshots.output.labelled(run.run_id):
+        raise ValueError(f"Run {run.run_id} has published no snapshot in {run.output_dir}")
+    backups = run.output(RECORD_BACKUP).read().select(*DOCUMENT_COLUMNS)
+
+    def build_log() -> DataFrame:
+        applied = run.output("audit").read().where("status = 'updated'").drop("status", "reason")
+        current = snapshots.base().join(applied, "uri", "left_semi")
+        titled = with_json(current, "record_json", "document", "struct<title: string>")
+        now = titled.selectExpr("uri", "lock_version AS version", "document.title AS undone_title")
+        return (
+            applied.join(backups.select("uri", "lock_version"), "uri")
+            .join(now, "uri", "left")
+            .selectExpr(
+                *applied.columns,
+                "if(version = lock_version + 1, 'restored', 'changed_since') AS status",
+                "undone_title",
+            )
+        )
+
+    undone = run.keep("rollback_log", build_log).where("status = 'restored'")
+    originals = backups.join(undone, "uri", "left_semi")
+    restored = originals.withColumn("lock_version", F.col("lock_version") + 2)
+    snapshot = snapshots.publish(lambda: upsert(snapshots.base(), restored))
+    return undone.join(snapshot, "uri")
+
+
+def bulk_update_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Finish a bulk update, undo it, and show each restored record with the title it lost."""
+    job = _start(Run.open(spark, output_dir, run_id), data_dir, wording)
+    finish_update(job)
+    restored = spread(roll_back(job.run, job.catalogue), "uri")
+    return with_json(restored, "record_json", "members").select(
+        "uri", "row_id", "undone_title", "lock_version", canonical_json("members").alias("record_json")
+    )
+
+
+def retry_on_latest(
+    run: Run, catalogue: Catalogue, rows: DataFrame, wording: AccessWording
+) -> DataFrame:
+    """Apply update rows, at most one per record, to the newest version in the change feed."""
+    changes = catalogue.table("record_change").join(rows, "uri", "left_semi")
+    newest = newest_changes(
+        changes.select("uri", "change_id", "change_kind", "lock_version", "record_json")
+    )
+    backups = back_up(run, fetch_records(rows, newest), catalogue.table("digital_object"))
+    pairs = as_edits(rows, "row_id", "uri").join(with_subjects(*backups), "uri")
+    judged = check_edits(pairs).selectExpr(
+        "*",
+        """CASE WHEN change_kind = 'delete' THEN 'deleted'
+                WHEN failed_step IS NOT NULL THEN 'failed' ELSE 'updated' END AS status""",
+    )
+    updated = F.col("status") == "updated"
+    entry = ("row_id", "uri", "change_id", "status")
+    retries = run.keep(
+        "retry_outcomes",
+        judged.select(
+            *entry,
+            F.when(updated, F.col("lock_version") + 1).alias("lock_version"),
+            F.when(updated, edited_record(standard_wording(wording))).alias("record_json"),
+        ),
+    )
+    run.keep_all(
+        changes=retries.where(updated).drop("status"), audit=run.stamped(retries.select(*entry))
+    )
+    return retries
+
+
+def update_retry_on_latest(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    wording: AccessWording = DEFAULT_WORDING,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+) -> DataFrame:
+    """Give the rows that lose to a concurrent change one more try, on top of that change.
+
+    The other person's edits survive wherever the row leaves a cell blank.
+    """
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    rows, changes = update_rows(catalogue.table("template_row")), catalogue.table("record_change")
+    in_feed = Snapshots(run, catalogue).base().join(changes.select("uri").distinct(), "uri")
+    judged = judge_updates(rows, fetch_records(rows, in_feed), changes)
+    lost = rows.join(judged.where("status = 'conflict'").select("row_id"), "row_id")
+    return retry_on_latest(run, catalogue, run.keep("conflicts", lost), wording)

@@ -1,0 +1,78 @@
+"""Check the records that a run would write against the record schema, before it is started."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fondsmith.config import DEFAULT_WORDING, AccessWording
+from fondsmith.operators.access import standard_wording
+from fondsmith.operators.edits import as_edits, create_rows
+from fondsmith.operators.outcomes import blank_record, judge_creates
+from fondsmith.operators.overlay import edited_document, open_records
+from fondsmith.operators.skew import spread
+from fondsmith.operators.staging import staged
+from fondsmith.operators.validation import RECORD_TYPE, violations
+from fondsmith.plans.previews import checked_pairs
+from fondsmith.sources.catalogue import Catalogue
+
+
+def _typed(document: Column, name: str) -> Column:
+    return document.try_cast(RECORD_TYPE).alias(name)
+
+
+def _candidates(catalogue: Catalogue, wording: AccessWording) -> DataFrame:
+    """Each row's resulting record as ``after``, and the stored one, if any, as ``before``."""
+    edited = (
+        checked_pairs(catalogue)
+        .where("NOT failed")
+        .select(
+            "row_id",
+            F.lit("update").alias("mode"),
+            "uri",
+            _typed(F.to_variant_object("members"), "before"),
+            _typed(edited_document(standard_wording(wording)), "after"),
+        )
+    )
+    rows = judge_creates(create_rows(catalogue.table("template_row")), catalogue.table("record_document"))
+    blanks = rows.where("status = 'created'").withColumn("record_json", blank_record())
+    new = open_records(spread(as_edits(blanks, "row_id", "record_json"), "row_id")).select(
+        "row_id",
+        F.lit("create").alias("mode"),
+        _typed(edited_document(F.lit(wording.without_subject)), "after"),
+    )
+    return edited.unionByName(new, allowMissingColumns=True)
+
+
+def record_schema_validation(
+    spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
+) -> DataFrame:
+    """A verdict on the record that each applicable sheet row would produce.
+
+    ``problems`` lists each violation as 'path: rule'. ``introduced`` counts those that the stored
+    record does not have, which the sheet's sender can fix; the others were there before.
+    """
+    catalogue = Catalogue(spark, data_dir)
+    candidates = staged(_candidates(catalogue, wording))
+    both_states = candidates.selectExpr(
+        "row_id", "stack(2, false, before, true, after) AS (is_after, record)"
+    ).where("record IS NOT NULL")
+    findings = (
+        violations(both_states, catalogue.terms())
+        .groupBy("row_id", "member_path", "rule", "value")
+        .agg(F.bool_or("is_after").alias("remains"), F.bool_and("is_after").alias("is_new"))
+        .where("remains")
+        .groupBy("row_id")
+        .agg(
+            F.count("*").alias("violations"),
+            F.count_if("is_new").alias("introduced"),
+            F.expr("sort_array(collect_list(member_path || ': ' || rule)) AS problems"),
+        )
+    )
+    return candidates.join(findings, "row_id", "left").selectExpr(
+        "row_id",
+        "mode",
+        "uri",
+        "violations IS NULL AS valid",
+        "coalesce(violations, 0) AS violations",
+        "coalesce(introduced, 0) AS introduced",
+        "concat_ws('; ', problems) AS problems",
+    )

@@ -1,0 +1,192 @@
+"""Watch who edits the catalogue when.
+
+Changes arrive hours or days late and must still count, so no watermark is set and state is kept
+for good. It holds ids and times only, never documents.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from fondsmith.functions.periods import HOUR_SECONDS, MICROS_PER_SECOND, clock_slot, utc_hour
+from fondsmith.functions.uris import repository_of
+from fondsmith.operators.edits import update_rows
+from fondsmith.operators.sessions import sessions_of
+from fondsmith.operators.staging import staged_with
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
+from fondsmith.streaming.replay import CATCH_UP, replay, start
+from fondsmith.streaming.store import BatchTable
+
+HOUR_MICROS = HOUR_SECONDS * MICROS_PER_SECOND
+SESSION_GAP_MICROS = HOUR_MICROS // 2
+
+
+@dataclass(frozen=True)
+class EditActivity:
+    """Changes, deletes, distinct records and late arrivals per repository and UTC hour."""
+
+    run: Run
+
+    @cached_property
+    def hours(self) -> BatchTable:
+        return BatchTable(
+            self.run.output("hourly_counts"),
+            "repository string, hour_start timestamp_ltz, changes bigint, deletes bigint, "
+            "records bigint, late_changes bigint",
+            key=["repository", "hour_start"],
+        )
+
+    def follow(self, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
+        """Streams cannot count distinct values, so each change is split into two sightings, of the
+        change and of its record, and only the first of each kind is let through to be counted.
+        """
+        sightings = changes.select(
+            repository_of("uri").alias("repository"),
+            utc_hour("changed_at").alias("hour_start"),
+            F.expr("change_kind = 'delete' AS is_delete"),
+            F.expr(f"unix_micros(received_at) - unix_micros(changed_at) > {HOUR_MICROS} AS is_late"),
+            F.expr("stack(2, true, string(change_id), false, uri) AS (of_change, seen)"),
+        ).dropDuplicates([*self.hours.key, "of_change", "seen"])
+        counts = sightings.groupBy(*self.hours.key).agg(
+            F.expr("count_if(of_change) AS changes"),
+            F.expr("count_if(of_change AND is_delete) AS deletes"),
+            F.expr("count_if(NOT of_change) AS records"),
+            F.expr("count_if(of_change AND is_late) AS late_changes"),
+        )
+        writer = counts.writeStream.outputMode("update").foreachBatch(self.hours.write)
+        return start(self.run, writer, trigger)
+
+
+@dataclass(frozen=True)
+class EditCollisions:
+    """Alerts for records changed directly within an hour of a sheet row that edits them."""
+
+    run: Run
+
+    def follow(self, rows: DataFrame, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
+        """The streams meet on record and two-hour slot, so a much-edited record is spread over
+        time. The hour either side of a change touches exactly two such slots.
+        """
+        slot_seconds = 2 * HOUR_SECONDS
+        edits = update_rows(rows).select(
+            "row_id", "uri", "submitted_at", clock_slot("submitted_at", slot_seconds).alias("slot")
+        )
+        hour_before = F.expr(f"timestamp_micros(unix_micros(changed_at) - {HOUR_MICROS})")
+        first_slot = clock_slot(hour_before, slot_seconds)
+        direct = (
+            changes.select("change_id", "uri", "change_kind", "editor", "changed_at")
+            .dropDuplicates(["change_id"])
+            .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+        )
+        alerts = (
+            edits.join(direct, ["uri", "slot"])
+            .where(f"abs(unix_micros(changed_at) - unix_micros(submitted_at)) <= {HOUR_MICROS}")
+            .select("row_id", "change_id", "uri", "change_kind", "editor", "submitted_at", "changed_at")
+        )
+        writer = alerts.writeStream.format("parquet").option("path", self.run.path("alerts"))
+        return start(self.run, writer, trigger)
+
+    def alerts(self) -> DataFrame:
+        return self.run.spark.read.parquet(self.run.path("alerts"))
+
+
+@dataclass(frozen=True)
+class EditorSessions:
+    """Each editor's working sessions: changes at most half an hour apart.
+
+    Spark's session windows need a watermark and keep an editor in one task. Here the changes are
+    logged, and a batch works out anew only the stretch of each editor's time that it falls into.
+    Times are held in microseconds, which lets Parquet skip the files outside those stretches.
+    """
+
+    run: Run
+
+    @cached_property
+    def log(self) -> BatchTable:
+        schema = "editor string, change_id bigint, uri string, at bigint"
+        return BatchTable(self.run.output("activity_log"), schema)
+
+    @cached_property
+    def sessions(self) -> BatchTable:
+        return BatchTable(
+            self.run.output("sessions"),
+            "editor string, first_at bigint, last_at bigint, changes bigint, records bigint, "
+            "is_live boolean",
+            key=["editor", "first_at"],
+            order=["batch_id", "is_live"],
+        )
+
+    def regroup_batch(self, batch: DataFrame, batch_id: int) -> None:
+        attributed = batch.where("editor IS NOT NULL")
+        arrived = self.log.write(
+            attributed.selectExpr("editor", "change_id", "uri", "unix_micros(changed_at) AS at"), batch_id
+        )
+        reach = arrived.groupBy("editor").agg(
+            F.expr(f"min(at) - {SESSION_GAP_MICROS} AS since"),
+            F.expr(f"max(at) + {SESSION_GAP_MICROS} AS until"),
+        )
+        earlier = self.sessions.read(before=batch_id).where("is_live")
+        earlier = earlier.selectExpr("editor AS its_editor", "first_at", "last_at")
+        within_reach = F.expr("editor = its_editor AND last_at >= since AND first_at <= until")
+        reopened, span = staged_with(
+            reach.join(earlier, within_reach, "left"), since=F.min(F.least("since", "first_at"))
+        )
+        stretches = reopened.groupBy("editor").agg(
+            F.min(F.least("since", "first_at")).alias("since"),
+            F.max(F.greatest("until", "last_at")).alias("until"),
+        )
+        activity = (
+            self.log.read(before=batch_id + 1)
+            .where(F.col("at") >= F.lit(span["since"]))
+            .join(stretches, "editor")
+            .where("at BETWEEN since AND until")
+        )
+        regrouped = sessions_of(activity, SESSION_GAP_MICROS).withColumn("is_live", F.lit(True))
+        withdrawn = reopened.where("first_at IS NOT NULL").selectExpr(
+            "editor", "first_at", "false AS is_live"
+        )
+        self.sessions.write(regrouped.unionByName(withdrawn, allowMissingColumns=True), batch_id)
+
+    def follow(self, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
+        return start(self.run, changes.writeStream.foreachBatch(self.regroup_batch), trigger)
+
+    def current(self) -> DataFrame:
+        return self.sessions.read().where("is_live").selectExpr(
+            "editor",
+            "timestamp_micros(first_at) AS first_change",
+            "timestamp_micros(last_at) AS last_change",
+            "changes",
+            "records",
+        )
+
+
+def stream_edit_activity(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Replay the feed into hourly counts per repository; a change is late after an hour."""
+    activity = EditActivity(Run.open(spark, output_dir, run_id))
+    replay(activity.run, Catalogue(spark, data_dir), activity.follow, "record_change")
+    return activity.hours.read()
+
+
+def stream_edit_collisions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Replay sheet rows and the feed side by side, and return each pair that came too close."""
+    collisions = EditCollisions(Run.open(spark, output_dir, run_id))
+    replay(collisions.run, Catalogue(spark, data_dir), collisions.follow, "template_row", "record_change")
+    return collisions.alerts()
+
+
+def stream_editor_sessions(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Replay the feed into working sessions; the gaps between them are quiet times for bulk runs."""
+    sessions = EditorSessions(Run.open(spark, output_dir, run_id))
+    replay(sessions.run, Catalogue(spark, data_dir), sessions.follow, "record_change")
+    return sessions.current()
