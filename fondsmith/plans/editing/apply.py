@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording, ApplyConfig
-from fondsmith.plans.sheet_run import SheetRun
+from fondsmith.plans.editing.sheet_run import SheetRun
 from fondsmith.sources import sheets
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run

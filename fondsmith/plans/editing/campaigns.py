@@ -12,8 +12,8 @@ from fondsmith.operators.overlay import check_edits, edited_record
 from fondsmith.operators.parsing import with_links
 from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import upsert
-from fondsmith.plans.backups import back_up
-from fondsmith.plans.sheet_run import DOCUMENT_COLUMNS
+from fondsmith.plans.editing.backups import back_up
+from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.sources.snapshots import Snapshots

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording
-from fondsmith.plans.sheet_run import SheetRun
+from fondsmith.plans.editing.sheet_run import SheetRun
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 

@@ -15,7 +15,7 @@ from fondsmith.operators import outcomes
 from fondsmith.operators.edits import create_rows, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.versions import upsert
-from fondsmith.plans.backups import back_up
+from fondsmith.plans.editing.backups import back_up
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run, side_by_side
 from fondsmith.sources.snapshots import Snapshots

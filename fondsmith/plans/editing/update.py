@@ -13,8 +13,8 @@ from fondsmith.operators.overlay import check_edits, edited_record
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import spread
 from fondsmith.operators.versions import newest_changes, upsert
-from fondsmith.plans.backups import RECORD_BACKUP, back_up
-from fondsmith.plans.sheet_run import DOCUMENT_COLUMNS, SheetRun
+from fondsmith.plans.editing.backups import RECORD_BACKUP, back_up
+from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS, SheetRun
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.sources.snapshots import Snapshots

@@ -11,7 +11,7 @@ from fondsmith.operators.overlay import edited_document, open_records
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
 from fondsmith.operators.validation import RECORD_TYPE, violations
-from fondsmith.plans.previews import checked_pairs
+from fondsmith.plans.editing.previews import checked_pairs
 from fondsmith.sources.catalogue import Catalogue
 
 

@@ -11,7 +11,7 @@ from fondsmith.operators.edits import as_edits
 from fondsmith.operators.overlay import check_edits, edited_lists
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
-from fondsmith.plans.report import REPORT_ORDER, report_rows
+from fondsmith.plans.reporting.report import REPORT_ORDER, report_rows
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import named_output
 from fondsmith.sources.sheets import WRITE_OPTIONS, SheetFolder, sheet_lines, well_formed_rows

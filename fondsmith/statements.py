@@ -1,9 +1,21 @@
 """Plain SQL statements of what the jobs return, in DuckDB's dialect.
 
-Each lies beside its job, in a file named after it. They are written for clarity rather than scale
-and serve to check the jobs independently.
+Each lies beside its job, in a file named after it. They are written for clarity rather than scale,
+and serve to check the jobs independently. A line ``-- uses: a, b`` names the statements that a
+file builds on.
 """
 
+import re
+from pathlib import Path
 
-def sql_statements() -> dict[str, str]:
-    return {}
+STATEMENT_FILES = {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
+
+
+def statement(name: str) -> str:
+    """A self-contained query over the catalogue's tables."""
+    text = STATEMENT_FILES[name].read_text(encoding="utf-8")
+    uses = re.search(r"^-- uses: (.+)$", text, re.MULTILINE)
+    if not uses:
+        return text
+    parts = ",\n".join(f"{used} AS (\n{statement(used)})" for used in uses[1].split(", "))
+    return f"WITH {parts}\nSELECT * FROM (\n{text})\n"
