@@ -4,8 +4,6 @@ Records are open: members that no job knows about must survive an edit. An objec
 held as a map from member name to VARIANT, and only the members that change are rebuilt.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,37 +36,23 @@ def open_envelope(envelope: Column) -> Column:
     return F.when(whole, F.get(items, 0))
 
 
-def text_at(value: Column | str, path: str) -> Column:
-    """The text at a path of a VARIANT; null if it is missing or JSON null."""
-    return F.try_variant_get(value, path, "string")
-
-
-def has_member(value: Column, path: str) -> Column:
-    """Whether a VARIANT has anything at a path, be it JSON null."""
-    return F.try_variant_get(value, path, "variant").isNotNull()
-
-
-def _given(members: Mapping[str, Column]) -> Column:
-    pairs = (
-        part for name, value in members.items() for part in (F.lit(name), value.cast("variant"))
-    )
-    return F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
-
-
-def json_object(**members: Column) -> Column:
-    """A VARIANT object of the given scalars and VARIANTs; null ones are left out."""
-    return F.to_variant_object(_given(members))
+def json_object(**members: str) -> str:
+    """SQL for a VARIANT object, given SQL for its members."""
+    fields = ", ".join(f"{value} AS `{name}`" for name, value in members.items())
+    return f"to_variant_object(struct({fields}))"
 
 
-def json_list(*elements: Column) -> Column:
-    return F.to_variant_object(F.array(*elements))
+def json_object_omitting_nulls(**members: str) -> str:
+    """Like :func:`json_object`, for members that may be null and are then left out."""
+    fields = ", ".join(f"{value} AS `{name}`" for name, value in members.items())
+    return f"parse_json(to_json(struct({fields}), map('ignoreNullFields', 'true')))"
 
 
-def with_members(members: Column, **changes: Column) -> Column:
-    """A VARIANT object of ``members`` with some set anew; a null change leaves its member be."""
-    existing = F.coalesce(members, F.create_map().cast(MEMBERS))
-    merged = F.map_zip_with(existing, _given(changes), lambda _, old, new: F.coalesce(new, old))
-    return F.to_variant_object(merged)
+def with_members(members: str, **changes: str) -> str:
+    """SQL for a map of members with some set to new VARIANTs; a null change leaves its member be."""
+    pairs = ", ".join(f"'{name}', {value}" for name, value in changes.items())
+    given = f"map_filter(map({pairs}), (name, value) -> value IS NOT NULL)"
+    return f"map_zip_with({members}, {given}, (name, old, new) -> coalesce(new, old))"
 
 
 def canonical_json(container: Column | str) -> Column:

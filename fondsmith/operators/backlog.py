@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fondsmith.config import AccessWording
 from fondsmith.operators.access import standard_wording
-from fondsmith.operators.overlay import edited_record, open_records
+from fondsmith.operators.overlay import apply_edits, open_records
 from fondsmith.operators.skew import lookup
 from fondsmith.template import EXTENT_SLOTS, NOTE_TYPES
 
@@ -137,12 +137,12 @@ def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording
         f"""if({moved_up} AND last_extent_2.row_id = first_extent_2.row_id, NULL,
             last_extent_2.value) AS extent_2""",
     )
-    return merged.select(
+    return apply_edits(merged, standard_wording(wording), only_if="true").selectExpr(
         "uri",
         "resource_uri",
         "applied_rows",
         "failed_rows",
         "last_row_id",
-        F.expr("int(lock_version + applied_rows) AS lock_version"),
-        edited_record(standard_wording(wording)).alias("record_json"),
+        "int(lock_version + applied_rows) AS lock_version",
+        "to_json(edited) AS record_json",
     )

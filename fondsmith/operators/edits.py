@@ -73,17 +73,17 @@ def _note(
 
 def _notes() -> str:
     descriptive = (
-        f"if({cell} IS NOT NULL, {_note(note_type, cell)}, NULL)"
+        f"if({cell} IS NULL, array(), array({_note(note_type, cell)}))"
         for cell, note_type in NOTE_TYPE_OF.items()
     )
     standard = _note(ACCESS_TYPE, "NULL", f"'{STANDARD_RESTRICTION}'")
     custom_type = f"coalesce({RESTRICTION_TYPE}, '')"
     custom = _note(ACCESS_TYPE, "access_restrict", custom_type, RESTRICTION_BEGIN, RESTRICTION_END)
-    return f"""array_compact(array(
+    return f"""concat(
         {", ".join(descriptive)},
-        CASE WHEN {WANTS_STANDARD} THEN {standard}
-             WHEN access_restrict IS NOT NULL THEN {custom} END
-    ))"""
+        CASE WHEN {WANTS_STANDARD} THEN array({standard})
+             WHEN access_restrict IS NOT NULL THEN array({custom}) ELSE array() END
+    )"""
 
 
 def as_edits(rows: DataFrame, *keep: str, cells: Collection[str] = EDITABLE_COLUMNS) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.config import FILE_LEVEL, AccessWording
+from fondsmith.functions.text import blank_to_null
 from fondsmith.functions.uris import records_endpoint, repository_uri
 from fondsmith.operators.access import standard_wording
 from fondsmith.operators.edits import as_edits
 from fondsmith.operators.numbering import numbered
-from fondsmith.operators.overlay import check_edits, edited_record, open_records
+from fondsmith.operators.overlay import apply_edits, check_edits, open_records
 from fondsmith.operators.skew import lookup, spread
 
 ROW_KEY = ("row_id",)
@@ -42,28 +43,26 @@ def judge_updates(
     )
 
 
+def next_versions(judged: DataFrame, wording: AccessWording, *keep: str) -> DataFrame:
+    """The columns ``keep`` with the new version and text of each record that is 'updated'."""
+    return apply_edits(judged, standard_wording(wording), "status = 'updated'").selectExpr(
+        *keep,
+        "if(status = 'updated', lock_version + 1, NULL) AS lock_version",
+        "to_json(edited) AS record_json",
+    )
+
+
 def update_outcomes(
     judged: DataFrame, wording: AccessWording, key: Sequence[str] = ROW_KEY
 ) -> DataFrame:
     """Each judged row with the next version of its record, or the ``reason`` it has none."""
-    updated = F.col("status") == "updated"
-    reason = F.expr(
-        """CASE status
-            WHEN 'not_found' THEN 'no record has this URI'
-            WHEN 'duplicate_target' THEN fetches || ' rows name this record'
-            WHEN 'failed' THEN 'step ' || failed_step || ' does not fit the stored record'
-            WHEN 'conflict' THEN 'fetched version ' || lock_version || ', now ' || feed_version
-        END"""
-    )
-    return judged.select(
-        *key,
-        "uri",
-        "status",
-        reason.alias("reason"),
-        "resource_uri",
-        F.when(updated, F.col("lock_version") + 1).alias("lock_version"),
-        F.when(updated, edited_record(standard_wording(wording))).alias("record_json"),
-    )
+    reason = """CASE status
+        WHEN 'not_found' THEN 'no record has this URI'
+        WHEN 'duplicate_target' THEN fetches || ' rows name this record'
+        WHEN 'failed' THEN 'step ' || failed_step || ' does not fit the stored record'
+        WHEN 'conflict' THEN 'fetched version ' || lock_version || ', now ' || feed_version
+    END AS reason"""
+    return next_versions(judged, wording, *key, "uri", "status", reason, "resource_uri")
 
 
 def judge_creates(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -74,17 +73,23 @@ def judge_creates(rows: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def blank_record() -> Column:
-    """The JSON of a new file-level record before its row's cells are laid over it."""
-    return F.expr(
-        f"""to_json(named_struct(
-            'jsonmodel_type', 'archival_object', 'level', '{FILE_LEVEL}', 'publish', true,
-            'repository', struct(coalesce(repository, '') AS ref),
-            'resource', struct(coalesce(resource, '') AS ref),
-            'parent', struct(coalesce(parent_uri, '') AS ref),
-            'extents', array(), 'dates', array(), 'notes', array(), 'instances', array()
-        ))"""
-    )
+# A new file-level record before its row's cells are laid over it.
+_BLANK_RECORD = f"""to_json(named_struct(
+    'jsonmodel_type', 'archival_object', 'level', '{FILE_LEVEL}', 'publish', true,
+    'repository', struct(coalesce(repository, '') AS ref),
+    'resource', struct(coalesce(resource, '') AS ref),
+    'parent', struct(coalesce(parent_uri, '') AS ref),
+    'extents', array(), 'dates', array(), 'notes', array(), 'instances', array()
+))"""
+
+
+def new_documents(
+    judged: DataFrame, wording: AccessWording, key: Sequence[str] = ROW_KEY, *keep: str
+) -> DataFrame:
+    """``key``, ``status`` and the columns ``keep`` of judged create rows, with ``edited``."""
+    rows = judged.selectExpr("*", f"{_BLANK_RECORD} AS record_json")
+    blanks = open_records(spread(as_edits(rows, *key, "status", *keep, "record_json"), *key))
+    return apply_edits(blanks, F.lit(wording.without_subject), "status = 'created'")
 
 
 def create_outcomes(
@@ -94,20 +99,19 @@ def create_outcomes(
 
     All records go to one repository; ``other_repository`` marks the rows that name another.
     """
-    rows = judged.withColumns(
-        {
-            "record_json": blank_record(),
-            "resource_uri": F.expr("nullif(resource, '')"),
-            "other_repository": ~F.col("repository").eqNullSafe(repository_uri(F.lit(repository))),
-        }
-    )
-    details = (*key, "parent_uri", "status", "other_repository", "resource_uri")
-    created = F.col("status") == "created"
-    return open_records(spread(as_edits(rows, *details, "record_json"), *key)).select(
+    details = {
+        "other_repository": ~F.col("repository").eqNullSafe(repository_uri(F.lit(repository))),
+        "resource_uri": blank_to_null("resource"),
+    }
+    built = new_documents(judged.withColumns(details), wording, key, "parent_uri", *details)
+    return built.selectExpr(
+        *key,
+        "status",
+        "parent_uri",
         *details,
-        F.when(~created, "no record has the parent's URI").alias("reason"),
-        F.lit(records_endpoint(repository)).alias("target"),
-        F.when(created, edited_record(F.lit(wording.without_subject))).alias("record_json"),
+        "if(status = 'created', NULL, 'no record has the URI of the parent') AS reason",
+        f"'{records_endpoint(repository)}' AS target",
+        "to_json(edited) AS record_json",
     )
 
 

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from fondsmith.functions.json_values import (
     ELEMENTS,
     MEMBERS,
-    json_list,
     json_object,
-    text_at,
+    json_object_omitting_nulls,
     with_members,
 )
 from fondsmith.operators.parsing import with_json
@@ -33,30 +32,26 @@ def open_records(frame: DataFrame) -> DataFrame:
     * ``blocked``: the parts that cannot be written. Those are missing lists, and lone notes that
       have no first subnote or that an untyped note might compete with.
     """
-    lists = (f"try_cast(members['{name}'] AS {ELEMENTS}) AS {name}" for name in EDITED_LISTS)
-    return (
-        with_json(frame, "record_json", "members")
-        .selectExpr("*", "try_cast(members['title'] AS string) AS old_title", *lists)
-        .selectExpr(
-            "*", "transform(notes, note -> try_variant_get(note, '$.type', 'string')) AS note_types"
-        )
-        .selectExpr(
-            "*",
-            f"""filter({_WRITTEN_TYPES}, wanted -> size(filter(note_types, t -> t = wanted)) = 1)
-                AS lone_types""",
-            f"array_except({_WRITTEN_TYPES}, note_types) AS absent_types",
-            "exists(notes, note -> try_variant_get(note, '$.type') IS NULL) AS has_untyped",
-        )
-        .selectExpr(
-            "*",
-            f"""concat(
-                if(extents IS NULL, array('extents'), array()),
-                if(dates IS NULL, array('dates'), array()),
-                if(notes IS NULL, {_WRITTEN_TYPES}, array()),
-                filter(lone_types, lone -> has_untyped OR try_variant_get(
-                    get(notes, int(array_position(note_types, lone)) - 1), '$.subnotes[0]') IS NULL)
-            ) AS blocked""",
-        )
+    return with_json(frame, "record_json", "members").selectExpr(
+        "*",
+        "try_cast(members['title'] AS string) AS old_title",
+        *(f"try_cast(members['{name}'] AS {ELEMENTS}) AS {name}" for name in EDITED_LISTS),
+        "try_cast(members['notes'] AS array<struct<type: string>>).type AS note_types",
+    ).selectExpr(
+        "*",
+        f"""filter(array_intersect({_WRITTEN_TYPES}, note_types),
+            type -> size(array_remove(note_types, type)) = size(note_types) - 1) AS lone_types""",
+        f"array_except({_WRITTEN_TYPES}, note_types) AS absent_types",
+        "exists(notes, note -> try_variant_get(note, '$.type') IS NULL) AS has_untyped",
+    ).selectExpr(
+        "*",
+        f"""concat(
+            if(extents IS NULL, array('extents'), array()),
+            if(dates IS NULL, array('dates'), array()),
+            if(notes IS NULL, {_WRITTEN_TYPES}, filter(lone_types, type -> has_untyped OR
+                try_variant_get(notes[int(array_position(note_types, type)) - 1], '$.subnotes[0]')
+                IS NULL))
+        ) AS blocked""",
     )
 
 
@@ -78,117 +73,114 @@ def check_edits(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _from_position(elements: Column | str, position: int) -> Column:
-    return F.slice(elements, position + 1, F.array_size(elements))
-
-
-def _typed_object(model: str, source: Column, *names: str) -> Column:
-    return json_object(jsonmodel_type=F.lit(model), **{name: source[name] for name in names})
+def _fields(source: str, *names: str) -> dict[str, str]:
+    return {name: f"{source}.`{name}`" for name in names}
 
 
-def edited_extents() -> Column:
+def _edited_extents() -> str:
     """Each slot replaces the extent at its position; slot 2 moves up if the list is empty."""
 
-    def occupant(slot: int) -> Column:
-        new = F.col(f"extent_{slot}")
-        built = _typed_object("extent", new, "number", "extent_type", "portion", "container_summary")
-        return F.when(new.isNotNull(), built).otherwise(F.get("extents", slot - 1))
+    def occupant(slot: int) -> str:
+        given = _fields(f"extent_{slot}", "number", "extent_type", "portion", "container_summary")
+        extent = json_object_omitting_nulls(jsonmodel_type="'extent'", **given)
+        return f"if(extent_{slot} IS NULL, slice(extents, {slot}, 1), array({extent}))"
 
-    slots = F.array_compact(F.array(*map(occupant, EXTENT_SLOTS)))
-    return F.concat(slots, _from_position("extents", len(EXTENT_SLOTS)))
+    further = f"slice(extents, {len(EXTENT_SLOTS) + 1}, array_size(extents))"
+    return f"concat({', '.join(map(occupant, EXTENT_SLOTS))}, {further})"
 
 
-def edited_dates() -> Column:
+def _edited_dates() -> str:
     """A new date replaces a lone one; beside several it is appended, as none can be singled out."""
-    new = F.transform(
-        "new_dates",
-        lambda date: _typed_object("date", date, "expression", "begin", "end", "date_type", "label"),
+    given = _fields("new", "expression", "begin", "end", "date_type", "label")
+    date = json_object_omitting_nulls(jsonmodel_type="'date'", **given)
+    return f"""slice(
+        concat(dates, transform(new_dates, new -> {date})),
+        if(size(dates) > 1, 1, -1), array_size(dates) + size(new_dates))"""
+
+
+def _new_note(write: str) -> str:
+    subnote = f"""struct('note_text' AS jsonmodel_type, true AS publish,
+        coalesce({write}.wording, standard_wording) AS content)"""
+    note = {
+        "jsonmodel_type": "'note_multipart'",
+        "type": f"{write}.type",
+        "publish": "true",
+        "subnotes": f"array({subnote})",
+    }
+    restriction = json_object_omitting_nulls(
+        local_access_restriction_type=f"array({write}.restriction)", **_fields(write, "begin", "end")
     )
-    total = F.array_size("dates") + F.array_size("new_dates")
-    start = F.when(F.array_size("dates") > 1, 1).otherwise(-1)
-    return F.slice(F.concat("dates", new), start, total)
-
+    restricted = json_object(**note, rights_restriction=restriction)
+    return f"if({write}.type = '{ACCESS_TYPE}', {restricted}, {json_object(**note)})"
 
-def _new_note(write: Column, wording: Column) -> Column:
-    published = F.lit(True)
-    restriction = json_object(
-        local_access_restriction_type=json_list(write["restriction"]),
-        begin=write["begin"],
-        end=write["end"],
-    )
-    subnote = json_object(jsonmodel_type=F.lit("note_text"), content=wording, publish=published)
-    return json_object(
-        jsonmodel_type=F.lit("note_multipart"),
-        type=write["type"],
-        publish=published,
-        subnotes=json_list(subnote),
-        rights_restriction=F.when(write["type"] == ACCESS_TYPE, restriction),
-    )
 
+def _reworded_note(note: str, write: str) -> str:
+    def at(path: str, data_type: str) -> str:
+        return f"try_variant_get({note}, '{path}', '{data_type}')"
 
-def _reworded_note(note: Column, wording: Column) -> Column:
-    first = with_members(F.try_variant_get(note, "$.subnotes[0]", MEMBERS), content=wording)
-    others = _from_position(F.try_variant_get(note, "$.subnotes", ELEMENTS), 1)
+    wording = f"cast(coalesce({write}.wording, standard_wording) AS variant)"
+    first = with_members(at("$.subnotes[0]", MEMBERS), content=wording)
+    subnotes = f"""transform({at("$.subnotes", ELEMENTS)},
+        (subnote, place) -> if(place = 0, to_variant_object({first}), subnote))"""
     restriction = with_members(
-        F.try_variant_get(note, "$.rights_restriction", MEMBERS),
-        local_access_restriction_type=json_list(F.lit(STANDARD_RESTRICTION)),
+        f"coalesce({at('$.rights_restriction', MEMBERS)}, map())",
+        local_access_restriction_type=f"to_variant_object(array('{STANDARD_RESTRICTION}'))",
     )
-    return with_members(
-        note.try_cast(MEMBERS),
-        subnotes=F.to_variant_object(F.concat(F.array(first), others)),
-        rights_restriction=F.when(text_at(note, "$.type") == ACCESS_TYPE, restriction),
+    members = with_members(
+        at("$", MEMBERS),
+        subnotes=f"to_variant_object({subnotes})",
+        rights_restriction=f"if({write}.type = '{ACCESS_TYPE}', to_variant_object({restriction}), NULL)",
     )
+    return f"to_variant_object({members})"
 
 
-def edited_notes(standard_wording: Column) -> Column:
-    """The only note of a type is reworded; with none or several, a new note is appended.
+# The only note of a type is reworded; with none or several, a new one is appended. An edit merged
+# from many rows may write a type twice, the first write creating the note that the second rewords.
+_REWORDS = """(array_contains(lone_types, write.type) OR (
+    array_contains(absent_types, write.type) AND array_position(new_notes.type, write.type) <= at))"""
 
-    An edit merged from many rows may write a type twice. If the record had no such note, the
-    first write then creates the one that the second rewords.
-    """
-    writes = F.col("new_notes")
 
-    def wording_of(write: Column) -> Column:
-        return F.coalesce(write["wording"], standard_wording)
+def _edited_notes() -> str:
+    last_rewording = """get(reverse(rewordings),
+        int(array_position(reverse(rewordings.type), try_variant_get(note, '$.type', 'string'))) - 1)"""
+    return f"""transform(
+        concat(notes, transform(additions, write -> {_new_note("write")})),
+        note -> if(size(rewordings) = 0, note, transform(
+            array({last_rewording}),
+            write -> if(write IS NULL, note, {_reworded_note("note", "write")}))[0]))"""
 
-    def rewords(write: Column, position: Column) -> Column:
-        note_type = write["type"]
-        written_before = F.array_position(writes["type"], note_type) <= position
-        return F.array_contains("lone_types", note_type) | (
-            F.array_contains("absent_types", note_type) & written_before
-        )
 
-    def final_form(note: Column) -> Column:
-        note_type = text_at(note, "$.type")
-        own = F.filter(writes, lambda write, at: (write["type"] == note_type) & rewords(write, at))
-        reworded = F.transform(
-            F.slice(own, -1, 1), lambda write: _reworded_note(note, wording_of(write))
-        )
-        may_change = F.array_contains(F.concat("lone_types", "absent_types"), note_type)
-        return F.coalesce(F.when(may_change, F.get(reworded, 0)), note)
-
-    appended = F.transform(
-        F.filter(writes, lambda write, at: ~rewords(write, at)),
-        lambda write: _new_note(write, wording_of(write)),
-    )
-    return F.transform(F.concat("notes", appended), final_form)
+def apply_edits(
+    opened: DataFrame, standard_wording: Column, only_if: str = "failed_step IS NULL"
+) -> DataFrame:
+    """Add what the edits make of opened records; all of it is null unless ``only_if`` holds.
 
+    * ``edited_extents``, ``edited_dates``, ``edited_notes``: the lists that the edit writes to.
+    * ``edited``: the whole document as a VARIANT, whose ``to_json`` has sorted members.
 
-def edited_lists(standard_wording: Column) -> dict[str, Column]:
-    """The record's three lists after the edit, each null if the record has no such list."""
-    edited = (edited_extents(), edited_dates(), edited_notes(standard_wording))
-    return dict(zip(EDITED_LISTS, edited, strict=True))
-
-
-def edited_document(standard_wording: Column) -> Column:
-    """The whole document after an edit that fits, as a VARIANT."""
+    The condition, given as SQL, must rule out edits that do not fit.
+    """
     lists = {
-        name: F.to_variant_object(elements)
-        for name, elements in edited_lists(standard_wording).items()
+        "extents": ("coalesce(extent_1, extent_2) IS NOT NULL", _edited_extents()),
+        "dates": ("size(new_dates) > 0", _edited_dates()),
+        "notes": ("size(new_notes) > 0", _edited_notes()),
     }
-    return with_members(F.col("members"), title=F.col("new_title"), **lists)
-
-
-def edited_record(standard_wording: Column) -> Column:
-    """:func:`edited_document` as compact JSON with sorted members."""
-    return F.to_json(edited_document(standard_wording))
+    changes = {name: f"to_variant_object(edited_{name})" for name in lists}
+    members = with_members("members", title="cast(new_title AS variant)", **changes)
+    return (
+        opened.select(
+            "*",
+            standard_wording.alias("standard_wording"),
+            F.expr(f"{only_if} AS applies"),
+            F.expr(f"filter(new_notes, (write, at) -> {_REWORDS}) AS rewordings"),
+            F.expr(f"filter(new_notes, (write, at) -> NOT {_REWORDS}) AS additions"),
+        )
+        .selectExpr(
+            "*",
+            *(
+                f"if(applies AND {is_written}, {edited}, NULL) AS edited_{name}"
+                for name, (is_written, edited) in lists.items()
+            ),
+        )
+        .selectExpr("*", f"if(applies, to_variant_object({members}), NULL) AS edited")
+    )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_WORDING, FILE_LEVEL, AccessWording
-from fondsmith.operators.access import standard_wording
 from fondsmith.operators.backlog import apply_in_order, judge_in_order
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
-from fondsmith.operators.overlay import check_edits, edited_record
+from fondsmith.operators.outcomes import next_versions
+from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_links
 from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import upsert
@@ -74,17 +74,9 @@ def standard_access_rollout(
 
     flagged = records.withColumn(STANDARD_FLAG, F.lit(STANDARD_REQUESTED))
     checked = check_edits(as_edits(flagged, *DOCUMENT_COLUMNS, "subject", cells=[STANDARD_FLAG]))
-    fits = F.isnull("failed_step")
+    judged = checked.selectExpr("*", "if(failed_step IS NULL, 'updated', 'failed') AS status")
     outcomes = run.keep(
-        "rollout_outcomes",
-        checked.select(
-            "uri",
-            F.when(fits, "updated").otherwise("failed").alias("status"),
-            "subject",
-            F.when(fits, edited_record(standard_wording(wording))).alias("record_json"),
-            "resource_uri",
-            F.when(fits, F.col("lock_version") + 1).alias("lock_version"),
-        ),
+        "rollout_outcomes", next_versions(judged, wording, "uri", "status", "subject", "resource_uri")
     )
     reason = "if(status = 'failed', 'the record has no list of notes', NULL) AS reason"
     run.keep("audit", run.stamped(outcomes.selectExpr("uri", "status", reason)))

@@ -6,17 +6,15 @@ written. Rows whose record is missing or unreadable are left out.
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
-from fondsmith.functions.json_values import canonical_json
 from fondsmith.functions.text import null_text
-from fondsmith.operators import overlay
 from fondsmith.operators.access import access_subjects, standard_wording
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.outcomes import ROW_KEY
+from fondsmith.operators.overlay import EDITED_LISTS, apply_edits, check_edits
 from fondsmith.operators.skew import lookup
 from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import Catalogue
@@ -29,26 +27,33 @@ from fondsmith.template import (
     STANDARD_FLAG,
 )
 
+_FAILED = "failed_step IS NOT NULL AS failed"
 
-def checked_pairs(catalogue: Catalogue, cells: Collection[str] = EDITABLE_COLUMNS) -> DataFrame:
-    """Each update row's edit of the given cells beside its opened record."""
-    rows = update_rows(catalogue.table("template_row"))
-    records = catalogue.table("record_document")
+
+def trial_edits(
+    catalogue: Catalogue,
+    cells: Collection[str] = EDITABLE_COLUMNS,
+    wording: AccessWording = DEFAULT_WORDING,
+) -> DataFrame:
+    """Each update row's edit of the given cells beside its record, before and after."""
+    rows, documents = update_rows(catalogue.table("template_row")), catalogue.table("record_document")
     if STANDARD_FLAG in cells:
-        fetched = staged(fetch_records(rows, records))
+        fetched = staged(fetch_records(rows, documents))
         records = with_subjects(fetched, catalogue.table("digital_object"))
+    else:
+        records = documents.withColumn("subject", null_text())
     pairs = lookup(as_edits(rows, *ROW_KEY, "uri", cells=cells), records, "uri", ROW_KEY)
-    checked = overlay.check_edits(pairs).where("members IS NOT NULL")
-    return checked.selectExpr("*", "failed_step IS NOT NULL AS failed")
+    return apply_edits(check_edits(pairs).where("members IS NOT NULL"), standard_wording(wording))
 
 
-def _unless_failed(value: Column) -> Column:
-    return F.when(F.isnull("failed_step"), value)
+def _resulting_list(name: str) -> str:
+    resulting = f"to_json(to_variant_object(coalesce(edited_{name}, {name})))"
+    return f"if(failed_step IS NULL, {resulting}, NULL) AS {name}_json"
 
 
 def title_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new title per update row. A title can be replaced but never cleared."""
-    return checked_pairs(Catalogue(spark, data_dir), ["title"]).selectExpr(
+    return trial_edits(Catalogue(spark, data_dir), ["title"]).selectExpr(
         "row_id",
         "uri",
         "old_title",
@@ -59,34 +64,29 @@ def title_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extent_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extent list after each update row has written its two slots into it by position."""
-    return checked_pairs(Catalogue(spark, data_dir), EXTENT_COLUMNS).select(
-        "row_id",
-        F.expr("int(extent_1 IS NOT NULL) + int(extent_2 IS NOT NULL) AS slots_filled"),
-        "failed",
-        canonical_json(overlay.edited_extents()).alias("extents_json"),
+    slots_filled = "int(extent_1 IS NOT NULL) + int(extent_2 IS NOT NULL) AS slots_filled"
+    return trial_edits(Catalogue(spark, data_dir), EXTENT_COLUMNS).selectExpr(
+        "row_id", slots_filled, _FAILED, _resulting_list("extents")
     )
 
 
 def date_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date list after each update row: its date replaces a lone one or joins several."""
-    outcome = F.expr(
-        """CASE WHEN size(new_dates) = 0 THEN 'skipped' WHEN failed THEN 'failed'
-                WHEN size(dates) > 1 THEN 'appended' ELSE 'set' END AS outcome"""
-    )
-    return checked_pairs(Catalogue(spark, data_dir), DATE_COLUMNS).select(
-        "row_id", outcome, canonical_json(overlay.edited_dates()).alias("dates_json")
+    outcome = """CASE WHEN size(new_dates) = 0 THEN 'skipped' WHEN dates IS NULL THEN 'failed'
+                      WHEN size(dates) > 1 THEN 'appended' ELSE 'set' END AS outcome"""
+    return trial_edits(Catalogue(spark, data_dir), DATE_COLUMNS).selectExpr(
+        "row_id", outcome, _resulting_list("dates")
     )
 
 
 def note_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The note list after each update row's four descriptive notes, and how they were written."""
-    edited = F.array_size(F.array_intersect("parts", "lone_types"))
-    return checked_pairs(Catalogue(spark, data_dir), NOTE_TYPE_OF).select(
+    return trial_edits(Catalogue(spark, data_dir), NOTE_TYPE_OF).selectExpr(
         "row_id",
-        "failed",
-        _unless_failed(edited).alias("edited"),
-        _unless_failed(F.array_size("parts") - edited).alias("appended"),
-        _unless_failed(canonical_json(overlay.edited_notes(null_text()))).alias("notes_json"),
+        _FAILED,
+        "if(failed_step IS NULL, size(rewordings), NULL) AS edited",
+        "if(failed_step IS NULL, size(additions), NULL) AS appended",
+        _resulting_list("notes"),
     )
 
 
@@ -94,14 +94,10 @@ def access_note_upsert(
     spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
 ) -> DataFrame:
     """The note list after each update row's standard or custom access note."""
-    route = F.expr(
-        """CASE WHEN size(new_notes) = 0 THEN 'none'
-                WHEN new_notes[0].wording IS NULL THEN 'standard' ELSE 'custom' END AS route"""
-    )
-    notes = canonical_json(overlay.edited_notes(standard_wording(wording)))
-    return checked_pairs(Catalogue(spark, data_dir), [STANDARD_FLAG, *ACCESS_COLUMNS]).select(
-        "row_id", route, "failed", _unless_failed(notes).alias("notes_json")
-    )
+    route = """CASE WHEN size(new_notes) = 0 THEN 'none'
+                    WHEN new_notes[0].wording IS NULL THEN 'standard' ELSE 'custom' END AS route"""
+    trials = trial_edits(Catalogue(spark, data_dir), [STANDARD_FLAG, *ACCESS_COLUMNS], wording)
+    return trials.selectExpr("row_id", route, _FAILED, _resulting_list("notes"))
 
 
 def standard_access_text(
@@ -119,39 +115,30 @@ def record_overlay(
     spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
 ) -> DataFrame:
     """The whole document after each update row, or the first step at which the row fails."""
-    edited = overlay.edited_record(standard_wording(wording))
-    return checked_pairs(Catalogue(spark, data_dir)).select(
-        "row_id", "uri", "failed_step", _unless_failed(edited).alias("record_json")
+    return trial_edits(Catalogue(spark, data_dir), wording=wording).selectExpr(
+        "row_id", "uri", "failed_step", "to_json(edited) AS record_json"
     )
 
 
-def _comparison(member: str, position: Column, old: Column, new: Column) -> Column:
-    return F.struct(
-        F.lit(member).alias("member_name"),
-        position.alias("element_no"),
-        old.alias("old_value"),
-        new.alias("new_value"),
-    )
-
-
-def _list_comparisons(name: str, edited: Column) -> Column:
-    written = F.expr("size(new_notes) > 0") if name == "notes" else F.array_contains("parts", name)
-    elements = F.transform(
-        edited, lambda new, at: _comparison(name, at, F.to_json(F.get(name, at)), F.to_json(new))
-    )
-    return F.when(written, elements).otherwise(F.array())
+def _comparison(member: str, position: str, old: str, new: str) -> str:
+    return f"""struct('{member}' AS member_name, {position} AS element_no,
+                      {old} AS old_value, {new} AS new_value)"""
 
 
 def update_dry_run_diff(
     spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
 ) -> DataFrame:
     """Every title and list element that an update row would add or replace, before and after."""
-    title = _comparison("title", F.lit(0), F.col("old_title"), F.coalesce("new_title", "old_title"))
-    lists = overlay.edited_lists(standard_wording(wording))
-    comparisons = F.concat(F.array(title), *(_list_comparisons(*item) for item in lists.items()))
+    title = _comparison("title", "0", "old_title", "coalesce(new_title, old_title)")
+    lists = (
+        f"""transform(coalesce(edited_{name}, array()), (new, at) ->
+            {_comparison(name, "at", f"to_json(get({name}, at))", "to_json(new)")})"""
+        for name in EDITED_LISTS
+    )
+    comparisons = f"concat(array({title}), {', '.join(lists)})"
     return (
-        checked_pairs(Catalogue(spark, data_dir))
-        .select("row_id", F.inline(_unless_failed(comparisons)))
+        trial_edits(Catalogue(spark, data_dir), wording=wording)
+        .selectExpr("row_id", f"inline(if(failed_step IS NULL, {comparisons}, NULL))")
         .where("NOT old_value <=> new_value")
         .selectExpr(
             "row_id",

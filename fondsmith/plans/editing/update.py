@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
 from fondsmith.functions.json_values import canonical_json
-from fondsmith.operators.access import standard_wording
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
-from fondsmith.operators.outcomes import judge_updates
-from fondsmith.operators.overlay import check_edits, edited_record
+from fondsmith.operators.outcomes import judge_updates, next_versions
+from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import spread
 from fondsmith.operators.versions import newest_changes, upsert
@@ -156,18 +155,11 @@ def retry_on_latest(
         """CASE WHEN change_kind = 'delete' THEN 'deleted'
                 WHEN failed_step IS NOT NULL THEN 'failed' ELSE 'updated' END AS status""",
     )
-    updated = F.col("status") == "updated"
     entry = ("row_id", "uri", "change_id", "status")
-    retries = run.keep(
-        "retry_outcomes",
-        judged.select(
-            *entry,
-            F.when(updated, F.col("lock_version") + 1).alias("lock_version"),
-            F.when(updated, edited_record(standard_wording(wording))).alias("record_json"),
-        ),
-    )
+    retries = run.keep("retry_outcomes", next_versions(judged, wording, *entry))
     run.keep_all(
-        changes=retries.where(updated).drop("status"), audit=run.stamped(retries.select(*entry))
+        changes=retries.where("status = 'updated'").drop("status"),
+        audit=run.stamped(retries.select(*entry)),
     )
     return retries
 

@@ -1,45 +1,28 @@
 """Check the records that a run would write against the record schema, before it is started."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
-from fondsmith.operators.access import standard_wording
-from fondsmith.operators.edits import as_edits, create_rows
-from fondsmith.operators.outcomes import blank_record, judge_creates
-from fondsmith.operators.overlay import edited_document, open_records
-from fondsmith.operators.skew import spread
+from fondsmith.operators.edits import create_rows
+from fondsmith.operators.outcomes import judge_creates, new_documents
 from fondsmith.operators.staging import staged
 from fondsmith.operators.validation import RECORD_TYPE, violations
-from fondsmith.plans.editing.previews import checked_pairs
+from fondsmith.plans.editing.previews import trial_edits
 from fondsmith.sources.catalogue import Catalogue
 
 
-def _typed(document: Column, name: str) -> Column:
-    return document.try_cast(RECORD_TYPE).alias(name)
-
-
 def _candidates(catalogue: Catalogue, wording: AccessWording) -> DataFrame:
     """Each row's resulting record as ``after``, and the stored one, if any, as ``before``."""
-    edited = (
-        checked_pairs(catalogue)
-        .where("NOT failed")
-        .select(
-            "row_id",
-            F.lit("update").alias("mode"),
-            "uri",
-            _typed(F.to_variant_object("members"), "before"),
-            _typed(edited_document(standard_wording(wording)), "after"),
-        )
-    )
-    rows = judge_creates(create_rows(catalogue.table("template_row")), catalogue.table("record_document"))
-    blanks = rows.where("status = 'created'").withColumn("record_json", blank_record())
-    new = open_records(spread(as_edits(blanks, "row_id", "record_json"), "row_id")).select(
-        "row_id",
-        F.lit("create").alias("mode"),
-        _typed(edited_document(F.lit(wording.without_subject)), "after"),
+    after = f"try_cast(edited AS {RECORD_TYPE}) AS after"
+    before = f"try_cast(to_variant_object(members) AS {RECORD_TYPE}) AS before"
+    updated = trial_edits(catalogue, wording=wording).where("failed_step IS NULL")
+    rows = create_rows(catalogue.table("template_row"))
+    placed = judge_creates(rows, catalogue.table("record_document")).where("status = 'created'")
+    return updated.selectExpr("row_id", "'update' AS mode", "uri", before, after).unionByName(
+        new_documents(placed, wording).selectExpr("row_id", "'create' AS mode", after),
+        allowMissingColumns=True,
     )
-    return edited.unionByName(new, allowMissingColumns=True)
 
 
 def record_schema_validation(

@@ -8,7 +8,7 @@ from fondsmith.functions.json_values import canonical_json
 from fondsmith.functions.text import count_beyond_latin_1, fit_latin_1, null_text, unix_line_ends
 from fondsmith.functions.uris import file_stem
 from fondsmith.operators.edits import as_edits
-from fondsmith.operators.overlay import check_edits, edited_lists
+from fondsmith.operators.overlay import EDITED_LISTS, apply_edits, check_edits
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
 from fondsmith.plans.reporting.report import REPORT_ORDER, report_rows
@@ -69,11 +69,12 @@ def report_round_trip(
     checked = check_edits(spread(edits.join(documents, uri, "left"), uri))
 
     changes = {"title": F.expr("new_title IS NOT NULL AND NOT new_title <=> old_title")}
-    for name, edited in edited_lists(null_text()).items():
-        changes[name] = ~canonical_json(edited).eqNullSafe(canonical_json(name))
+    for name in EDITED_LISTS:
+        differs = canonical_json(f"edited_{name}") != canonical_json(name)
+        changes[name] = F.coalesce(differs, F.lit(False))
     fits = F.isnull("failed_step")
     flags = {f"{name}_changed": F.when(fits, changed) for name, changed in changes.items()}
-    return checked.withColumns(flags).selectExpr(
+    return apply_edits(checked, null_text()).withColumns(flags).selectExpr(
         uri,
         f"""CASE WHEN record_json IS NULL THEN 'not_found'
                  WHEN failed_step IS NOT NULL THEN 'failed'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import has_member, open_envelope, parse_enveloped, text_at
+from fondsmith.functions.json_values import open_envelope, parse_enveloped
 from fondsmith.operators.staging import computed_once
 
 _BLANK = r"[ \t\r\n]*+"
@@ -30,18 +30,17 @@ def split_copies(files: DataFrame) -> DataFrame:
     )
     # The first bad piece may still begin with a whole object, which this lenient parser finds.
     leading_object = F.when(F.col("piece").startswith("{"), F.try_parse_json("piece"))
-    copy = F.col("copy")
-    kind = F.when(has_member(copy, "$.error"), "error").otherwise(text_at(copy, "$.jsonmodel_type"))
     return (
         computed_once(pieces, "copy", leading_object)
         .where("copy IS NOT NULL OR coalesce(at, 0) = 0")
-        .select(
+        .selectExpr(
             "file_path",
             "written_at",
-            F.expr("at + 1 AS copy_no"),
-            text_at(copy, "$.uri").alias("uri"),
-            kind.alias("kind"),
+            "at + 1 AS copy_no",
+            "try_variant_get(copy, '$.uri', 'string') AS uri",
+            """if(try_variant_get(copy, '$.error') IS NOT NULL, 'error',
+                  try_variant_get(copy, '$.jsonmodel_type', 'string')) AS kind""",
             "file_damaged",
-            F.to_json(copy).alias("record_json"),
+            "to_json(copy) AS record_json",
         )
     )
