@@ -26,4 +26,6 @@ def _unquoted(cell: Column) -> Column:
 def csv_cells(record: Column) -> Column:
     """The unquoted, untrimmed cells of a raw record."""
     raw_cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)
-    return F.transform(raw_cells, _unquoted)
+    return F.when(record.contains('"'), F.transform(raw_cells, _unquoted)).otherwise(
+        F.split(record, ",")
+    )

@@ -38,7 +38,9 @@ def text_array(values: Iterable[str]) -> Column:
 
 def ascii_lower(value: Column | str) -> Column:
     """Lower-case A to Z only, so that the result does not depend on locale or Unicode version."""
-    return F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(value) == F.length(value)
+    letter_by_letter = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, F.lower(value)).otherwise(letter_by_letter)
 
 
 def words(value: Column | str) -> Column:

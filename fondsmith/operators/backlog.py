@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fondsmith.config import AccessWording
 from fondsmith.operators.access import standard_wording
 from fondsmith.operators.overlay import apply_edits, open_records
-from fondsmith.operators.skew import lookup
+from fondsmith.operators.skew import lookup, spread
 from fondsmith.template import EXTENT_SLOTS, NOTE_TYPES
 
 
@@ -131,7 +131,8 @@ def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording
     moved_up = """(size(extents) = 0 AND first_extent_2 IS NOT NULL
         AND coalesce(first_extent_2.row_id < first_extent_1.row_id, true))"""
     stored = records.select("uri", "resource_uri", "lock_version", "record_json", "subject")
-    merged = open_records(_merge_edits(judged).join(stored, "uri")).selectExpr(
+    pairs = _merge_edits(judged).join(spread(stored, "uri").hint("merge"), "uri")
+    merged = open_records(pairs).selectExpr(
         "*",
         f"coalesce(last_extent_1, if({moved_up}, first_extent_2, NULL)).value AS extent_1",
         f"""if({moved_up} AND last_extent_2.row_id = first_extent_2.row_id, NULL,

@@ -39,6 +39,13 @@ TEXT_MARKERS = {
     "accessrestrict": "accessrestrict",
 }
 
+_ACCESS_VALUES = {
+    "access_restrict": "wording",
+    RESTRICTION_TYPE: """translate(array_join(restriction_types, ', '), '[]"', '')""",
+    RESTRICTION_BEGIN: "restriction_begin",
+    RESTRICTION_END: "restriction_end",
+}
+
 
 def owned(children: DataFrame) -> DataFrame:
     """Leave out the rows that describe something other than a record."""
@@ -53,14 +60,13 @@ def date_cells(dates: DataFrame, terms: DataFrame) -> DataFrame:
     """The five date cells. Each lists its own distinct values, a missing one as empty text."""
     named = with_terms(owned(dates), terms, date_type="date_type_id", date_label="label_id")
     return named.groupBy(OWNER).agg(
-        *(_distinct_joined(or_empty(name)).alias(name) for name in DATE_COLUMNS)
+        *(
+            F.array_join(F.sort_array(F.collect_set(or_empty(name))), SEPARATOR).alias(name)
+            for name in DATE_COLUMNS
+        )
     )
 
 
-def _distinct_joined(value: Column) -> Column:
-    return join_or_null(F.sort_array(F.collect_set(value)), SEPARATOR)
-
-
 def leading_extents(extents: DataFrame, terms: DataFrame) -> DataFrame:
     """Per record, the few extents that can reach a slot, in id order, as the array ``leading``.
 
@@ -113,46 +119,54 @@ def extent_cells(extents: DataFrame, terms: DataFrame, *, by_text: bool) -> Data
     return leading_extents(extents, terms).withColumns(slots).drop("leading")
 
 
-def _counts_as(note_type: str, by_text: bool) -> Column:
-    return mentioning([TEXT_MARKERS[note_type]]) if by_text else F.col("note_type") == note_type
+def _counts_as(note_type: str, by_text: bool) -> str:
+    return f"contains(notes, '{TEXT_MARKERS[note_type]}')" if by_text else f"note_type = '{note_type}'"
 
 
-def descriptive_folds(*, by_text: bool) -> dict[str, Column]:
-    """Aggregates of parsed notes for the four descriptive cells: distinct wordings, sorted."""
-    wording = F.col("wording")
-    return {
-        name: _distinct_joined(F.when(_counts_as(NOTE_TYPE_OF[name], by_text), wording))
-        for name in NOTE_COLUMNS
-    }
+def _joined(values: str, separator: str) -> Column:
+    return join_or_null(F.expr(values), separator)
 
 
-def access_folds(*, by_text: bool) -> dict[str, Column]:
-    """Aggregates of parsed notes for the four access cells: all values, in note order."""
-    is_access = _counts_as(ACCESS_TYPE, by_text)
+def gather_wordings(*, by_text: bool) -> Column:
+    """Aggregate parsed notes into their sorted distinct wordings, flagged with the cells they feed."""
+    feeds = {name: _counts_as(NOTE_TYPE_OF[name], by_text) for name in NOTE_COLUMNS}
+    flags = ", ".join(f"{condition} AS {name}" for name, condition in feeds.items())
+    feeds_any = f"wording IS NOT NULL AND ({' OR '.join(feeds.values())})"
+    return F.expr(f"sort_array(collect_set(if({feeds_any}, struct(wording, {flags}), NULL)))")
 
-    def in_note_order(value: Column) -> Column:
-        entry = F.when(is_access & value.isNotNull(), F.struct("id", value.alias("value")))
-        return join_or_null(F.sort_array(F.collect_list(entry))["value"], ACCESS_SEPARATOR)
 
-    restriction_types = F.translate(F.array_join("restriction_types", ", "), '[]"', "")
+def descriptive_cells(wordings: str) -> dict[str, Column]:
+    """The four descriptive cells of a column made by :func:`gather_wordings`."""
     return {
-        "access_restrict": in_note_order(F.col("wording")),
-        RESTRICTION_TYPE: in_note_order(restriction_types),
-        RESTRICTION_BEGIN: in_note_order(F.col("restriction_begin")),
-        RESTRICTION_END: in_note_order(F.col("restriction_end")),
+        name: _joined(f"array_distinct(filter({wordings}, entry -> entry.{name}).wording)", SEPARATOR)
+        for name in NOTE_COLUMNS
     }
 
 
+def _gather_access_notes(by_text: bool) -> Column:
+    values = ", ".join(f"{value} AS {name}" for name, value in _ACCESS_VALUES.items())
+    has_any = f"coalesce({', '.join(_ACCESS_VALUES.values())}) IS NOT NULL"
+    entry = f"if({_counts_as(ACCESS_TYPE, by_text)} AND {has_any}, struct(id, {values}), NULL)"
+    return F.expr(f"sort_array(collect_list({entry}))")
+
+
 def note_cells(notes: DataFrame, note_types: Sequence[str], *, by_text: bool) -> DataFrame:
     """The note and access cells of records with a note of the given types, in one pass.
 
-    With ``by_text`` a note's type is guessed from its raw text, so a wording that names another
-    type feeds that type's cell too. Otherwise the declared type decides.
+    Descriptive cells list distinct wordings; access cells list every value, in note order. With
+    ``by_text`` a note's type is guessed from its raw text, so a wording that names another type
+    feeds that type's cell too. Otherwise the declared type decides.
     """
     if by_text:
         markers = [TEXT_MARKERS[note_type] for note_type in note_types]
         feeding = parse_notes(owned(notes).where(mentioning(markers)))
     else:
         feeding = notes_of_type(owned(notes), *note_types)
-    folds = descriptive_folds(by_text=by_text) | access_folds(by_text=by_text)
-    return feeding.groupBy(OWNER).agg(*(fold.alias(name) for name, fold in folds.items()))
+    gathered = feeding.groupBy(OWNER).agg(
+        gather_wordings(by_text=by_text).alias("wordings"),
+        _gather_access_notes(by_text).alias("access"),
+    )
+    access_cells = {
+        name: _joined(f"array_compact(access.{name})", ACCESS_SEPARATOR) for name in _ACCESS_VALUES
+    }
+    return gathered.withColumns(descriptive_cells("wordings") | access_cells).drop("wordings", "access")

@@ -21,11 +21,6 @@ def split_of(row_id: str, label: Column) -> Column:
     return F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def with_pairs(tokens: str) -> Column:
-    """The tokens, followed by each two neighbours as one."""
-    return F.expr(f"concat({tokens}, transform({tokens}, (t, at) -> concat_ws(' ', t, get({tokens}, at + 1), '')))")
-
-
 def _scored(training: DataFrame, examples: DataFrame) -> DataFrame:
     """Fit naive Bayes, which takes a single aggregation over the training rows, and apply it."""
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)

@@ -54,13 +54,14 @@ def mentioning(markers: Sequence[str]) -> Column:
     return reduce(or_, (raw.contains(marker) for marker in markers))
 
 
-def notes_of_type(notes: DataFrame, *note_types: str) -> DataFrame:
-    """The parsed notes that declare one of the types.
+def may_declare(note_types: Sequence[str]) -> Column:
+    """A cheap test that spares parsing: a type stands in the raw text unless it is escaped there."""
+    return mentioning([*note_types, "\\u"])
 
-    The type's name must stand in the raw text unless some letter of it is escaped, so most other
-    notes are dropped without being parsed.
-    """
-    candidates = notes.where(mentioning([*note_types, "\\u"]))
+
+def notes_of_type(notes: DataFrame, *note_types: str) -> DataFrame:
+    """The parsed notes that declare one of the types."""
+    candidates = notes.where(may_declare(note_types))
     return parse_notes(candidates).where(F.col("note_type").isin(*note_types))
 
 

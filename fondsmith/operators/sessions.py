@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from fondsmith.operators.skew import join_summary, used_salts, with_salt
 
 
-def sessions_of(activity: DataFrame, gap: int) -> DataFrame:
+def sessions_of(activity: DataFrame, stretches: DataFrame, gap: int) -> DataFrame:
     """Sessions of rows with ``editor``, ``change_id``, ``uri`` and the whole number ``at``.
 
     A pause longer than ``gap`` starts a new session. No such pause fits inside a slot as wide as
     the gap, so only each slot's first and last moment go through the window. That bounds it by the
     length of time covered, however busy the editor. Repeats of a change count once.
+
+    ``stretches`` gives each editor a ``since`` and ``until`` that cut through no session; only the
+    sessions between them are returned.
     """
     slotted = activity.selectExpr("editor", "change_id", "uri", "at", f"at - pmod(at, {gap}) AS slot")
     changes = with_salt(slotted, "change_id")
@@ -20,6 +23,8 @@ def sessions_of(activity: DataFrame, gap: int) -> DataFrame:
     slots = (
         changes.groupBy("editor", "slot")
         .agg(F.min("at").alias("opens"), F.max("at").alias("closes"), used_salts())
+        .join(stretches, "editor")
+        .where("opens BETWEEN since AND until")
         .withColumn("starts", F.when(pause.isNull() | (pause > gap), F.col("opens")))
         .withColumn("first_at", F.max("starts").over(in_time))
     )

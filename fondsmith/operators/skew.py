@@ -42,7 +42,7 @@ def used_salts() -> Column:
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give salted rows the summary of their group; rows whose group has none are dropped."""
     copies = summary.withColumn(SALT, F.explode(_SALTS)).drop(_SALTS)
-    return rows.join(copies, [*keys, SALT]).drop(SALT)
+    return rows.join(copies, [SALT, *keys]).drop(SALT)
 
 
 def lookup(
@@ -51,5 +51,5 @@ def lookup(
     """Join rows to a table with one row per key, leaving the pairs spread evenly over all tasks."""
     salted = with_salt(rows, *identity)
     copies = table.join(salted.select(key, SALT).distinct(), key)
-    pairs = spread(salted, key, SALT).join(spread(copies, key, SALT).hint("merge"), [key, SALT], how)
-    return pairs.drop(SALT)
+    keys = [SALT, key]
+    return spread(salted, *keys).join(spread(copies, *keys).hint("merge"), keys, how).drop(SALT)

@@ -52,7 +52,7 @@ def _walk_to_the_end(walks: DataFrame, settle: Callable[[DataFrame, int], DataFr
     """Leap until only cycles are left; ``settle`` gets each pass and the length of its hops.
 
     The depths along a chain have no gaps. So if no walk has ended near the present reach, none
-    will end beyond it, and there is no need to go round a cycle to recognise it.
+    will end beyond it, and a cycle is recognised without being walked to its full length.
     """
     walks, reach = staged(walks), 1
     while True:

@@ -10,6 +10,7 @@ from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.outcomes import next_versions
 from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_links
+from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import upsert
 from fondsmith.plans.editing.backups import back_up
@@ -72,7 +73,7 @@ def standard_access_rollout(
     fetched = chosen.selectExpr("*", "1L AS fetches", "1L AS standard_fetches")
     records = with_subjects(*back_up(run, fetched, catalogue.table("digital_object")))
 
-    flagged = records.withColumn(STANDARD_FLAG, F.lit(STANDARD_REQUESTED))
+    flagged = spread(records, "uri").withColumn(STANDARD_FLAG, F.lit(STANDARD_REQUESTED))
     checked = check_edits(as_edits(flagged, *DOCUMENT_COLUMNS, "subject", cells=[STANDARD_FLAG]))
     judged = checked.selectExpr("*", "if(failed_step IS NULL, 'updated', 'failed') AS status")
     outcomes = run.keep(

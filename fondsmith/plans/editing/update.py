@@ -144,13 +144,15 @@ def retry_on_latest(
     run: Run, catalogue: Catalogue, rows: DataFrame, wording: AccessWording
 ) -> DataFrame:
     """Apply update rows, at most one per record, to the newest version in the change feed."""
-    changes = catalogue.table("record_change").join(rows, "uri", "left_semi")
-    newest = newest_changes(
-        changes.select("uri", "change_id", "change_kind", "lock_version", "record_json")
-    )
+    changes = catalogue.table("record_change")
+    # The versions are chosen by their ids alone, so only the chosen documents are moved.
+    wanted = newest_changes(changes).join(rows, "uri").select("change_id")
+    chosen = changes.join(wanted, "change_id", "left_semi")
+    newest = chosen.select("uri", "change_id", "change_kind", "lock_version", "record_json")
+    newest = newest.dropDuplicates(["uri"])
     backups = back_up(run, fetch_records(rows, newest), catalogue.table("digital_object"))
     pairs = as_edits(rows, "row_id", "uri").join(with_subjects(*backups), "uri")
-    judged = check_edits(pairs).selectExpr(
+    judged = check_edits(spread(pairs, "uri")).selectExpr(
         "*",
         """CASE WHEN change_kind = 'delete' THEN 'deleted'
                 WHEN failed_step IS NOT NULL THEN 'failed' ELSE 'updated' END AS status""",

@@ -32,15 +32,11 @@ def _evaluated(
 
 
 def _suggest_from_wording(run: Run, notes: DataFrame, label: Column) -> DataFrame:
-    examples = (
-        notes.where("wording != ''")
-        .withColumn("words", words("wording"))
-        .select(
-            F.col("id").alias("note_id"),
-            learning.split_of("id", label).alias("split"),
-            label.alias("known_type"),
-            learning.with_pairs("words").alias("tokens"),
-        )
+    examples = notes.where("wording != ''").select(
+        F.col("id").alias("note_id"),
+        learning.split_of("id", label).alias("split"),
+        label.alias("known_type"),
+        F.array_distinct(words("wording")).alias("tokens"),
     )
     predictions = learning.classify(staged(examples)).drop("tokens")
     return _evaluated(run, predictions, learning.held_out_accuracy)

@@ -9,7 +9,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.text import null_text, text_array, words
+from fondsmith.functions.text import words
 from fondsmith.operators.cells import OWNER, of_existing_records
 from fondsmith.operators.parsing import notes_of_type
 from fondsmith.operators.skew import spread
@@ -17,65 +17,109 @@ from fondsmith.operators.staging import staged, staged_with
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.template import SCOPE_TYPE
 
-VOCABULARY_SIZE = 4096
+VOCABULARY_SIZE = 2048
 TERMS_PER_TOPIC = 5
 
-_SHORTEST_WORD = 3
+# Words for carriers, file formats and kinds of material: what a thing is, not what it is about.
+FORM_WORDS = """
+    box card cartridge computer disc disk drive file files flash floppy folder hard laptop media
+    memory optical tape
+    csv doc docx eml htm html jpg mov pdf rtf tif txt wav xls xlsx xml zip
+    clippings contracts correspondence databases diaries drafts email interviews itineraries ledgers
+    letters minutes newsletters notes pages papers photographs posters press proofs proposals
+    recordings records reports rosters sketches slides speeches spreadsheets web
+""".split()
+
+# A word that no title uses is more often a turn of phrase than a subject.
+_NOTE_ONLY_WEIGHT = 0.25
+
+# A word belongs to a topic if it weighs at least this share of the topic's heaviest.
+_BELONGING_SHARE = 0.2
+
 _SEED = 7
 
 
-def _texts(catalogue: Catalogue) -> DataFrame:
-    """The distinct meaningful ``words`` of each title and each scope note."""
+def _is_among(candidates: list[str]) -> str:
+    """SQL for whether ``word`` is one of the candidates, which consist of letters only."""
+    return "word IN ('" + "', '".join(candidates) + "')"
+
+
+def _word_uses(catalogue: Catalogue) -> DataFrame:
+    """One row per use of a meaningful word in a title or scope note."""
     records = catalogue.for_parsing("archival_object")
     notes = notes_of_type(catalogue.for_parsing("record_note"), SCOPE_TYPE)
-    texts = records.selectExpr(f"id AS {OWNER}", "title AS text").unionByName(
-        of_existing_records(notes.selectExpr(OWNER, "wording AS text"), records)
+    texts = records.selectExpr(f"id AS {OWNER}", "title AS text", "true AS in_title").unionByName(
+        of_existing_records(
+            notes.selectExpr(OWNER, "wording AS text", "false AS in_title"),
+            catalogue.table("archival_object"),
+        )
+    )
+    ignored = [*filter(str.isalpha, StopWordsRemover.loadDefaultStopWords("english")), *FORM_WORDS]
+    uses = texts.select(OWNER, "in_title", F.explode(F.array_distinct(words("text"))).alias("word"))
+    return uses.where(f"octet_length(word) > 2 AND NOT {_is_among(ignored)}")
+
+
+def _word_weights(uses: DataFrame, total: int) -> dict[str, float]:
+    """The most widespread words, each weighing the more the rarer it is."""
+    widespread = (
+        uses.groupBy("word")
+        .agg(F.count("*").alias("uses"), F.bool_or("in_title"))
+        .where("uses > 1")
+        .orderBy(F.desc("uses"), "word")
+        .limit(VOCABULARY_SIZE)
     )
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    long_words = F.filter(words("text"), lambda word: F.octet_length(word) >= _SHORTEST_WORD)
-    return texts.select(OWNER, F.array_except(long_words, stop_words).alias("words"))
+    return {
+        word: math.log(1 + total / count) * (1 if in_title else _NOTE_ONLY_WEIGHT)
+        for word, count, in_title in widespread.collect()
+    }
 
 
-def scope_note_topics(spark: SparkSession, data_dir: str, *, topics: int = 24) -> DataFrame:
+def _record_vectors(uses: DataFrame, weights: dict[str, float]) -> DataFrame:
+    """Each record's known ``words`` and ``features``, in a fixed order so that a seed repeats."""
+    vocabulary = list(weights)
+    bags = uses.where(_is_among(vocabulary)).groupBy(OWNER).agg(F.collect_set("word").alias("words"))
+    ordered = spread(bags, OWNER).sortWithinPartitions(OWNER)
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(ordered)
+    weighting = ElementwiseProduct(
+        scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
+    )
+    return weighting.transform(counted).drop("counts")
+
+
+def _topic_words(centre: np.ndarray, vocabulary: list[str]) -> str:
+    """The words that belong to a topic, heaviest first."""
+    belonging = np.count_nonzero(centre >= _BELONGING_SHARE * centre.max())
+    return " ".join(vocabulary[at] for at in np.argsort(-centre, kind="stable")[:belonging])
+
+
+def scope_note_topics(spark: SparkSession, data_dir: str, *, topics: int = 50) -> DataFrame:
     """Give every record a ``topic_id`` and that topic's most telling ``topic_terms``.
 
-    Records are clustered by spherical k-means over the words of their title and scope notes, rare
-    words weighing more. The model knows the most widespread words only, which fixes its size;
-    ``record_terms`` are the topic terms that the record itself uses. A record without any known
-    word has no topic.
+    Records are clustered by spherical k-means over the words of their title and scope notes. The
+    model's vocabulary has a fixed size. ``record_terms`` are the topic's words that the record itself
+    uses; a record that uses none is left without a topic rather than put into an arbitrary one.
     """
     catalogue = Catalogue(spark, data_dir)
-    texts, total = staged_with(_texts(catalogue), texts=F.count("*"))
-    uses = texts.select(OWNER, F.explode("words").alias("word"))
-    widespread = uses.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word")
-    vocabulary = dict(widespread.limit(VOCABULARY_SIZE).collect())
     records = catalogue.table("archival_object").selectExpr(f"id AS {OWNER}")
-    if not vocabulary:
-        unknown = {"topic_terms": null_text(), "record_terms": null_text()}
-        return records.withColumns({"topic_id": F.lit(None).cast("int"), **unknown})
-
-    known = list(vocabulary)
-    is_known = F.expr(f"word IN ({', '.join(map(repr, known))})")
-    # A fixed order of rows makes the seeded clustering repeatable.
-    bags = staged(
-        spread(uses.where(is_known).groupBy(OWNER).agg(F.collect_set("word").alias("words")), OWNER)
-        .sortWithinPartitions(OWNER)
-    )
-    rarity = Vectors.dense([math.log(1 + total["texts"] / count) for count in vocabulary.values()])
-    counted = CountVectorizerModel.from_vocabulary(known, "words", "counts").transform(bags)
-    vectors = ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="features").transform(counted)
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=12, seed=_SEED).fit(vectors)
-
-    def telling_terms(centre: np.ndarray) -> list[str]:
-        heaviest = np.argsort(-centre, kind="stable")[:TERMS_PER_TOPIC]
-        return [known[at] for at in heaviest if centre[at] > 0]
-
-    names = text_array(" ".join(telling_terms(centre)) for centre in model.clusterCenters())
-    terms = F.split(F.get(names, F.col("prediction")), " ")
-    assigned = model.transform(vectors).select(
-        OWNER,
-        F.col("prediction").alias("topic_id"),
-        F.array_join(terms, ", ").alias("topic_terms"),
-        F.array_join(F.array_intersect(terms, "words"), ", ").alias("record_terms"),
+    uses, counted = staged_with(_word_uses(catalogue), uses=F.count("*"))
+    weights = _word_weights(uses, counted["uses"])
+    if not weights:
+        return records.selectExpr(
+            "*", "int(NULL) AS topic_id", "string(NULL) AS topic_terms", "string(NULL) AS record_terms"
+        )
+
+    vectors = staged(_record_vectors(uses, weights))
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=_SEED).fit(vectors)
+    of_topics = F.lit([_topic_words(centre, list(weights)) for centre in model.clusterCenters()])
+    assigned = (
+        model.transform(vectors)
+        .withColumn("topic_words", F.split(F.get(of_topics, F.col("prediction")), " "))
+        .selectExpr(
+            OWNER,
+            "prediction AS topic_id",
+            f"array_join(slice(topic_words, 1, {TERMS_PER_TOPIC}), ', ') AS topic_terms",
+            "array_join(array_intersect(topic_words, words), ', ') AS record_terms",
+        )
+        .where("record_terms != ''")
     )
     return records.join(assigned, OWNER, "left")

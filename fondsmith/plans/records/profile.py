@@ -1,70 +1,71 @@
 """The schema that the open record documents have in practice."""
 
+import json
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import ELEMENTS, MEMBERS
-from fondsmith.operators.parsing import readable
 from fondsmith.sources.catalogue import Catalogue
 
-# Replacing matches by their groups keeps member names, empties strings and cuts numbers short.
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_VALUES = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|([0-9])[0-9.eE+-]*+'
-
-_KIND = """CASE left(to_json(node.value), 1)
-    WHEN '"' THEN 'string' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' WHEN 'n' THEN 'null'
-    ELSE 'number' END"""
-
-# One level of a breadth-first walk: note each open value's type and open its children. A document
-# cannot be deeper than it has brackets, and steps beyond the last level find nothing open.
-_WALK = f"""aggregate(
-    array_repeat(0, regexp_count(skeleton, r'[\\[{{]')),
-    struct(
-        transform(map_entries(cast(parse_json(skeleton) AS {MEMBERS})),
-                  member -> struct('/' || member.key AS path, member.value AS value)) AS open,
-        cast(array() AS array<struct<member_path: string, json_type: string>>) AS seen),
-    (walk, step) -> if(size(walk.open) = 0, walk, transform(
-        array(transform(walk.open, node -> struct(
-            node.path AS path, node.value AS value,
-            try_cast(node.value AS {MEMBERS}) AS members,
-            try_cast(node.value AS {ELEMENTS}) AS elements))),
-        level -> struct(
-            flatten(transform(level, node -> coalesce(
-                transform(map_entries(node.members), member ->
-                    struct(node.path || '/' || member.key AS path, member.value AS value)),
-                transform(node.elements, value -> struct(node.path || '/*' AS path, value AS value)),
-                array()))) AS open,
-            concat(walk.seen, transform(level, node -> struct(
-                node.path AS member_path,
-                CASE WHEN node.members IS NOT NULL THEN 'object'
-                     WHEN node.elements IS NOT NULL THEN 'array'
-                     ELSE {_KIND} END AS json_type))) AS seen))[0]),
-    walk -> sort_array(walk.seen))"""
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
+_COUNTS = "member_path string, json_type string, occurrences bigint, documents bigint"
 
 
 def document_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which members occur at any depth, with which JSON types, how often and in how many documents.
 
-    Documents are first stripped of their values. The skeletons that remain repeat heavily, so only
-    each distinct one is walked, weighted by its number of documents.
+    Column expressions cannot recurse to an unknown depth, so the walk is done in Python. Each batch
+    of documents is reduced to its counts on the spot, and only those are shuffled.
     """
-    documents = Catalogue(spark, data_dir).for_parsing("record_document")
-    skeletons = (
-        readable(documents, "record_json", "document", "struct<>")
-        .groupBy(F.regexp_replace("record_json", _VALUES, "$1$2$3$4").alias("skeleton"))
-        .count()
-    )
+
+    # Defined in here so that they are sent by value and executors need not have the package.
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def values_in(text: str) -> list[tuple[str, type]]:
+        try:
+            document = json.loads(text, parse_int=float, parse_constant=refuse)
+        except (ValueError, RecursionError):
+            return []
+        found = [("", document)] if isinstance(document, dict) else []
+        for path, value in found:
+            if isinstance(value, dict):
+                found += [(f"{path}/{name}", member) for name, member in value.items()]
+            elif isinstance(value, list):
+                found += [(f"{path}/*", element) for element in value]
+        return [(path, type(value)) for path, value in found[1:]]
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            occurrences, documents = Counter(), Counter()
+            for values in map(values_in, batch["record_json"].to_pylist()):
+                occurrences.update(values)
+                documents.update(set(values))
+            counts = [
+                {
+                    "member_path": path.encode(errors="replace").decode(),
+                    "json_type": _JSON_TYPES[kind],
+                    "occurrences": count,
+                    "documents": documents[path, kind],
+                }
+                for (path, kind), count in occurrences.items()
+            ]
+            if counts:
+                yield pa.RecordBatch.from_pylist(counts)
+
+    texts = Catalogue(spark, data_dir).for_parsing("record_document").select("record_json")
     return (
-        skeletons.selectExpr("count", f"{_WALK} AS seen")
-        .selectExpr(
-            "count",
-            """inline(transform(seen, (value, at) -> struct(
-                value.member_path AS member_path, value.json_type AS json_type,
-                value <=> get(seen, at - 1) AS is_repeat)))""",
-        )
+        texts.mapInArrow(count_values, _COUNTS)
         .groupBy("member_path", "json_type")
-        .agg(
-            F.sum("count").alias("occurrences"),
-            F.expr("sum(count) FILTER (WHERE NOT is_repeat) AS documents"),
-        )
+        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
     )

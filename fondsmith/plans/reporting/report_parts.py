@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fondsmith.operators import cells
 from fondsmith.operators.cells import NOTE_COLUMNS, OWNER
-from fondsmith.operators.parsing import mentioning, parse_notes
+from fondsmith.operators.parsing import may_declare, parse_notes
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.template import ACCESS_COLUMNS, ACCESS_TYPE, EXTENT_SLOTS, NOTE_TYPE_OF
 
@@ -81,18 +81,14 @@ def report_distortions(spark: SparkSession, data_dir: str) -> DataFrame:
     extents = cells.leading_extents(catalogue.table("record_extent"), catalogue.terms())
     in_extents = _differences(extents, cells.text_slots(), cells.aligned_slots())
 
-    def folded(name: str, by_text: bool) -> Column:
-        folds = cells.descriptive_folds(by_text=by_text)
-        return F.struct(*(fold.alias(cell) for cell, fold in folds.items())).alias(name)
-
-    def unpacked(name: str) -> dict[str, Column]:
-        return {cell: F.col(f"{name}.{cell}") for cell in NOTE_COLUMNS}
-
     notes = cells.owned(catalogue.for_parsing("record_note"))
     both_ways = (
-        parse_notes(notes.where(mentioning([*_DESCRIPTIVE_TYPES, "\\u"])))
+        parse_notes(notes.where(may_declare(_DESCRIPTIVE_TYPES)))
         .groupBy(OWNER)
-        .agg(folded("by_text", True), folded("by_type", False))
+        .agg(
+            cells.gather_wordings(by_text=True).alias("by_text"),
+            cells.gather_wordings(by_text=False).alias("by_type"),
+        )
     )
-    in_notes = _differences(both_ways, unpacked("by_text"), unpacked("by_type"))
+    in_notes = _differences(both_ways, *map(cells.descriptive_cells, ("by_text", "by_type")))
     return _of_records(catalogue, in_extents.unionByName(in_notes))

@@ -1,6 +1,7 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,18 @@ def build_session(
     """Get or create the session. Without ``master``, spark-submit decides where it runs."""
     builder = SparkSession.builder.appName("fondsmith").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply a group of settings for a while, unless the session has its own value for any."""
+    if any(spark.conf.get(name, None) is not None for name in settings):
+        yield
+        return
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

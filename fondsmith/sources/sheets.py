@@ -1,14 +1,19 @@
 """Folders of edit sheets: Latin-1 CSV files that each bring their own header."""
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from fondsmith.functions.csv_text import csv_cells, csv_records
 from fondsmith.functions.text import LATIN_1, unix_line_ends
 from fondsmith.functions.uris import sheet_mode
+from fondsmith.operators.skew import spread
+from fondsmith.operators.staging import computed_once
+from fondsmith.session import defaulting
 from fondsmith.sources import filesystem
 from fondsmith.template import TEMPLATE_COLUMNS
 
@@ -34,6 +39,7 @@ WRITE_OPTIONS = {
 
 _FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 _LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TEMPLATE_NAMES = f"array{TEMPLATE_COLUMNS}"
 
 
@@ -60,8 +66,14 @@ class SheetFolder:
         relative = F.substr(_percent_decoded(without_host), F.lit(len(prefix) + 1))
         return (_percent_decoded(relative) if self.escaped_names else relative).alias("file_path")
 
-    def _scan(self, reader) -> DataFrame:
-        return reader.load(self.path, "binaryFile", _FILE_SCHEMA, **_LISTING)
+    def listing_in_bulk(self) -> AbstractContextManager:
+        """While this holds, Spark looks up many paths in one task per core, not one per path."""
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        return defaulting(self.spark, {_LISTING_TASKS: tasks})
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        with self.listing_in_bulk():
+            return reader.load(self.path, "binaryFile", _FILE_SCHEMA, **_LISTING)
 
     def _contents(self, scan: DataFrame) -> DataFrame:
         content = F.col("content").alias("file_bytes")
@@ -124,7 +136,7 @@ def sheet_lines(files: DataFrame) -> DataFrame:
     anew before they are cut into cells, so that neither one huge sheet nor a flood of tiny ones
     shapes the later work.
     """
-    return (
+    records = (
         check_files(files)
         .selectExpr(
             *FILE_CHECK_COLUMNS,
@@ -136,9 +148,8 @@ def sheet_lines(files: DataFrame) -> DataFrame:
         )
         .selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (record_no, raw_text)")
         .selectExpr("* EXCEPT (record_no)", "bigint(coalesce(record_no, 0) - 1) AS row_no")
-        .repartition(*SHEET_ROW_KEY)
-        .withColumn("cells", F.explode(F.array(csv_cells(F.col("raw_text")))))
     )
+    return computed_once(spread(records, *SHEET_ROW_KEY), "cells", csv_cells(F.col("raw_text")))
 
 
 def file_checks(lines: DataFrame) -> DataFrame:

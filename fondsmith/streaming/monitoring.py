@@ -64,9 +64,14 @@ class EditActivity:
 
 @dataclass(frozen=True)
 class EditCollisions:
-    """Alerts for records changed directly within an hour of a sheet row that edits them."""
+    """Alerts for records changed directly within an hour of a sheet row that edits them.
+
+    One sheet can name a record many times at the same instant. Its rows are dealt out over
+    ``shards``, at the price of keeping each change once per shard.
+    """
 
     run: Run
+    shards: int = 4
 
     def follow(self, rows: DataFrame, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
         """The streams meet on record and two-hour slot, so a much-edited record is spread over
@@ -74,7 +79,11 @@ class EditCollisions:
         """
         slot_seconds = 2 * HOUR_SECONDS
         edits = update_rows(rows).select(
-            "row_id", "uri", "submitted_at", clock_slot("submitted_at", slot_seconds).alias("slot")
+            "row_id",
+            "uri",
+            "submitted_at",
+            clock_slot("submitted_at", slot_seconds).alias("slot"),
+            F.expr(f"int(pmod(xxhash64(row_id), {self.shards})) AS shard"),
         )
         hour_before = F.expr(f"timestamp_micros(unix_micros(changed_at) - {HOUR_MICROS})")
         first_slot = clock_slot(hour_before, slot_seconds)
@@ -82,9 +91,10 @@ class EditCollisions:
             changes.select("change_id", "uri", "change_kind", "editor", "changed_at")
             .dropDuplicates(["change_id"])
             .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
+            .withColumn("shard", F.expr(f"explode(sequence(0, {self.shards - 1}))"))
         )
         alerts = (
-            edits.join(direct, ["uri", "slot"])
+            edits.join(direct, ["uri", "slot", "shard"])
             .where(f"abs(unix_micros(changed_at) - unix_micros(submitted_at)) <= {HOUR_MICROS}")
             .select("row_id", "change_id", "uri", "change_kind", "editor", "submitted_at", "changed_at")
         )
@@ -140,13 +150,9 @@ class EditorSessions:
             F.min(F.least("since", "first_at")).alias("since"),
             F.max(F.greatest("until", "last_at")).alias("until"),
         )
-        activity = (
-            self.log.read(before=batch_id + 1)
-            .where(F.col("at") >= F.lit(span["since"]))
-            .join(stretches, "editor")
-            .where("at BETWEEN since AND until")
-        )
-        regrouped = sessions_of(activity, SESSION_GAP_MICROS).withColumn("is_live", F.lit(True))
+        activity = self.log.read(before=batch_id + 1).where(F.col("at") >= F.lit(span["since"]))
+        regrouped = sessions_of(activity, stretches, SESSION_GAP_MICROS)
+        regrouped = regrouped.withColumn("is_live", F.lit(True))
         withdrawn = reopened.where("first_at IS NOT NULL").selectExpr(
             "editor", "first_at", "false AS is_live"
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fondsmith.session import defaulting
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Run
 
@@ -22,10 +23,20 @@ ARRIVAL_ORDER = {
     "record_change": "unix_micros(received_at)",
 }
 
+# State that is kept for good must not sit on the executors' heap, where Spark puts it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 def start(run: Run, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """Start a stream whose progress is saved with the run, so that it resumes where it stopped."""
-    return writer.option("checkpointLocation", run.path("checkpoint")).trigger(**trigger).start()
+    with defaulting(run.spark, _STATE_ON_DISK):
+        return writer.option("checkpointLocation", run.path("checkpoint")).trigger(**trigger).start()
 
 
 def deliveries(catalogue: Catalogue, table: str) -> list[DataFrame]:

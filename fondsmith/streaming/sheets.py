@@ -161,7 +161,8 @@ def stream_template_intake(
     for number, uploads in enumerate(deliveries(Catalogue(spark, data_dir), "template_file")):
         folder = unpack_uploads(uploads, run.path("uploads"), f"_DELIVERY_{number}")
         intake = SheetIntake(run, folder)
-        intake.follow().awaitTermination()
+        with folder.listing_in_bulk():
+            intake.follow().awaitTermination()
     return intake.summary()
 
 
