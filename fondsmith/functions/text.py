@@ -14,11 +14,6 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_filled(value: Column | str) -> Column:
-    """True unless the text is null or empty; never null itself."""
-    return or_empty(value) != ""
-
-
 def or_empty(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(""))
 

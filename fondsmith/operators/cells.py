@@ -9,18 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fondsmith.functions.text import join_or_null, or_empty
-from fondsmith.operators.parsing import mentioning, notes_of_type, parse_notes
+from fondsmith.functions.text import join_or_null, null_text, or_empty
+from fondsmith.operators.parsing import (
+    RECORD_SCHEMA,
+    mentioning,
+    notes_of_type,
+    parse_notes,
+    readable,
+)
 from fondsmith.operators.terms import with_terms
 from fondsmith.template import (
+    ACCESS_COLUMNS,
     ACCESS_TYPE,
     DATE_COLUMNS,
+    EDITABLE_COLUMNS,
     EXTENT_FIELDS,
     EXTENT_SLOTS,
     NOTE_TYPE_OF,
-    RESTRICTION_BEGIN,
-    RESTRICTION_END,
-    RESTRICTION_TYPE,
+    STANDARD_FLAG,
     TEMPLATE_COLUMNS,
 )
 
@@ -39,12 +45,7 @@ TEXT_MARKERS = {
     "accessrestrict": "accessrestrict",
 }
 
-_ACCESS_VALUES = {
-    "access_restrict": "wording",
-    RESTRICTION_TYPE: """translate(array_join(restriction_types, ', '), '[]"', '')""",
-    RESTRICTION_BEGIN: "restriction_begin",
-    RESTRICTION_END: "restriction_end",
-}
+_RESTRICTION_MEMBERS = ("local_access_restriction_type", "begin", "end")
 
 
 def owned(children: DataFrame) -> DataFrame:
@@ -143,11 +144,25 @@ def descriptive_cells(wordings: str) -> dict[str, Column]:
     }
 
 
+def _access_fields(wording: str, types: str, begin: str, end: str) -> str:
+    """SQL for what one access note gives each access cell."""
+    values = (wording, f"""translate(array_join({types}, ', '), '[]"', '')""", begin, end)
+    return ", ".join(map("{} AS {}".format, values, ACCESS_COLUMNS))
+
+
 def _gather_access_notes(by_text: bool) -> Column:
-    values = ", ".join(f"{value} AS {name}" for name, value in _ACCESS_VALUES.items())
-    has_any = f"coalesce({', '.join(_ACCESS_VALUES.values())}) IS NOT NULL"
-    entry = f"if({_counts_as(ACCESS_TYPE, by_text)} AND {has_any}, struct(id, {values}), NULL)"
-    return F.expr(f"sort_array(collect_list({entry}))")
+    members = ("wording", "restriction_types", "restriction_begin", "restriction_end")
+    has_any = " OR ".join(f"{name} IS NOT NULL" for name in members)
+    counts = f"{_counts_as(ACCESS_TYPE, by_text)} AND ({has_any})"
+    entry = f"struct(id, {_access_fields(*members)})"
+    return F.expr(f"sort_array(collect_list(if({counts}, {entry}, NULL)))")
+
+
+def access_cells(notes: str) -> dict[str, Column]:
+    """The four access cells of an array that holds each access note's values."""
+    return {
+        name: _joined(f"array_compact({notes}.{name})", ACCESS_SEPARATOR) for name in ACCESS_COLUMNS
+    }
 
 
 def note_cells(notes: DataFrame, note_types: Sequence[str], *, by_text: bool) -> DataFrame:
@@ -166,7 +181,43 @@ def note_cells(notes: DataFrame, note_types: Sequence[str], *, by_text: bool) ->
         gather_wordings(by_text=by_text).alias("wordings"),
         _gather_access_notes(by_text).alias("access"),
     )
-    access_cells = {
-        name: _joined(f"array_compact(access.{name})", ACCESS_SEPARATOR) for name in _ACCESS_VALUES
+    cells = descriptive_cells("wordings") | access_cells("access")
+    return gathered.withColumns(cells).drop("wordings", "access")
+
+
+def with_document_cells(documents: DataFrame) -> DataFrame:
+    """The readable documents, parsed as ``document``, with all editable cells in the struct ``cells``.
+
+    The cells follow the same rules as a faithful fold of the tables, but need no join or shuffle.
+    """
+    wording = "get(note.subnotes, 0).content"
+    flags = ", ".join(f"note.type = '{NOTE_TYPE_OF[name]}' AS {name}" for name in NOTE_COLUMNS)
+    restriction = (f"note.rights_restriction.{name}" for name in _RESTRICTION_MEMBERS)
+    lists = readable(documents, "record_json", "document", RECORD_SCHEMA).selectExpr(
+        "*",
+        """transform(document.extents, extent -> struct(
+            extent.number AS extent_number, extent.extent_type AS extent_type,
+            extent.portion AS extent_portion, extent.container_summary AS extent_container_summary
+        )) AS leading""",
+        """transform(document.dates, date -> struct(
+            coalesce(date.expression, '') AS date_expression,
+            coalesce(date.begin, '') AS date_begin, coalesce(date.end, '') AS date_end,
+            coalesce(date.date_type, '') AS date_type, coalesce(date.label, '') AS date_label
+        )) AS dates""",
+        f"""sort_array(transform(
+            filter(document.notes, note -> {wording} IS NOT NULL),
+            note -> struct({wording} AS wording, {flags}))) AS wordings""",
+        f"""transform(
+            filter(document.notes, note -> note.type = '{ACCESS_TYPE}'),
+            note -> struct({_access_fields(wording, *restriction)})) AS access""",
+    )
+    cells = {
+        "title": F.col("document.title"),
+        STANDARD_FLAG: null_text(),
+        **aligned_slots(),
+        **{n: _joined(f"sort_array(array_distinct(dates.{n}))", SEPARATOR) for n in DATE_COLUMNS},
+        **descriptive_cells("wordings"),
+        **access_cells("access"),
     }
-    return gathered.withColumns(descriptive_cells("wordings") | access_cells).drop("wordings", "access")
+    in_order = F.struct(*(cells[name].alias(name) for name in EDITABLE_COLUMNS))
+    return lists.select(*documents.columns, "document", in_order.alias("cells"))

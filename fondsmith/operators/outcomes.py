@@ -10,6 +10,7 @@ from fondsmith.functions.text import blank_to_null
 from fondsmith.functions.uris import records_endpoint, repository_uri
 from fondsmith.operators.access import standard_wording
 from fondsmith.operators.edits import as_edits
+from fondsmith.operators.fetch import fetch_records
 from fondsmith.operators.numbering import numbered
 from fondsmith.operators.overlay import apply_edits, check_edits, open_records
 from fondsmith.operators.skew import lookup, spread
@@ -43,6 +44,12 @@ def judge_updates(
     )
 
 
+def judge_conflicts(rows: DataFrame, documents: DataFrame, changes: DataFrame) -> DataFrame:
+    """The judged rows whose status is 'conflict'. Records absent from the feed are not parsed."""
+    in_feed = documents.join(changes.select("uri").distinct(), "uri")
+    return judge_updates(rows, fetch_records(rows, in_feed), changes).where("status = 'conflict'")
+
+
 def next_versions(judged: DataFrame, wording: AccessWording, *keep: str) -> DataFrame:
     """The columns ``keep`` with the new version and text of each record that is 'updated'."""
     return apply_edits(judged, standard_wording(wording), "status = 'updated'").selectExpr(

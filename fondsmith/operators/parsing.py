@@ -20,6 +20,20 @@ NOTE_SCHEMA = """struct<
     rights_restriction: struct<
         begin: string, end: string, local_access_restriction_type: array<string>>>"""
 
+RECORD_SCHEMA = """struct<
+    title: string, level: string,
+    repository: struct<ref: string>, resource: struct<ref: string>, parent: struct<ref: string>,
+    extents: array<struct<
+        number: string, portion: string, extent_type: string, container_summary: string>>,
+    dates: array<struct<
+        expression: string, begin: string, end: string, date_type: string, label: string>>,
+    notes: array<struct<
+        type: string,
+        subnotes: array<struct<jsonmodel_type: string, content: string>>,
+        rights_restriction: struct<
+            begin: string, end: string, local_access_restriction_type: array<string>>>>,
+    instances: array<struct<instance_type: string, digital_object: struct<ref: string>>>>"""
+
 _INSTANCES = "instances: array<struct<digital_object: struct<ref: string>>>"
 
 

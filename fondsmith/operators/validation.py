@@ -8,19 +8,6 @@ from pyspark.sql import functions as F
 
 from fondsmith.functions.periods import first_day, last_day
 
-RECORD_TYPE = """struct<
-    title: string, level: string,
-    repository: struct<ref: string>, resource: struct<ref: string>, parent: struct<ref: string>,
-    extents: array<struct<number: string, portion: string, extent_type: string>>,
-    dates: array<struct<
-        expression: string, begin: string, end: string, date_type: string, label: string>>,
-    notes: array<struct<
-        type: string,
-        subnotes: array<struct<jsonmodel_type: string, content: string>>,
-        rights_restriction: struct<
-            begin: string, end: string, local_access_restriction_type: array<string>>>>,
-    instances: array<struct<instance_type: string, digital_object: struct<ref: string>>>>"""
-
 _REPOSITORY = "/repositories/[0-9]+"
 FORMS = {
     "number": r"[0-9]+(\.[0-9]+)?",
@@ -131,7 +118,7 @@ def _values(rules: Sequence[Member | Each], holder: str, path: str, depth: int =
 
 
 def violations(records: DataFrame, terms: DataFrame) -> DataFrame:
-    """One row per broken rule of the column ``record``, which has :data:`RECORD_TYPE`.
+    """One row per broken rule of the column ``record``, a parsed document.
 
     The other columns are kept, and ``member_path``, ``value`` and ``rule`` are added.
     """

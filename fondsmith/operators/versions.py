@@ -21,6 +21,16 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return greatest_per_key(changes, ["uri"], "lock_version", "change_id")
 
 
+def newest_documents(changes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The last change of each ``uri`` in ``wanted``, chosen by ids before any document is moved."""
+    chosen = newest_changes(changes).join(wanted.select("uri"), "uri").select("change_id")
+    return (
+        changes.join(chosen, "change_id", "left_semi")
+        .select("uri", "change_id", "change_kind", "lock_version", "record_json")
+        .dropDuplicates(["uri"])
+    )
+
+
 def upsert(documents: DataFrame, saved: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
     """The documents without the ``replaced`` URIs (by default those saved), plus the saved ones.
 

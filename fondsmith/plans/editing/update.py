@@ -7,11 +7,11 @@ from fondsmith.config import DEFAULT_WORDING, AccessWording
 from fondsmith.functions.json_values import canonical_json
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
-from fondsmith.operators.outcomes import judge_updates, next_versions
+from fondsmith.operators.outcomes import judge_conflicts, next_versions
 from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import spread
-from fondsmith.operators.versions import newest_changes, upsert
+from fondsmith.operators.versions import newest_documents, upsert
 from fondsmith.plans.editing.backups import RECORD_BACKUP, back_up
 from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS, SheetRun
 from fondsmith.sources.catalogue import Catalogue
@@ -144,12 +144,7 @@ def retry_on_latest(
     run: Run, catalogue: Catalogue, rows: DataFrame, wording: AccessWording
 ) -> DataFrame:
     """Apply update rows, at most one per record, to the newest version in the change feed."""
-    changes = catalogue.table("record_change")
-    # The versions are chosen by their ids alone, so only the chosen documents are moved.
-    wanted = newest_changes(changes).join(rows, "uri").select("change_id")
-    chosen = changes.join(wanted, "change_id", "left_semi")
-    newest = chosen.select("uri", "change_id", "change_kind", "lock_version", "record_json")
-    newest = newest.dropDuplicates(["uri"])
+    newest = newest_documents(catalogue.table("record_change"), rows)
     backups = back_up(run, fetch_records(rows, newest), catalogue.table("digital_object"))
     pairs = as_edits(rows, "row_id", "uri").join(with_subjects(*backups), "uri")
     judged = check_edits(spread(pairs, "uri")).selectExpr(
@@ -180,7 +175,6 @@ def update_retry_on_latest(
     """
     catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
     rows, changes = update_rows(catalogue.table("template_row")), catalogue.table("record_change")
-    in_feed = Snapshots(run, catalogue).base().join(changes.select("uri").distinct(), "uri")
-    judged = judge_updates(rows, fetch_records(rows, in_feed), changes)
-    lost = rows.join(judged.where("status = 'conflict'").select("row_id"), "row_id")
-    return retry_on_latest(run, catalogue, run.keep("conflicts", lost), wording)
+    conflicts = judge_conflicts(rows, Snapshots(run, catalogue).base(), changes)
+    lost = run.keep("conflicts", rows.join(conflicts.select("row_id"), "row_id"))
+    return retry_on_latest(run, catalogue, lost, wording)

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from fondsmith.config import DEFAULT_WORDING, AccessWording
 from fondsmith.operators.edits import create_rows
 from fondsmith.operators.outcomes import judge_creates, new_documents
+from fondsmith.operators.parsing import RECORD_SCHEMA
 from fondsmith.operators.staging import staged
-from fondsmith.operators.validation import RECORD_TYPE, violations
+from fondsmith.operators.validation import violations
 from fondsmith.plans.editing.previews import trial_edits
 from fondsmith.sources.catalogue import Catalogue
 
 
 def _candidates(catalogue: Catalogue, wording: AccessWording) -> DataFrame:
     """Each row's resulting record as ``after``, and the stored one, if any, as ``before``."""
-    after = f"try_cast(edited AS {RECORD_TYPE}) AS after"
-    before = f"try_cast(to_variant_object(members) AS {RECORD_TYPE}) AS before"
+    after = f"try_cast(edited AS {RECORD_SCHEMA}) AS after"
+    before = f"try_cast(to_variant_object(members) AS {RECORD_SCHEMA}) AS before"
     updated = trial_edits(catalogue, wording=wording).where("failed_step IS NULL")
     rows = create_rows(catalogue.table("template_row"))
     placed = judge_creates(rows, catalogue.table("record_document")).where("status = 'created'")

@@ -6,15 +6,22 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.config import DEFAULT_SCOPE, ReportScope
+from fondsmith.config import DEFAULT_SCOPE, FILE_LEVEL, ReportScope
 from fondsmith.functions.text import ascii_lower, null_text
 from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
-from fondsmith.operators.cells import OWNER, date_cells, extent_cells, note_cells
+from fondsmith.operators.cells import (
+    OWNER,
+    date_cells,
+    extent_cells,
+    note_cells,
+    with_document_cells,
+)
 from fondsmith.operators.numbering import in_settled_order, number_settled, numbered
 from fondsmith.operators.staging import broadcast_if_few, staged_with
 from fondsmith.operators.terms import with_terms
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, named_output
+from fondsmith.sources.snapshots import latest_documents
 from fondsmith.template import NOTE_TYPES, STANDARD_FLAG, TEMPLATE_COLUMNS
 
 REPORT_ORDER = ("parent_id", "sibling_position", OWNER)
@@ -133,6 +140,28 @@ def report_selection_any_case(
     return ordered.drop("parent_id", "sibling_position")
 
 
+def report_from_documents(
+    spark: SparkSession, data_dir: str, *, level: str = FILE_LEVEL, output_dir: str | None = None
+) -> DataFrame:
+    """A faithful template row and ``lock_version`` for each file-level document of the snapshot.
+
+    Given the output folder of earlier runs, this reports on their latest snapshot. The next sheets
+    can so be handed out at once, without waiting for the tables to be reloaded.
+    """
+    documents = latest_documents(Catalogue(spark, data_dir), output_dir)
+    return (
+        with_document_cells(documents)
+        .where(F.col("document.level").contains(level))
+        .selectExpr(
+            "document.repository.ref AS repository",
+            "document.resource.ref AS resource",
+            "uri AS archival_object_uri",
+            "cells.*",
+            "lock_version",
+        )
+    )
+
+
 def read_flat_table(table: Output) -> DataFrame:
     """The last full build, with the repositories that were rebuilt since in their newest form."""
     parts, rebuilt = [], set()

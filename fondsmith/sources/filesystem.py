@@ -26,11 +26,6 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in system.listStatus(location))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless there is one."""
     system, location = _locate(spark, path)

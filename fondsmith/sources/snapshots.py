@@ -4,12 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
-from fondsmith.sources.outputs import Output, Run
+from fondsmith.sources.outputs import Output, Run, Version
 
+_TABLE = "record_document"
+
+# The number that stands for the catalogue's own documents; published snapshots count from 1.
 _CATALOGUE = 0
 
 
@@ -17,6 +20,22 @@ class StaleRunError(RuntimeError):
     """Another run published a snapshot after this one had read its input."""
 
 
+def snapshot_output(spark: SparkSession, output_dir: str) -> Output:
+    return Output(spark, f"{output_dir}/snapshots")
+
+
+def _documents(catalogue: Catalogue, version: Version | None, for_parsing: bool) -> DataFrame:
+    if version:
+        return catalogue.spark.read.schema(SCHEMAS[_TABLE]).parquet(version.path)
+    return catalogue.for_parsing(_TABLE) if for_parsing else catalogue.table(_TABLE)
+
+
+def latest_documents(catalogue: Catalogue, output_dir: str | None) -> DataFrame:
+    """The latest snapshot in an output folder, or else the catalogue's own documents."""
+    version = snapshot_output(catalogue.spark, output_dir).latest() if output_dir else None
+    return _documents(catalogue, version, for_parsing=True)
+
+
 @dataclass(frozen=True)
 class Snapshots:
     """A run's view of the snapshots. The first run starts from the catalogue's own documents."""
@@ -26,7 +45,7 @@ class Snapshots:
 
     @property
     def output(self) -> Output:
-        return Output(self.run.spark, f"{self.run.output_dir}/snapshots")
+        return snapshot_output(self.run.spark, self.run.output_dir)
 
     def _latest_number(self) -> int:
         latest = self.output.latest()
@@ -44,11 +63,9 @@ class Snapshots:
 
     def base(self, *, for_parsing: bool = False) -> DataFrame:
         """The documents that the run works on; a restart gets the same ones."""
-        if self._base_number == _CATALOGUE:
-            read = self.catalogue.for_parsing if for_parsing else self.catalogue.table
-            return read("record_document")
-        version = next(v for v in self.output.versions() if v.number == self._base_number)
-        return self.run.spark.read.schema(SCHEMAS["record_document"]).parquet(version.path)
+        number = self._base_number
+        pinned = (version for version in self.output.versions() if version.number == number)
+        return _documents(self.catalogue, None if number == _CATALOGUE else next(pinned), for_parsing)
 
     def publish(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and publish the run's successor of :meth:`base`, once, and return it as stored."""

@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -291,3 +292,32 @@ def leading_objects(text: str) -> tuple[list[dict], bool]:
         objects.append(value)
         text = text[length:]
     return objects, bool(text)
+
+
+def cells_of(document: dict) -> dict:
+    """The editable cells that show a document faithfully."""
+
+    def joined(values, separator):
+        return separator.join(values) if values else None
+
+    def of_notes(note_type, *path):
+        notes = (note for note in document.get("notes") or [] if note.get("type") == note_type)
+        return [value for note in notes if (value := dig(note, *path)) is not None]
+
+    cells = dict.fromkeys(TEMPLATE_COLUMNS[3:]) | {"title": document.get("title")}
+    for name in ("number", "extent_type", "portion", "container_summary"):
+        for at in (0, 1):
+            cells[f"extent_{name.removeprefix('extent_')}_{at + 1}"] = dig(document, "extents", at, name)
+    for name in ("expression", "begin", "end", "date_type", "label"):
+        values = {date.get(name) or "" for date in document.get("dates") or []}
+        cells[f"date_{name.removeprefix('date_')}"] = joined(sorted(values), "; ")
+    for name, note_type in NOTE_TYPE_OF.items():
+        cells[name] = joined(sorted(set(of_notes(note_type, "subnotes", 0, "content"))), "; ")
+
+    restriction = ("accessrestrict", "rights_restriction")
+    types = (", ".join(listed) for listed in of_notes(*restriction, "local_access_restriction_type"))
+    cells["machine_actionable_restriction_type"] = joined([re.sub(r'[][\"]', "", t) for t in types], ",")
+    cells["access_restrict"] = joined(of_notes("accessrestrict", "subnotes", 0, "content"), ",")
+    for end in ("begin", "end"):
+        cells[f"timebound_restriction_{end}_date"] = joined(of_notes(*restriction, end), ",")
+    return cells
