@@ -1,4 +1,4 @@
-"""Command line: list the jobs, run one, or apply a folder of sheets from a settings file."""
+"""Command line: apply a folder of sheets or undo that, or run any job by name."""
 
 import argparse
 import dataclasses
@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from fondsmith.config import ApplyConfig
 from fondsmith.jobs import all_jobs
 from fondsmith.plans.editing.apply import apply_folder
+from fondsmith.plans.editing.update import roll_back
 from fondsmith.session import build_session
+from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.outputs import Run
 
 
 def _summary(job: Callable) -> str:
@@ -70,6 +73,12 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("mode", "status").count().orderBy("mode", "status").show()
 
 
+def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    run = Run(spark, args.settings.output_folder, args.settings.run_id)
+    restored = roll_back(run, Catalogue(spark, args.settings.catalogue_folder))
+    print(f"Restored records: {restored.count()}")
+
+
 def _settings(path: str) -> ApplyConfig:
     try:
         return ApplyConfig.load(path)
@@ -81,9 +90,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fondsmith", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    apply = commands.add_parser("apply", help=_summary(apply_folder))
-    apply.add_argument("settings", type=_settings, help="a JSON file; see the README")
-    apply.set_defaults(action=_apply)
+    for name, job, action in (("apply", apply_folder, _apply), ("undo", roll_back, _undo)):
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+        command.add_argument("settings", type=_settings, help="a JSON file; see the README")
+        command.set_defaults(action=action)
     for name, job in sorted(all_jobs().items()):
         _add_job(commands, name, job)
     return parser

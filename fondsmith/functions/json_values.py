@@ -2,6 +2,9 @@
 
 Records are open: members that no job knows about must survive an edit. An object is therefore
 held as a map from member name to VARIANT, and only the members that change are rebuilt.
+
+The editing helpers deal in SQL text. Their expressions nest deeply, and Spark parses one text many
+times faster than PySpark builds the same tree call by call.
 """
 
 from pyspark.sql import Column
@@ -36,23 +39,34 @@ def open_envelope(envelope: Column) -> Column:
     return F.when(whole, F.get(items, 0))
 
 
+def value_at(variant: str, path: str, data_type: str = "variant") -> str:
+    """SQL for the value at a path. As a VARIANT, JSON null stays distinct from a missing member."""
+    return f"try_variant_get({variant}, '$.{path}', '{data_type}')"
+
+
+def _struct(members: dict[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{name}`' for name, value in members.items())})"
+
+
 def json_object(**members: str) -> str:
     """SQL for a VARIANT object, given SQL for its members."""
-    fields = ", ".join(f"{value} AS `{name}`" for name, value in members.items())
-    return f"to_variant_object(struct({fields}))"
+    return f"to_variant_object({_struct(members)})"
 
 
 def json_object_omitting_nulls(**members: str) -> str:
     """Like :func:`json_object`, for members that may be null and are then left out."""
-    fields = ", ".join(f"{value} AS `{name}`" for name, value in members.items())
-    return f"parse_json(to_json(struct({fields}), map('ignoreNullFields', 'true')))"
+    return f"parse_json(to_json({_struct(members)}, map('ignoreNullFields', 'true')))"
 
 
 def with_members(members: str, **changes: str) -> str:
-    """SQL for a map of members with some set to new VARIANTs; a null change leaves its member be."""
+    """SQL for a VARIANT object of a map of members, some of them set to new VARIANTs.
+
+    A change that is null leaves its member as it is, be it missing.
+    """
     pairs = ", ".join(f"'{name}', {value}" for name, value in changes.items())
     given = f"map_filter(map({pairs}), (name, value) -> value IS NOT NULL)"
-    return f"map_zip_with({members}, {given}, (name, old, new) -> coalesce(new, old))"
+    merged = f"map_zip_with({members}, {given}, (name, old, new) -> coalesce(new, old))"
+    return f"to_variant_object({merged})"
 
 
 def canonical_json(container: Column | str) -> Column:

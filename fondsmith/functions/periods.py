@@ -7,7 +7,7 @@ from fondsmith.functions.text import as_column
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
-MICROS_PER_SECOND = 1_000_000
+HOUR_MICROS = HOUR_SECONDS * 1_000_000
 
 _PERIOD = r"\A(?!0000)[0-9]{4}(-[0-9]{2}){0,2}\z"
 

@@ -111,9 +111,9 @@ def _merge_edits(judged: DataFrame) -> DataFrame:
         _numbered_writes("new_notes"),
     )
     return writes.groupBy("uri").agg(
-        F.expr("count_if(status = 'applied') AS applied_rows"),
-        F.expr("count_if(status = 'failed') AS failed_rows"),
-        F.expr("max(row_id) AS last_row_id"),
+        F.expr("count_if(status = 'applied') AS newly_applied"),
+        F.expr("count_if(status = 'failed') AS newly_failed"),
+        F.expr("max(row_id) AS newest_row_id"),
         F.expr("max(new_title).value AS new_title"),
         *(F.min(name).alias(f"first_{name}") for name in slots),
         *(F.max(name).alias(f"last_{name}") for name in slots),
@@ -122,16 +122,21 @@ def _merge_edits(judged: DataFrame) -> DataFrame:
     )
 
 
+def without_history(records: DataFrame) -> DataFrame:
+    """Give records the running totals of one that no row has named yet."""
+    return records.selectExpr("*", "0L AS applied_rows", "0L AS failed_rows")
+
+
 def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording) -> DataFrame:
     """The final state of each readable record, given :func:`judge_in_order`'s verdicts.
 
-    ``records`` are fetched records with their ``subject``. Every applied row raises the version.
+    ``records`` are fetched records with their ``subject`` and the running totals ``applied_rows``
+    and ``failed_rows``. Every applied row raises the version.
     """
     # On an empty extent list, a second slot that comes before any first slot lands in first place.
     moved_up = """(size(extents) = 0 AND first_extent_2 IS NOT NULL
         AND coalesce(first_extent_2.row_id < first_extent_1.row_id, true))"""
-    stored = records.select("uri", "resource_uri", "lock_version", "record_json", "subject")
-    pairs = _merge_edits(judged).join(spread(stored, "uri").hint("merge"), "uri")
+    pairs = _merge_edits(judged).join(spread(records, "uri").hint("merge"), "uri")
     merged = open_records(pairs).selectExpr(
         "*",
         f"coalesce(last_extent_1, if({moved_up}, first_extent_2, NULL)).value AS extent_1",
@@ -141,9 +146,9 @@ def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording
     return apply_edits(merged, standard_wording(wording), only_if="true").selectExpr(
         "uri",
         "resource_uri",
-        "applied_rows",
-        "failed_rows",
-        "last_row_id",
-        "int(lock_version + applied_rows) AS lock_version",
+        "applied_rows + newly_applied AS applied_rows",
+        "failed_rows + newly_failed AS failed_rows",
+        "newest_row_id AS last_row_id",
+        "int(lock_version + newly_applied) AS lock_version",
         "to_json(edited) AS record_json",
     )

@@ -9,24 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fondsmith.functions.text import join_or_null, null_text, or_empty
-from fondsmith.operators.parsing import (
-    RECORD_SCHEMA,
-    mentioning,
-    notes_of_type,
-    parse_notes,
-    readable,
-)
+from fondsmith.functions.text import join_or_null, or_empty
+from fondsmith.operators.parsing import mentioning, notes_of_type, parse_notes
 from fondsmith.operators.terms import with_terms
 from fondsmith.template import (
     ACCESS_COLUMNS,
     ACCESS_TYPE,
     DATE_COLUMNS,
-    EDITABLE_COLUMNS,
     EXTENT_FIELDS,
     EXTENT_SLOTS,
     NOTE_TYPE_OF,
-    STANDARD_FLAG,
     TEMPLATE_COLUMNS,
 )
 
@@ -45,8 +37,6 @@ TEXT_MARKERS = {
     "accessrestrict": "accessrestrict",
 }
 
-_RESTRICTION_MEMBERS = ("local_access_restriction_type", "begin", "end")
-
 
 def owned(children: DataFrame) -> DataFrame:
     """Leave out the rows that describe something other than a record."""
@@ -121,7 +111,9 @@ def extent_cells(extents: DataFrame, terms: DataFrame, *, by_text: bool) -> Data
 
 
 def _counts_as(note_type: str, by_text: bool) -> str:
-    return f"contains(notes, '{TEXT_MARKERS[note_type]}')" if by_text else f"note_type = '{note_type}'"
+    if by_text:
+        return f"contains(notes, '{TEXT_MARKERS[note_type]}')"
+    return f"note_type = '{note_type}'"
 
 
 def _joined(values: str, separator: str) -> Column:
@@ -129,7 +121,7 @@ def _joined(values: str, separator: str) -> Column:
 
 
 def gather_wordings(*, by_text: bool) -> Column:
-    """Aggregate parsed notes into their sorted distinct wordings, flagged with the cells they feed."""
+    """Aggregate parsed notes into sorted distinct wordings, flagged with the cells they feed."""
     feeds = {name: _counts_as(NOTE_TYPE_OF[name], by_text) for name in NOTE_COLUMNS}
     flags = ", ".join(f"{condition} AS {name}" for name, condition in feeds.items())
     feeds_any = f"wording IS NOT NULL AND ({' OR '.join(feeds.values())})"
@@ -139,12 +131,14 @@ def gather_wordings(*, by_text: bool) -> Column:
 def descriptive_cells(wordings: str) -> dict[str, Column]:
     """The four descriptive cells of a column made by :func:`gather_wordings`."""
     return {
-        name: _joined(f"array_distinct(filter({wordings}, entry -> entry.{name}).wording)", SEPARATOR)
+        name: _joined(
+            f"array_distinct(filter({wordings}, entry -> entry.{name}).wording)", SEPARATOR
+        )
         for name in NOTE_COLUMNS
     }
 
 
-def _access_fields(wording: str, types: str, begin: str, end: str) -> str:
+def access_fields(wording: str, types: str, begin: str, end: str) -> str:
     """SQL for what one access note gives each access cell."""
     values = (wording, f"""translate(array_join({types}, ', '), '[]"', '')""", begin, end)
     return ", ".join(map("{} AS {}".format, values, ACCESS_COLUMNS))
@@ -154,7 +148,7 @@ def _gather_access_notes(by_text: bool) -> Column:
     members = ("wording", "restriction_types", "restriction_begin", "restriction_end")
     has_any = " OR ".join(f"{name} IS NOT NULL" for name in members)
     counts = f"{_counts_as(ACCESS_TYPE, by_text)} AND ({has_any})"
-    entry = f"struct(id, {_access_fields(*members)})"
+    entry = f"struct(id, {access_fields(*members)})"
     return F.expr(f"sort_array(collect_list(if({counts}, {entry}, NULL)))")
 
 
@@ -183,41 +177,3 @@ def note_cells(notes: DataFrame, note_types: Sequence[str], *, by_text: bool) ->
     )
     cells = descriptive_cells("wordings") | access_cells("access")
     return gathered.withColumns(cells).drop("wordings", "access")
-
-
-def with_document_cells(documents: DataFrame) -> DataFrame:
-    """The readable documents, parsed as ``document``, with all editable cells in the struct ``cells``.
-
-    The cells follow the same rules as a faithful fold of the tables, but need no join or shuffle.
-    """
-    wording = "get(note.subnotes, 0).content"
-    flags = ", ".join(f"note.type = '{NOTE_TYPE_OF[name]}' AS {name}" for name in NOTE_COLUMNS)
-    restriction = (f"note.rights_restriction.{name}" for name in _RESTRICTION_MEMBERS)
-    lists = readable(documents, "record_json", "document", RECORD_SCHEMA).selectExpr(
-        "*",
-        """transform(document.extents, extent -> struct(
-            extent.number AS extent_number, extent.extent_type AS extent_type,
-            extent.portion AS extent_portion, extent.container_summary AS extent_container_summary
-        )) AS leading""",
-        """transform(document.dates, date -> struct(
-            coalesce(date.expression, '') AS date_expression,
-            coalesce(date.begin, '') AS date_begin, coalesce(date.end, '') AS date_end,
-            coalesce(date.date_type, '') AS date_type, coalesce(date.label, '') AS date_label
-        )) AS dates""",
-        f"""sort_array(transform(
-            filter(document.notes, note -> {wording} IS NOT NULL),
-            note -> struct({wording} AS wording, {flags}))) AS wordings""",
-        f"""transform(
-            filter(document.notes, note -> note.type = '{ACCESS_TYPE}'),
-            note -> struct({_access_fields(wording, *restriction)})) AS access""",
-    )
-    cells = {
-        "title": F.col("document.title"),
-        STANDARD_FLAG: null_text(),
-        **aligned_slots(),
-        **{n: _joined(f"sort_array(array_distinct(dates.{n}))", SEPARATOR) for n in DATE_COLUMNS},
-        **descriptive_cells("wordings"),
-        **access_cells("access"),
-    }
-    in_order = F.struct(*(cells[name].alias(name) for name in EDITABLE_COLUMNS))
-    return lists.select(*documents.columns, "document", in_order.alias("cells"))

@@ -41,9 +41,7 @@ def _representatives(edges: DataFrame, seed: int) -> DataFrame:
             yield pd.DataFrame({"node": nodes[by_rank], "rank": ranks[best], "label": nodes[best]})
 
     return (
-        edges.selectExpr(
-            "*", f"xxhash64({seed}, `left`) AS left_rank", f"xxhash64({seed}, `right`) AS right_rank"
-        )
+        edges.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in edges.columns})
         .mapInPandas(merge_locally, "node string, rank bigint, label string")
         .groupBy("node")
         .agg(F.expr("min(struct(rank, label)).label AS label"))

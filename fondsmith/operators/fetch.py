@@ -11,6 +11,8 @@ from fondsmith.operators.access import access_subjects
 from fondsmith.operators.edits import WANTS_STANDARD
 from fondsmith.operators.parsing import with_links
 
+_HANDFUL = 250
+
 
 def count_fetches(rows: DataFrame) -> DataFrame:
     """Per ``uri``, how many rows name it, and how many of them want the standard access note."""
@@ -24,6 +26,17 @@ def fetch_records(rows: DataFrame, documents: DataFrame) -> DataFrame:
     return documents.join(count_fetches(rows), "uri")
 
 
+def narrowed_to(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Where the rows name only a handful of records, turn those into a filter on the documents.
+
+    Unlike a join, a filter lets Parquet skip whole files. With more, nothing is narrowed.
+    """
+    named = rows.select("uri").distinct().limit(_HANDFUL + 1).collect()
+    if len(named) > _HANDFUL:
+        return documents
+    return documents.where(F.col("uri").isin([row.uri for row in named if row.uri]))
+
+
 def _needing_subject(records: DataFrame) -> DataFrame:
     return records.where("standard_fetches > 0")
 

@@ -10,8 +10,11 @@ from fondsmith.functions.text import null_text, text_array
 
 HELD_OUT_ONE_IN = 5
 
-# Tokens are hashed, so a model's size does not grow with the vocabulary.
+# A model's size is fixed: tokens are hashed, and it suggests only the commonest labels. Those come
+# from controlled lists, so the limit is reached only if free text has got into them.
 _FEATURES = 1 << 15
+_MOST_LABELS = 256
+
 _SCORE_STEPS = 10_000
 
 
@@ -34,12 +37,13 @@ def classify(examples: DataFrame) -> DataFrame:
     Without training rows, both are null.
     """
     training = examples.where("split = 'train'")
-    labels = sorted(row.known_type for row in training.select("known_type").distinct().collect())
+    by_use = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
+    labels = [row.known_type for row in by_use.limit(_MOST_LABELS).collect()]
     if not labels:
         return examples.withColumns(
             {"predicted_type": null_text(), "confidence": F.lit(None).cast("double")}
         )
-    indexer = StringIndexerModel.from_labels(labels, "known_type", "label")
+    indexer = StringIndexerModel.from_labels(labels, "known_type", "label", handleInvalid="skip")
     return _scored(indexer.transform(training), examples).select(
         *examples.columns,
         F.get(text_array(labels), F.col("prediction").cast("int")).alias("predicted_type"),

@@ -13,6 +13,7 @@ from fondsmith.functions.json_values import (
     MEMBERS,
     json_object,
     json_object_omitting_nulls,
+    value_at,
     with_members,
 )
 from fondsmith.operators.parsing import with_json
@@ -32,25 +33,27 @@ def open_records(frame: DataFrame) -> DataFrame:
     * ``blocked``: the parts that cannot be written. Those are missing lists, and lone notes that
       have no first subnote or that an untyped note might compete with.
     """
-    return with_json(frame, "record_json", "members").selectExpr(
+    opened = with_json(frame, "record_json", "members").selectExpr(
         "*",
         "try_cast(members['title'] AS string) AS old_title",
         *(f"try_cast(members['{name}'] AS {ELEMENTS}) AS {name}" for name in EDITED_LISTS),
         "try_cast(members['notes'] AS array<struct<type: string>>).type AS note_types",
-    ).selectExpr(
+    )
+    counted = opened.selectExpr(
         "*",
         f"""filter(array_intersect({_WRITTEN_TYPES}, note_types),
             type -> size(array_remove(note_types, type)) = size(note_types) - 1) AS lone_types""",
         f"array_except({_WRITTEN_TYPES}, note_types) AS absent_types",
-        "exists(notes, note -> try_variant_get(note, '$.type') IS NULL) AS has_untyped",
-    ).selectExpr(
+        f"exists(notes, note -> {value_at('note', 'type')} IS NULL) AS has_untyped",
+    )
+    first_subnote = value_at("notes[int(array_position(note_types, type)) - 1]", "subnotes[0]")
+    return counted.selectExpr(
         "*",
         f"""concat(
             if(extents IS NULL, array('extents'), array()),
             if(dates IS NULL, array('dates'), array()),
-            if(notes IS NULL, {_WRITTEN_TYPES}, filter(lone_types, type -> has_untyped OR
-                try_variant_get(notes[int(array_position(note_types, type)) - 1], '$.subnotes[0]')
-                IS NULL))
+            if(notes IS NULL, {_WRITTEN_TYPES},
+               filter(lone_types, type -> has_untyped OR {first_subnote} IS NULL))
         ) AS blocked""",
     )
 
@@ -98,56 +101,56 @@ def _edited_dates() -> str:
         if(size(dates) > 1, 1, -1), array_size(dates) + size(new_dates))"""
 
 
-def _new_note(write: str) -> str:
-    subnote = f"""struct('note_text' AS jsonmodel_type, true AS publish,
-        coalesce({write}.wording, standard_wording) AS content)"""
-    note = {
+# In the SQL below, ``write`` is an element of ``new_notes`` and ``note`` one of the record's notes.
+_WORDING = "coalesce(write.wording, standard_wording)"
+_WRITES_ACCESS = f"write.type = '{ACCESS_TYPE}'"
+
+# The only note of a type is reworded; with none or several, a new one is appended. An edit merged
+# from many rows may write a type twice, the first write creating the note that the second rewords.
+_REWORDS = """(
+    array_contains(lone_types, write.type)
+    OR array_contains(absent_types, write.type) AND array_position(new_notes.type, write.type) <= at
+)"""
+
+
+def _new_note() -> str:
+    subnote = f"struct('note_text' AS jsonmodel_type, {_WORDING} AS content, true AS publish)"
+    members = {
         "jsonmodel_type": "'note_multipart'",
-        "type": f"{write}.type",
+        "type": "write.type",
         "publish": "true",
         "subnotes": f"array({subnote})",
     }
     restriction = json_object_omitting_nulls(
-        local_access_restriction_type=f"array({write}.restriction)", **_fields(write, "begin", "end")
+        local_access_restriction_type="array(write.restriction)", **_fields("write", "begin", "end")
     )
-    restricted = json_object(**note, rights_restriction=restriction)
-    return f"if({write}.type = '{ACCESS_TYPE}', {restricted}, {json_object(**note)})"
-
+    restricted = json_object(**members, rights_restriction=restriction)
+    return f"if({_WRITES_ACCESS}, {restricted}, {json_object(**members)})"
 
-def _reworded_note(note: str, write: str) -> str:
-    def at(path: str, data_type: str) -> str:
-        return f"try_variant_get({note}, '{path}', '{data_type}')"
 
-    wording = f"cast(coalesce({write}.wording, standard_wording) AS variant)"
-    first = with_members(at("$.subnotes[0]", MEMBERS), content=wording)
-    subnotes = f"""transform({at("$.subnotes", ELEMENTS)},
-        (subnote, place) -> if(place = 0, to_variant_object({first}), subnote))"""
+def _reworded_note() -> str:
+    """An access note also gets the standard restriction type, whatever the row's cells say."""
+    content = f"cast({_WORDING} AS variant)"
+    first_subnote = with_members(f"try_cast(subnote AS {MEMBERS})", content=content)
+    subnotes = f"""transform({value_at("note", "subnotes", ELEMENTS)},
+        (subnote, place) -> if(place = 0, {first_subnote}, subnote))"""
     restriction = with_members(
-        f"coalesce({at('$.rights_restriction', MEMBERS)}, map())",
+        f"coalesce({value_at('note', 'rights_restriction', MEMBERS)}, map())",
         local_access_restriction_type=f"to_variant_object(array('{STANDARD_RESTRICTION}'))",
     )
-    members = with_members(
-        at("$", MEMBERS),
+    return with_members(
+        f"try_cast(note AS {MEMBERS})",
         subnotes=f"to_variant_object({subnotes})",
-        rights_restriction=f"if({write}.type = '{ACCESS_TYPE}', to_variant_object({restriction}), NULL)",
+        rights_restriction=f"if({_WRITES_ACCESS}, {restriction}, NULL)",
     )
-    return f"to_variant_object({members})"
-
-
-# The only note of a type is reworded; with none or several, a new one is appended. An edit merged
-# from many rows may write a type twice, the first write creating the note that the second rewords.
-_REWORDS = """(array_contains(lone_types, write.type) OR (
-    array_contains(absent_types, write.type) AND array_position(new_notes.type, write.type) <= at))"""
 
 
 def _edited_notes() -> str:
-    last_rewording = """get(reverse(rewordings),
-        int(array_position(reverse(rewordings.type), try_variant_get(note, '$.type', 'string'))) - 1)"""
-    return f"""transform(
-        concat(notes, transform(additions, write -> {_new_note("write")})),
-        note -> if(size(rewordings) = 0, note, transform(
-            array({last_rewording}),
-            write -> if(write IS NULL, note, {_reworded_note("note", "write")}))[0]))"""
+    is_meant = f"write.type = {value_at('note', 'type', 'string')}"
+    return f"""aggregate(
+        rewordings,
+        concat(notes, transform(additions, write -> {_new_note()})),
+        (so_far, write) -> transform(so_far, note -> if({is_meant}, {_reworded_note()}, note)))"""
 
 
 def apply_edits(
@@ -158,29 +161,23 @@ def apply_edits(
     * ``edited_extents``, ``edited_dates``, ``edited_notes``: the lists that the edit writes to.
     * ``edited``: the whole document as a VARIANT, whose ``to_json`` has sorted members.
 
-    The condition, given as SQL, must rule out edits that do not fit.
+    The condition, given as SQL, must rule out edits that do not fit. On every row, ``new_notes``
+    is also split into ``rewordings`` and ``additions``.
     """
-    lists = {
-        "extents": ("coalesce(extent_1, extent_2) IS NOT NULL", _edited_extents()),
-        "dates": ("size(new_dates) > 0", _edited_dates()),
-        "notes": ("size(new_notes) > 0", _edited_notes()),
-    }
-    changes = {name: f"to_variant_object(edited_{name})" for name in lists}
-    members = with_members("members", title="cast(new_title AS variant)", **changes)
-    return (
-        opened.select(
-            "*",
-            standard_wording.alias("standard_wording"),
-            F.expr(f"{only_if} AS applies"),
-            F.expr(f"filter(new_notes, (write, at) -> {_REWORDS}) AS rewordings"),
-            F.expr(f"filter(new_notes, (write, at) -> NOT {_REWORDS}) AS additions"),
-        )
-        .selectExpr(
-            "*",
-            *(
-                f"if(applies AND {is_written}, {edited}, NULL) AS edited_{name}"
-                for name, (is_written, edited) in lists.items()
-            ),
-        )
-        .selectExpr("*", f"if(applies, to_variant_object({members}), NULL) AS edited")
+    planned = opened.select(
+        "*",
+        standard_wording.alias("standard_wording"),
+        F.expr(f"{only_if} AS applies"),
+        F.expr(f"filter(new_notes, (write, at) -> {_REWORDS}) AS rewordings"),
+        F.expr(f"filter(new_notes, (write, at) -> NOT {_REWORDS}) AS additions"),
+    )
+    has_slot = "coalesce(extent_1, extent_2) IS NOT NULL"
+    with_lists = planned.selectExpr(
+        "*",
+        f"if(applies AND {has_slot}, {_edited_extents()}, NULL) AS edited_extents",
+        f"if(applies AND size(new_dates) > 0, {_edited_dates()}, NULL) AS edited_dates",
+        f"if(applies AND size(new_notes) > 0, {_edited_notes()}, NULL) AS edited_notes",
     )
+    lists = {name: f"to_variant_object(edited_{name})" for name in EDITED_LISTS}
+    document = with_members("members", title="cast(new_title AS variant)", **lists)
+    return with_lists.selectExpr("*", f"if(applies, {document}, NULL) AS edited")

@@ -69,7 +69,7 @@ def mentioning(markers: Sequence[str]) -> Column:
 
 
 def may_declare(note_types: Sequence[str]) -> Column:
-    """A cheap test that spares parsing: a type stands in the raw text unless it is escaped there."""
+    """A cheap test that spares parsing: a type stands in the raw text, unless escaped."""
     return mentioning([*note_types, "\\u"])
 
 

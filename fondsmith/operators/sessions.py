@@ -16,7 +16,9 @@ def sessions_of(activity: DataFrame, stretches: DataFrame, gap: int) -> DataFram
     ``stretches`` gives each editor a ``since`` and ``until`` that cut through no session; only the
     sessions between them are returned.
     """
-    slotted = activity.selectExpr("editor", "change_id", "uri", "at", f"at - pmod(at, {gap}) AS slot")
+    slotted = activity.selectExpr(
+        "editor", "change_id", "uri", "at", f"at - pmod(at, {gap}) AS slot"
+    )
     changes = with_salt(slotted, "change_id")
     in_time = Window.partitionBy("editor").orderBy("slot")
     pause = F.col("opens") - F.lag("closes").over(in_time)

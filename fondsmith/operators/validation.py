@@ -1,7 +1,7 @@
 """The rules that a record must meet to be accepted by the catalogue."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ class Each:
     """A list, and the rules for its elements; the member '' is an element that is itself a text."""
 
     name: str
-    rules: Sequence["Member | Each"] = field(default_factory=tuple)
+    rules: Sequence["Member | Each"]
 
 
 ALWAYS = "true"
@@ -105,7 +105,8 @@ def _values(rules: Sequence[Member | Each], holder: str, path: str, depth: int =
             if isinstance(rule, Each):
                 element, at = f"element{depth}", f"at{depth}"
                 inner = _values(rule.rules, element, f"{where} || '/' || {at}", depth + 1)
-                yield f"coalesce(flatten(transform({value}, ({element}, {at}) -> {inner})), array())"
+                per_element = f"transform({value}, ({element}, {at}) -> {inner})"
+                yield f"coalesce(flatten({per_element}), array())"
                 continue
             start = f"{holder}.{rule.not_before}" if rule.not_before else "string(NULL)"
             yield f"""array(struct(

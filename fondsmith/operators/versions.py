@@ -21,6 +21,17 @@ def newest_changes(changes: DataFrame) -> DataFrame:
     return greatest_per_key(changes, ["uri"], "lock_version", "change_id")
 
 
+def newest_states(changes: DataFrame) -> DataFrame:
+    """What each record's last change leaves: its text, or the fact that it is ``deleted``."""
+    return newest_changes(changes).selectExpr(
+        "uri",
+        "lock_version",
+        "change_id",
+        "change_kind = 'delete' AS deleted",
+        "if(change_kind = 'delete', NULL, record_json) AS record_json",
+    )
+
+
 def newest_documents(changes: DataFrame, wanted: DataFrame) -> DataFrame:
     """The last change of each ``uri`` in ``wanted``, chosen by ids before any document is moved."""
     chosen = newest_changes(changes).join(wanted.select("uri"), "uri").select("change_id")

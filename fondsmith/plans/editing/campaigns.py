@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_WORDING, FILE_LEVEL, AccessWording
-from fondsmith.operators.backlog import apply_in_order, judge_in_order
+from fondsmith.operators.backlog import apply_in_order, judge_in_order, without_history
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.outcomes import next_versions
@@ -12,7 +12,6 @@ from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_links
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
-from fondsmith.operators.versions import upsert
 from fondsmith.plans.editing.backups import back_up
 from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS
 from fondsmith.sources.catalogue import Catalogue
@@ -26,24 +25,28 @@ def bulk_update_in_order(
     data_dir: str,
     *,
     wording: AccessWording = DEFAULT_WORDING,
+    publish_snapshot: bool = False,
     output_dir: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Replay a backlog of update sheets, applying the rows for one record one after another.
 
     A row that fails changes nothing and later rows go on. Each record is backed up once and
-    written once, in its final state.
+    written once, in its final state, to a change set that can also be published as a snapshot.
     """
     catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    snapshots = Snapshots(run, catalogue)
     rows = update_rows(catalogue.table("template_row"))
-    fetched = fetch_records(rows, Snapshots(run, catalogue).base())
+    fetched = fetch_records(rows, snapshots.base())
     records, objects = back_up(run, fetched, catalogue.table("digital_object"))
     judged = staged(judge_in_order(as_edits(rows, "row_id", "uri"), records))
-    stored = run.keep_all(
-        changes=apply_in_order(judged, with_subjects(records, objects), wording),
+    changes = run.keep_all(
+        changes=apply_in_order(judged, without_history(with_subjects(records, objects)), wording),
         audit=run.stamped(judged.select("row_id", "uri", "status")),
-    )
-    return stored["changes"].drop("resource_uri", "last_row_id")
+    )["changes"]
+    if publish_snapshot:
+        snapshots.publish_with(changes)
+    return changes.drop("resource_uri", "last_row_id")
 
 
 def _lacking_access_note(documents: DataFrame) -> DataFrame:
@@ -77,9 +80,11 @@ def standard_access_rollout(
     checked = check_edits(as_edits(flagged, *DOCUMENT_COLUMNS, "subject", cells=[STANDARD_FLAG]))
     judged = checked.selectExpr("*", "if(failed_step IS NULL, 'updated', 'failed') AS status")
     outcomes = run.keep(
-        "rollout_outcomes", next_versions(judged, wording, "uri", "status", "subject", "resource_uri")
+        "rollout_outcomes", next_versions(
+            judged, wording, "uri", "status", "subject", "resource_uri"
+        )
     )
     reason = "if(status = 'failed', 'the record has no list of notes', NULL) AS reason"
     run.keep("audit", run.stamped(outcomes.selectExpr("uri", "status", reason)))
-    snapshots.publish(lambda: upsert(snapshots.base(), outcomes.where("status = 'updated'")))
+    snapshots.publish_with(outcomes.where("status = 'updated'"))
     return outcomes.drop("resource_uri", "lock_version")

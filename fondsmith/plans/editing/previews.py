@@ -36,7 +36,8 @@ def trial_edits(
     wording: AccessWording = DEFAULT_WORDING,
 ) -> DataFrame:
     """Each update row's edit of the given cells beside its record, before and after."""
-    rows, documents = update_rows(catalogue.table("template_row")), catalogue.table("record_document")
+    rows = update_rows(catalogue.table("template_row"))
+    documents = catalogue.table("record_document")
     if STANDARD_FLAG in cells:
         fetched = staged(fetch_records(rows, documents))
         records = with_subjects(fetched, catalogue.table("digital_object"))
@@ -103,7 +104,7 @@ def access_note_upsert(
 def standard_access_text(
     spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
 ) -> DataFrame:
-    """The standard access note that each readable record would get, and where its subject is from."""
+    """The standard access note that each readable record would get, and its subject."""
     catalogue = Catalogue(spark, data_dir)
     subjects = access_subjects(
         catalogue.for_parsing("record_document"), catalogue.table("digital_object")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import ELEMENTS, MEMBERS
-from fondsmith.operators.cells import with_document_cells
+from fondsmith.functions.json_values import ELEMENTS, MEMBERS, value_at
+from fondsmith.operators.document_cells import with_document_cells
 from fondsmith.operators.edits import update_rows
 from fondsmith.operators.outcomes import ROW_KEY, judge_conflicts
 from fondsmith.operators.parsing import with_json
@@ -28,7 +28,9 @@ from fondsmith.template import (
 # The cells that are written together, and so can only be left out together.
 CELL_GROUPS = {
     "title": ("title",),
-    **{f"extent_{slot}": tuple(f"{name}_{slot}" for name in EXTENT_FIELDS) for slot in EXTENT_SLOTS},
+    **{
+        f"extent_{slot}": tuple(f"{name}_{slot}" for name in EXTENT_FIELDS) for slot in EXTENT_SLOTS
+    },
     "date": DATE_COLUMNS,
     **{name: (name,) for name in NOTE_TYPE_OF},
     "access": (STANDARD_FLAG, *ACCESS_COLUMNS),
@@ -59,7 +61,10 @@ def update_unchanged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id",
         "file_path",
         *LINK_COLUMNS,
-        *(f"if(array_contains(repeated, '{group_of[n]}'), NULL, {n}) AS {n}" for n in EDITABLE_COLUMNS),
+        *(
+            f"if(array_contains(repeated, '{group_of[n]}'), NULL, {n}) AS {n}"
+            for n in EDITABLE_COLUMNS
+        ),
         "array_join(repeated, ',') AS unchanged",
     )
 
@@ -77,7 +82,7 @@ def _dropped_restrictions() -> str:
     """SQL for the restriction types that notes have and their rewordings lack."""
 
     def types(note: str) -> str:
-        return f"coalesce(try_variant_get({note}, '$.{_RESTRICTION_TYPES}', 'array<string>'), array())"
+        return f"coalesce({value_at(note, _RESTRICTION_TYPES, 'array<string>')}, array())"
 
     return f"""flatten(transform(coalesce(edited_notes, array()), (new, at) -> transform(
         array_except({types("get(notes, at)")}, {types("new")}),
@@ -100,7 +105,7 @@ def _part_json(members: str, part: str) -> str:
     if part not in NOTE_TYPES:
         return f"coalesce(to_json({members}['{part}']), 'null')"
     notes = f"coalesce(try_cast({members}['notes'] AS {ELEMENTS}), array())"
-    return f"to_json(filter({notes}, note -> try_variant_get(note, '$.type', 'string') = '{part}'))"
+    return f"to_json(filter({notes}, note -> {value_at('note', 'type', 'string')} = '{part}'))"
 
 
 def update_conflict_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +138,8 @@ def update_conflict_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             "uri",
             "change_id",
             """CASE WHEN change_kind = 'delete' THEN 'deleted' WHEN theirs IS NULL THEN 'unreadable'
-                    WHEN arrays_overlap(ours, theirs) THEN 'overlap' ELSE 'separate' END AS verdict""",
+                    WHEN arrays_overlap(ours, theirs) THEN 'overlap'
+                    ELSE 'separate' END AS verdict""",
             "array_join(ours, ',') AS row_parts",
             "array_join(theirs, ',') AS changed_parts",
         )

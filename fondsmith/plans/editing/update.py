@@ -1,4 +1,4 @@
-"""Bulk update: apply the update sheets to the snapshot, resume that, retry conflicts, or undo it."""
+"""Bulk update: apply the update sheets, resume that, retry its conflicts, or undo it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from fondsmith.operators.outcomes import judge_conflicts, next_versions
 from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import spread
-from fondsmith.operators.versions import newest_documents, upsert
+from fondsmith.operators.versions import newest_documents
 from fondsmith.plans.editing.backups import RECORD_BACKUP, back_up
 from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS, SheetRun
 from fondsmith.sources.catalogue import Catalogue
@@ -33,7 +33,7 @@ def finish_update(job: SheetRun) -> DataFrame:
     stored = job.run.keep_all(
         changes=job.updated_records(), audit=audit, quarantine=job.refused_rows(audit)
     )
-    return job.snapshots.publish(lambda: upsert(job.snapshots.base(), stored["changes"]))
+    return job.snapshots.publish_with(stored["changes"])
 
 
 def bulk_update(
@@ -56,9 +56,11 @@ def bulk_update(
 
 
 def stored_state(run: Run, snapshot: DataFrame) -> DataFrame:
-    """Each record that a run fetched as it now stands, with its audit entries and backups counted."""
+    """Each record that a run fetched, as it now stands, with counts of its entries and backups."""
     entries = run.output("audit").read().selectExpr("uri", "status", "false AS is_backup")
-    copies = run.output(RECORD_BACKUP).read().selectExpr("uri", "NULL AS status", "true AS is_backup")
+    copies = run.output(RECORD_BACKUP).read().selectExpr(
+        "uri", "NULL AS status", "true AS is_backup"
+    )
     counts = (
         entries.unionByName(copies)
         .groupBy("uri")
@@ -119,8 +121,7 @@ def roll_back(run: Run, catalogue: Catalogue) -> DataFrame:
     undone = run.keep("rollback_log", build_log).where("status = 'restored'")
     originals = backups.join(undone, "uri", "left_semi")
     restored = originals.withColumn("lock_version", F.col("lock_version") + 2)
-    snapshot = snapshots.publish(lambda: upsert(snapshots.base(), restored))
-    return undone.join(snapshot, "uri")
+    return undone.join(snapshots.publish_with(restored), "uri")
 
 
 def bulk_update_rollback(
@@ -136,7 +137,11 @@ def bulk_update_rollback(
     finish_update(job)
     restored = spread(roll_back(job.run, job.catalogue), "uri")
     return with_json(restored, "record_json", "members").select(
-        "uri", "row_id", "undone_title", "lock_version", canonical_json("members").alias("record_json")
+        "uri",
+        "row_id",
+        "undone_title",
+        "lock_version",
+        canonical_json("members").alias("record_json"),
     )
 
 

@@ -56,7 +56,7 @@ def series_ancestor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inherited_access_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The access note that governs each record: its own, or that of its nearest ancestor with one."""
+    """The access note that governs each record: its own, or the nearest one above it."""
     catalogue = Catalogue(spark, data_dir)
     sources = staged(
         owned(notes_of_type(catalogue.for_parsing("record_note"), ACCESS_TYPE))
@@ -86,8 +86,11 @@ def finding_aid_order(spark: SparkSession, data_dir: str) -> DataFrame:
     A record's outline is the trail of its ancestors' places among their siblings, and sorting by
     outline gives the reading order.
     """
-    records = Catalogue(spark, data_dir).table("archival_object").selectExpr(
-        "id", "parent_id", "sibling_position", "if(parent_id IS NULL, root_record_id, NULL) AS resource_id"
+    catalogue = Catalogue(spark, data_dir)
+    # Top records are siblings within their resource; below them only the parent matters.
+    resource_if_top = "if(parent_id IS NULL, root_record_id, NULL) AS resource_id"
+    records = catalogue.table("archival_object").selectExpr(
+        "id", "parent_id", "sibling_position", resource_if_top
     )
     placed = numbered(records, "place", ["parent_id", "resource_id"], ["sibling_position", "id"])
     tops = records.where("parent_id IS NULL").selectExpr("id AS top_id", "resource_id")
@@ -105,7 +108,7 @@ def finding_aid_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each record with children: how much lies beneath it, and the years that all of it covers."""
+    """For each record with children: how much lies beneath it, and the years it all covers."""
     catalogue = Catalogue(spark, data_dir)
     years = (leading_year("date_begin"), leading_year("date_end"))
     own_years = (
@@ -113,7 +116,8 @@ def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col(OWNER).alias("id"))
         .agg(F.min(F.least(*years)).alias("own_first"), F.max(F.greatest(*years)).alias("own_last"))
     )
-    nodes = _with_level(catalogue).join(own_years, "id", "left").selectExpr(
+    dated = _with_level(catalogue).join(own_years, "id", "left")
+    nodes = dated.selectExpr(
         "id",
         "parent_id",
         "1L AS descendants",
@@ -127,7 +131,8 @@ def subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         "first_year": F.min,
         "last_year": F.max,
     }
-    return roll_up(nodes, measures).join(own_years, "id", "left").selectExpr(
+    beneath = roll_up(nodes, measures)
+    return beneath.join(own_years, "id", "left").selectExpr(
         f"id AS {OWNER}",
         "descendants",
         "file_descendants",

@@ -85,7 +85,7 @@ def approx_records_touched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_note_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of wording length per note type, to see which notes outgrow a spreadsheet cell."""
+    """Percentiles of wording length per note type, to see which notes outgrow a cell."""
     percents = (50, 90, 99)
     shares = [percent / 100 for percent in percents]
     return (

@@ -88,7 +88,9 @@ def _level_examples(catalogue: Catalogue) -> DataFrame:
         "top": F.isnull("parent_id"),
         "children": F.floor(F.log2("children")),
     }
-    tokens = (F.concat_ws("=", F.lit(f"#{name}"), trait.cast("string")) for name, trait in traits.items())
+    tokens = (
+        F.concat_ws("=", F.lit(f"#{name}"), trait.cast("string")) for name, trait in traits.items()
+    )
     is_file = F.col("level").contains(FILE_LEVEL)
     return placed.withColumn("words", words("title")).select(
         F.col("id").alias("archival_object_id"),

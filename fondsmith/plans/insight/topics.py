@@ -77,7 +77,9 @@ def _word_weights(uses: DataFrame, total: int) -> dict[str, float]:
 def _record_vectors(uses: DataFrame, weights: dict[str, float]) -> DataFrame:
     """Each record's known ``words`` and ``features``, in a fixed order so that a seed repeats."""
     vocabulary = list(weights)
-    bags = uses.where(_is_among(vocabulary)).groupBy(OWNER).agg(F.collect_set("word").alias("words"))
+    bags = uses.where(_is_among(vocabulary)).groupBy(OWNER).agg(
+        F.collect_set("word").alias("words")
+    )
     ordered = spread(bags, OWNER).sortWithinPartitions(OWNER)
     counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(ordered)
     weighting = ElementwiseProduct(
@@ -96,17 +98,16 @@ def scope_note_topics(spark: SparkSession, data_dir: str, *, topics: int = 50) -
     """Give every record a ``topic_id`` and that topic's most telling ``topic_terms``.
 
     Records are clustered by spherical k-means over the words of their title and scope notes. The
-    model's vocabulary has a fixed size. ``record_terms`` are the topic's words that the record itself
-    uses; a record that uses none is left without a topic rather than put into an arbitrary one.
+    model's vocabulary has a fixed size. ``record_terms`` are the topic's words that the record
+    itself uses; one that uses none is left without a topic rather than put into an arbitrary one.
     """
     catalogue = Catalogue(spark, data_dir)
     records = catalogue.table("archival_object").selectExpr(f"id AS {OWNER}")
     uses, counted = staged_with(_word_uses(catalogue), uses=F.count("*"))
     weights = _word_weights(uses, counted["uses"])
     if not weights:
-        return records.selectExpr(
-            "*", "int(NULL) AS topic_id", "string(NULL) AS topic_terms", "string(NULL) AS record_terms"
-        )
+        no_terms = ("string(NULL) AS topic_terms", "string(NULL) AS record_terms")
+        return records.selectExpr("*", "int(NULL) AS topic_id", *no_terms)
 
     vectors = staged(_record_vectors(uses, weights))
     model = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=_SEED).fit(vectors)

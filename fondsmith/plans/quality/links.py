@@ -12,9 +12,9 @@ from fondsmith.sources.catalogue import Catalogue
 
 
 def digital_object_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per digital object or link target: whether it is dangling, unused or untitled, and its use."""
+    """Per digital object or link target: its use, and if it is dangling, unused or untitled."""
     catalogue = Catalogue(spark, data_dir)
-    # Repeats within a document are recognised in the row, which saves a shuffle for distinct counts.
+    # Repeats within a document are recognised in the row, which saves a distinct count.
     links = (
         with_links(catalogue.for_parsing("record_document"))
         .selectExpr("resource_uri", "sort_array(links) AS links")
@@ -54,9 +54,13 @@ def shared_object_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     records = staged(
         documents.where("size(links) > 0").selectExpr("uri", "array_min(links) AS node", "links")
     )
-    components = connected_components(records.selectExpr("node AS `left`", "explode(links) AS `right`"))
+    components = connected_components(
+        records.selectExpr("node AS `left`", "explode(links) AS `right`")
+    )
     members = with_salt(
-        records.join(components, "node", "left").selectExpr("uri", "coalesce(label, node) AS label"),
+        records.join(components, "node", "left").selectExpr(
+            "uri", "coalesce(label, node) AS label"
+        ),
         "uri",
     )
     groups = (

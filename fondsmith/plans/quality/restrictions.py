@@ -83,9 +83,13 @@ def access_wording_variants(
         return F.struct((-similarity).alias("rank"), other["wording"].alias("wording"))
 
     best = F.array_min(F.transform(F.filter("common", may_reach_threshold), ranked))
-    rare = computed_once(wordings.where(~is_common).withColumn("all", common), "common", F.col("all"))
+    rare = computed_once(
+        wordings.where(~is_common).withColumn("all", common), "common", F.col("all")
+    )
     return (
         computed_once(rare, "best", best)
-        .selectExpr("wording", "best.wording AS common_wording", "-best.rank AS similarity", "notes")
+        .selectExpr(
+            "wording", "best.wording AS common_wording", "-best.rank AS similarity", "notes"
+        )
         .where(F.col("similarity") >= min_similarity)
     )

@@ -1,4 +1,4 @@
-"""Moving between the normalised tables and the nested documents, and comparing the two."""
+"""Moving between the normalised tables and the nested documents."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import ELEMENTS
+from fondsmith.functions.json_values import ELEMENTS, value_at
 from fondsmith.functions.uris import record_uri
 from fondsmith.operators.cells import OWNER, owned
 from fondsmith.operators.parsing import parse_notes, with_json
@@ -16,12 +16,20 @@ from fondsmith.operators.terms import with_terms
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run, named_output
 
-CHILD_TABLE_OF = {"extents": "record_extent", "dates": "record_date", "notes": "record_note"}
+# The fields are in alphabetical order, which becomes the order of the JSON members.
+_EXTENT = """struct(
+    container_summary, extent_type, 'extent' AS jsonmodel_type, extent_number AS number, portion)"""
+_DATE = """struct(
+    date_begin AS `begin`, date_type, date_end AS `end`, date_expression AS expression,
+    'date' AS jsonmodel_type, label)"""
+_RECORD = """struct(
+    component_id, coalesce(dates, array()) AS dates, coalesce(extents, array()) AS extents,
+    'archival_object' AS jsonmodel_type, level, coalesce(notes, array()) AS notes, title, uri)"""
 
 
 @dataclass(frozen=True)
 class ListLayout:
-    """The columns of one list's child table, and the two that sum an element up."""
+    """Path and type of each column of a child table, and the two that sum an element up."""
 
     columns: Mapping[str, tuple[str, str]]
     element_type: str
@@ -29,7 +37,7 @@ class ListLayout:
 
 
 def _texts(*names: str) -> dict[str, tuple[str, str]]:
-    return {name: (f"$.{name}", "string") for name in names}
+    return {name: (name, "string") for name in names}
 
 
 LIST_LAYOUTS = {
@@ -46,14 +54,14 @@ LIST_LAYOUTS = {
     "notes": ListLayout(
         {
             **_texts("jsonmodel_type", "type"),
-            "publish": ("$.publish", "boolean"),
-            "wording": ("$.subnotes[0].content", "string"),
+            "publish": ("publish", "boolean"),
+            "wording": ("subnotes[0].content", "string"),
             "subnotes": (
-                "$.subnotes",
+                "subnotes",
                 "array<struct<jsonmodel_type: string, content: string, publish: boolean>>",
             ),
             "rights_restriction": (
-                "$.rights_restriction",
+                "rights_restriction",
                 "struct<begin: string, end: string, local_access_restriction_type: array<string>>",
             ),
         },
@@ -61,7 +69,7 @@ LIST_LAYOUTS = {
         main_value="wording",
     ),
     "instances": ListLayout(
-        {**_texts("instance_type"), "digital_object_ref": ("$.digital_object.ref", "string")},
+        {**_texts("instance_type"), "digital_object_ref": ("digital_object.ref", "string")},
         element_type="instance_type",
         main_value="digital_object_ref",
     ),
@@ -86,19 +94,21 @@ def note_table_parse(
         "if(is_readable, NULL, notes) AS raw_text",
     )
     stored = run.keep("parsed_notes", parsed)
-    run.keep("quarantine", stored.where("status != 'ok'").select("note_id", OWNER, "status", "raw_text"))
+    run.keep(
+        "quarantine", stored.where("status != 'ok'").select("note_id", OWNER, "status", "raw_text")
+    )
     return stored.drop("raw_text")
 
 
 def _gathered(children: DataFrame, element: str, name: str, *also: str) -> DataFrame:
-    """Per record, the non-null elements in child order."""
-    numbered = f"if(element IS NULL, NULL, struct(id, element))"
-    in_order = f"array_sort(collect_list({numbered}), (a, b) -> if(a.id < b.id, -1, int(a.id > b.id)))"
+    """Per record, the list ``name`` of non-null elements in child order, and further aggregates."""
+    entries = "collect_list(if(element IS NULL, NULL, struct(id, element)))"
+    by_id = "(one, other) -> if(one.id < other.id, -1, int(one.id > other.id))"
     return (
         owned(children)
         .selectExpr(OWNER, "id", f"{element} AS element")
-        .groupBy(OWNER)
-        .agg(F.expr(f"{in_order}.element AS {name}"), *map(F.expr, also))
+        .groupBy(F.col(OWNER).alias("id"))
+        .agg(F.expr(f"array_sort({entries}, {by_id}).element AS {name}"), *map(F.expr, also))
     )
 
 
@@ -111,39 +121,24 @@ def documents_from_tables(
     """
     catalogue = Catalogue(spark, data_dir)
     terms = catalogue.terms()
-    # Struct fields are listed in alphabetical order, which is the order of the JSON members.
-    extents = _gathered(
-        with_terms(
-            catalogue.table("record_extent"), terms, extent_type="extent_type_id", portion="portion_id"
-        ),
-        """struct(container_summary, extent_type, 'extent' AS jsonmodel_type,
-                  extent_number AS number, portion)""",
-        "extents",
-    )
-    dates = _gathered(
-        with_terms(catalogue.table("record_date"), terms, date_type="date_type_id", label="label_id"),
-        """struct(date_begin AS `begin`, date_type, date_end AS `end`, date_expression AS expression,
-                  'date' AS jsonmodel_type, label)""",
-        "dates",
-    )
-    notes = _gathered(
-        with_json(catalogue.for_parsing("record_note"), "notes", "members"),
-        "to_variant_object(members)",
-        "notes",
-        "count_if(element IS NULL) AS skipped_notes",
-    )
-    records = with_terms(catalogue.table("archival_object"), terms, level="level_id")
-    records = records.withColumn("uri", record_uri()).withColumnRenamed("id", OWNER)
-    joined = reduce(lambda so_far, part: so_far.join(part, OWNER, "left"), (extents, dates, notes), records)
+
+    def named(table: str, **id_columns: str) -> DataFrame:
+        return with_terms(catalogue.table(table), terms, **id_columns)
+
+    extents = named("record_extent", extent_type="extent_type_id", portion="portion_id")
+    dates = named("record_date", date_type="date_type_id", label="label_id")
+    notes = with_json(catalogue.for_parsing("record_note"), "notes", "members")
+    skipped = "count_if(element IS NULL) AS skipped_notes"
     documents = staged(
-        joined.selectExpr(
+        named("archival_object", level="level_id")
+        .join(_gathered(extents, _EXTENT, "extents"), "id", "left")
+        .join(_gathered(dates, _DATE, "dates"), "id", "left")
+        .join(_gathered(notes, "to_variant_object(members)", "notes", skipped), "id", "left")
+        .withColumn("uri", record_uri())
+        .selectExpr(
             "uri",
             "coalesce(skipped_notes, 0) AS skipped_notes",
-            """to_json(struct(
-                component_id, coalesce(dates, array()) AS dates,
-                coalesce(extents, array()) AS extents, 'archival_object' AS jsonmodel_type, level,
-                coalesce(notes, array()) AS notes, title, uri
-            ), map('ignoreNullFields', 'true')) AS record_json""",
+            f"to_json({_RECORD}, map('ignoreNullFields', 'true')) AS record_json",
         )
     )
     lines = named_output(spark, output_dir, "documents")
@@ -153,7 +148,7 @@ def documents_from_tables(
 
 def _child_table(elements: DataFrame, name: str) -> DataFrame:
     members = (
-        f"try_variant_get(element, '{path}', '{data_type}') AS `{column}`"
+        f"{value_at('element', path, data_type)} AS `{column}`"
         for column, (path, data_type) in LIST_LAYOUTS[name].columns.items()
     )
     return elements.selectExpr("uri", f"posexplode({name}) AS (element_no, element)").selectExpr(
@@ -193,56 +188,3 @@ def documents_to_tables(
         for name, layout in LIST_LAYOUTS.items()
     )
     return reduce(DataFrame.unionByName, summaries)
-
-
-def document_table_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the tables behind the report and the documents that edits apply to have come apart."""
-    catalogue = Catalogue(spark, data_dir)
-    children = (
-        catalogue.table(table).selectExpr(OWNER, f"'{name}' AS list")
-        for name, table in CHILD_TABLE_OF.items()
-    )
-    counts = (
-        owned(reduce(DataFrame.unionByName, children))
-        .groupBy(F.col(OWNER).alias("id"))
-        .agg(*(F.expr(f"count_if(list = '{name}') AS {name}") for name in CHILD_TABLE_OF))
-    )
-
-    def facts(title: str, size_of: str) -> str:
-        sizes = (f"string(coalesce({size_of.format(name)}, 0)) AS {name}" for name in CHILD_TABLE_OF)
-        return f"struct({title} AS title, {', '.join(sizes)})"
-
-    in_tables = (
-        catalogue.table("archival_object")
-        .join(counts, "id", "left")
-        .select(record_uri().alias("uri"), F.expr(f"{facts('title', '{}')} AS record"))
-    )
-    lists = ", ".join(f"{name}: array<struct<>>" for name in CHILD_TABLE_OF)
-    in_documents = with_json(
-        catalogue.for_parsing("record_document"), "record_json", "d", f"struct<title: string, {lists}>"
-    ).selectExpr(
-        "uri",
-        "d IS NOT NULL AS is_readable",
-        f"{facts('d.title', 'array_size(d.{})')} AS document",
-    )
-    compared = (
-        f"""if(whole IS NULL AND NOT record.{name} <=> document.{name},
-            struct('{name}' AS issue, record.{name} AS table_value, document.{name} AS document_value),
-            NULL)"""
-        for name in ("title", *CHILD_TABLE_OF)
-    )
-    return (
-        in_tables.join(in_documents, "uri", "full")
-        .selectExpr(
-            "*",
-            """CASE WHEN document IS NULL THEN 'no_document' WHEN record IS NULL THEN 'no_record'
-                    WHEN NOT is_readable THEN 'unreadable' END AS whole""",
-        )
-        .selectExpr(
-            "uri",
-            f"""inline(array(
-                struct(whole AS issue, NULL AS table_value, NULL AS document_value),
-                {", ".join(compared)}))""",
-        )
-        .where("issue IS NOT NULL")
-    )

@@ -25,7 +25,9 @@ def _effective_changes(changes: DataFrame, documents: DataFrame) -> DataFrame:
         .join(stored, "uri", "left")
         .where("stored_version IS NULL OR lock_version > stored_version")
     )
-    return with_json(ahead, "record_json", "saved", "struct<resource: struct<ref: string>>").selectExpr(
+    return with_json(
+        ahead, "record_json", "saved", "struct<resource: struct<ref: string>>"
+    ).selectExpr(
         "uri",
         "coalesce(saved.resource.ref, stored_resource) AS resource_uri",
         "lock_version",

@@ -42,7 +42,9 @@ def template_export(
         report.select(file_stem("resource").alias(_FOLDER), *REPORT_ORDER, fitted.alias("cells"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr(_FOLDER, *(f"cells[{at}] AS {name}" for at, name in enumerate(TEMPLATE_COLUMNS)))
+        .selectExpr(
+            _FOLDER, *(f"cells[{at}] AS {name}" for at, name in enumerate(TEMPLATE_COLUMNS))
+        )
     )
     export = named_output(spark, output_dir, "sheets").publish(
         sheets, file_format="csv", partition_by=[_FOLDER], **WRITE_OPTIONS
@@ -51,7 +53,9 @@ def template_export(
     lost = count_beyond_latin_1(F.concat_ws("", *TEMPLATE_COLUMNS)).cast("bigint")
     losses = report.select("archival_object_uri", lost.alias("lost_characters"))
     read_back = well_formed_rows(sheet_lines(SheetFolder(spark, export.path).read()))
-    return read_back.join(losses, "archival_object_uri").select(*TEMPLATE_COLUMNS, "lost_characters")
+    return read_back.join(losses, "archival_object_uri").select(
+        *TEMPLATE_COLUMNS, "lost_characters"
+    )
 
 
 def report_round_trip(

@@ -9,13 +9,8 @@ from pyspark.sql import functions as F
 from fondsmith.config import DEFAULT_SCOPE, FILE_LEVEL, ReportScope
 from fondsmith.functions.text import ascii_lower, null_text
 from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
-from fondsmith.operators.cells import (
-    OWNER,
-    date_cells,
-    extent_cells,
-    note_cells,
-    with_document_cells,
-)
+from fondsmith.operators.cells import OWNER, date_cells, extent_cells, note_cells
+from fondsmith.operators.document_cells import with_document_cells
 from fondsmith.operators.numbering import in_settled_order, number_settled, numbered
 from fondsmith.operators.staging import broadcast_if_few, staged_with
 from fondsmith.operators.terms import with_terms
@@ -126,7 +121,8 @@ def report_selection_any_case(
 
     ``exact_case`` marks those that it selects as it is.
     """
-    exact = F.col("identifier").contains(scope.identifier) & F.col("level_term").contains(scope.level)
+    exact = F.col("identifier").contains(scope.identifier)
+    exact &= F.col("level_term").contains(scope.level)
     selected = select_records(Catalogue(spark, data_dir), scope, any_case=True).select(
         F.col("id").alias(OWNER),
         F.col("root_record_id").alias("resource_id"),

@@ -24,7 +24,9 @@ def _note_cells(catalogue: Catalogue, note_types: tuple[str, ...], *, by_text: b
 def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five date cells of every record that has a date."""
     catalogue = Catalogue(spark, data_dir)
-    return _of_records(catalogue, cells.date_cells(catalogue.table("record_date"), catalogue.terms()))
+    return _of_records(
+        catalogue, cells.date_cells(catalogue.table("record_date"), catalogue.terms())
+    )
 
 
 def report_notes_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def report_notes_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_access_notes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four access cells of every record with a note that the report takes for an access note."""
+    """The four access cells of every record with what the report takes for an access note."""
     folded = _note_cells(Catalogue(spark, data_dir), (ACCESS_TYPE,), by_text=True)
     return folded.select(OWNER, *ACCESS_COLUMNS)
 
@@ -63,7 +65,9 @@ def extent_slots_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
     return _of_records(catalogue, slots.join(omitted, OWNER))
 
 
-def _differences(frame: DataFrame, reported: dict[str, Column], actual: dict[str, Column]):
+def _differences(
+    frame: DataFrame, reported: dict[str, Column], actual: dict[str, Column]
+) -> DataFrame:
     pairs = (
         F.struct(
             F.lit(name).alias("column_name"),

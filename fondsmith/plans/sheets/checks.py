@@ -110,7 +110,9 @@ def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
         for slot in EXTENT_SLOTS
         for field in EXTENT_FIELDS
     }
-    reasons |= dict.fromkeys(DATE_COLUMNS, f"WHEN NOT {edits.DATE_IS_COMPLETE} THEN 'incomplete_date'")
+    reasons |= dict.fromkeys(
+        DATE_COLUMNS, f"WHEN NOT {edits.DATE_IS_COMPLETE} THEN 'incomplete_date'"
+    )
     reasons |= {"access_restrict": standard_wins}
     reasons |= dict.fromkeys(RESTRICTION_COLUMNS, f"{standard_wins} {no_text}")
     return _stacked(
@@ -124,7 +126,10 @@ def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The begin and end cells that name no real period, or that are in the wrong order."""
-    pairs = {"date": ("date_begin", "date_end"), "restriction": (RESTRICTION_BEGIN, RESTRICTION_END)}
+    pairs = {
+        "date": ("date_begin", "date_end"),
+        "restriction": (RESTRICTION_BEGIN, RESTRICTION_END),
+    }
     periods = _stacked(
         Catalogue(spark, data_dir).table("template_row"),
         (
@@ -161,7 +166,9 @@ def template_encoding_repair(
     """Write a copy of all rows with misread cells repaired, and list those cells."""
     rows = Catalogue(spark, data_dir).for_parsing("template_row")
     Run.open(spark, output_dir, run_id).keep("repaired_rows", repair_encoding(rows))
-    cells = _stacked(rows, (f"'{name}' AS column_name, {name} AS original" for name in TEMPLATE_COLUMNS))
+    cells = _stacked(
+        rows, (f"'{name}' AS column_name, {name} AS original" for name in TEMPLATE_COLUMNS)
+    )
     return cells.withColumn("repaired", reread_as_utf8("original")).where("repaired IS NOT NULL")
 
 

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative and streaming jobs reuse more generated classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A standing stream would otherwise leave a checkpoint behind for every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -26,7 +26,8 @@ def split_copies(files: DataFrame) -> DataFrame:
         "file_path",
         "written_at",
         "first_bad > 0 AS file_damaged",
-        "posexplode_outer(if(first_bad > 0, slice(pieces, 1, int(first_bad)), pieces)) AS (at, piece)",
+        """posexplode_outer(if(first_bad > 0, slice(pieces, 1, int(first_bad)), pieces))
+            AS (at, piece)""",
     )
     # The first bad piece may still begin with a whole object, which this lenient parser finds.
     leading_object = F.when(F.col("piece").startswith("{"), F.try_parse_json("piece"))

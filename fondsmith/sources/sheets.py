@@ -38,7 +38,7 @@ WRITE_OPTIONS = {
 }
 
 _FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-_LISTING = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_LISTING = {"pathGlobFilter": "*[cC][sS][vV]", "recursiveFileLookup": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TEMPLATE_NAMES = f"array{TEMPLATE_COLUMNS}"
 

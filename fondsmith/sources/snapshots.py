@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fondsmith.operators.versions import upsert
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Output, Run, Version
@@ -65,7 +66,9 @@ class Snapshots:
         """The documents that the run works on; a restart gets the same ones."""
         number = self._base_number
         pinned = (version for version in self.output.versions() if version.number == number)
-        return _documents(self.catalogue, None if number == _CATALOGUE else next(pinned), for_parsing)
+        return _documents(
+            self.catalogue, None if number == _CATALOGUE else next(pinned), for_parsing
+        )
 
     def publish(self, build: Callable[[], DataFrame]) -> DataFrame:
         """Build and publish the run's successor of :meth:`base`, once, and return it as stored."""
@@ -77,3 +80,7 @@ class Snapshots:
                 f"Run {self.run.run_id} would undo a newer snapshot; repeat it under a new run id"
             )
         return self.output.store(documents, self.run.run_id)
+
+    def publish_with(self, changed: DataFrame) -> DataFrame:
+        """Publish :meth:`base` with some of its documents replaced."""
+        return self.publish(lambda: upsert(self.base(), changed))

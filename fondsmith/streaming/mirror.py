@@ -1,7 +1,7 @@
-"""Keep a copy of the catalogue, and counts over it, current from the change feed.
+"""Keep a copy of the catalogue current from a feed that delivers late and more than once.
 
-The feed delivers late and more than once. Both jobs let versions decide what stands and remember
-deletions, so neither order of arrival nor repeats matter and nothing is dropped for lateness.
+Versions decide what stands and deletions are remembered, so neither the order of arrival nor
+repeats matter, and nothing is dropped for lateness.
 """
 
 from collections.abc import Mapping
@@ -9,43 +9,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fondsmith.config import FILE_LEVEL
-from fondsmith.operators.parsing import with_json
-from fondsmith.operators.versions import newest_changes, upsert
+from fondsmith.operators.versions import newest_states, upsert
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.streaming.replay import CATCH_UP, replay, start
-from fondsmith.streaming.store import SEED_BATCH, BatchTable
-from fondsmith.template import ACCESS_TYPE
-
-# The conditions that a file-level record is counted under, over its parsed document.
-PROGRESS_COUNTS = {
-    "records": "true",
-    "with_dates": "size(document.dates) > 0",
-    "with_extents": "size(document.extents) > 0",
-    "with_access_note": f"array_contains(document.notes.type, '{ACCESS_TYPE}')",
-}
-PROGRESS_COUNTS["with_all"] = " AND ".join(PROGRESS_COUNTS.values())
-
-
-def _latest_versions(batch: DataFrame) -> DataFrame:
-    return newest_changes(
-        batch.selectExpr(
-            "uri",
-            "lock_version",
-            "change_id",
-            "change_kind = 'delete' AS deleted",
-            "if(change_kind = 'delete', NULL, record_json) AS record_json",
-        )
-    )
+from fondsmith.streaming.store import BatchTable
 
 
 @dataclass(frozen=True)
 class CatalogueMirror:
-    """The snapshot ``documents`` with the feed's versions stored on top of it."""
+    """The snapshot ``documents`` with the feed's versions upserted on top of it."""
 
     run: Run
     documents: DataFrame
@@ -60,22 +35,20 @@ class CatalogueMirror:
         )
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.versions.write(_latest_versions(batch), batch_id)
+        self.versions.write(newest_states(batch), batch_id)
 
     def follow(self, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
         return start(self.run, changes.writeStream.foreachBatch(self.merge_batch), trigger)
 
     def touched(self) -> DataFrame:
         """The standing version of each record that the feed has named; on a tie, the snapshot's."""
-        stored = self.documents.selectExpr(
-            "uri", "struct(lock_version, NULL AS change_id, false AS deleted, record_json) AS stored"
-        )
+        unchanged = "struct(lock_version, NULL AS change_id, false AS deleted, record_json)"
         fed = "struct(lock_version, change_id, deleted, record_json)"
         return (
             self.versions.read()
-            .join(stored, "uri", "left")
-            .selectExpr("uri", f"if(stored.lock_version >= lock_version, stored, {fed}) AS standing")
-            .select("uri", "standing.*")
+            .join(self.documents.selectExpr("uri", f"{unchanged} AS stored"), "uri", "left")
+            .selectExpr("uri", f"if(stored.lock_version >= lock_version, stored, {fed}) AS winner")
+            .select("uri", "winner.*")
         )
 
     def current(self) -> DataFrame:
@@ -85,85 +58,6 @@ class CatalogueMirror:
         return upsert(documents, touched.where("NOT deleted"), replaced=touched)
 
 
-def _tallied(versions: DataFrame) -> DataFrame:
-    """Replace each version's document by its ``tally``: what it adds to its resource's counts."""
-    schema = """struct<level: string, resource: struct<ref: string>, dates: array<struct<>>,
-                       extents: array<struct<>>, notes: array<struct<type: string>>>"""
-    counts = ", ".join(f"if({holds}, 1, 0) AS {name}" for name, holds in PROGRESS_COUNTS.items())
-    return with_json(versions, "record_json", "document", schema).selectExpr(
-        "uri",
-        "lock_version",
-        "change_id IS NULL AS in_snapshot",
-        "change_id",
-        f"""if(contains(document.level, '{FILE_LEVEL}'),
-               struct(coalesce(document.resource.ref, '') AS resource_ref, {counts}), NULL) AS tally""",
-    )
-
-
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("resource_ref").agg(*(F.sum(name).alias(name) for name in PROGRESS_COUNTS))
-
-
-@dataclass(frozen=True)
-class CollectionProgress:
-    """Counts of well-described file-level records per resource.
-
-    The snapshot is parsed once. After that a batch takes back the tallies of the versions it
-    replaces and adds its own.
-    """
-
-    run: Run
-
-    @cached_property
-    def tallies(self) -> BatchTable:
-        counts = ", ".join(f"{name}: int" for name in PROGRESS_COUNTS)
-        return BatchTable(
-            self.run.output("tallies"),
-            "uri string, lock_version int, in_snapshot boolean, change_id bigint, "
-            f"tally struct<resource_ref: string, {counts}>",
-            key=["uri"],
-            order=["lock_version", "in_snapshot", "change_id"],
-        )
-
-    @cached_property
-    def counts(self) -> BatchTable:
-        counts = ", ".join(f"{name} bigint" for name in PROGRESS_COUNTS)
-        return BatchTable(self.run.output("counts"), f"resource_ref string, {counts}", ["resource_ref"])
-
-    def seed(self, documents: DataFrame) -> None:
-        versions = documents.selectExpr("*", "bigint(NULL) AS change_id")
-        tallies = self.tallies.write(_tallied(versions), SEED_BATCH)
-        self.counts.write(_summed(tallies.where("tally IS NOT NULL").select("tally.*")), SEED_BATCH)
-
-    def count_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.tallies.write(_tallied(_latest_versions(batch)), batch_id)
-        standing = self.tallies.read(before=batch_id, matching=arrived.select("uri"))
-        rank = f"struct({', '.join(self.tallies.order)})"
-        moves = (
-            arrived.join(standing.selectExpr("uri", f"{rank} AS old_rank", "tally AS old"), "uri", "left")
-            .where(f"old_rank IS NULL OR {rank} > old_rank")
-            .selectExpr("stack(2, 1L, tally, -1L, old) AS (sign, moved)")
-            .where("moved IS NOT NULL")
-            .selectExpr(
-                "moved.resource_ref", *(f"sign * moved.{name} AS {name}" for name in PROGRESS_COUNTS)
-            )
-        )
-        earlier = self.counts.read(before=batch_id)
-        totals = (
-            moves.withColumn("is_moved", F.lit(True))
-            .unionByName(earlier, allowMissingColumns=True)
-            .groupBy("resource_ref")
-            .agg(F.bool_or("is_moved").alias("is_moved"), *(F.sum(name).alias(name) for name in PROGRESS_COUNTS))
-        )
-        self.counts.write(totals.where("is_moved").drop("is_moved"), batch_id)
-
-    def follow(self, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
-        return start(self.run, changes.writeStream.foreachBatch(self.count_batch), trigger)
-
-    def current(self) -> DataFrame:
-        return self.counts.read().where("records > 0")
-
-
 def stream_change_merge(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
@@ -172,14 +66,3 @@ def stream_change_merge(
     mirror = CatalogueMirror(run, catalogue.table("record_document"))
     replay(run, catalogue, mirror.follow, "record_change")
     return mirror.touched()
-
-
-def stream_collection_progress(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Replay the feed into live counts of files with dates, extents and access notes."""
-    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
-    progress = CollectionProgress(run)
-    progress.seed(catalogue.for_parsing("record_document"))
-    replay(run, catalogue, progress.follow, "record_change")
-    return progress.current()

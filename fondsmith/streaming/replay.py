@@ -36,7 +36,7 @@ _STATE_ON_DISK = {
 def start(run: Run, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """Start a stream whose progress is saved with the run, so that it resumes where it stopped."""
     with defaulting(run.spark, _STATE_ON_DISK):
-        return writer.option("checkpointLocation", run.path("checkpoint")).trigger(**trigger).start()
+        return writer.trigger(**trigger).start(checkpointLocation=run.path("checkpoint"))
 
 
 def deliveries(catalogue: Catalogue, table: str) -> list[DataFrame]:
@@ -50,7 +50,9 @@ def deliveries(catalogue: Catalogue, table: str) -> list[DataFrame]:
     return [rows.where(arrival <= ends[0]), *later]
 
 
-def replay(run: Run, catalogue: Catalogue, job: Callable[..., StreamingQuery], *tables: str) -> None:
+def replay(
+    run: Run, catalogue: Catalogue, job: Callable[..., StreamingQuery], *tables: str
+) -> None:
     """Deliver tables part by part to watched folders and let a job catch up after each part.
 
     ``job`` takes one stream per table. It stops when it has caught up, so every later part is met

@@ -21,6 +21,10 @@ SEED_BATCH = -1
 MERGE_WIDTH = 16
 
 
+def _label(first: int, last: int) -> str:
+    return f"batches_{first}_{last}"
+
+
 def _span(version: Version) -> tuple[int, int]:
     _, first, last = version.label.split("_")
     return int(first), int(last)
@@ -59,15 +63,18 @@ class BatchTable:
             rows = rows.join(matching, matching.columns, "left_semi")
         return self._resolved(rows).drop("batch_id")
 
+    def has(self, batch_id: int) -> bool:
+        return self.output.labelled(_label(batch_id, batch_id)) is not None
+
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows unless they are stored already, and return them as stored."""
         layer = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        stored = self.output.store(layer, f"batches_{batch_id}_{batch_id}")
+        stored = self.output.store(layer, _label(batch_id, batch_id))
         width = 1
         while batch_id > 0 and (batch_id + 1) % (width * MERGE_WIDTH) == 0:
             width *= MERGE_WIDTH
         if width > 1:
             first = batch_id + 1 - width
             merged = self._resolved(self.history(first, batch_id + 1))
-            self.output.publish(merged, f"batches_{first}_{batch_id}")
+            self.output.publish(merged, _label(first, batch_id))
         return stored.drop("batch_id")

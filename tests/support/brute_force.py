@@ -173,7 +173,9 @@ class Editor:
                 return _write_note(document, "accessrestrict", text, FRAGILE)
             case "custom":
                 restriction = _filled(
-                    local_access_restriction_type=[row["machine_actionable_restriction_type"] or ""],
+                    local_access_restriction_type=[
+                        row["machine_actionable_restriction_type"] or ""
+                    ],
                     begin=row["timebound_restriction_begin_date"],
                     end=row["timebound_restriction_end_date"],
                 )
@@ -210,7 +212,11 @@ class Editor:
 
     def create(self, rows: list[dict]) -> Iterator[tuple[dict, str, str | None]]:
         """Each row with its status and its new record."""
-        cells = {"repository": "repository", "resource": "resource", "parent": "archival_object_uri"}
+        cells = {
+            "repository": "repository",
+            "resource": "resource",
+            "parent": "archival_object_uri",
+        }
         for row in rows:
             if row["archival_object_uri"] not in self.stored:
                 yield row, "parent_not_found", None
@@ -267,14 +273,19 @@ class Sheet:
     def rows(self) -> list[dict]:
         return [
             {"file_path": self.path, "row_no": row_no}
-            | {name: dict(zip(self.header, cells, strict=True)).get(name) for name in TEMPLATE_COLUMNS}
+            | {
+                name: dict(zip(self.header, cells, strict=True)).get(name)
+                for name in TEMPLATE_COLUMNS
+            }
             for row_no, cells in enumerate(self.records)
             if len(cells) == len(self.header)
         ]
 
     @property
     def malformed(self) -> dict[int, list[str]]:
-        return {at: cells for at, cells in enumerate(self.records) if len(cells) != len(self.header)}
+        return {
+            at: cells for at, cells in enumerate(self.records) if len(cells) != len(self.header)
+        }
 
 
 def sheets_of(tables: Tables) -> list[Sheet]:
@@ -307,7 +318,9 @@ def cells_of(document: dict) -> dict:
     cells = dict.fromkeys(TEMPLATE_COLUMNS[3:]) | {"title": document.get("title")}
     for name in ("number", "extent_type", "portion", "container_summary"):
         for at in (0, 1):
-            cells[f"extent_{name.removeprefix('extent_')}_{at + 1}"] = dig(document, "extents", at, name)
+            cells[f"extent_{name.removeprefix('extent_')}_{at + 1}"] = dig(
+                document, "extents", at, name
+            )
     for name in ("expression", "begin", "end", "date_type", "label"):
         values = {date.get(name) or "" for date in document.get("dates") or []}
         cells[f"date_{name.removeprefix('date_')}"] = joined(sorted(values), "; ")
@@ -315,8 +328,12 @@ def cells_of(document: dict) -> dict:
         cells[name] = joined(sorted(set(of_notes(note_type, "subnotes", 0, "content"))), "; ")
 
     restriction = ("accessrestrict", "rights_restriction")
-    types = (", ".join(listed) for listed in of_notes(*restriction, "local_access_restriction_type"))
-    cells["machine_actionable_restriction_type"] = joined([re.sub(r'[][\"]', "", t) for t in types], ",")
+    types = (
+        ", ".join(listed) for listed in of_notes(*restriction, "local_access_restriction_type")
+    )
+    cells["machine_actionable_restriction_type"] = joined(
+        [re.sub(r'[][\"]', "", t) for t in types], ","
+    )
     cells["access_restrict"] = joined(of_notes("accessrestrict", "subnotes", 0, "content"), ",")
     for end in ("begin", "end"):
         cells[f"timebound_restriction_{end}_date"] = joined(of_notes(*restriction, end), ",")

@@ -36,6 +36,7 @@ PERIODS = [
 NUMBERS = ["1", "2.50", "007", ".5", "3.", "1e3", "1,204", "ca. 4", " 4", "4\n", "1; 2", ""]
 UNLISTED = [None, {}, [], 2**63 + 1, -0.25, [[1, {"a": None}], "x"], {"a/b": 1, "a": {"b": True}}]
 BOILERPLATE = "Closed to all readers under the deed of gift until further notice"
+NO_RECORDS = [b"", b"", b"\r\n\n"]
 SHEET_NAMES = ["update", "update", "update", "create", "create", "re-created update", "UPDATE"]
 
 
@@ -61,11 +62,14 @@ class _Maker(random.Random):
             text = text.replace('"access', '"\\u0061ccess').replace('"scope', '"\\u0073cope')
         if self.random() < damage:
             cut = text[: self.randrange(len(text))]
-            return self.choice([cut, cut, text + "}", text + text, f"{text},{text}", f"[{text}]", ""])
+            return self.choice(
+                [cut, cut, text + "}", text + text, f"{text},{text}", f"[{text}]", ""]
+            )
         return self.choice([text, text, f" {text}\n"])
 
     def wording(self) -> str:
-        variant = f"{BOILERPLATE.upper()} {self.randrange(99)}{self.choice(['', ' a b c', ' a b c d'])}"
+        variant = f"{BOILERPLATE.upper()} {self.randrange(99)}"
+        variant += self.choice(["", " a b c", " a b c d"])
         return self.choice([self.choice(TEXTS), self.choice(TEXTS), BOILERPLATE, variant])
 
     def note(self) -> dict:
@@ -121,7 +125,14 @@ class _Maker(random.Random):
                 return PERIODS
             for term_list, terms in TERMS.items():
                 if term_list in name:
-                    return [*terms, *terms, "", terms[0].upper(), terms[1][1:] + "é", "📼" + terms[1]]
+                    return [
+                        *terms,
+                        *terms,
+                        "",
+                        terms[0].upper(),
+                        terms[1][1:] + "é",
+                        "📼" + terms[1],
+                    ]
             special = {"extent_number": NUMBERS, "use_standard": ["Y", "Y", "y", "Y ", ""]}
             return next((values for key, values in special.items() if key in name), TEXTS)
 
@@ -139,7 +150,9 @@ class _Maker(random.Random):
 
     def moment(self) -> datetime:
         """Whole half hours, give or take a microsecond, so that limits are met exactly."""
-        return START + timedelta(minutes=30 * self.randrange(60), microseconds=self.choice([0, 0, 1]))
+        return START + timedelta(
+            minutes=30 * self.randrange(60), microseconds=self.choice([0, 0, 1])
+        )
 
 
 def _object_uri(number: int) -> str:
@@ -164,7 +177,9 @@ def _sheet_bytes(maker: _Maker, targets: list) -> bytes:
     lines = [header]
     for _ in range(maker.choice([0, 3, 8, 12])):
         row = maker.cells(maker.choice(targets))
-        cells = [row.get(name) or "" for name in header[:26]] + maker.sample(TEXTS, len(header[26:]))
+        cells = [row.get(name) or "" for name in header[:26]] + maker.sample(
+            TEXTS, len(header[26:])
+        )
         lines.append(maker.choice([*[cells] * 9, cells[:-1], [*cells, ""], [], [""] * len(header)]))
     for cells in lines:
         line = io.StringIO()
@@ -193,7 +208,9 @@ def odd_catalogue(seed: int) -> dict[str, list[dict]]:
     terms = [{"id": at, "list_name": name, "term": term} for at, (name, term) in enumerate(listed)]
 
     def term_id(name: str) -> int | None:
-        return maker.maybe([term["id"] for term in terms if term["list_name"] == name] * 3 + [99], 0.9)
+        return maker.maybe(
+            [term["id"] for term in terms if term["list_name"] == name] * 3 + [99], 0.9
+        )
 
     records = [
         {
@@ -224,7 +241,9 @@ def odd_catalogue(seed: int) -> dict[str, list[dict]]:
 
     def children(count: int, make) -> list[dict]:
         ids = maker.sample(range(-5, 3 * count), count)
-        return [{"id": child, "archival_object_id": maker.choice(owners), **make()} for child in ids]
+        return [
+            {"id": child, "archival_object_id": maker.choice(owners), **make()} for child in ids
+        ]
 
     changes = []
     for change_id in maker.sample(range(1000), 260):
@@ -271,10 +290,15 @@ def odd_catalogue(seed: int) -> dict[str, list[dict]]:
                 "portion_id": term_id("extent_portion"),
             },
         ),
-        "record_note": children(700, lambda: {"notes": maker.maybe([maker.json_text(maker.note())], 0.97)}),
+        "record_note": children(
+            700, lambda: {"notes": maker.maybe([maker.json_text(maker.note())], 0.97)}
+        ),
         "record_document": documents,
         "digital_object": [
-            {"uri": _object_uri(n), "record_json": maker.json_text(maker.sparse(title=maker.choice(TEXTS)))}
+            {
+                "uri": _object_uri(n),
+                "record_json": maker.json_text(maker.sparse(title=maker.choice(TEXTS))),
+            }
             for n in range(160)
         ],
         "template_row": [
@@ -290,7 +314,7 @@ def odd_catalogue(seed: int) -> dict[str, list[dict]]:
             {
                 "file_path": f"{maker.choice(folders)}/{maker.choice(SHEET_NAMES)}_{n}.csv",
                 "uploaded_at": maker.moment(),
-                "file_bytes": [b"", b"", b"\r\n\n"][n] if n < 3 else _sheet_bytes(maker, [*uris, ""]),
+                "file_bytes": NO_RECORDS[n] if n < 3 else _sheet_bytes(maker, [*uris, ""]),
             }
             for n in range(50)
         ],

@@ -22,7 +22,9 @@ def test_preimage_backup(spark, tables):
         uri = row["archival_object_uri"]
         fetches["record", uri] += 1
         if row["use_standard_access_note"] == "Y":
-            fetches.update(("digital_object", link) for link in links_of(editor.documents.get(uri, {})))
+            fetches.update(
+                ("digital_object", link) for link in links_of(editor.documents.get(uri, {}))
+            )
 
     sources, expected = {"record": editor.stored, "digital_object": editor.objects}, []
     for (kind, uri), count in fetches.items():
@@ -36,7 +38,9 @@ def test_preimage_backup(spark, tables):
 def test_a_later_run_keeps_earlier_backups(spark, catalogue_of, out):
     def backed_up(title, run_id):
         tables = catalogue_of(
-            record_document=[{"uri": "/a", "lock_version": 0, "record_json": compact({"title": title})}],
+            record_document=[
+                {"uri": "/a", "lock_version": 0, "record_json": compact({"title": title})}
+            ],
             template_row=[{"row_id": 1, "file_path": "update.csv", "archival_object_uri": "/a"}],
         )
         copy = backups.preimage_backup(spark, tables.folder, output_dir=out, run_id=run_id).first()
@@ -55,13 +59,17 @@ def test_backup_files_load(spark, tables, out):
     for file in tables.rows("backup_file"):
         objects, damaged = leading_objects(file["file_text"])
         if damaged or not objects:
-            set_aside.append((file["file_path"], file["file_text"], "damaged" if damaged else "empty"))
+            set_aside.append(
+                (file["file_path"], file["file_text"], "damaged" if damaged else "empty")
+            )
     assert_rows(Run(spark, out, "r1").output("quarantine").read().drop("written_at"), set_aside)
 
 
 def test_restore_from_backups(spark, tables, out):
     editor, chosen = Editor(tables), {}
-    in_order = sorted(copies_in(tables), key=lambda c: (c[0]["written_at"], c[0]["file_path"], -c[1]))
+    in_order = sorted(
+        copies_in(tables), key=lambda c: (c[0]["written_at"], c[0]["file_path"], -c[1])
+    )
     for file, _, uri, kind, _, text in in_order:
         if kind == "archival_object" and uri is not None:
             same = compact(editor.documents.get(uri)) == text

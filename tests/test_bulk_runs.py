@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 
 from fondsmith.plans.editing import apply, campaigns, create, run_review, update
 from fondsmith.sources.outputs import Output, Run
-from fondsmith.streaming.sheets import stream_bulk_update
+from fondsmith.streaming.updates import stream_bulk_update
 from fondsmith.template import TEMPLATE_COLUMNS
 from tests.support.brute_force import Editor, compact, links_of, mode_of, read_object, sheets_of
 from tests.support.tables import assert_rows, tuples
@@ -76,7 +76,13 @@ def test_bulk_update_rollback(spark, tables, out):
     editor = Editor(tables)
     changes = applied_updates(editor)
     expected = [
-        (uri, row["row_id"], read_object(text).get("title"), version + 1, compact(editor.documents[uri]))
+        (
+            uri,
+            row["row_id"],
+            read_object(text).get("title"),
+            version + 1,
+            compact(editor.documents[uri]),
+        )
         for uri, (row, version, text) in changes.items()
     ]
     for _ in range(2):

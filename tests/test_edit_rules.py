@@ -60,7 +60,9 @@ def test_restriction_cells_reach_only_a_new_custom_access_note(spark, catalogue_
         "machine_actionable_restriction_type": "OnSiteOnly",
         "timebound_restriction_end_date": "2030",
     }
-    existing = note("accessrestrict", rights_restriction={"begin": "1999", TYPES: ["ClosedByDonor"]})
+    existing = note(
+        "accessrestrict", rights_restriction={"begin": "1999", TYPES: ["ClosedByDonor"]}
+    )
     cases = [
         ({}, custom),
         ({}, {"access_restrict": "closed"}),
@@ -121,7 +123,9 @@ def test_merged_edits_equal_edits_applied_one_by_one(spark, catalogue_of):
             {"access_restrict": text, "timebound_restriction_begin_date": text},
             {"use_standard_access_note": "Y"},
         ]
-        return {k: v for part in chance.sample(options, chance.randrange(4)) for k, v in part.items()}
+        return {
+            k: v for part in chance.sample(options, chance.randrange(4)) for k, v in part.items()
+        }
 
     tables = catalogue_of(
         record_document=[

@@ -59,7 +59,9 @@ def test_approx_records_touched(spark, tables):
     assert sorted(row[:2] for row in result) == sorted((day, len(days[day])) for day in days)
     for day, _, in_day, in_week in result:
         assert is_near(in_day, set(days[day].values()))
-        assert is_near(in_week, {uri for n in range(7) for uri in days[day - timedelta(n)].values()})
+        assert is_near(
+            in_week, {uri for n in range(7) for uri in days[day - timedelta(n)].values()}
+        )
 
 
 def test_approx_note_lengths(spark, tables):
@@ -142,13 +144,21 @@ def test_held_out_labels_are_never_learned(spark, catalogue_of, training_label):
 
 
 def test_level_model_ranks_held_out_files_first(spark, sample, out):
-    rows = suggestions.missing_level_model(spark, sample.folder, output_dir=out, run_id="r1").collect()
+    rows = suggestions.missing_level_model(
+        spark, sample.folder, output_dir=out, run_id="r1"
+    ).collect()
     levels = {row["id"]: row["level_term"] for row in sample.sql("levelled_records").to_pylist()}
     assert sorted(row[:3] for row in rows) == sorted(
-        (record, split_of(record, level), level and "file" in level) for record, level in levels.items()
+        (
+            record,
+            split_of(record, level),
+            level and "file" in level,
+        ) for record, level in levels.items()
     )
     files, others = (
-        sorted(row.file_probability for row in rows if row.split == "test" and row.is_file == wanted)
+        sorted(
+            row.file_probability for row in rows if row.split == "test" and row.is_file == wanted
+        )
         for wanted in (True, False)
     )
     beaten = sum(bisect_left(others, score) + bisect_right(others, score) for score in files) / 2

@@ -21,7 +21,18 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 ALMOST_OBJECTS = [
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}}', '{"a":1}]', '{"a":1},"b":2'),
     *('{"a":1},null]}', '{"a":1}],"b":[{}', "{'a':1}", '{"b":NaN}', '{"a":01}', '{"b":"\t"}'),
-    *('{"a":1,}', '{"a":1', '{"a":x,"b":1}', '{"b":"\\q"}', '[{"a":1}]', '""', "null", "7", "", None),
+    *(
+        '{"a":1,}',
+        '{"a":1',
+        '{"a":x,"b":1}',
+        '{"b":"\\q"}',
+        '[{"a":1}]',
+        '""',
+        "null",
+        "7",
+        "",
+        None,
+    ),
 ]
 
 

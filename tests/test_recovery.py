@@ -41,7 +41,9 @@ def test_a_run_id_cannot_leave_the_output_folder(spark, out):
         Run(spark, out, "../elsewhere")
 
 
-def test_an_update_that_crashes_in_every_write_is_applied_once(spark, catalogue_of, out, monkeypatch):
+def test_an_update_that_crashes_in_every_write_is_applied_once(
+    spark, catalogue_of, out, monkeypatch
+):
     """Each output's first attempt dies with its data files in place but no success marker."""
     tables = catalogue_of(
         record_document=[document(1, dates=[{}, {}])], template_row=[sheet_row(1, 1, **A_DATE)]
@@ -87,7 +89,9 @@ def test_runs_build_on_each_other_and_a_rollback_spares_later_edits(spark, catal
     catalogue = retitle("second", 2)
     roll_back(Run(spark, out, "first"), catalogue)
 
-    titles = {key: (version, record["title"]) for key, (version, record) in latest(spark, out).items()}
+    titles = {
+        key: (version, record["title"]) for key, (version, record) in latest(spark, out).items()
+    }
     assert titles == {uri(1): (2, "original"), uri(2): (2, "second")}
     log = Run(spark, out, "first").output("rollback_log").read()
     assert_rows(log.select("uri", "status"), [(uri(1), "restored"), (uri(2), "changed_since")])

@@ -53,7 +53,11 @@ def test_a_second_export_replaces_the_first_with_ordered_update_sheets(spark, ta
 
 
 def test_a_faithful_report_of_another_scope_shows_the_flat_table(spark, tables):
-    resources = {row["id"] for row in tables.rows("collection_resource") if row["repo_id"] == 5 and row["identifier"]}
+    resources = {
+        row["id"]
+        for row in tables.rows("collection_resource")
+        if row["repo_id"] == 5 and row["identifier"]
+    }
     in_scope = {f"/repositories/5/resources/{resource}" for resource in resources}
     expected = [
         tuple(row[name] for name in TEMPLATE_COLUMNS)

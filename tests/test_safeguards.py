@@ -4,7 +4,15 @@ from fondsmith.plans.editing import safeguards
 from fondsmith.plans.editing.update import bulk_update
 from fondsmith.plans.reporting.report import report_from_documents
 from fondsmith.template import EDITABLE_COLUMNS, NOTE_TYPE_OF, NOTE_TYPES, TEMPLATE_COLUMNS
-from tests.support.brute_force import Editor, access_route, cells_of, compact, dig, filled_slots, read_object
+from tests.support.brute_force import (
+    Editor,
+    access_route,
+    cells_of,
+    compact,
+    dig,
+    filled_slots,
+    read_object,
+)
 from tests.support.rows import A_DATE, document, note, sheet_row
 from tests.support.tables import assert_rows
 
@@ -118,6 +126,9 @@ def test_update_conflict_overlap(spark, tables):
         else:
             before, after = parts_of(editor.documents[row[URI]]), parts_of(newest)
             theirs = [part for part in before if before[part] != after[part]]
-            verdict, changed = "overlap" if set(ours) & set(theirs) else "separate", ",".join(theirs)
-        expected.append((row["row_id"], row[URI], change["change_id"], verdict, ",".join(ours), changed))
+            verdict = "overlap" if set(ours) & set(theirs) else "separate"
+            changed = ",".join(theirs)
+        expected.append(
+            (row["row_id"], row[URI], change["change_id"], verdict, ",".join(ours), changed)
+        )
     assert_rows(safeguards.update_conflict_overlap(spark, tables.folder), expected)

@@ -4,7 +4,7 @@ from collections import Counter
 
 from fondsmith.plans.sheets import checks, intake
 from fondsmith.sources.outputs import Run
-from fondsmith.streaming.sheets import stream_template_intake
+from fondsmith.streaming.uploads import stream_template_intake
 from fondsmith.template import TEMPLATE_COLUMNS
 from tests.support.brute_force import sheets_of
 from tests.support.tables import assert_rows
@@ -45,7 +45,9 @@ def test_stream_template_intake(spark, tables):
     for sheet in sheets_of(tables):
         rows, malformed = (sheet.rows, sheet.malformed) if sheet.verdict == "ok" else ([], {})
         targets = {row["archival_object_uri"] for row in rows} - {""}
-        expected.append((sheet.path, sheet.mode, sheet.verdict, *map(len, (rows, malformed, targets))))
+        expected.append(
+            (sheet.path, sheet.mode, sheet.verdict, *map(len, (rows, malformed, targets)))
+        )
     assert_rows(stream_template_intake(spark, tables.folder), expected)
 
 

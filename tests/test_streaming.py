@@ -3,15 +3,57 @@
 import json
 from pathlib import Path
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, Run
 from fondsmith.sources.sheets import SheetFolder
-from fondsmith.streaming import store
-from fondsmith.streaming.mirror import CatalogueMirror, CollectionProgress
-from fondsmith.streaming.monitoring import EditorSessions
-from fondsmith.streaming.sheets import ContinuousUpdate, SheetIntake
+from fondsmith.streaming import replay, store
+from fondsmith.streaming.activity import stream_edit_activity
+from fondsmith.streaming.collisions import stream_edit_collisions
+from fondsmith.streaming.mirror import CatalogueMirror, stream_change_merge
+from fondsmith.streaming.progress import CollectionProgress, stream_collection_progress
+from fondsmith.streaming.sessions import EditorSessions, stream_editor_sessions
+from fondsmith.streaming.updates import ContinuousUpdate
+from fondsmith.streaming.uploads import SheetIntake
 from tests.support.rows import A_DATE, change, document, sheet_bytes, sheet_row, uri
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_matches_sql, assert_rows
+
+FEED_JOBS = [
+    stream_change_merge,
+    stream_collection_progress,
+    stream_edit_activity,
+    stream_edit_collisions,
+    stream_editor_sessions,
+]
+
+
+@pytest.mark.parametrize("job", FEED_JOBS)
+def test_a_feed_that_is_shuffled_and_partly_delivered_again(spark, tables, monkeypatch, job):
+    def out_of_order(catalogue, table):
+        rows = catalogue.table(table)
+        lot = f"pmod(hash({rows.columns[0]}), 4)"
+        repeated = table == "record_change"
+        lots = [(0, 3), (1, 3), (2, 3)] if repeated else [(0, 3), (1, 1), (2, 2)]
+        return [rows.where(f"{lot} IN {wanted}") for wanted in lots]
+
+    monkeypatch.setattr(replay, "deliveries", out_of_order)
+    assert_matches_sql(job(spark, tables.folder), tables, job.__name__)
+
+
+def test_a_crash_between_storing_a_batch_and_committing_it(spark, tables, out, monkeypatch):
+    write = store.BatchTable.write
+
+    def write_and_crash(table, rows, batch_id):
+        write(table, rows, batch_id)
+        assert batch_id != 1
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store.BatchTable, "write", write_and_crash)
+        stream_edit_activity(spark, tables.folder, output_dir=out, run_id="r1")
+    resumed = stream_edit_activity(spark, tables.folder, output_dir=out, run_id="r1")
+    assert_matches_sql(resumed, tables, "stream_edit_activity")
 
 
 def each_batch_twice(rows, id_column, handle):
@@ -72,7 +114,9 @@ def test_a_replayed_batch_of_rows_is_not_applied_again(spark, catalogue_of, out)
         template_row=[sheet_row(0, 1, **A_DATE), sheet_row(1, 404, title="lost")],
     )
     table = Catalogue(spark, tables.folder).table
-    update = ContinuousUpdate(Run(spark, out, "r1"), table("record_document"), table("digital_object"))
+    update = ContinuousUpdate(
+        Run(spark, out, "r1"), table("record_document"), table("digital_object")
+    )
     for _ in range(2):
         update.apply_batch(table("template_row"), 0)
 
