@@ -15,6 +15,8 @@ from fondsmith.operators.overlay import apply_edits, open_records
 from fondsmith.operators.skew import lookup, spread
 from fondsmith.template import EXTENT_SLOTS, NOTE_TYPES
 
+_SLOTS = [f"extent_{slot}" for slot in EXTENT_SLOTS]
+
 
 def _write_rules(records: DataFrame) -> DataFrame:
     """Per record, the parts that are ``blocked``, that are ``appending``, or ``single_use``.
@@ -22,7 +24,7 @@ def _write_rules(records: DataFrame) -> DataFrame:
     A note type is single-use when the record lacks it and has an untyped note: the first write
     appends a note, which as a lone note can then not be reworded.
     """
-    return open_records(records).selectExpr(
+    return open_records(spread(records, "uri")).selectExpr(
         "uri",
         "members IS NOT NULL AS is_readable",
         "blocked",
@@ -72,53 +74,60 @@ def judge_in_order(edits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _numbered_writes(name: str) -> str:
-    return f"""transform(if(status = 'applied', {name}, array()),
-        (value, step) -> struct(row_id, step AS step, value AS value)) AS {name}"""
+def _stamped(value: str, step: str = "0") -> str:
+    """SQL for a write that sorts by its row, then by its place within the row."""
+    return f"struct(row_id, {step} AS step, {value} AS value)"
 
 
-def _lasting_writes(name: str, part_of_write: str, parts: tuple[str, ...]) -> Column:
-    """Merge arrays of numbered writes: all that append, and each other part's first and last."""
-    appends = f"array_contains(appending, {part_of_write})"
-    ends = (
-        f"{end}(get(filter({name}, write -> {part_of_write} = '{part}' AND NOT {appends}), 0))"
-        for part in parts
-        for end in ("min", "max")
-    )
-    appended = f"if(exists({name}, write -> {appends}), filter({name}, write -> {appends}), NULL)"
-    return F.expr(
-        f"""sort_array(concat(
-            array_distinct(array_compact(array({", ".join(ends)}))),
-            flatten(collect_list({appended}))
-        )).value AS {name}"""
-    )
+def _writes(judged: DataFrame) -> DataFrame:
+    """Each row's write per target that it replaces, and arrays of those that it appends."""
 
+    def replacing(name: str, value: str) -> str:
+        counts = f"is_applied AND NOT array_contains(appending, '{name}') AND {value} IS NOT NULL"
+        step = NOTE_TYPES.index(name) + 1 if name in NOTE_TYPES else 0
+        return f"if({counts}, {_stamped(value, str(step))}, NULL) AS `{name}`"
 
-def _merge_edits(judged: DataFrame) -> DataFrame:
-    """One row per readable record with its row counts and the writes that outlast the others."""
-    slots = [f"extent_{slot}" for slot in EXTENT_SLOTS]
-    writes = judged.where("status IN ('applied', 'failed')").selectExpr(
+    def note_of(note_type: str) -> str:
+        return f"get(new_notes, int(array_position(new_notes.type, '{note_type}')) - 1)"
+
+    note = _stamped("note", f"int(array_position(array{NOTE_TYPES}, note.type))")
+    rows = judged.where("status IN ('applied', 'failed')")
+    return rows.selectExpr("*", "status = 'applied' AS is_applied").selectExpr(
         "uri",
         "row_id",
-        "status",
-        "appending",
-        *(
-            f"""if(status = 'applied' AND {name} IS NOT NULL, struct(row_id, {name} AS value), NULL)
-                AS {name}"""
-            for name in ("new_title", *slots)
-        ),
-        _numbered_writes("new_dates"),
-        _numbered_writes("new_notes"),
+        "is_applied",
+        *(replacing(name, name) for name in ("new_title", *_SLOTS)),
+        replacing("dates", "get(new_dates, 0)"),
+        *(replacing(note_type, note_of(note_type)) for note_type in NOTE_TYPES),
+        f"""if(is_applied AND array_contains(appending, 'dates') AND size(new_dates) > 0,
+            {_stamped("new_dates[0]")}, NULL) AS appended_date""",
+        f"""if(is_applied AND arrays_overlap(appending, new_notes.type),
+            transform(filter(new_notes, note -> array_contains(appending, note.type)),
+                      note -> {note}), NULL) AS appended_notes""",
     )
-    return writes.groupBy("uri").agg(
-        F.expr("count_if(status = 'applied') AS newly_applied"),
-        F.expr("count_if(status = 'failed') AS newly_failed"),
+
+
+def _merge_edits(judged: DataFrame) -> DataFrame:
+    """One row per readable record with its row counts and the writes that outlast the others.
+
+    Only appended writes are collected, and all of those end up in the record.
+    """
+
+    def in_order(name: str, replacing: list[str], appended: str) -> Column:
+        lasting = f"array_distinct(array_compact(array({', '.join(replacing)})))"
+        return F.expr(f"sort_array(concat({lasting}, {appended})).value AS {name}")
+
+    note_ends = [f"{end}({note_type})" for note_type in NOTE_TYPES for end in ("min", "max")]
+    per_record = _writes(judged).groupBy("uri")
+    return per_record.agg(
+        F.expr("count_if(is_applied) AS newly_applied"),
+        F.expr("count_if(NOT is_applied) AS newly_failed"),
         F.expr("max(row_id) AS newest_row_id"),
         F.expr("max(new_title).value AS new_title"),
-        *(F.min(name).alias(f"first_{name}") for name in slots),
-        *(F.max(name).alias(f"last_{name}") for name in slots),
-        _lasting_writes("new_dates", "'dates'", ("dates",)),
-        _lasting_writes("new_notes", "write.value.type", NOTE_TYPES),
+        *(F.min(name).alias(f"first_{name}") for name in _SLOTS),
+        *(F.max(name).alias(f"last_{name}") for name in _SLOTS),
+        in_order("new_dates", ["max(dates)"], "collect_list(appended_date)"),
+        in_order("new_notes", note_ends, "flatten(collect_list(appended_notes))"),
     )
 
 
@@ -136,7 +145,7 @@ def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording
     # On an empty extent list, a second slot that comes before any first slot lands in first place.
     moved_up = """(size(extents) = 0 AND first_extent_2 IS NOT NULL
         AND coalesce(first_extent_2.row_id < first_extent_1.row_id, true))"""
-    pairs = _merge_edits(judged).join(spread(records, "uri").hint("merge"), "uri")
+    pairs = _merge_edits(judged).join(records.hint("merge"), "uri")
     merged = open_records(pairs).selectExpr(
         "*",
         f"coalesce(last_extent_1, if({moved_up}, first_extent_2, NULL)).value AS extent_1",

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from fondsmith.operators.access import access_subjects
 from fondsmith.operators.edits import WANTS_STANDARD
 from fondsmith.operators.parsing import with_links
+from fondsmith.operators.skew import spread
+from fondsmith.operators.staging import staged_with_keys
 
 _HANDFUL = 250
 
@@ -26,6 +28,15 @@ def fetch_records(rows: DataFrame, documents: DataFrame) -> DataFrame:
     return documents.join(count_fetches(rows), "uri")
 
 
+def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
+    """Left-join documents to rows that each have a ``uri`` of their own.
+
+    Spark cannot broadcast the left side of such a join, so the documents are narrowed first.
+    """
+    rows, uris = staged_with_keys(rows, F.col("uri"))
+    return spread(rows, "uri").join(documents.join(uris, "uri", "left_semi"), "uri", "left")
+
+
 def narrowed_to(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """Where the rows name only a handful of records, turn those into a filter on the documents.
 
@@ -53,6 +64,9 @@ def fetch_objects(records: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def with_subjects(records: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add the ``subject`` of the standard access note to the fetched records that need one."""
+    """Add the ``subject`` of the standard access note to the fetched records that need one.
+
+    The records come out spread over all tasks, ready to be edited.
+    """
     subjects = access_subjects(_needing_subject(records), objects).select("uri", "subject")
-    return records.join(subjects, "uri", "left")
+    return spread(records, "uri").join(subjects, "uri", "left")

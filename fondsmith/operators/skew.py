@@ -11,26 +11,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.session import task_count
+
 SALT = "_salt"
 _SALTS = "_salts"
 _SALTS_PER_TASK = 4
 
 
-def task_count(frame: DataFrame) -> int:
-    """How many tasks a shuffle should have to keep the whole cluster busy."""
-    spark = frame.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
-
-
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys over all tasks, ahead of work that is heavy even on few bytes."""
-    return frame.repartition(task_count(frame), *keys)
+    return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def with_salt(rows: DataFrame, *identity: str) -> DataFrame:
     """Add a salt derived from the columns that identify a row, so retried tasks agree on it."""
-    salts = _SALTS_PER_TASK * task_count(rows)
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
     return rows.withColumn(SALT, F.pmod(F.xxhash64(*identity), F.lit(salts)).cast("int"))
 
 

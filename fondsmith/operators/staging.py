@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from fondsmith.sources.filesystem import shared_folder
 
-# At eight bytes an id, this many make a broadcast of a few tens of megabytes.
-BROADCAST_IDS = 2_000_000
+BROADCAST_BYTES = 32 << 20
+
+# What a key takes in a broadcast beyond its own length.
+_BYTES_PER_KEY = 32
 
 
 def staged(frame: DataFrame) -> DataFrame:
@@ -22,9 +24,16 @@ def staged_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     return staged(frame.observe(observation, *named)), observation.get
 
 
-def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
-    """Broadcast a counted frame of ids if it is small; a large one is left to be shuffled."""
-    return F.broadcast(ids) if count <= BROADCAST_IDS else ids
+def staged_with_keys(frame: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
+    """Stage a frame, and return it with its column of keys for narrowing a much larger table.
+
+    The keys are measured on the way. If they are few they are broadcast, and the large table need
+    not be shuffled; otherwise they are joined like any table.
+    """
+    size = F.sum(F.octet_length(key.cast("string")) + _BYTES_PER_KEY)
+    stored, measured = staged_with(frame, size=F.coalesce(size, F.lit(0)))
+    keys = stored.select(key).dropna()
+    return stored, F.broadcast(keys) if measured["size"] <= BROADCAST_BYTES else keys
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:

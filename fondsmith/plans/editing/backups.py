@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fondsmith.functions.json_values import canonical_json
 from fondsmith.functions.uris import file_stem
 from fondsmith.operators.edits import update_rows
-from fondsmith.operators.fetch import fetch_objects, fetch_records
+from fondsmith.operators.fetch import fetch_objects, fetch_records, with_documents
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
@@ -94,7 +94,7 @@ def restore_from_backups(
         .when(canonical_json("members") == F.col("record_json"), "same")
         .otherwise("restore")
     )
-    compared = with_json(chosen.join(documents, "uri", "left"), "stored_json", "members")
+    compared = with_json(with_documents(chosen, documents), "stored_json", "members")
     states = staged(compared.select("uri", "file_path", outcome.alias("outcome"), "record_json"))
     run.keep("changes", states.where("outcome != 'same'"))
     return states

@@ -8,8 +8,8 @@ from fondsmith.functions.json_values import canonical_json
 from fondsmith.functions.text import count_beyond_latin_1, fit_latin_1, null_text, unix_line_ends
 from fondsmith.functions.uris import file_stem
 from fondsmith.operators.edits import as_edits
+from fondsmith.operators.fetch import with_documents
 from fondsmith.operators.overlay import EDITED_LISTS, apply_edits, check_edits
-from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged
 from fondsmith.plans.reporting.report import REPORT_ORDER, report_rows
 from fondsmith.sources.catalogue import Catalogue
@@ -67,10 +67,9 @@ def report_round_trip(
 ) -> DataFrame:
     """Which records would change if the report were applied without anyone editing a cell."""
     catalogue = Catalogue(spark, data_dir)
-    uri = "archival_object_uri"
-    edits = as_edits(report_rows(catalogue, scope, faithful=faithful), uri)
-    documents = catalogue.table("record_document").selectExpr(f"uri AS {uri}", "record_json")
-    checked = check_edits(spread(edits.join(documents, uri, "left"), uri))
+    rows = report_rows(catalogue, scope, faithful=faithful)
+    edits = as_edits(rows.withColumnRenamed("archival_object_uri", "uri"), "uri")
+    checked = check_edits(with_documents(edits, catalogue.table("record_document")))
 
     changes = {"title": F.expr("new_title IS NOT NULL AND NOT new_title <=> old_title")}
     for name in EDITED_LISTS:
@@ -78,8 +77,9 @@ def report_round_trip(
         changes[name] = F.coalesce(differs, F.lit(False))
     fits = F.isnull("failed_step")
     flags = {f"{name}_changed": F.when(fits, changed) for name, changed in changes.items()}
-    return apply_edits(checked, null_text()).withColumns(flags).selectExpr(
-        uri,
+    compared = apply_edits(checked, null_text()).withColumns(flags)
+    return compared.selectExpr(
+        "uri AS archival_object_uri",
         f"""CASE WHEN record_json IS NULL THEN 'not_found'
                  WHEN failed_step IS NOT NULL THEN 'failed'
                  WHEN {" OR ".join(flags)} THEN 'changed'

@@ -12,7 +12,7 @@ from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
 from fondsmith.operators.cells import OWNER, date_cells, extent_cells, note_cells
 from fondsmith.operators.document_cells import with_document_cells
 from fondsmith.operators.numbering import in_settled_order, number_settled, numbered
-from fondsmith.operators.staging import broadcast_if_few, staged_with
+from fondsmith.operators.staging import staged_with_keys
 from fondsmith.operators.terms import with_terms
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, named_output
@@ -86,9 +86,8 @@ def report_rows(catalogue: Catalogue, scope: ReportScope, *, faithful: bool = Fa
     selected = select_records(catalogue, scope).select(
         "id", "repo_id", "root_record_id", "parent_id", "sibling_position", "title"
     )
-    records, counted = staged_with(selected, records=F.count("*"))
-    owners = records.where(F.col("repo_id") == scope.repository).selectExpr(f"id AS {OWNER}")
-    owners = broadcast_if_few(owners, counted["records"])
+    owner = F.when(F.col("repo_id") == scope.repository, F.col("id")).alias(OWNER)
+    records, owners = staged_with_keys(selected, owner)
     if not faithful:
         records = records.withColumn("title", F.replace("title", F.lit('"'), F.lit("'")))
     rows = flatten(catalogue, records, owners, by_text=not faithful)

@@ -1,10 +1,12 @@
 """A Spark session with the settings that suit these jobs. Any other session works too."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -27,16 +29,36 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many partitions to use where Spark will not adapt their number to the data.
+
+    A single machine gains nothing from more than it has cores.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 @contextmanager
-def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply a group of settings for a while, unless the session has its own value for any."""
-    if any(spark.conf.get(name, None) is not None for name in settings):
-        yield
-        return
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def using(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, then put back what the session had."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in settings:
-            spark.conf.unset(name)
+        for name, value in reversed(before.items()):
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def defaulting(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager:
+    """Like :func:`using`, unless the session has a value of its own for any of the settings."""
+    has_own = any(spark.conf.get(name, None) is not None for name in settings)
+    return using(spark, {} if has_own else settings)

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from fondsmith.sources import filesystem
@@ -19,13 +19,12 @@ def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -
     Spark's own writers choose their file names, so this goes through Arrow's file systems. A
     retried task writes the same bytes again. Once ``marker`` is in the folder, nothing is written.
     """
+    spark = uploads.sparkSession
+    folder_uri = filesystem.full_uri(spark, folder).replace("s3a://", "s3://", 1)
 
     # Defined in here so that it is sent by value and executors need not have the package.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if ":/" in folder:
-            system, root = FileSystem.from_uri(folder.replace("s3a://", "s3://"))
-        else:
-            system, root = LocalFileSystem(), folder
+        system, root = FileSystem.from_uri(folder_uri)
         for batch in batches:
             for upload in batch.to_pylist():
                 name = quote("/" + upload["file_path"], safe="/ ")
@@ -35,7 +34,6 @@ def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -
                     sheet.write(upload["file_bytes"])
             yield batch.select(["file_path"])
 
-    spark = uploads.sparkSession
     if not filesystem.exists(spark, f"{folder}/{marker}"):
         files = uploads.select("file_path", "file_bytes")
         files.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()

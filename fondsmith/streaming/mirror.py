@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from fondsmith.operators.fetch import with_documents
 from fondsmith.operators.versions import newest_states, upsert
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
@@ -44,9 +45,9 @@ class CatalogueMirror:
         """The standing version of each record that the feed has named; on a tie, the snapshot's."""
         unchanged = "struct(lock_version, NULL AS change_id, false AS deleted, record_json)"
         fed = "struct(lock_version, change_id, deleted, record_json)"
+        stored = self.documents.selectExpr("uri", f"{unchanged} AS stored")
         return (
-            self.versions.read()
-            .join(self.documents.selectExpr("uri", f"{unchanged} AS stored"), "uri", "left")
+            with_documents(self.versions.read(), stored)
             .selectExpr("uri", f"if(stored.lock_version >= lock_version, stored, {fed}) AS winner")
             .select("uri", "winner.*")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from fondsmith.session import defaulting
+from fondsmith.session import SHUFFLE_PARTITIONS, defaulting, task_count, using
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Run
 
@@ -35,7 +35,8 @@ _STATE_ON_DISK = {
 
 def start(run: Run, writer: DataStreamWriter, trigger: Mapping) -> StreamingQuery:
     """Start a stream whose progress is saved with the run, so that it resumes where it stopped."""
-    with defaulting(run.spark, _STATE_ON_DISK):
+    partitions = {SHUFFLE_PARTITIONS: str(task_count(run.spark))}
+    with defaulting(run.spark, _STATE_ON_DISK), using(run.spark, partitions):
         return writer.trigger(**trigger).start(checkpointLocation=run.path("checkpoint"))
 
 

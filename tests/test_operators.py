@@ -12,7 +12,7 @@ from fondsmith.operators.numbering import numbered
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import lookup
 from fondsmith.operators.trees import climb, roll_up
-from fondsmith.session import defaulting
+from fondsmith.session import using
 from tests.support.tables import assert_rows, tuples
 
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -49,7 +49,7 @@ def test_numbering_across_slices_equals_a_window(spark):
         "id", "if(id % 2 = 0, NULL, id % 37) AS `group`", "nullif(pmod(hash(id), 9), 0) AS rank"
     )
     expected = F.row_number().over(Window.partitionBy("group").orderBy("rank", "id"))
-    with defaulting(spark, UNCOALESCED):
+    with using(spark, UNCOALESCED):
         result = numbered(rows, "number", ["group"], ["rank", "id"])
     assert_rows(result, tuples(rows.withColumn("number", expected)))
 
@@ -81,7 +81,7 @@ def test_components_that_span_all_tasks(spark):
     names = [str(n) for n in random.Random(3).sample(range(10**6), 1500)]
     chain, star = names[:1000], names[1000:]
     edges = [*zip(chain, chain[1:], strict=False), *((star[0], name) for name in star), ("a", "a")]
-    with defaulting(spark, UNCOALESCED):
+    with using(spark, UNCOALESCED):
         labels = dict(tuples(connected_components(spark.createDataFrame(edges, ["left", "right"]))))
     assert labels.keys() == set(names)
     for component in (chain, star):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from fondsmith.config import ReportScope
 from fondsmith.plans.reporting.export import template_export
 from fondsmith.plans.reporting.report import catalogue_flat_table, catalogue_report, report_rows
-from fondsmith.session import defaulting
+from fondsmith.session import using
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output
 from fondsmith.template import TEMPLATE_COLUMNS
@@ -23,7 +23,7 @@ def in_report_order(tables):
 
 
 def test_the_written_report_is_in_order_across_its_files(spark, tables, out):
-    with defaulting(spark, SEVERAL_FILES):
+    with using(spark, SEVERAL_FILES):
         catalogue_report(spark, tables.folder, output_dir=out)
     parts = [pq.read_table(path) for path in sorted(Path(out).rglob("part-*"))]
     assert len(parts) > 1
@@ -34,7 +34,7 @@ def test_the_written_report_is_in_order_across_its_files(spark, tables, out):
 
 def test_a_second_export_replaces_the_first_with_ordered_update_sheets(spark, tables, out):
     template_export(spark, tables.folder, scope=ReportScope(level="item"), output_dir=out)
-    with defaulting(spark, SEVERAL_FILES):
+    with using(spark, SEVERAL_FILES):
         template_export(spark, tables.folder, output_dir=out)
 
     export = Path(Output(spark, f"{out}/sheets").latest().path)
