@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.operators.staging import staged, staged_with
+from fondsmith.operators.staging import staged, staged_pass
 
 # How many Arrow batches of edges a task holds in memory at a time.
 _BATCHES_AT_ONCE = 50
@@ -68,11 +68,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the text columns ``left`` and ``right``.
     """
     contractions = []
-    for seed in count():
-        edges, left_over = staged_with(_simplified(edges), edges=F.count("*"))
+    for number in count(1):
+        edges, left_over = staged_pass(number, _simplified(edges), edges=F.count("*"))
         if not left_over["edges"]:
             break
-        labels = staged(_representatives(edges, seed))
+        labels = staged(_representatives(edges, seed=number))
         contractions.append(labels)
         edges = _relabelled(_relabelled(edges, "left", labels), "right", labels)
 

@@ -4,12 +4,15 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fondsmith.sources.filesystem import shared_folder
+from fondsmith.sources.outputs import named_output
 
 BROADCAST_BYTES = 32 << 20
 
 # What a key takes in a broadcast beyond its own length.
 _BYTES_PER_KEY = 32
 
+_PASSES_PER_TABLE = 5
+
 
 def staged(frame: DataFrame) -> DataFrame:
     """Compute a frame once, into a reliable checkpoint in the shared folder."""
@@ -17,11 +20,31 @@ def staged(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def staged_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Stage a frame and take aggregate figures of it in the same pass."""
+def _observed(frame: DataFrame, figures: dict[str, Column]) -> tuple[DataFrame, Observation]:
     observation = Observation()
     named = (figure.alias(name) for name, figure in figures.items())
-    return staged(frame.observe(observation, *named)), observation.get
+    return frame.observe(observation, *named), observation
+
+
+def staged_with(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Stage a frame and take aggregate figures of it in the same pass."""
+    observed, observation = _observed(frame, figures)
+    return staged(observed), observation.get
+
+
+def staged_pass(number: int, frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """:func:`staged_with` for the passes of a loop, numbered from 1.
+
+    A checkpoint inherits its plan's size estimate, and every join multiplies estimates, so within a
+    dozen passes Spark would spend minutes on arithmetic with millions of digits. Every few passes a
+    table is written instead, which starts the estimate afresh. Its compressed size says little
+    about its size in memory, so it is kept from being broadcast.
+    """
+    if number % _PASSES_PER_TABLE:
+        return staged_with(frame, **figures)
+    observed, observation = _observed(frame, figures)
+    table = named_output(frame.sparkSession, None, f"pass_{number}")
+    return table.store(observed).hint("merge"), observation.get
 
 
 def staged_with_keys(frame: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:

@@ -11,11 +11,12 @@ does not exist). A walk that never ends is on or below a cycle.
 """
 
 from collections.abc import Callable, Mapping
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.operators.staging import staged, staged_with
+from fondsmith.operators.staging import staged, staged_pass
 
 _HOPS = 3
 _START = ("parent_id AS next_id", "id AS end_id", "0L AS steps", "false AS is_broken")
@@ -55,15 +56,17 @@ def _walk_to_the_end(walks: DataFrame, settle: Callable[[DataFrame, int], DataFr
     will end beyond it, and a cycle is recognised without being walked to its full length.
     """
     walks, reach = staged(walks), 1
-    while True:
-        walks, progress = staged_with(
+    for number in count(1):
+        walks, progress = staged_pass(
+            number,
             settle(_leap(walks), reach),
             unfinished=F.count("next_id"),
             longest=F.expr("coalesce(max(if(next_id IS NULL, steps, NULL)), -1)"),
         )
         reach *= _HOPS + 1
         if not progress["unfinished"] or progress["longest"] < reach - 2:
-            return walks
+            break
+    return walks
 
 
 def climb(nodes: DataFrame, trail: str | None = None) -> DataFrame:

@@ -78,11 +78,8 @@ def standard_access_rollout(
     flagged = records.withColumn(STANDARD_FLAG, F.lit(STANDARD_REQUESTED))
     checked = check_edits(as_edits(flagged, *DOCUMENT_COLUMNS, "subject", cells=[STANDARD_FLAG]))
     judged = checked.selectExpr("*", "if(failed_step IS NULL, 'updated', 'failed') AS status")
-    outcomes = run.keep(
-        "rollout_outcomes", next_versions(
-            judged, wording, "uri", "status", "subject", "resource_uri"
-        )
-    )
+    edited = next_versions(judged, wording, "uri", "status", "subject", "resource_uri")
+    outcomes = run.keep("rollout_outcomes", edited)
     reason = "if(status = 'failed', 'the record has no list of notes', NULL) AS reason"
     run.keep("audit", run.stamped(outcomes.selectExpr("uri", "status", reason)))
     snapshots.publish_with(outcomes.where("status = 'updated'"))

@@ -18,6 +18,8 @@ from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.sources.snapshots import Snapshots
 
+_RETRY_ENTRY = ("row_id", "uri", "change_id", "status")
+
 
 def _start(run: Run, data_dir: str, wording: AccessWording) -> SheetRun:
     catalogue = Catalogue(run.spark, data_dir)
@@ -57,12 +59,10 @@ def bulk_update(
 
 def stored_state(run: Run, snapshot: DataFrame) -> DataFrame:
     """Each record that a run fetched, as it now stands, with counts of its entries and backups."""
-    entries = run.output("audit").read().selectExpr("uri", "status", "false AS is_backup")
-    copies = run.output(RECORD_BACKUP).read().selectExpr(
-        "uri", "NULL AS status", "true AS is_backup"
-    )
+    entries = run.output("audit").read().select("uri", "status")
+    copies = run.output(RECORD_BACKUP).read().selectExpr("uri", "true AS is_backup")
     counts = (
-        entries.unionByName(copies)
+        entries.unionByName(copies, allowMissingColumns=True)
         .groupBy("uri")
         .agg(
             F.count("status").alias("audit_rows"),
@@ -145,25 +145,17 @@ def bulk_update_rollback(
     )
 
 
-def retry_on_latest(
-    run: Run, catalogue: Catalogue, rows: DataFrame, wording: AccessWording
-) -> DataFrame:
-    """Apply update rows, at most one per record, to the newest version in the change feed."""
+def _retry(run: Run, catalogue: Catalogue, rows: DataFrame, wording: AccessWording) -> DataFrame:
+    """Back up the newest version of each row's record in the feed, and apply the row to that."""
     newest = newest_documents(catalogue.table("record_change"), rows)
     backups = back_up(run, fetch_records(rows, newest), catalogue.table("digital_object"))
-    pairs = as_edits(rows, "row_id", "uri").join(with_subjects(*backups), "uri")
-    judged = check_edits(spread(pairs, "uri")).selectExpr(
+    edits = spread(as_edits(rows, "row_id", "uri", "resource_uri"), "uri")
+    judged = check_edits(edits.join(with_subjects(*backups), "uri")).selectExpr(
         "*",
         """CASE WHEN change_kind = 'delete' THEN 'deleted'
                 WHEN failed_step IS NOT NULL THEN 'failed' ELSE 'updated' END AS status""",
     )
-    entry = ("row_id", "uri", "change_id", "status")
-    retries = run.keep("retry_outcomes", next_versions(judged, wording, *entry))
-    run.keep_all(
-        changes=retries.where("status = 'updated'").drop("status"),
-        audit=run.stamped(retries.select(*entry)),
-    )
-    return retries
+    return next_versions(judged, wording, *_RETRY_ENTRY, "resource_uri")
 
 
 def update_retry_on_latest(
@@ -171,15 +163,25 @@ def update_retry_on_latest(
     data_dir: str,
     *,
     wording: AccessWording = DEFAULT_WORDING,
+    publish_snapshot: bool = False,
     output_dir: str | None = None,
     run_id: str | None = None,
 ) -> DataFrame:
     """Give the rows that lose to a concurrent change one more try, on top of that change.
 
-    The other person's edits survive wherever the row leaves a cell blank.
+    The other person's edits survive wherever the row leaves a cell blank. The retried records are
+    written as a change set, which can also be published as a snapshot.
     """
     catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
-    rows, changes = update_rows(catalogue.table("template_row")), catalogue.table("record_change")
-    conflicts = judge_conflicts(rows, Snapshots(run, catalogue).base(), changes)
-    lost = run.keep("conflicts", rows.join(conflicts.select("row_id"), "row_id"))
-    return retry_on_latest(run, catalogue, lost, wording)
+    snapshots = Snapshots(run, catalogue)
+    rows = update_rows(catalogue.table("template_row"))
+    judged = judge_conflicts(rows, snapshots.base(), catalogue.table("record_change"))
+    lost = run.keep("conflicts", rows.join(judged.select("row_id", "resource_uri"), "row_id"))
+    retries = run.keep("retry_outcomes", lambda: _retry(run, catalogue, lost, wording))
+    stored = run.keep_all(
+        changes=retries.where("status = 'updated'").drop("status"),
+        audit=run.stamped(retries.select(*_RETRY_ENTRY)),
+    )
+    if publish_snapshot:
+        snapshots.publish_with(stored["changes"])
+    return retries.drop("resource_uri")

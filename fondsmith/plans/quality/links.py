@@ -54,15 +54,10 @@ def shared_object_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     records = staged(
         documents.where("size(links) > 0").selectExpr("uri", "array_min(links) AS node", "links")
     )
-    components = connected_components(
-        records.selectExpr("node AS `left`", "explode(links) AS `right`")
-    )
-    members = with_salt(
-        records.join(components, "node", "left").selectExpr(
-            "uri", "coalesce(label, node) AS label"
-        ),
-        "uri",
-    )
+    edges = records.selectExpr("node AS `left`", "explode(links) AS `right`")
+    components = connected_components(edges)
+    labelled = records.join(components, "node", "left")
+    members = with_salt(labelled.selectExpr("uri", "coalesce(label, node) AS label"), "uri")
     groups = (
         members.groupBy("label")
         .agg(F.min("uri").alias("group_uri"), F.count("*").alias("group_records"), used_salts())

@@ -82,14 +82,9 @@ def access_wording_variants(
         similarity = F.try_divide(shared, F.size(F.array_union("words", other["words"])))
         return F.struct((-similarity).alias("rank"), other["wording"].alias("wording"))
 
-    best = F.array_min(F.transform(F.filter("common", may_reach_threshold), ranked))
-    rare = computed_once(
-        wordings.where(~is_common).withColumn("all", common), "common", F.col("all")
-    )
-    return (
-        computed_once(rare, "best", best)
-        .selectExpr(
-            "wording", "best.wording AS common_wording", "-best.rank AS similarity", "notes"
-        )
-        .where(F.col("similarity") >= min_similarity)
+    nearest = F.array_min(F.transform(F.filter("common", may_reach_threshold), ranked))
+    rare = wordings.where(~is_common).withColumn("common", common).withColumn("nearest", nearest)
+    matches = computed_once(rare, "best", F.col("nearest")).selectExpr(
+        "wording", "best.wording AS common_wording", "-best.rank AS similarity", "notes"
     )
+    return matches.where(F.col("similarity") >= min_similarity)

@@ -28,6 +28,9 @@ FILE_CHECK_COLUMNS = (
     "data_rows",
 )
 
+# Where an escaped name that has grown too long goes on in a sub-folder.
+NAME_BREAK = "+/+"
+
 WRITE_OPTIONS = {
     "header": True,
     "encoding": LATIN_1,
@@ -64,7 +67,9 @@ class SheetFolder:
         without_host = F.regexp_replace(file_uri, r"\A[^:/]+:(//[^/]*)?", "")
         prefix = filesystem.absolute_path(self.spark, self.path).rstrip("/") + "/"
         relative = F.substr(_percent_decoded(without_host), F.lit(len(prefix) + 1))
-        return (_percent_decoded(relative) if self.escaped_names else relative).alias("file_path")
+        if self.escaped_names:
+            relative = _percent_decoded(F.replace(relative, F.lit(NAME_BREAK)))
+        return relative.alias("file_path")
 
     def listing_in_bulk(self) -> AbstractContextManager:
         """While this holds, Spark looks up many paths in one task per core, not one per path."""

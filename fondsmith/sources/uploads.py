@@ -1,5 +1,6 @@
 """Turn the table of uploaded sheets back into the folder of files it stands for."""
 
+import re
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -10,7 +11,10 @@ from pyspark.sql import DataFrame
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
-from fondsmith.sources.sheets import SheetFolder
+from fondsmith.sources.sheets import NAME_BREAK, SheetFolder
+
+# File systems allow 255 bytes per name, and encoding can triple a name's length.
+_OVERLONG_NAME = "[^/]{200}(?=[^/]{20})"
 
 
 def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -> SheetFolder:
@@ -22,13 +26,16 @@ def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -
     spark = uploads.sparkSession
     folder_uri = filesystem.full_uri(spark, folder).replace("s3a://", "s3://", 1)
 
-    # Defined in here so that it is sent by value and executors need not have the package.
+    # Defined in here so that they are sent by value and executors need not have the package.
+    def escaped(path: str) -> str:
+        unhidden = quote(path, safe="/ ").replace("/.", "/%2E").replace("/_", "/%5F")
+        return re.sub(_OVERLONG_NAME, rf"\g<0>{NAME_BREAK}", unhidden)
+
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(folder_uri)
         for batch in batches:
             for upload in batch.to_pylist():
-                name = quote("/" + upload["file_path"], safe="/ ")
-                path = root + name.replace("/.", "/%2E").replace("/_", "/%5F")
+                path = root + escaped("/" + upload["file_path"])
                 system.create_dir(path.rpartition("/")[0])
                 with system.open_output_stream(path, compression=None) as sheet:
                     sheet.write(upload["file_bytes"])

@@ -66,9 +66,8 @@ class SheetIntake:
         )
 
     def follow(self, trigger: Mapping = CATCH_UP) -> StreamingQuery:
-        return start(
-            self.run, self.folder.watch().writeStream.foreachBatch(self.stage_batch), trigger
-        )
+        arrivals = self.folder.watch()
+        return start(self.run, arrivals.writeStream.foreachBatch(self.stage_batch), trigger)
 
     def summary(self) -> DataFrame:
         """Each file's verdict, and how many of its rows are stored where."""
@@ -88,13 +87,7 @@ class SheetIntake:
             .groupBy("file_path")
             .agg(*(F.expr(f"{count} AS {name}") for name, count in counts.items()))
         )
-        return (
-            self.files.read()
-            .join(per_file, "file_path", "left")
-            .selectExpr(
-                "file_path", "mode", "verdict", *(f"coalesce({n}, 0) AS {n}" for n in counts)
-            )
-        )
+        return self.files.read().join(per_file, "file_path", "left").fillna(0, list(counts))
 
 
 def stream_template_intake(

@@ -263,7 +263,7 @@ def odd_catalogue(seed: int) -> dict[str, list[dict]]:
             }
         )
 
-    folders = ["in", "in/a b", "_late", ".dot", "x=1", "100%25 +", "é[1]{*}?", "a:b#"]
+    folders = ["in", "in/a b", "_late", ".dot", "x=1", "100%25 +", "é[1]{*}?", "a:b#", "長" * 80]
     return {
         "enumeration_value": terms,
         "collection_resource": [

@@ -1,6 +1,7 @@
 """The shared building blocks on inputs chosen to strain them."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -77,6 +78,13 @@ def test_a_deep_chain_is_climbed_and_rolled_up(spark):
     assert_rows(roll_up(chain, {"below": F.sum}), ((n, 299 - n, 299 - n) for n in range(299)))
 
 
+def test_size_estimates_do_not_run_away_over_many_passes(spark, capsys):
+    chain = spark.range(20_000).selectExpr("id", "nullif(id - 1, -1) AS parent_id")
+    climb(chain).explain("cost")
+    exponents = re.findall(r"sizeInBytes=[0-9.]+E\+([0-9]+)", capsys.readouterr().out)
+    assert max(map(int, exponents), default=0) < 10_000
+
+
 def test_components_that_span_all_tasks(spark):
     names = [str(n) for n in random.Random(3).sample(range(10**6), 1500)]
     chain, star = names[:1000], names[1000:]

@@ -7,9 +7,15 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from fondsmith.plans.editing.campaigns import bulk_update_in_order
 from fondsmith.plans.editing.create import store_in_instalments
 from fondsmith.plans.editing.sheet_run import DuplicateUriError, SheetRun, require_unique_uris
-from fondsmith.plans.editing.update import bulk_update, roll_back, stored_state
+from fondsmith.plans.editing.update import (
+    bulk_update,
+    roll_back,
+    stored_state,
+    update_retry_on_latest,
+)
 from fondsmith.plans.records.feed import change_feed_merge
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, Run
@@ -99,6 +105,23 @@ def test_runs_build_on_each_other_and_a_rollback_spares_later_edits(spark, catal
         roll_back(Run(spark, out, "unknown"), catalogue)
 
 
+def test_retries_and_backlogs_can_be_published(spark, catalogue_of, out):
+    theirs = json.dumps({"title": "theirs", "dates": []})
+    folder = catalogue_of(
+        record_document=[document(1), document(2)],
+        record_change=[change(4, 1, record_json=theirs)],
+        template_row=[sheet_row(1, 1, **A_DATE)],
+    ).folder
+    update_retry_on_latest(spark, folder, publish_snapshot=True, output_dir=out)
+    backlog = catalogue_of(template_row=[sheet_row(n, 2, title=f"take {n}") for n in (1, 2)])
+    bulk_update_in_order(spark, backlog.folder, publish_snapshot=True, output_dir=out)
+
+    states = [
+        (v, record["title"], len(record["dates"])) for v, record in latest(spark, out).values()
+    ]
+    assert sorted(states) == [(2, "take 2", 0), (5, "theirs", 1)]
+
+
 def test_a_run_that_was_overtaken_does_not_publish(spark, catalogue_of, out):
     catalogue = Catalogue(spark, catalogue_of(record_document=[document(1)]).folder)
     Snapshots(Run(spark, out, "slow"), catalogue).base()
