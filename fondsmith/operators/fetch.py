@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fondsmith.operators.access import access_subjects
 from fondsmith.operators.edits import WANTS_STANDARD
 from fondsmith.operators.parsing import with_links
+from fondsmith.operators.screening import candidates
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import staged_with_keys
 
@@ -25,7 +26,7 @@ def count_fetches(rows: DataFrame) -> DataFrame:
 
 def fetch_records(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The documents that the rows name, with the counts of :func:`count_fetches`."""
-    return documents.join(count_fetches(rows), "uri")
+    return candidates(documents, rows.select("uri")).join(count_fetches(rows), "uri")
 
 
 def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -34,7 +35,8 @@ def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
     Spark cannot broadcast the left side of such a join, so the documents are narrowed first.
     """
     rows, uris = staged_with_keys(rows, F.col("uri"))
-    return spread(rows, "uri").join(documents.join(uris, "uri", "left_semi"), "uri", "left")
+    wanted = documents.join(uris, "uri", "left_semi")
+    return spread(rows, "uri").join(wanted, "uri", "left")
 
 
 def narrowed_to(rows: DataFrame, documents: DataFrame) -> DataFrame:

@@ -1,0 +1,55 @@
+"""Keep a huge table out of the shuffle when a join concerns only a small part of it.
+
+Spark broadcasts up to about a million keys by itself. Beyond that it would shuffle the whole
+snapshot, even to find a thousandth of it. A Bloom filter of fixed size covers the range between:
+rows that it rules out need no join at all, and the exact join deals with the rest.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter is a table of at most this many 64-bit words, which bounds its broadcast. It lets
+# through about 3 per cent of other rows for 30 million keys, and a third for 100 million.
+FILTER_WORDS = 1 << 22
+
+# Screening pays when the table is large, and the keys neither fit a broadcast nor flood the filter.
+LARGE_TABLE_BYTES = 1 << 30
+SCREENED_KEY_BYTES = range(10 << 20, 1 << 30)
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def pays_to_screen(table: DataFrame, keys: DataFrame) -> bool:
+    """Judged by Spark's estimates. A wrong one costs time, but never changes a result."""
+    is_large = _estimated_bytes(table) >= LARGE_TABLE_BYTES
+    return is_large and _estimated_bytes(keys) in SCREENED_KEY_BYTES
+
+
+def _word_and_bits(key: str) -> tuple[Column, Column]:
+    """A key sets three bits in one word. The low end of its hash picks that word."""
+    bits = (f"shiftleft(1L, int(shiftright(xxhash64({key}), {at}) & 63))" for at in (40, 46, 52))
+    return F.expr(f"pmod(xxhash64({key}), {FILTER_WORDS})"), F.expr(" | ".join(bits))
+
+
+def screen(table: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split a table into the rows that may match a one-column frame, and those that cannot."""
+    (key,) = keys.columns
+    word, bits = _word_and_bits(key)
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return table.join(words, passes, "left_semi"), table.join(words, passes, "left_anti")
+
+
+def candidates(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of a table that include all matches of the keys, and few others if that pays."""
+    return screen(table, keys)[0] if pays_to_screen(table, keys) else table
+
+
+def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Exactly the rows that match none of the keys."""
+    if not pays_to_screen(table, keys):
+        return table.join(keys, keys.columns, "left_anti")
+    doubtful, clear = screen(table, keys)
+    return doubtful.join(keys, keys.columns, "left_anti").unionByName(clear)

@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fondsmith.operators.screening import without_keys
+
 # Versions are lined up in blocks of 2**16, which also leaves a 32-bit version 2**16 blocks.
 _BLOCK_BITS = 16
 
@@ -43,13 +45,9 @@ def newest_documents(changes: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def upsert(documents: DataFrame, saved: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
-    """The documents without the ``replaced`` URIs (by default those saved), plus the saved ones.
-
-    Only URIs take part in the join. Where they are few, Spark broadcasts them and the snapshot is
-    copied without a shuffle.
-    """
+    """The documents without the ``replaced`` URIs (by default those saved), plus the saved ones."""
     gone = (saved if replaced is None else replaced).select("uri")
-    return documents.join(gone, "uri", "left_anti").unionByName(saved.select(documents.columns))
+    return without_keys(documents, gone).unionByName(saved.select(documents.columns))
 
 
 def with_adjacent_versions(versions: DataFrame, before: str, after: str) -> DataFrame:

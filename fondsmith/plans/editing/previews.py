@@ -15,6 +15,7 @@ from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.outcomes import ROW_KEY
 from fondsmith.operators.overlay import EDITED_LISTS, apply_edits, check_edits
+from fondsmith.operators.screening import candidates
 from fondsmith.operators.skew import lookup
 from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import Catalogue
@@ -42,7 +43,7 @@ def trial_edits(
         fetched = staged(fetch_records(rows, documents))
         records = with_subjects(fetched, catalogue.table("digital_object"))
     else:
-        records = documents.withColumn("subject", null_text())
+        records = candidates(documents, rows.select("uri")).withColumn("subject", null_text())
     pairs = lookup(as_edits(rows, *ROW_KEY, "uri", cells=cells), records, "uri", ROW_KEY)
     return apply_edits(check_edits(pairs).where("members IS NOT NULL"), standard_wording(wording))
 

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fondsmith.functions.json_values import MEMBERS
+from fondsmith.operators import screening
 from fondsmith.operators.components import connected_components
 from fondsmith.operators.numbering import numbered
 from fondsmith.operators.parsing import with_json
@@ -64,6 +65,20 @@ def test_lookup_spreads_a_key_that_holds_every_row(spark):
     assert max(loads) < 4000
 
 
+@pytest.mark.parametrize(("words", "most_candidates"), [(1 << 22, 1010), (128, 2000), (1, 20_000)])
+def test_screening_is_exact_however_full_its_filter(spark, monkeypatch, words, most_candidates):
+    monkeypatch.setattr(screening, "FILTER_WORDS", words)
+    monkeypatch.setattr(screening, "LARGE_TABLE_BYTES", 0)
+    monkeypatch.setattr(screening, "SCREENED_KEY_BYTES", range(1 << 40))
+    table = spark.range(20_000).selectExpr("string(id) AS uri", "id")
+    keys = spark.range(-5, 1000).selectExpr("nullif(string(id), '-1') AS uri")
+
+    passed = {number for _, number in tuples(screening.candidates(table, keys))}
+    assert passed >= set(range(1000))
+    assert len(passed) <= most_candidates
+    assert_rows(screening.without_keys(table, keys).select("id"), zip(range(1000, 20_000)))
+
+
 @pytest.mark.parametrize("length", [4, 5, 6, 16, 17, 18, 1100])
 def test_a_broken_chain_is_told_from_a_cycle_at_any_length(spark, length):
     chain = spark.range(length).selectExpr("id", "id - 1 AS parent_id")
