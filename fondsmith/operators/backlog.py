@@ -12,23 +12,48 @@ from pyspark.sql import functions as F
 from fondsmith.config import AccessWording
 from fondsmith.operators.access import standard_wording
 from fondsmith.operators.overlay import apply_edits, open_records
-from fondsmith.operators.skew import lookup, spread
+from fondsmith.operators.skew import join_spread, lookup
 from fondsmith.template import EXTENT_SLOTS, NOTE_TYPES
 
 _SLOTS = [f"extent_{slot}" for slot in EXTENT_SLOTS]
 
+# The rows that get to use a single-use part: each takes its parts unless one is closed by then.
+_CLAIMANTS = """aggregate(
+    filter(candidates, edit -> arrays_overlap(edit.parts, single_use)),
+    struct(blocked AS closed, cast(array() AS array<bigint>) AS row_ids),
+    (so_far, edit) -> if(arrays_overlap(edit.parts, so_far.closed), so_far, struct(
+        concat(so_far.closed, array_intersect(edit.parts, single_use)) AS closed,
+        array_append(so_far.row_ids, edit.row_id) AS row_ids))
+).row_ids"""
 
-def _write_rules(records: DataFrame) -> DataFrame:
+
+def _candidates(edits: DataFrame) -> DataFrame:
+    """Per record, the earliest edit for each set of parts, of which seven parts make 128.
+
+    No later edit of the same parts can claim a single-use part.
+    """
+    return (
+        edits.groupBy("uri", "parts")
+        .agg(F.min("row_id").alias("row_id"))
+        .groupBy("uri")
+        .agg(F.sort_array(F.collect_list(F.struct("row_id", "parts"))).alias("candidates"))
+    )
+
+
+def _write_rules(edits: DataFrame, records: DataFrame) -> DataFrame:
     """Per record, the parts that are ``blocked``, that are ``appending``, or ``single_use``.
 
     A note type is single-use when the record lacks it and has an untyped note: the first write
     appends a note, which as a lone note can then not be reworded.
     """
-    return open_records(spread(records, "uri")).selectExpr(
+    shapes = open_records(join_spread(records, _candidates(edits), ["uri"]))
+    single_use = F.expr("if(has_untyped, absent_types, array())")
+    return shapes.withColumn("single_use", single_use).selectExpr(
         "uri",
         "members IS NOT NULL AS is_readable",
         "blocked",
-        "if(has_untyped, absent_types, array()) AS single_use",
+        "single_use",
+        f"{_CLAIMANTS} AS claimants",
         f"""concat(
             if(size(dates) > 1, array('dates'), array()),
             coalesce(array_except(array{NOTE_TYPES}, concat(lone_types, absent_types)), array())
@@ -41,29 +66,7 @@ def judge_in_order(edits: DataFrame, records: DataFrame) -> DataFrame:
 
     It is 'applied', 'failed', 'unreadable' or 'not_found'.
     """
-    # Of the edits that write the same parts only the earliest can claim a single-use part. Seven
-    # parts make at most 128 such candidates per record.
-    candidates = (
-        edits.groupBy("uri", "parts")
-        .agg(F.min("row_id").alias("row_id"))
-        .groupBy("uri")
-        .agg(F.sort_array(F.collect_list(F.struct("row_id", "parts"))).alias("candidates"))
-    )
-    rules = (
-        _write_rules(records)
-        .join(candidates, "uri")
-        .selectExpr(
-            "* EXCEPT (candidates)",
-            """aggregate(
-                filter(candidates, edit -> arrays_overlap(edit.parts, single_use)),
-                struct(blocked AS closed, cast(array() AS array<bigint>) AS row_ids),
-                (so_far, edit) -> if(arrays_overlap(edit.parts, so_far.closed), so_far, struct(
-                    concat(so_far.closed, array_intersect(edit.parts, single_use)) AS closed,
-                    array_append(so_far.row_ids, edit.row_id) AS row_ids))
-            ).row_ids AS claimants""",
-        )
-    )
-    return lookup(edits, rules, "uri", ["row_id"], "left").selectExpr(
+    return lookup(edits, _write_rules(edits, records), "uri", ["row_id"], "left").selectExpr(
         *edits.columns,
         "appending",
         """CASE WHEN is_readable IS NULL THEN 'not_found'
@@ -145,7 +148,7 @@ def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording
     # On an empty extent list, a second slot that comes before any first slot lands in first place.
     moved_up = """(size(extents) = 0 AND first_extent_2 IS NOT NULL
         AND coalesce(first_extent_2.row_id < first_extent_1.row_id, true))"""
-    pairs = _merge_edits(judged).join(records.hint("merge"), "uri")
+    pairs = join_spread(_merge_edits(judged), records, ["uri"])
     merged = open_records(pairs).selectExpr(
         "*",
         f"coalesce(last_extent_1, if({moved_up}, first_extent_2, NULL)).value AS extent_1",

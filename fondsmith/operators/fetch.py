@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from fondsmith.operators.access import access_subjects
 from fondsmith.operators.edits import WANTS_STANDARD
 from fondsmith.operators.parsing import with_links
-from fondsmith.operators.screening import candidates
-from fondsmith.operators.skew import spread
-from fondsmith.operators.staging import staged_with_keys
+from fondsmith.operators.screening import candidates, staged_with_screen
+from fondsmith.operators.skew import join_spread
 
 _HANDFUL = 250
 
@@ -34,9 +33,8 @@ def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
     Spark cannot broadcast the left side of such a join, so the documents are narrowed first.
     """
-    rows, uris = staged_with_keys(rows, F.col("uri"))
-    wanted = documents.join(uris, "uri", "left_semi")
-    return spread(rows, "uri").join(wanted, "uri", "left")
+    rows, narrow = staged_with_screen(rows, F.col("uri"))
+    return join_spread(rows, narrow(documents), ["uri"], "left")
 
 
 def narrowed_to(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -71,4 +69,4 @@ def with_subjects(records: DataFrame, objects: DataFrame) -> DataFrame:
     The records come out spread over all tasks, ready to be edited.
     """
     subjects = access_subjects(_needing_subject(records), objects).select("uri", "subject")
-    return spread(records, "uri").join(subjects, "uri", "left")
+    return join_spread(records, subjects, ["uri"], "left")

@@ -5,9 +5,18 @@ snapshot, even to find a thousandth of it. A Bloom filter of fixed size covers t
 rows that it rules out need no join at all, and the exact join deals with the rest.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.operators.staging import staged_with
+
+BROADCAST_BYTES = 32 << 20
+
+# What a key takes in a broadcast beyond its own length.
+_BYTES_PER_KEY = 32
+
 # The filter is a table of at most this many 64-bit words, which bounds its broadcast. It lets
 # through about 3 per cent of other rows for 30 million keys, and a third for 100 million.
 FILTER_WORDS = 1 << 22
@@ -53,3 +62,19 @@ def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
         return table.join(keys, keys.columns, "left_anti")
     doubtful, clear = screen(table, keys)
     return doubtful.join(keys, keys.columns, "left_anti").unionByName(clear)
+
+
+def staged_with_screen(
+    frame: DataFrame, key: Column
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Stage a frame, and return it with a function that narrows tables to its keys.
+
+    The keys are measured on the way. Few are broadcast as they are; many go into a filter, so the
+    narrowed table may hold other rows too. Neither way shuffles it.
+    """
+    size = F.sum(F.octet_length(key.cast("string")) + _BYTES_PER_KEY)
+    stored, measured = staged_with(frame, size=F.coalesce(size, F.lit(0)))
+    keys = stored.select(key).dropna()
+    if measured["size"] <= BROADCAST_BYTES:
+        return stored, lambda table: table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return stored, lambda table: screen(table, keys)[0]

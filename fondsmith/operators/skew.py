@@ -23,6 +23,17 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def join_spread(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
+    """A join whose result is :func:`spread` by its keys.
+
+    Both sides are spread, for if their partition counts differed, adaptive execution would give up
+    re-planning the query, and with that the splitting of its other, skewed joins.
+    """
+    return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys, how)
+
+
 def with_salt(rows: DataFrame, *identity: str) -> DataFrame:
     """Add a salt derived from the columns that identify a row, so retried tasks agree on it."""
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
@@ -46,5 +57,4 @@ def lookup(
     """Join rows to a table with one row per key, leaving the pairs spread evenly over all tasks."""
     salted = with_salt(rows, *identity)
     copies = table.join(salted.select(key, SALT).distinct(), key)
-    keys = [SALT, key]
-    return spread(salted, *keys).join(spread(copies, *keys).hint("merge"), keys, how).drop(SALT)
+    return join_spread(salted, copies, [SALT, key], how).drop(SALT)

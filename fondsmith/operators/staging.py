@@ -6,11 +6,6 @@ from pyspark.sql import functions as F
 from fondsmith.sources.filesystem import shared_folder
 from fondsmith.sources.outputs import named_output
 
-BROADCAST_BYTES = 32 << 20
-
-# What a key takes in a broadcast beyond its own length.
-_BYTES_PER_KEY = 32
-
 _PASSES_PER_TABLE = 5
 
 
@@ -47,18 +42,6 @@ def staged_pass(number: int, frame: DataFrame, **figures: Column) -> tuple[DataF
     return table.store(observed).hint("merge"), observation.get
 
 
-def staged_with_keys(frame: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-    """Stage a frame, and return it with its column of keys for narrowing a much larger table.
-
-    The keys are measured on the way. If they are few they are broadcast, and the large table need
-    not be shuffled; otherwise they are joined like any table.
-    """
-    size = F.sum(F.octet_length(key.cast("string")) + _BYTES_PER_KEY)
-    stored, measured = staged_with(frame, size=F.coalesce(size, F.lit(0)))
-    keys = stored.select(key).dropna()
-    return stored, F.broadcast(keys) if measured["size"] <= BROADCAST_BYTES else keys
-
-
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 

@@ -1,6 +1,7 @@
 """The flat report: catalogue tables in, one editable template row per record out."""
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,12 +13,18 @@ from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
 from fondsmith.operators.cells import OWNER, date_cells, extent_cells, note_cells
 from fondsmith.operators.document_cells import with_document_cells
 from fondsmith.operators.numbering import in_settled_order, number_settled, numbered
-from fondsmith.operators.staging import staged_with_keys
+from fondsmith.operators.screening import staged_with_screen
 from fondsmith.operators.terms import with_terms
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, named_output
 from fondsmith.sources.snapshots import latest_documents
-from fondsmith.template import NOTE_TYPES, STANDARD_FLAG, TEMPLATE_COLUMNS
+from fondsmith.template import (
+    EDITABLE_COLUMNS,
+    LINK_COLUMNS,
+    NOTE_TYPES,
+    STANDARD_FLAG,
+    TEMPLATE_COLUMNS,
+)
 
 REPORT_ORDER = ("parent_id", "sibling_position", OWNER)
 
@@ -48,32 +55,35 @@ def select_records(catalogue: Catalogue, scope: ReportScope, any_case: bool = Fa
 
 
 def flatten(
-    catalogue: Catalogue, records: DataFrame, owners: DataFrame | None, *, by_text: bool
+    catalogue: Catalogue,
+    records: DataFrame,
+    narrow: Callable[[DataFrame], DataFrame] | None,
+    *,
+    by_text: bool,
 ) -> DataFrame:
-    """Add the template columns to records, folding only the children of ``owners`` if given.
+    """Add the template columns to records, with the children of their ``archival_object_id``.
 
-    Catalyst cannot carry a filter on resources or levels over to the child tables. Narrowing them
-    by id keeps other records' notes from being parsed and grouped.
+    Catalyst cannot carry a filter on resources or levels over to the child tables. ``narrow`` does
+    that, which keeps other records' notes from being parsed and grouped.
     """
-
-    def narrowed(children: DataFrame) -> DataFrame:
-        return children if owners is None else children.join(owners, OWNER, "left_semi")
-
+    dates, extents = catalogue.table("record_date"), catalogue.table("record_extent")
+    if narrow:
+        dates, extents, notes = map(narrow, (dates, extents, catalogue.table("record_note")))
+    else:
+        notes = catalogue.for_parsing("record_note")
     terms = catalogue.terms()
-    read_notes = catalogue.for_parsing if owners is None else catalogue.table
-    folds = (
-        date_cells(narrowed(catalogue.table("record_date")), terms),
-        extent_cells(narrowed(catalogue.table("record_extent")), terms, by_text=by_text),
-        note_cells(narrowed(read_notes("record_note")), NOTE_TYPES, by_text=by_text),
-    )
     own_cells = {
         "repository": repository_uri(),
         "resource": resource_uri(),
         "archival_object_uri": record_uri(),
         STANDARD_FLAG: null_text(),
     }
-    rows = records.withColumns(own_cells).withColumnRenamed("id", OWNER)
-    return reduce(lambda joined, cells: joined.join(cells, OWNER, "left"), folds, rows)
+    return (
+        records.join(date_cells(dates, terms), OWNER, "left")
+        .join(extent_cells(extents, terms, by_text=by_text), OWNER, "left")
+        .join(note_cells(notes, NOTE_TYPES, by_text=by_text), OWNER, "left")
+        .withColumns(own_cells)
+    )
 
 
 def report_rows(catalogue: Catalogue, scope: ReportScope, *, faithful: bool = False) -> DataFrame:
@@ -83,15 +93,18 @@ def report_rows(catalogue: Catalogue, scope: ReportScope, *, faithful: bool = Fa
     its children. The classic report turns double quotes in titles into apostrophes and fills note
     and extent cells by text matching; a ``faithful`` one shows what the record really holds.
     """
-    selected = select_records(catalogue, scope).select(
-        "id", "repo_id", "root_record_id", "parent_id", "sibling_position", "title"
-    )
-    owner = F.when(F.col("repo_id") == scope.repository, F.col("id")).alias(OWNER)
-    records, owners = staged_with_keys(selected, owner)
+    selected = select_records(catalogue, scope).withColumn(OWNER, F.col("id"))
+    own_columns = ("id", "repo_id", "root_record_id", "title", *REPORT_ORDER)
+    records, narrow = staged_with_screen(selected.select(*own_columns), F.col(OWNER))
     if not faithful:
         records = records.withColumn("title", F.replace("title", F.lit('"'), F.lit("'")))
-    rows = flatten(catalogue, records, owners, by_text=not faithful)
-    return rows.select(*TEMPLATE_COLUMNS, *REPORT_ORDER)
+    of_children = (
+        f"if(repo_id = {scope.repository:d}, {name}, NULL) AS {name}"
+        for name in EDITABLE_COLUMNS
+        if name != "title"
+    )
+    rows = flatten(catalogue, records, narrow, by_text=not faithful)
+    return rows.selectExpr(*LINK_COLUMNS, "title", *of_children, *REPORT_ORDER)
 
 
 def catalogue_report(
@@ -181,13 +194,14 @@ def catalogue_flat_table(
     Given a ``repository``, only that one is rebuilt and the others stay as they are stored.
     """
     catalogue = Catalogue(spark, data_dir)
-    records, owners, label = catalogue.table("archival_object"), None, None
+    records = catalogue.table("archival_object").withColumn(OWNER, F.col("id"))
+    narrow = label = None
     if repository is not None:
-        records = records.where(F.col("repo_id") == repository)
-        owners = records.selectExpr(f"id AS {OWNER}")
+        its_records = records.where(F.col("repo_id") == repository)
+        records, narrow = staged_with_screen(its_records, F.col(OWNER))
         label = f"repository_{repository}_{uuid.uuid4().hex[:12]}"
     levelled = with_terms(records, catalogue.terms(), level_term="level_id")
-    rows = flatten(catalogue, levelled, owners, by_text=False).select(*FLAT_COLUMNS, "repo_id")
+    rows = flatten(catalogue, levelled, narrow, by_text=False).select(*FLAT_COLUMNS, "repo_id")
     table = named_output(spark, output_dir, "flat_table")
     table.publish(rows, label, partition_by=["repo_id"])
     return read_flat_table(table).select(*FLAT_COLUMNS)

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from fondsmith.config import ReportScope
+from fondsmith.operators import screening
 from fondsmith.plans.reporting.export import template_export
 from fondsmith.plans.reporting.report import catalogue_flat_table, catalogue_report, report_rows
 from fondsmith.session import using
@@ -12,7 +13,7 @@ from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output
 from fondsmith.template import TEMPLATE_COLUMNS
 from tests.support.brute_force import Sheet
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_matches_sql, assert_rows
 
 URI = "archival_object_uri"
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -69,6 +70,12 @@ def test_a_faithful_report_of_another_scope_shows_the_flat_table(spark, tables):
     assert_rows(report.where("repository = '/repositories/5'").drop("report_order"), expected)
 
 
+def test_a_selection_too_large_to_broadcast_gives_the_same_report(spark, tables, monkeypatch):
+    monkeypatch.setattr(screening, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(screening, "FILTER_WORDS", 2)
+    assert_matches_sql(catalogue_report(spark, tables.folder), tables, "catalogue_report")
+
+
 def test_one_repository_of_the_flat_table_is_replaced_alone(spark, catalogue_of, out):
     def build(title, repositories, **which):
         records = [{"id": n, "repo_id": repo, "title": title} for n, repo in repositories.items()]
