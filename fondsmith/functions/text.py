@@ -31,11 +31,14 @@ def text_array(values: Iterable[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
+def _is_ascii(value: Column | str) -> Column:
+    return F.octet_length(value) == F.length(value)
+
+
 def ascii_lower(value: Column | str) -> Column:
     """Lower-case A to Z only, so that the result does not depend on locale or Unicode version."""
-    is_ascii = F.octet_length(value) == F.length(value)
     letter_by_letter = F.translate(value, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(is_ascii, F.lower(value)).otherwise(letter_by_letter)
+    return F.when(_is_ascii(value), F.lower(value)).otherwise(letter_by_letter)
 
 
 def words(value: Column | str) -> Column:
@@ -68,6 +71,6 @@ def count_beyond_latin_1(value: Column | str) -> Column:
 
 def reread_as_utf8(value: Column | str) -> Column:
     """Undo the reading of UTF-8 bytes as Latin-1; null where that cannot have happened."""
-    latin_1_but_not_ascii = F.rlike(value, F.lit(r"\A[\x00-\x7F]*+[\x80-\xFF][\x00-\xFF]*+\z"))
+    fits_latin_1 = ~F.rlike(value, F.lit(_BEYOND_LATIN_1))
     same_bytes = F.encode(value, LATIN_1).cast("string")
-    return F.when(latin_1_but_not_ascii, F.try_validate_utf8(same_bytes))
+    return F.when(~_is_ascii(value) & fits_latin_1, F.try_validate_utf8(same_bytes))

@@ -80,7 +80,7 @@ def duplicate_siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     title_key = F.trim(F.regexp_replace(ascii_lower(unquoted), r"[ \t\r\n]+", " "))
     keyed = (
         Catalogue(spark, data_dir)
-        .table("archival_object")
+        .for_parsing("archival_object")
         .where("parent_id IS NOT NULL")
         .where(F.col("title").rlike(r"[^ \t\r\n]"))
         .select(F.col("id").alias(OWNER), "parent_id", title_key.alias("title_key"))

@@ -120,6 +120,7 @@ def catalogue_report(
     The template columns are also written to ``report``, in that order across its files.
     """
     rows = report_rows(Catalogue(spark, data_dir), scope, faithful=faithful)
+    # All rows are numbered as one group, which still spans every slice of the sort.
     settled = in_settled_order(rows.withColumn("report", F.lit(0)), *REPORT_ORDER)
     named_output(spark, output_dir, "report").publish(settled.select(*TEMPLATE_COLUMNS))
     ordered = number_settled(settled, "report_order", ["report"])

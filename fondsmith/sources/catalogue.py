@@ -57,7 +57,7 @@ class Catalogue:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def for_parsing(self, name: str) -> DataFrame:
-        """A table whose every row is about to be parsed.
+        """A table whose every row is about to have its text parsed.
 
         A file too small to be split across all cores is dealt out to them, because parsing costs
         far more than moving it. Larger tables are read as they lie.

@@ -108,7 +108,7 @@ class SheetFolder:
 
 
 def check_files(files: DataFrame) -> DataFrame:
-    """Cut each file into its ``records`` and judge its path and ``header``.
+    """Cut each file into its ``records`` and check its path and ``header``.
 
     Only create sheets need the repository and resource columns.
     """

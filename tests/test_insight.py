@@ -168,6 +168,27 @@ def test_level_model_ranks_held_out_files_first(spark, sample, out):
     assert reported.area_under_roc == pytest.approx(area, abs=0.005)
 
 
+def test_no_prediction_depends_on_a_held_out_level(spark, tables, catalogue_of):
+    def probabilities(records):
+        folder = catalogue_of(archival_object=records, enumeration_value=terms).folder
+        result = suggestions.missing_level_model(spark, folder)
+        return result.where("file_probability BETWEEN 0 AND 1").drop("split", "is_file")
+
+    terms, records = tables.rows("enumeration_value"), tables.rows("archival_object")
+    blanked = [record | ({} if record["id"] % 5 else {"level_id": None}) for record in records]
+    expected = tuples(probabilities(records))
+    assert len(expected) == len(records)
+    assert_rows(probabilities(blanked), expected)
+
+
+def test_topics_cover_every_record_and_repeat(spark, tables):
+    first = tuples(scope_note_topics(spark, tables.folder))
+    assert sorted(row[0] for row in first) == sorted(
+        r["id"] for r in tables.rows("archival_object")
+    )
+    assert_rows(scope_note_topics(spark, tables.folder), first)
+
+
 def test_topics_recover_planted_subjects(spark, catalogue_of):
     chance = random.Random(2)
     subjects = [

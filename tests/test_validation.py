@@ -1,7 +1,11 @@
 """Schema validation names each broken rule and tells old faults from new ones."""
 
+import re
+from calendar import monthrange
+from datetime import date
+
 from fondsmith.plans.editing.validation import record_schema_validation
-from tests.support.brute_force import Editor
+from tests.support.brute_force import Editor, dig, read_object
 from tests.support.odd_catalogue import odd_catalogue
 from tests.support.rows import A_DATE, document, sheet_row, slot
 from tests.support.tables import assert_rows
@@ -35,10 +39,90 @@ def test_each_rule(spark, catalogue_of):
     assert_rows(record_schema_validation(spark, tables.folder).drop("mode", "uri"), expected)
 
 
-def test_every_applicable_row_gets_a_verdict(spark, tables):
+def days_of(text):
+    """First and last day of a period, or None if the text names none."""
+    if not re.fullmatch("[0-9]{4}(-[0-9]{2}){0,2}", text or ""):
+        return None
+    try:
+        first = date.fromisoformat((text + "-01-01")[:10])
+    except ValueError:
+        return None
+    month = 12 if len(text) == 4 else first.month
+    day = first.day if len(text) == 10 else monthrange(first.year, month)[1]
+    return first, date(first.year, month, day)
+
+
+def faults_of(record, terms):
+    """Path, rule and value of each violation in a record."""
+    faults = set()
+
+    def check(*path, required=True, form=".*", term_list=None):
+        value = dig(record, *path) or ""
+        broken = {
+            "required": required and not value,
+            "malformed": value and not re.fullmatch(form, value, re.DOTALL),
+            "unknown_term": value and term_list and (term_list, value) not in terms,
+            "invalid_date": value and path[-1] in ("begin", "end") and not days_of(value),
+        }
+        if path[-1] == "end" and days_of(value):
+            begin = days_of(dig(record, *path[:-1], "begin"))
+            broken["ends_before_begin"] = begin and begin[0] > days_of(value)[1]
+        where = "".join(f"/{step}" for step in path)
+        faults.update((where, rule, value) for rule, applies in broken.items() if applies)
+
+    def each(*path):
+        return [((*path, at), element) for at, element in enumerate(dig(record, *path) or [])]
+
+    repository = "/repositories/[0-9]+"
+    check("title", required=not record.get("dates"))
+    check("level", term_list="level")
+    check("repository", "ref", form=repository)
+    check("resource", "ref", form=f"{repository}/resources/[0-9]+")
+    check("parent", "ref", required=False, form=f"{repository}/archival_objects/[0-9]+")
+    for at, _ in each("extents"):
+        check(*at, "number", form="[0-9]+([.][0-9]+)?")
+        check(*at, "portion", term_list="extent_portion")
+        check(*at, "extent_type", term_list="extent_type")
+    for at, element in each("dates"):
+        check(*at, "expression", required=not (element.get("begin") or element.get("end")))
+        check(*at, "begin", required=False)
+        check(*at, "end", required=False)
+        check(*at, "date_type", term_list="date_type")
+        check(*at, "label", term_list="date_label")
+    for at, _ in each("notes"):
+        check(*at, "type")
+        check(*at, "rights_restriction", "begin", required=False)
+        check(*at, "rights_restriction", "end", required=False)
+        for inner, subnote in each(*at, "subnotes"):
+            check(*inner, "content", required=subnote.get("jsonmodel_type") == "note_text")
+        for inner, _ in each(*at, "rights_restriction", "local_access_restriction_type"):
+            check(*inner, term_list="restriction_type")
+    for at, element in each("instances"):
+        check(*at, "instance_type")
+        is_link = element.get("instance_type") == "digital_object"
+        link = f"{repository}/digital_objects/[0-9]+"
+        check(*at, "digital_object", "ref", required=is_link, form=link)
+    return faults
+
+
+def test_every_applicable_row_gets_the_verdict_worked_out_by_hand(spark, tables):
     editor = Editor(tables)
-    updates = (row for row, document in editor.pairs() if not editor.overlay(document, row)[0])
-    creates = (row for row, _, text in editor.create(editor.rows("create")) if text)
-    result = record_schema_validation(spark, tables.folder)
-    consistent = result.where("valid = (problems = '') AND introduced <= violations")
-    assert_rows(consistent.select("row_id"), ((row["row_id"],) for row in (*updates, *creates)))
+    terms = {(row["list_name"], row["term"]) for row in tables.rows("enumeration_value")}
+
+    def verdict(after, before=None):
+        faults = faults_of(after, terms)
+        new = faults if before is None else faults - faults_of(before, terms)
+        problems = sorted(f"{path}: {rule}" for path, rule, _ in faults)
+        return not faults, len(faults), len(new), "; ".join(problems)
+
+    updates = (
+        (row["row_id"], "update", row["archival_object_uri"], *verdict(edited, stored))
+        for row, stored in editor.pairs()
+        if (edited := editor.overlay(stored, row)[1]) is not None
+    )
+    creates = (
+        (row["row_id"], "create", None, *verdict(read_object(text)))
+        for row, _, text in editor.create(editor.rows("create"))
+        if text
+    )
+    assert_rows(record_schema_validation(spark, tables.folder), [*updates, *creates])
