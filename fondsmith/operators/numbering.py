@@ -18,15 +18,18 @@ def in_settled_order(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return staged(frame.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumns(places))
 
 
-def number_settled(settled: DataFrame, name: str, within: Sequence[str]) -> DataFrame:
+def number_settled(settled: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number rows from 1 in their settled order, whose leading keys must be ``within``."""
     # Packing the keys into a struct lets null keys form a group in the join.
-    rows = settled.withColumn("_group", F.struct(*within))
+    rows = settled.withColumn("_group", F.struct(*within) if within else F.col("_slice") >= 0)
     slices = rows.groupBy("_group", "_slice").agg(
         F.count("*").alias("_rows"), F.max("_serial").alias("_last")
     )
     rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice"))
     shifts = slices.select("_group", "_slice", (rows_so_far - F.col("_last")).alias("_shift"))
+    if not within:
+        # A single group has one shift per slice, so the rows need not move again.
+        shifts = F.broadcast(shifts)
     return (
         rows.join(shifts, ["_group", "_slice"])
         .withColumn(name, F.col("_serial") + F.col("_shift"))
@@ -35,7 +38,7 @@ def number_settled(settled: DataFrame, name: str, within: Sequence[str]) -> Data
 
 
 def numbered(
-    frame: DataFrame, name: str, within: Sequence[str], order: Sequence[Column | str]
+    frame: DataFrame, name: str, *, order: Sequence[Column | str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``name``: the row's number from 1 within its group, ascending with nulls first."""
     return number_settled(in_settled_order(frame, *within, *order), name, within)

@@ -13,7 +13,7 @@ from fondsmith.operators.edits import as_edits
 from fondsmith.operators.fetch import fetch_records
 from fondsmith.operators.numbering import numbered
 from fondsmith.operators.overlay import apply_edits, check_edits, open_records
-from fondsmith.operators.skew import lookup, spread
+from fondsmith.operators.skew import lookup
 
 ROW_KEY = ("row_id",)
 UPDATE_STATUSES = ("updated", "not_found", "duplicate_target", "failed", "conflict")
@@ -46,8 +46,8 @@ def judge_updates(
 
 def judge_conflicts(rows: DataFrame, documents: DataFrame, changes: DataFrame) -> DataFrame:
     """The judged rows whose status is 'conflict'. Records absent from the feed are not parsed."""
-    in_feed = documents.join(changes.select("uri").distinct(), "uri")
-    return judge_updates(rows, fetch_records(rows, in_feed), changes).where("status = 'conflict'")
+    in_feed = fetch_records(rows, documents).join(changes.select("uri").distinct(), "uri")
+    return judge_updates(rows, in_feed, changes).where("status = 'conflict'")
 
 
 def next_versions(judged: DataFrame, wording: AccessWording, *keep: str) -> DataFrame:
@@ -72,10 +72,10 @@ def update_outcomes(
     return next_versions(judged, wording, *key, "uri", "status", reason, "resource_uri")
 
 
-def judge_creates(rows: DataFrame, documents: DataFrame) -> DataFrame:
+def judge_creates(rows: DataFrame, documents: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
     """Add each create row's ``status``, which depends only on whether its parent exists."""
     parents = documents.selectExpr("uri AS parent_uri", "true AS has_parent")
-    return rows.join(parents, "parent_uri", "left").selectExpr(
+    return lookup(rows, parents, "parent_uri", key, "left").selectExpr(
         "* EXCEPT (has_parent)", "if(has_parent, 'created', 'parent_not_found') AS status"
     )
 
@@ -90,12 +90,10 @@ _BLANK_RECORD = f"""to_json(named_struct(
 ))"""
 
 
-def new_documents(
-    judged: DataFrame, wording: AccessWording, key: Sequence[str] = ROW_KEY, *keep: str
-) -> DataFrame:
-    """``key``, ``status`` and the columns ``keep`` of judged create rows, with ``edited``."""
+def new_documents(judged: DataFrame, wording: AccessWording, *keep: str) -> DataFrame:
+    """``status`` and the columns ``keep`` of judged create rows, with the record as ``edited``."""
     rows = judged.selectExpr("*", f"{_BLANK_RECORD} AS record_json")
-    blanks = open_records(spread(as_edits(rows, *key, "status", *keep, "record_json"), *key))
+    blanks = open_records(as_edits(rows, "status", *keep, "record_json"))
     return apply_edits(blanks, F.lit(wording.without_subject), "status = 'created'")
 
 
@@ -110,7 +108,7 @@ def create_outcomes(
         "other_repository": ~F.col("repository").eqNullSafe(repository_uri(F.lit(repository))),
         "resource_uri": blank_to_null("resource"),
     }
-    built = new_documents(judged.withColumns(details), wording, key, "parent_uri", *details)
+    built = new_documents(judged.withColumns(details), wording, *key, "parent_uri", *details)
     return built.selectExpr(
         *key,
         "status",
@@ -127,6 +125,6 @@ def assign_uris(created: DataFrame, taken: DataFrame, key: Sequence[str] = ROW_K
     record_id = F.substring_index("uri", "/", -1)
     as_number = F.when(record_id.rlike(r"\A[0-9]+\z"), record_id.try_cast("decimal(38, 0)"))
     highest = taken.agg(F.max(as_number)).first()[0] or 0
-    return numbered(created.select("target", *key), "place", ["target"], key).select(
+    return numbered(created.select("target", *key), "place", order=key).select(
         *key, F.concat_ws("/", "target", (F.col("place") + highest).cast("string")).alias("uri")
     )

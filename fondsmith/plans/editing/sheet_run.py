@@ -67,7 +67,7 @@ class SheetRun:
         """The outcome of every create row."""
 
         def build() -> DataFrame:
-            judged = outcomes.judge_creates(create_rows(self.rows), self.snapshots.base())
+            judged = outcomes.judge_creates(create_rows(self.rows), self.snapshots.base(), self.key)
             return outcomes.create_outcomes(judged, self.repository, self.wording, self.key)
 
         return self.run.keep("create_outcomes", build)

@@ -21,7 +21,7 @@ def _candidates(catalogue: Catalogue, wording: AccessWording) -> DataFrame:
     rows = create_rows(catalogue.table("template_row"))
     placed = judge_creates(rows, catalogue.table("record_document")).where("status = 'created'")
     return updated.selectExpr("row_id", "'update' AS mode", "uri", before, after).unionByName(
-        new_documents(placed, wording).selectExpr("row_id", "'create' AS mode", after),
+        new_documents(placed, wording, "row_id").selectExpr("row_id", "'create' AS mode", after),
         allowMissingColumns=True,
     )
 

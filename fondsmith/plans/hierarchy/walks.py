@@ -92,14 +92,16 @@ def finding_aid_order(spark: SparkSession, data_dir: str) -> DataFrame:
     records = catalogue.table("archival_object").selectExpr(
         "id", "parent_id", "sibling_position", resource_if_top
     )
-    placed = numbered(records, "place", ["parent_id", "resource_id"], ["sibling_position", "id"])
+    placed = numbered(
+        records, "place", within=["parent_id", "resource_id"], order=["sibling_position", "id"]
+    )
     tops = records.where("parent_id IS NULL").selectExpr("id AS top_id", "resource_id")
     outlined = (
-        climb(placed.select("id", "parent_id", "place"), trail="place")
+        climb(staged(placed.select("id", "parent_id", "place")), trail="place")
         .join(tops, "top_id")
         .select("id", "resource_id", "trail")
     )
-    return numbered(outlined, "sequence_no", ["resource_id"], ["trail"]).selectExpr(
+    return numbered(outlined, "sequence_no", within=["resource_id"], order=["trail"]).selectExpr(
         f"id AS {OWNER}",
         "resource_id",
         "sequence_no",

@@ -120,11 +120,9 @@ def catalogue_report(
     The template columns are also written to ``report``, in that order across its files.
     """
     rows = report_rows(Catalogue(spark, data_dir), scope, faithful=faithful)
-    # All rows are numbered as one group, which still spans every slice of the sort.
-    settled = in_settled_order(rows.withColumn("report", F.lit(0)), *REPORT_ORDER)
+    settled = in_settled_order(rows, *REPORT_ORDER)
     named_output(spark, output_dir, "report").publish(settled.select(*TEMPLATE_COLUMNS))
-    ordered = number_settled(settled, "report_order", ["report"])
-    return ordered.select(*TEMPLATE_COLUMNS, "report_order")
+    return number_settled(settled, "report_order").select(*TEMPLATE_COLUMNS, "report_order")
 
 
 def report_selection_any_case(
@@ -145,7 +143,7 @@ def report_selection_any_case(
         "parent_id",
         "sibling_position",
     )
-    ordered = numbered(selected, "order_in_resource", ["resource_id"], REPORT_ORDER)
+    ordered = numbered(selected, "order_in_resource", within=["resource_id"], order=REPORT_ORDER)
     return ordered.drop("parent_id", "sibling_position")
 
 

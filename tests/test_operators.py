@@ -52,7 +52,7 @@ def test_numbering_across_slices_equals_a_window(spark):
     )
     expected = F.row_number().over(Window.partitionBy("group").orderBy("rank", "id"))
     with using(spark, UNCOALESCED):
-        result = numbered(rows, "number", ["group"], ["rank", "id"])
+        result = numbered(rows, "number", within=["group"], order=["rank", "id"])
     assert_rows(result, tuples(rows.withColumn("number", expected)))
 
 
