@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fondsmith.config import AccessWording
 from fondsmith.operators.parsing import with_json, with_links
+from fondsmith.operators.skew import lookup
 
 
 def object_titles(objects: DataFrame) -> DataFrame:
@@ -13,19 +14,22 @@ def object_titles(objects: DataFrame) -> DataFrame:
     return parsed.selectExpr("uri AS object_uri", "object.title")
 
 
-def access_subjects(documents: DataFrame, objects: DataFrame) -> DataFrame:
-    """Per readable document: ``links``, ``subject`` and ``subject_source``.
+def link_rows(documents: DataFrame) -> DataFrame:
+    """One row per ``link`` of each readable document, or a single one with a null link."""
+    return with_links(documents, "component_id: string").selectExpr(
+        "uri", "nullif(document.component_id, '') AS label", "explode_outer(links) AS link"
+    )
+
+
+def access_subjects(links: DataFrame, objects: DataFrame) -> DataFrame:
+    """Per document in :func:`link_rows`: ``links``, ``subject`` and ``subject_source``.
 
     The subject is the title of the one linked object, or the range of titles of several. If there
     is no link, or any linked title is unknown, the record's own label stands in.
     """
-    links = with_links(documents, "component_id: string").selectExpr(
-        "uri", "nullif(document.component_id, '') AS label", "explode_outer(links) AS link"
-    )
-    # Documents without links are keyed by themselves, so they do not all meet under null.
-    matches = F.expr("coalesce(link, uri) = object_uri AND link IS NOT NULL")
+    titles = object_titles(objects).withColumnRenamed("object_uri", "link")
     titled = (
-        links.join(object_titles(objects), matches, "left")
+        lookup(links, titles, "link", ["uri"], "left")
         .groupBy("uri", "label")
         .agg(
             F.expr("int(count(link)) AS links"),

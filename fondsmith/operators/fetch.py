@@ -7,7 +7,7 @@ extract. Rows are counted per target first; a record named by very many rows is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.operators.access import access_subjects
+from fondsmith.operators.access import access_subjects, link_rows
 from fondsmith.operators.edits import WANTS_STANDARD
 from fondsmith.operators.parsing import with_links
 from fondsmith.operators.screening import candidates, staged_with_screen
@@ -68,5 +68,5 @@ def with_subjects(records: DataFrame, objects: DataFrame) -> DataFrame:
 
     The records come out spread over all tasks, ready to be edited.
     """
-    subjects = access_subjects(_needing_subject(records), objects).select("uri", "subject")
-    return join_spread(records, subjects, ["uri"], "left")
+    subjects = access_subjects(link_rows(_needing_subject(records)), objects)
+    return join_spread(records, subjects.select("uri", "subject"), ["uri"], "left")

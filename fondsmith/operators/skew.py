@@ -26,11 +26,7 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
 def join_spread(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
-    """A join whose result is :func:`spread` by its keys.
-
-    Both sides are spread, for if their partition counts differed, adaptive execution would give up
-    re-planning the query, and with that the splitting of its other, skewed joins.
-    """
+    """A join whose result is :func:`spread` by its keys, with one shuffle per side."""
     return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys, how)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
 from fondsmith.functions.text import null_text
-from fondsmith.operators.access import access_subjects, standard_wording
+from fondsmith.operators.access import access_subjects, link_rows, standard_wording
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.outcomes import ROW_KEY
@@ -107,9 +107,8 @@ def standard_access_text(
 ) -> DataFrame:
     """The standard access note that each readable record would get, and its subject."""
     catalogue = Catalogue(spark, data_dir)
-    subjects = access_subjects(
-        catalogue.for_parsing("record_document"), catalogue.table("digital_object")
-    )
+    links = staged(link_rows(catalogue.for_parsing("record_document")))
+    subjects = access_subjects(links, catalogue.table("digital_object"))
     return subjects.withColumn("access_text", standard_wording(wording))
 
 
