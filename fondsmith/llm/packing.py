@@ -26,6 +26,9 @@ END_ID = 1
 # Lengths are rounded up to this many classes, each a row of the linear program.
 LENGTH_CLASSES = 512
 
+# The larger a portion of texts, the smaller the share of its words that are distinct.
+_PORTION_BYTES = 6 << 20
+
 
 def default_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -54,7 +57,7 @@ def cut_documents(
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = cache(lambda: TextEncoder(definition.value, end_id, f"<u{id_bytes}"))
         for batch in batches:
-            for texts in portions(batch):
+            for texts in portions(batch, _PORTION_BYTES):
                 yield encoder().pieces(texts, sequence_length)
 
     pieces = F.arrow_udf(encode, "array<binary>").asNondeterministic()(F.col("text").cast("string"))

@@ -10,14 +10,27 @@ from fondsmith.llm.words import offsets_of, split_words
 
 _REMEMBERED_WORDS = 750_000
 _WORDS_PER_CALL = 500
-_WHITE_SPACE_PROBE = " It's  a\tprobe,\n\n12 (été) ,\r\x0b\x0c. "
+_PROBE = " It's  a\tprobe,\n\n12 (été) ,\r\x0b\x0c. e.g., a.'s x.com... "
+
+
+def _with_loose_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between each ASCII letter and a full stop or comma that follows it."""
+    texts = texts.cast(pa.large_string())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    before = data[stops - 1] | 0x20
+    stops, bounds = stops[(before >= ord("a")) & (before <= ord("z"))], bounds - bounds[0]
+    buffers = bounds + np.searchsorted(stops, bounds), np.insert(data, stops, ord(" "))
+    return pa.LargeStringArray.from_buffers(len(texts), *map(pa.py_buffer, buffers))
 
 
 class TextEncoder:
     """Encodes texts with a tokenizer given as JSON, each followed by ``end_id``.
 
-    Where the tokenizer drops white space, a text's ids are those of its words in turn, so each
-    distinct word is encoded once and remembered. Any other tokenizer is given whole texts.
+    Where the tokenizer drops white space and parts letters from punctuation, a text's ids are
+    those of its words in turn, so each distinct word is encoded once and remembered. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int, id_type: str) -> None:
@@ -33,27 +46,31 @@ class TextEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     @cached_property
-    def drops_white_space(self) -> bool:
-        by_word = [token for word in _WHITE_SPACE_PROBE.split() for token in self._ids(word)]
-        return by_word == self._ids(_WHITE_SPACE_PROBE)
+    def works_by_word(self) -> bool:
+        words = _with_loose_stops(pa.array([_PROBE]))[0].as_py().split()
+        return [token for word in words for token in self._ids(word)] == self._ids(_PROBE)
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _packed_ids(self, words: list[bytes]) -> list[bytes]:
         encoding = self.tokenizer.encode(
             [word.decode() for word in words], is_pretokenized=True, add_special_tokens=False
         )
         packed = np.array(encoding.ids, self.id_type).tobytes()
         counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
         cuts = (offsets_of(counts) * self.id_type.itemsize).tolist()
-        self.known.update(zip(words, [packed[start:end] for start, end in zip(cuts, cuts[1:])]))
+        return [packed[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
+        words = split_words(_with_loose_stops(texts))
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-        new = [word for word in words.vocabulary if word not in self.known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        table = pa.array([self.known[word] for word in words.vocabulary], pa.large_binary())
+        packed = list(map(self.known.get, words.vocabulary))
+        missing = [code for code, ids in enumerate(packed) if ids is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            codes = missing[start : start + _WORDS_PER_CALL]
+            new = [words.vocabulary[code] for code in codes]
+            for code, word, ids in zip(codes, new, self._packed_ids(new)):
+                packed[code] = self.known[word] = ids
+        table = pa.array(packed, pa.large_binary())
         _, cuts, data = table.take(words.codes).buffers()
         bounds = np.frombuffer(cuts, np.int64)[offsets_of(words.counts)] // self.id_type.itemsize
         return np.frombuffer(data or b"", self.id_type, bounds[-1]), np.diff(bounds)
@@ -64,7 +81,7 @@ class TextEncoder:
 
     def pieces(self, texts: pa.Array, length: int) -> pa.Array:
         """Per text, its ids as a list of byte strings of ``length`` ids, the last maybe shorter."""
-        ids, counts = (self._by_word if self.drops_white_space else self._by_text)(texts)
+        ids, counts = (self._by_word if self.works_by_word else self._by_text)(texts)
         packed = np.insert(ids, np.cumsum(counts), self.end_id).tobytes()
         step = length * self.id_type.itemsize
         bounds = (offsets_of(counts + 1) * self.id_type.itemsize).tolist()

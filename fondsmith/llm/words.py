@@ -53,10 +53,10 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def portions(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``PORTION_BYTES``. No text is cut; nulls become empty."""
+def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about ``size`` bytes. No text is cut; nulls become empty."""
     weights = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _ROW_BYTES
-    starts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // PORTION_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(offsets_of(weights)[:-1] // size, prepend=-1))
     for start, end in zip(starts, [*starts[1:], len(texts)]):
         yield texts.slice(start, end - start).fill_null("")
 
