@@ -65,11 +65,14 @@ class ChatTemplate:
         return (self.turn_start, self.role_end, self.turn_end, *self.reserved)
 
     def escaped(self, text: Column) -> Column:
-        heads = "|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in self.controls)
-        return F.regexp_replace(F.coalesce(text, F.lit("")), rf"\\|{heads}", r"$0\\")
+        text = F.coalesce(text, F.lit(""))
+        for control in ("\\", *self.controls):
+            text = F.replace(text, F.lit(control), F.lit(f"{control[0]}\\{control[1:]}"))
+        return text
 
     def unescaped(self, text: Column) -> Column:
-        return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        restored = F.regexp_replace(text, r"(?s)\\(.)", "$1")
+        return F.when(text.contains("\\"), restored).otherwise(text)
 
     def parsed(self, formatted: Column) -> Column:
         """The turns that a formatted text was made from."""
