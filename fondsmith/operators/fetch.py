@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from fondsmith.operators.access import access_subjects, link_rows
 from fondsmith.operators.edits import WANTS_STANDARD
+from fondsmith.operators.narrowing import measured_keys, staged_with_narrowing
 from fondsmith.operators.parsing import with_links
-from fondsmith.operators.screening import candidates, staged_with_screen
 from fondsmith.operators.skew import join_spread
 
-_HANDFUL = 250
-
 
 def count_fetches(rows: DataFrame) -> DataFrame:
     """Per ``uri``, how many rows name it, and how many of them want the standard access note."""
@@ -25,7 +23,9 @@ def count_fetches(rows: DataFrame) -> DataFrame:
 
 def fetch_records(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The documents that the rows name, with the counts of :func:`count_fetches`."""
-    return candidates(documents, rows.select("uri")).join(count_fetches(rows), "uri")
+    counts = measured_keys(count_fetches(rows))
+    # Unlike the inner join, the semi-join is pushed down to each part of a snapshot.
+    return documents.join(counts, "uri", "left_semi").join(counts, "uri")
 
 
 def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -33,34 +33,27 @@ def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
     Spark cannot broadcast the left side of such a join, so the documents are narrowed first.
     """
-    rows, narrow = staged_with_screen(rows, F.col("uri"))
+    rows, narrow = staged_with_narrowing(rows, F.col("uri"))
     return join_spread(rows, narrow(documents), ["uri"], "left")
 
 
-def narrowed_to(rows: DataFrame, documents: DataFrame) -> DataFrame:
-    """Where the rows name only a handful of records, turn those into a filter on the documents.
-
-    Unlike a join, a filter lets Parquet skip whole files. With more, nothing is narrowed.
-    """
-    named = rows.select("uri").distinct().limit(_HANDFUL + 1).collect()
-    if len(named) > _HANDFUL:
-        return documents
-    return documents.where(F.col("uri").isin([row.uri for row in named if row.uri]))
-
-
 def _needing_subject(records: DataFrame) -> DataFrame:
     return records.where("standard_fetches > 0")
 
 
-def fetch_objects(records: DataFrame, objects: DataFrame) -> DataFrame:
-    """The digital objects whose titles the fetched records need, with their ``fetches``."""
-    wanted = (
+def wanted_objects(records: DataFrame) -> DataFrame:
+    """The ``uri`` and ``fetches`` of the digital objects whose titles the fetched records need."""
+    return (
         with_links(_needing_subject(records))
         .selectExpr("explode(links) AS uri", "standard_fetches")
         .groupBy("uri")
         .agg(F.sum("standard_fetches").alias("fetches"))
     )
-    return objects.join(wanted, "uri")
+
+
+def fetch_objects(records: DataFrame, objects: DataFrame) -> DataFrame:
+    """The :func:`wanted_objects` themselves."""
+    return objects.join(measured_keys(wanted_objects(records)), "uri")
 
 
 def with_subjects(records: DataFrame, objects: DataFrame) -> DataFrame:

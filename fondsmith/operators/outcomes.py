@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.config import FILE_LEVEL, AccessWording
+from fondsmith.functions.json_values import json_text
 from fondsmith.functions.text import blank_to_null
 from fondsmith.functions.uris import records_endpoint, repository_uri
 from fondsmith.operators.access import standard_wording
 from fondsmith.operators.edits import as_edits
 from fondsmith.operators.fetch import fetch_records
-from fondsmith.operators.numbering import numbered
 from fondsmith.operators.overlay import apply_edits, check_edits, open_records
 from fondsmith.operators.skew import lookup
 
@@ -55,7 +55,7 @@ def next_versions(judged: DataFrame, wording: AccessWording, *keep: str) -> Data
     return apply_edits(judged, standard_wording(wording), "status = 'updated'").selectExpr(
         *keep,
         "if(status = 'updated', lock_version + 1, NULL) AS lock_version",
-        "to_json(edited) AS record_json",
+        f"{json_text('edited')} AS record_json",
     )
 
 
@@ -118,13 +118,3 @@ def create_outcomes(
         f"'{records_endpoint(repository)}' AS target",
         "to_json(edited) AS record_json",
     )
-
-
-def assign_uris(created: DataFrame, taken: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
-    """A ``uri`` under its ``target`` for each key, counting on from the highest id in ``taken``."""
-    record_id = F.substring_index("uri", "/", -1)
-    as_number = F.when(record_id.rlike(r"\A[0-9]+\z"), record_id.try_cast("decimal(38, 0)"))
-    highest = taken.agg(F.max(as_number)).first()[0] or 0
-    return numbered(created.select("target", *key), "place", order=key).select(
-        *key, F.concat_ws("/", "target", (F.col("place") + highest).cast("string")).alias("uri")
-    )

@@ -2,8 +2,7 @@
 
 Adaptive execution splits a hot partition only when both sides of the join come straight from a
 shuffle. That leaves out the most common case here, rows meeting a summary of their own group.
-Such joins are salted instead. The other side is copied only for the salts that really occur, so
-an ordinary key is not copied at all.
+Such joins are salted instead, in ways that do not copy the other side's ordinary keys.
 """
 
 from collections.abc import Sequence
@@ -16,6 +15,8 @@ from fondsmith.session import task_count
 SALT = "_salt"
 _SALTS = "_salts"
 _SALTS_PER_TASK = 4
+# Fewer rows than this are no burden for one task.
+_HOT_ROWS = 2000
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
@@ -27,7 +28,7 @@ def join_spread(
     left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
     """A join whose result is :func:`spread` by its keys, with one shuffle per side."""
-    return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys, how)
+    return spread(left, *keys).join(spread(right, *keys), keys, how)
 
 
 def with_salt(rows: DataFrame, *identity: str) -> DataFrame:
@@ -47,10 +48,26 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
     return rows.join(copies, [SALT, *keys]).drop(SALT)
 
 
+def _hot_keys(rows: DataFrame, key: str, most: int) -> list:
+    """The ``most`` commonest keys with many rows; no other key has over a ``most``-th of them."""
+    crowded = rows.groupBy(key).count().where(F.col("count") > _HOT_ROWS)
+    return [row[key] for row in crowded.orderBy(F.desc("count")).limit(most).collect()]
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, leaving the pairs spread evenly over all tasks."""
-    salted = with_salt(rows, *identity)
-    copies = table.join(salted.select(key, SALT).distinct(), key)
-    return join_spread(salted, copies, [SALT, key], how).drop(SALT)
+    """Join rows to a table with one row per key, leaving the pairs spread evenly over all tasks.
+
+    The keys are counted first, and only the hot ones are salted. A table that is already spread by
+    the key does not move unless there are any.
+    """
+    salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
+    hot = _hot_keys(rows, key, salts)
+    if not hot:
+        return spread(rows, key).join(table, key, how)
+    is_hot = F.col(key).isNull() | F.col(key).isin(hot)
+    salted = with_salt(rows, *identity).withColumn(SALT, F.when(is_hot, F.col(SALT)).otherwise(0))
+    last_salt = F.when(is_hot, salts - 1).otherwise(0)
+    copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
+    return spread(salted, key, SALT).join(copies, [key, SALT], how).drop(SALT)

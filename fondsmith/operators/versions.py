@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fondsmith.operators.screening import without_keys
+from fondsmith.operators.narrowing import without_keys
 
 # Versions are lined up in blocks of 2**16, which also leaves a 32-bit version 2**16 blocks.
 _BLOCK_BITS = 16
@@ -61,12 +61,12 @@ def with_adjacent_versions(versions: DataFrame, before: str, after: str) -> Data
     long_histories = blocks.where("_block != 0").select("uri").distinct()
     over_blocks = Window.partitionBy("uri").orderBy("_block")
     edges = (
-        blocks.groupBy("uri", "_block")
+        blocks.join(long_histories, "uri", "left_semi")
+        .groupBy("uri", "_block")
         .agg(
             F.max_by(before, "lock_version").alias("_last"),
             F.min_by(after, "lock_version").alias("_first"),
         )
-        .join(long_histories, "uri", "left_semi")
         .select(
             "uri",
             "_block",

@@ -35,7 +35,7 @@ def bulk_create(
 ) -> DataFrame:
     """Build and write a record for each create row whose parent exists; return every outcome."""
     job = _start(Run.open(spark, output_dir, run_id), data_dir, repository, wording)
-    job.run.keep_all(new_records=job.new_records(), **_logs(job))
+    job.run.keep_all(**_logs(job))
     return job.creates.select("row_id", "status", "target", "other_repository", "record_json")
 
 
@@ -45,7 +45,7 @@ def store_in_instalments(job: SheetRun, stop_after: int = INSTALMENTS) -> DataFr
     A row always falls into the same instalment, and each instalment is stored whole and once, so
     a restart adds exactly the records that are missing. The logs go with the last instalment.
     """
-    records = job.new_records_with_uris()
+    records = job.new_records
     instalment = F.pmod(F.xxhash64(*job.key), F.lit(INSTALMENTS))
     due = {f"new_records_{n}": records.where(instalment == n) for n in range(stop_after)}
     stored = job.run.keep_all(**due, **(_logs(job) if stop_after == INSTALMENTS else {}))

@@ -9,14 +9,14 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
+from fondsmith.functions.json_values import json_text
 from fondsmith.functions.text import null_text
 from fondsmith.operators.access import access_subjects, link_rows, standard_wording
 from fondsmith.operators.edits import as_edits, update_rows
-from fondsmith.operators.fetch import fetch_records, with_subjects
+from fondsmith.operators.fetch import fetch_objects, fetch_records, with_subjects
 from fondsmith.operators.outcomes import ROW_KEY
 from fondsmith.operators.overlay import EDITED_LISTS, apply_edits, check_edits
-from fondsmith.operators.screening import candidates
-from fondsmith.operators.skew import lookup
+from fondsmith.operators.skew import lookup, spread
 from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.template import (
@@ -38,18 +38,18 @@ def trial_edits(
 ) -> DataFrame:
     """Each update row's edit of the given cells beside its record, before and after."""
     rows = update_rows(catalogue.table("template_row"))
-    documents = catalogue.table("record_document")
+    fetched = fetch_records(rows, catalogue.table("record_document"))
     if STANDARD_FLAG in cells:
-        fetched = staged(fetch_records(rows, documents))
-        records = with_subjects(fetched, catalogue.table("digital_object"))
+        fetched = staged(fetched)
+        records = with_subjects(fetched, fetch_objects(fetched, catalogue.table("digital_object")))
     else:
-        records = candidates(documents, rows.select("uri")).withColumn("subject", null_text())
+        records = spread(fetched, "uri").withColumn("subject", null_text())
     pairs = lookup(as_edits(rows, *ROW_KEY, "uri", cells=cells), records, "uri", ROW_KEY)
     return apply_edits(check_edits(pairs).where("members IS NOT NULL"), standard_wording(wording))
 
 
 def _resulting_list(name: str) -> str:
-    resulting = f"to_json(to_variant_object(coalesce(edited_{name}, {name})))"
+    resulting = json_text(f"to_variant_object(coalesce(edited_{name}, {name}))")
     return f"if(failed_step IS NULL, {resulting}, NULL) AS {name}_json"
 
 
@@ -117,7 +117,7 @@ def record_overlay(
 ) -> DataFrame:
     """The whole document after each update row, or the first step at which the row fails."""
     return trial_edits(Catalogue(spark, data_dir), wording=wording).selectExpr(
-        "row_id", "uri", "failed_step", "to_json(edited) AS record_json"
+        "row_id", "uri", "failed_step", f"{json_text('edited')} AS record_json"
     )
 
 
@@ -126,19 +126,16 @@ def _comparison(member: str, position: str, old: str, new: str) -> str:
                       {old} AS old_value, {new} AS new_value)"""
 
 
-def update_dry_run_diff(
-    spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
-) -> DataFrame:
-    """Every title and list element that an update row would add or replace, before and after."""
+def differences(catalogue: Catalogue, wording: AccessWording) -> DataFrame:
     title = _comparison("title", "0", "old_title", "coalesce(new_title, old_title)")
     lists = (
         f"""transform(coalesce(edited_{name}, array()), (new, at) ->
-            {_comparison(name, "at", f"to_json(get({name}, at))", "to_json(new)")})"""
+            {_comparison(name, "at", json_text(f"get({name}, at)"), json_text("new"))})"""
         for name in EDITED_LISTS
     )
     comparisons = f"concat(array({title}), {', '.join(lists)})"
     return (
-        trial_edits(Catalogue(spark, data_dir), wording=wording)
+        trial_edits(catalogue, wording=wording)
         .selectExpr("row_id", f"inline(if(failed_step IS NULL, {comparisons}, NULL))")
         .where("NOT old_value <=> new_value")
         .selectExpr(
@@ -150,3 +147,10 @@ def update_dry_run_diff(
             "new_value",
         )
     )
+
+
+def update_dry_run_diff(
+    spark: SparkSession, data_dir: str, *, wording: AccessWording = DEFAULT_WORDING
+) -> DataFrame:
+    """Every title and list element that an update row would add or replace, before and after."""
+    return differences(Catalogue(spark, data_dir), wording)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fondsmith.functions.json_values import ELEMENTS, MEMBERS, value_at
 from fondsmith.operators.document_cells import with_document_cells
 from fondsmith.operators.edits import update_rows
+from fondsmith.operators.fetch import fetch_records
 from fondsmith.operators.outcomes import ROW_KEY, judge_conflicts
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import lookup
@@ -49,7 +50,8 @@ def update_unchanged_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     catalogue = Catalogue(spark, data_dir)
     rows = update_rows(catalogue.table("template_row"))
-    pairs = with_document_cells(lookup(rows, catalogue.table("record_document"), "uri", ROW_KEY))
+    fetched = fetch_records(rows, catalogue.table("record_document"))
+    pairs = with_document_cells(lookup(rows, fetched, "uri", ROW_KEY))
 
     def if_repeated(group: str, names: tuple[str, ...]) -> str:
         equal = " AND ".join(f"coalesce({n}, '') = coalesce(cells.{n}, '')" for n in names)

@@ -14,13 +14,12 @@ from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording
 from fondsmith.operators import outcomes
 from fondsmith.operators.edits import create_rows, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
-from fondsmith.operators.versions import upsert
+from fondsmith.operators.narrowing import matching
 from fondsmith.plans.editing.backups import back_up
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run, side_by_side
-from fondsmith.sources.snapshots import Snapshots
-
-DOCUMENT_COLUMNS = ("uri", "resource_uri", "lock_version", "record_json")
+from fondsmith.sources.record_ids import RecordIds
+from fondsmith.sources.snapshots import DOCUMENT_COLUMNS, Snapshots
 
 
 class DuplicateUriError(RuntimeError):
@@ -80,56 +79,56 @@ class SheetRun:
     def updated_records(self) -> DataFrame:
         return self.updates.where("status = 'updated'").select(*self.key, *DOCUMENT_COLUMNS)
 
+    @cached_property
     def new_records(self) -> DataFrame:
-        """The new records with the ``target`` they go to, as yet without URIs."""
-        return self.creates.where("status = 'created'").select(
-            *self.key, "target", "parent_uri", "resource_uri", "record_json"
-        )
+        """The new records under unused URIs, which never change once they are stored.
 
-    def new_records_with_uris(self, also_taken: DataFrame | None = None) -> DataFrame:
-        """The new records under unused URIs, which are stored first and so never change."""
+        Records that so far exist only in the change feed keep their URIs free.
+        """
 
         def build() -> DataFrame:
-            taken = self.snapshots.base().select("uri")
-            if also_taken is not None:
-                taken = taken.unionByName(also_taken.select("uri"))
-            return outcomes.assign_uris(self.new_records(), taken, self.key)
+            created, ids = self.creates.where("status = 'created'"), RecordIds(self.run)
+            feed = self.catalogue.table("record_change")
+            ids.reserve(self.snapshots.base().select("uri").union(feed.select("uri")))
+            uris = ids.assign(created, self.key).selectExpr("*", "0 AS lock_version")
+            named = created.join(uris, list(self.key))
+            return named.select(*self.key, "target", "parent_uri", *DOCUMENT_COLUMNS)
+
+        return self.run.keep("new_records", build)
 
-        uris = self.run.keep("assigned_uris", build)
-        return self.new_records().join(uris, list(self.key)).selectExpr("*", "0 AS lock_version")
+    def _audit(self, entries: DataFrame, mode: str) -> DataFrame:
+        """``uri`` is the row's target or its new record, and ``lock_version`` what was written."""
+        logged = ("uri", "parent_uri", "lock_version", "status", "reason")
+        return self.run.stamped(entries.selectExpr(*self.key, f"'{mode}' AS mode", *logged))
 
     def update_audit(self) -> DataFrame:
-        entries = self.updates.selectExpr(*self.key, "'update' AS mode", "uri", "status", "reason")
-        return self.run.stamped(entries)
+        return self._audit(self.updates.selectExpr("*", "string(NULL) AS parent_uri"), "update")
 
     def create_audit(self) -> DataFrame:
-        entries = self.creates.selectExpr(
-            *self.key, "'create' AS mode", "parent_uri AS uri", "status", "reason"
-        )
-        return self.run.stamped(entries)
+        written = self.new_records.select(*self.key, "uri", "lock_version")
+        return self._audit(self.creates.join(written, list(self.key), "left"), "create")
 
     def refused_rows(self, audit: DataFrame) -> DataFrame:
         """The rows that were not applied, with the reason and all cells, ready to be sent again."""
         return audit.where(f"NOT {outcomes.IS_APPLIED}").join(self.rows, list(self.key))
 
     def publish_all(self) -> DataFrame:
-        """Publish the snapshot with updated and new records, each marked with its ``origin``.
+        """Publish the updated and the new records, each marked with its ``origin``.
 
-        ``source_key`` is the URI, or for a new record the sheet row that made it. Records that so
-        far exist only in the change feed keep their URIs free.
+        ``source_key`` is the URI, or for a new record the sheet row that made it.
         """
 
         def build() -> DataFrame:
-            def marked(records: DataFrame, origin: str, source: str = "uri") -> DataFrame:
+            def marked(records: DataFrame, origin: str, source: str) -> DataFrame:
                 marks = (f"{source} AS source_key", f"'{origin}' AS origin")
                 return records.selectExpr(*DOCUMENT_COLUMNS, *marks)
 
-            new = self.new_records_with_uris(self.catalogue.table("record_change"))
             row = f"concat_ws(':', 'row', {', '.join(f'string({name})' for name in self.key)})"
-            documents = upsert(
-                marked(self.snapshots.base(), "kept"), marked(self.updated_records(), "updated")
-            ).unionByName(marked(new, "created", row))
-            require_unique_uris(documents)
-            return documents
+            changes = marked(self.updated_records(), "updated", "uri").unionByName(
+                marked(self.new_records, "created", row)
+            )
+            in_use = matching(self.snapshots.base().select("uri"), self.new_records.select("uri"))
+            require_unique_uris(changes.select("uri").union(in_use))
+            return changes
 
         return self.snapshots.publish(build)

@@ -1,5 +1,7 @@
 """Bulk update: apply the update sheets, resume that, retry its conflicts, or undo it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,27 +9,27 @@ from fondsmith.config import DEFAULT_WORDING, AccessWording
 from fondsmith.functions.json_values import canonical_json
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
-from fondsmith.operators.outcomes import judge_conflicts, next_versions
+from fondsmith.operators.narrowing import matching
+from fondsmith.operators.outcomes import ROW_KEY, judge_conflicts, next_versions
 from fondsmith.operators.overlay import check_edits
 from fondsmith.operators.parsing import with_json
 from fondsmith.operators.skew import spread
 from fondsmith.operators.versions import newest_documents
 from fondsmith.plans.editing.backups import RECORD_BACKUP, back_up
-from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS, SheetRun
+from fondsmith.plans.editing.sheet_run import SheetRun
+from fondsmith.plans.editing.undo import roll_back
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.sources.snapshots import Snapshots
 
-_RETRY_ENTRY = ("row_id", "uri", "change_id", "status")
-
 
 def _start(run: Run, data_dir: str, wording: AccessWording) -> SheetRun:
     catalogue = Catalogue(run.spark, data_dir)
     return SheetRun(run, catalogue, catalogue.table("template_row"), wording=wording)
 
 
-def finish_update(job: SheetRun) -> DataFrame:
-    """Write the change set, audit log and quarantine, then publish and return the snapshot.
+def finish_update(job: SheetRun) -> None:
+    """Write the change set, audit log and quarantine, then publish the snapshot.
 
     The snapshot comes last, so a visible change can always be traced and undone.
     """
@@ -35,7 +37,7 @@ def finish_update(job: SheetRun) -> DataFrame:
     stored = job.run.keep_all(
         changes=job.updated_records(), audit=audit, quarantine=job.refused_rows(audit)
     )
-    return job.snapshots.publish_with(stored["changes"])
+    job.snapshots.publish(stored["changes"])
 
 
 def bulk_update(
@@ -70,7 +72,8 @@ def stored_state(run: Run, snapshot: DataFrame) -> DataFrame:
             F.count_if("is_backup").alias("backups"),
         )
     )
-    return snapshot.select("uri", "lock_version", "record_json").join(counts, "uri")
+    fetched = matching(snapshot, copies.select("uri"))
+    return fetched.select("uri", "lock_version", "record_json").join(counts, "uri")
 
 
 def bulk_update_resume(
@@ -88,40 +91,9 @@ def bulk_update_resume(
     """
     run = Run.open(spark, output_dir, run_id)
     run.keep("changes", _start(run, data_dir, wording).updated_records())
-    finish_update(_start(run, data_dir, wording))
-    return stored_state(run, finish_update(_start(run, data_dir, wording)))
-
-
-def roll_back(run: Run, catalogue: Catalogue) -> DataFrame:
-    """Undo the updates of a published run from its backups, and return the restored records.
-
-    Versions never go back, so a restored record gets the next one. A record that a later run has
-    edited or removed is left alone and logged as 'changed_since'.
-    """
-    snapshots = Snapshots(Run(run.spark, run.output_dir, f"{run.run_id}.rollback"), catalogue)
-    if not snapshots.output.labelled(run.run_id):
-        raise ValueError(f"Run {run.run_id} has published no snapshot in {run.output_dir}")
-    backups = run.output(RECORD_BACKUP).read().select(*DOCUMENT_COLUMNS)
-
-    def build_log() -> DataFrame:
-        applied = run.output("audit").read().where("status = 'updated'").drop("status", "reason")
-        current = snapshots.base().join(applied, "uri", "left_semi")
-        titled = with_json(current, "record_json", "document", "struct<title: string>")
-        now = titled.selectExpr("uri", "lock_version AS version", "document.title AS undone_title")
-        return (
-            applied.join(backups.select("uri", "lock_version"), "uri")
-            .join(now, "uri", "left")
-            .selectExpr(
-                *applied.columns,
-                "if(version = lock_version + 1, 'restored', 'changed_since') AS status",
-                "undone_title",
-            )
-        )
-
-    undone = run.keep("rollback_log", build_log).where("status = 'restored'")
-    originals = backups.join(undone, "uri", "left_semi")
-    restored = originals.withColumn("lock_version", F.col("lock_version") + 2)
-    return undone.join(snapshots.publish_with(restored), "uri")
+    for _ in range(2):
+        finish_update(_start(run, data_dir, wording))
+    return stored_state(run, Snapshots(run, Catalogue(spark, data_dir)).published())
 
 
 def bulk_update_rollback(
@@ -145,17 +117,30 @@ def bulk_update_rollback(
     )
 
 
-def _retry(run: Run, catalogue: Catalogue, rows: DataFrame, wording: AccessWording) -> DataFrame:
-    """Back up the newest version of each row's record in the feed, and apply the row to that."""
-    newest = newest_documents(catalogue.table("record_change"), rows)
-    backups = back_up(run, fetch_records(rows, newest), catalogue.table("digital_object"))
-    edits = spread(as_edits(rows, "row_id", "uri", "resource_uri"), "uri")
-    judged = check_edits(edits.join(with_subjects(*backups), "uri")).selectExpr(
-        "*",
-        """CASE WHEN change_kind = 'delete' THEN 'deleted'
-                WHEN failed_step IS NOT NULL THEN 'failed' ELSE 'updated' END AS status""",
-    )
-    return next_versions(judged, wording, *_RETRY_ENTRY, "resource_uri")
+def retry_on_latest(
+    run: Run,
+    catalogue: Catalogue,
+    rows: DataFrame,
+    wording: AccessWording,
+    key: Sequence[str] = ROW_KEY,
+) -> DataFrame:
+    """Back up the newest version of each row's record in the feed, apply the row to that, log it."""
+    entry = (*key, "uri", "change_id", "status")
+
+    def build() -> DataFrame:
+        newest = newest_documents(catalogue.table("record_change"), rows)
+        backups = back_up(run, fetch_records(rows, newest), catalogue.table("digital_object"))
+        edits = spread(as_edits(rows, *key, "uri", "resource_uri"), "uri")
+        judged = check_edits(edits.join(with_subjects(*backups), "uri")).selectExpr(
+            "*",
+            """CASE WHEN change_kind = 'delete' THEN 'deleted'
+                    WHEN failed_step IS NOT NULL THEN 'failed' ELSE 'updated' END AS status""",
+        )
+        return next_versions(judged, wording, *entry, "resource_uri")
+
+    retries = run.keep("retry_outcomes", build)
+    run.keep("audit", run.stamped(retries.select(*entry, "lock_version")))
+    return retries
 
 
 def update_retry_on_latest(
@@ -177,11 +162,8 @@ def update_retry_on_latest(
     rows = update_rows(catalogue.table("template_row"))
     judged = judge_conflicts(rows, snapshots.base(), catalogue.table("record_change"))
     lost = run.keep("conflicts", rows.join(judged.select("row_id", "resource_uri"), "row_id"))
-    retries = run.keep("retry_outcomes", lambda: _retry(run, catalogue, lost, wording))
-    stored = run.keep_all(
-        changes=retries.where("status = 'updated'").drop("status"),
-        audit=run.stamped(retries.select(*_RETRY_ENTRY)),
-    )
+    retries = retry_on_latest(run, catalogue, lost, wording)
+    changes = run.keep("changes", retries.where("status = 'updated'").drop("status"))
     if publish_snapshot:
-        snapshots.publish_with(stored["changes"])
+        snapshots.publish(changes)
     return retries.drop("resource_uri")

@@ -4,12 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.operators.parsing import with_json
-from fondsmith.operators.versions import (
-    greatest_per_key,
-    newest_changes,
-    upsert,
-    with_adjacent_versions,
-)
+from fondsmith.operators.staging import staged
+from fondsmith.operators.versions import greatest_per_key, newest_changes, with_adjacent_versions
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run, named_output
 from fondsmith.sources.snapshots import Snapshots
@@ -43,23 +39,24 @@ def change_feed_merge(
     """Publish the snapshot brought up to date with the feed. Merging it again changes nothing."""
     catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
     snapshots = Snapshots(run, catalogue)
-    documents = snapshots.base().withColumn("origin", F.lit("kept"))
-    changes = run.keep("changes", _effective_changes(catalogue.table("record_change"), documents))
-    saved = changes.where("origin != 'deleted'")
-    merged = snapshots.publish(lambda: upsert(documents, saved, replaced=changes))
+    changes = _effective_changes(catalogue.table("record_change"), snapshots.base())
+    snapshots.publish(changes.selectExpr("*", "origin = 'deleted' AS removed"))
+    merged = snapshots.published(origin=F.lit("kept"))
     return merged.select("uri", "origin", "lock_version", "record_json")
 
 
 def record_version_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each version of each record with its period of validity and the members it changed."""
-    changes = Catalogue(spark, data_dir).table("record_change")
-    versions = greatest_per_key(changes, ["uri", "lock_version"], "change_id")
-    chained = with_adjacent_versions(versions, before="record_json", after="changed_at")
-    if_comparable = F.expr("if(previous IS NULL, NULL, record_json)")
-    parsed = with_json(with_json(chained, "previous", "old"), if_comparable, "new")
-    history = parsed.selectExpr(
+    """Write each version of each record with its period of validity and the members it changed.
+
+    Each document is reduced to a digest per member where it is read, so none is shuffled.
+    """
+    changes = with_json(Catalogue(spark, data_dir).for_parsing("record_change"), "record_json", "new")
+    digests = F.transform_values("new", lambda _, value: F.unhex(F.md5(F.to_json(value))))
+    digested = changes.withColumn("new", digests).drop("record_json", "received_at")
+    versions = staged(greatest_per_key(digested, ["uri", "lock_version"], "change_id"))
+    history = with_adjacent_versions(versions, before="new", after="changed_at").selectExpr(
         "uri",
         "lock_version",
         "change_id",
@@ -68,7 +65,7 @@ def record_version_history(
         "changed_at AS valid_from",
         "following AS valid_to",
         """array_join(sort_array(map_values(map_zip_with(
-            old, new, (name, before, after) -> if(to_json(before) <=> to_json(after), NULL, name)
+            previous, new, (name, before, after) -> if(before <=> after, NULL, name)
         ))), ',') AS changed_members""",
     )
     return named_output(spark, output_dir, "version_history").store(history)

@@ -12,8 +12,8 @@ from fondsmith.functions.text import ascii_lower, null_text
 from fondsmith.functions.uris import record_uri, repository_uri, resource_uri
 from fondsmith.operators.cells import OWNER, date_cells, extent_cells, note_cells
 from fondsmith.operators.document_cells import with_document_cells
+from fondsmith.operators.narrowing import staged_with_narrowing
 from fondsmith.operators.numbering import in_settled_order, number_settled, numbered
-from fondsmith.operators.screening import staged_with_screen
 from fondsmith.operators.terms import with_terms
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, named_output
@@ -95,7 +95,7 @@ def report_rows(catalogue: Catalogue, scope: ReportScope, *, faithful: bool = Fa
     """
     selected = select_records(catalogue, scope).withColumn(OWNER, F.col("id"))
     own_columns = ("id", "repo_id", "root_record_id", "title", *REPORT_ORDER)
-    records, narrow = staged_with_screen(selected.select(*own_columns), F.col(OWNER))
+    records, narrow = staged_with_narrowing(selected.select(*own_columns), F.col(OWNER))
     if not faithful:
         records = records.withColumn("title", F.replace("title", F.lit('"'), F.lit("'")))
     of_children = (
@@ -155,7 +155,7 @@ def report_from_documents(
     Given the output folder of earlier runs, this reports on their latest snapshot. The next sheets
     can so be handed out at once, without waiting for the tables to be reloaded.
     """
-    documents = latest_documents(Catalogue(spark, data_dir), output_dir)
+    documents = latest_documents(Catalogue(spark, data_dir), output_dir, for_parsing=True)
     return (
         with_document_cells(documents)
         .where(F.col("document.level").contains(level))
@@ -197,7 +197,7 @@ def catalogue_flat_table(
     narrow = label = None
     if repository is not None:
         its_records = records.where(F.col("repo_id") == repository)
-        records, narrow = staged_with_screen(its_records, F.col(OWNER))
+        records, narrow = staged_with_narrowing(its_records, F.col(OWNER))
         label = f"repository_{repository}_{uuid.uuid4().hex[:12]}"
     levelled = with_terms(records, catalogue.terms(), level_term="level_id")
     rows = flatten(catalogue, levelled, narrow, by_text=False).select(*FLAT_COLUMNS, "repo_id")

@@ -1,6 +1,7 @@
 """The catalogue's tables, read with fixed schemas."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,10 @@ from pyspark.sql import functions as F
 from fondsmith.sources.filesystem import is_small_file
 from fondsmith.template import TEMPLATE_COLUMNS
 
+_SHEET_ROW = "row_id bigint, file_path string, submitted_at timestamp_ltz, " + ", ".join(
+    f"{name} string" for name in TEMPLATE_COLUMNS
+)
+
 # The first column of each table identifies its rows.
 SCHEMAS = {
     "enumeration_value": "id bigint, list_name string, term string",
@@ -27,16 +32,15 @@ SCHEMAS = {
     "record_note": "id bigint, archival_object_id bigint, notes string",
     "record_document": "uri string, resource_uri string, lock_version int, record_json string",
     "digital_object": "uri string, record_json string",
-    "template_row": (
-        "row_id bigint, file_path string, submitted_at timestamp_ltz, "
-        + ", ".join(f"{name} string" for name in TEMPLATE_COLUMNS)
-    ),
+    "template_row": _SHEET_ROW,
+    "returned_row": _SHEET_ROW,
     "template_file": "file_path string, uploaded_at timestamp_ltz, file_bytes binary",
     "record_change": (
         "change_id bigint, uri string, lock_version int, change_kind string, editor string, "
         "changed_at timestamp_ltz, received_at timestamp_ltz, record_json string"
     ),
     "backup_file": "file_path string, written_at timestamp_ltz, file_text string",
+    "later_edit": "edit_id bigint, row_id bigint, edit_kind string, title string, child_uri string",
 }
 
 _BROADCAST_TERMS_BYTES = 1 << 20
@@ -45,17 +49,26 @@ _SMALLEST_SPLIT_BYTES = 4 << 20
 
 @dataclass(frozen=True)
 class Catalogue:
-    """A folder that holds each table as the Parquet file or folder ``NAME.parquet``."""
+    """A folder that holds each table as the Parquet file or folder ``NAME.parquet``.
+
+    Frames that are ``given`` stand in for the tables of their names.
+    """
 
     spark: SparkSession
     folder: str
+    given: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        if name in self.given:
+            return self.given[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
+    def _is_small(self, name: str, limit: int) -> bool:
+        return name not in self.given and is_small_file(self.spark, self.path(name), limit)
+
     def for_parsing(self, name: str) -> DataFrame:
         """A table whose every row is about to have its text parsed.
 
@@ -64,13 +77,13 @@ class Catalogue:
         """
         table = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        if is_small_file(self.spark, self.path(name), cores * _SMALLEST_SPLIT_BYTES):
+        if self._is_small(name, cores * _SMALLEST_SPLIT_BYTES):
             return table.repartition(cores, table.columns[0])
         return table
 
     def terms(self) -> DataFrame:
         """The controlled terms: broadcast if their file is small, else joined like any table."""
         terms = self.table("enumeration_value")
-        if is_small_file(self.spark, self.path("enumeration_value"), _BROADCAST_TERMS_BYTES):
+        if self._is_small("enumeration_value", _BROADCAST_TERMS_BYTES):
             return F.broadcast(terms)
         return terms

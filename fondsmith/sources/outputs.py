@@ -7,6 +7,7 @@ an interrupted write left behind is simply passed over.
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 
 from fondsmith.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 _VERSION_NAME = re.compile(r"v([0-9]{8})(?:-(.+))?")
 _RUN_ID = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
@@ -58,6 +61,10 @@ class Output:
         attempts = (version for version in self.attempts() if version.label == label)
         return next(filter(self.is_complete, attempts), None)
 
+    def next_version(self, label: str | None = None) -> Version:
+        number = max((version.number for version in self.attempts()), default=0) + 1
+        return Version(number, label, f"{self.folder}/v{number:08d}{f'-{label}' if label else ''}")
+
     def publish(
         self,
         frame: DataFrame,
@@ -70,11 +77,10 @@ class Output:
         """Write the next version. A label is published only once, which makes retries harmless."""
         if label and (published := self.labelled(label)):
             return published
-        number = max((version.number for version in self.attempts()), default=0) + 1
-        path = f"{self.folder}/v{number:08d}" + (f"-{label}" if label else "")
+        version = self.next_version(label)
         writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.save(path, file_format, "errorifexists", partition_by, **options)
-        return Version(number, label, path)
+        writer.save(version.path, file_format, "errorifexists", partition_by, **options)
+        return version
 
     def store(self, frame: DataFrame, label: str | None = None) -> DataFrame:
         """Publish a frame as Parquet and return the stored rows."""
@@ -105,9 +111,15 @@ class Run:
         cls, spark: SparkSession, output_dir: str | None = None, run_id: str | None = None
     ) -> Run:
         """Start or resume a run; by default a new one in the session's shared folder."""
-        return cls(
+        run = cls(
             spark, output_dir or filesystem.fresh_folder(spark), run_id or uuid.uuid4().hex[:12]
         )
+        logger.info("Run %s keeps its outputs in %s", run.run_id, run.output_dir)
+        return run
+
+    def sequel(self, name: str) -> Run:
+        """A later step that publishes on its own, such as this run's retry or rollback."""
+        return Run(self.spark, self.output_dir, f"{self.run_id}.{name}")
 
     def path(self, name: str) -> str:
         return f"{self.output_dir}/runs/{self.run_id}/{name}"

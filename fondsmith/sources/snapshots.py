@@ -1,17 +1,28 @@
-"""The line of complete catalogue snapshots that successive runs publish in one output folder."""
+"""The line of catalogue snapshots that successive runs publish in one output folder.
 
+A run publishes only its change set, so its cost follows its changes. A snapshot is a base with all
+later change sets laid over it. The first base is the catalogue's own documents; compaction writes
+a newer one, bucketed by URI, which joins of any size read without shuffling it.
+"""
+
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from fondsmith.operators.versions import upsert
+from fondsmith.operators.versions import greatest_per_key, upsert
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Output, Run, Version
 
 _TABLE = "record_document"
+DOCUMENT_COLUMNS = ("uri", "resource_uri", "lock_version", "record_json")
+
+# A change set may have further columns, and need not have ``removed``.
+_CHANGE_SCHEMA = f"{SCHEMAS[_TABLE]}, removed boolean"
 
 # The number that stands for the catalogue's own documents; published snapshots count from 1.
 _CATALOGUE = 0
@@ -21,36 +32,94 @@ class StaleRunError(RuntimeError):
     """Another run published a snapshot after this one had read its input."""
 
 
-def snapshot_output(spark: SparkSession, output_dir: str) -> Output:
-    return Output(spark, f"{output_dir}/snapshots")
+def _table_name(base: Version) -> str:
+    return f"snapshot_{hashlib.sha256(base.path.encode()).hexdigest()[:24]}"
+
+
+def _overlaid(documents: DataFrame, changes: DataFrame) -> DataFrame:
+    saved = changes.where("NOT removed <=> true") if "removed" in changes.columns else changes
+    return upsert(documents, saved, replaced=changes)
 
 
-def _documents(catalogue: Catalogue, version: Version | None, for_parsing: bool) -> DataFrame:
-    if version:
-        return catalogue.spark.read.schema(SCHEMAS[_TABLE]).parquet(version.path)
-    return catalogue.for_parsing(_TABLE) if for_parsing else catalogue.table(_TABLE)
+@dataclass(frozen=True)
+class SnapshotLine:
+    """The snapshots of one catalogue in an output folder."""
+
+    catalogue: Catalogue
+    output_dir: str
 
+    @property
+    def change_sets(self) -> Output:
+        return Output(self.catalogue.spark, f"{self.output_dir}/snapshots")
 
-def latest_documents(catalogue: Catalogue, output_dir: str | None) -> DataFrame:
+    @property
+    def bases(self) -> Output:
+        """Each is labelled with the number of its snapshot and of its buckets."""
+        return Output(self.catalogue.spark, f"{self.output_dir}/snapshot_bases")
+
+    def latest_number(self) -> int:
+        latest = self.change_sets.latest()
+        return latest.number if latest else _CATALOGUE
+
+    def _base_of(self, number: int, for_parsing: bool) -> tuple[int, DataFrame]:
+        """The newest base up to a snapshot, and that base's own number."""
+        spark = self.catalogue.spark
+        for base in self.bases.versions():
+            its_number, buckets = map(int, base.label.split("_"))
+            if its_number <= number:
+                location = base.path.replace("\\", "\\\\").replace("'", "\\'")
+                spark.sql(
+                    f"""CREATE TABLE IF NOT EXISTS {_table_name(base)} ({SCHEMAS[_TABLE]})
+                    USING parquet CLUSTERED BY (uri) INTO {buckets} BUCKETS LOCATION '{location}'"""
+                )
+                return its_number, spark.table(_table_name(base))
+        read = self.catalogue.for_parsing if for_parsing else self.catalogue.table
+        return _CATALOGUE, read(_TABLE)
+
+    def documents(self, number: int, *, for_parsing: bool = False) -> DataFrame:
+        since, base = self._base_of(number, for_parsing)
+        reader = self.catalogue.spark.read.schema(_CHANGE_SCHEMA)
+        layers = [
+            reader.parquet(version.path).withColumn("number", F.lit(version.number))
+            for version in self.change_sets.versions()
+            if since < version.number <= number
+        ]
+        if not layers:
+            return base
+        changes = reduce(DataFrame.union, layers)
+        newest = greatest_per_key(changes, ["uri"], "number") if layers[1:] else changes
+        return _overlaid(base, newest)
+
+    def compact(self, buckets: int) -> None:
+        """Write the latest snapshot as a base. No snapshot's content changes."""
+        number = self.latest_number()
+        if not self.bases.labelled(label := f"{number}_{buckets}"):
+            base = self.bases.next_version(label)
+            writer = self.documents(number).repartition(buckets, "uri").write
+            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            writer.bucketBy(buckets, "uri").saveAsTable(_table_name(base), "parquet", path=base.path)
+
+
+def latest_documents(
+    catalogue: Catalogue, output_dir: str | None, *, for_parsing: bool = False
+) -> DataFrame:
     """The latest snapshot in an output folder, or else the catalogue's own documents."""
-    version = snapshot_output(catalogue.spark, output_dir).latest() if output_dir else None
-    return _documents(catalogue, version, for_parsing=True)
+    if not output_dir:
+        return catalogue.for_parsing(_TABLE) if for_parsing else catalogue.table(_TABLE)
+    line = SnapshotLine(catalogue, output_dir)
+    return line.documents(line.latest_number(), for_parsing=for_parsing)
 
 
 @dataclass(frozen=True)
 class Snapshots:
-    """A run's view of the snapshots. The first run starts from the catalogue's own documents."""
+    """A run's view of the snapshots."""
 
     run: Run
     catalogue: Catalogue
 
     @property
-    def output(self) -> Output:
-        return snapshot_output(self.run.spark, self.run.output_dir)
-
-    def _latest_number(self) -> int:
-        latest = self.output.latest()
-        return latest.number if latest else _CATALOGUE
+    def line(self) -> SnapshotLine:
+        return SnapshotLine(self.catalogue, self.run.output_dir)
 
     @cached_property
     def _base_number(self) -> int:
@@ -58,29 +127,33 @@ class Snapshots:
         pins = self.run.path("base_snapshot")
         if pinned := filesystem.child_names(self.run.spark, pins):
             return int(pinned[0])
-        number = self._latest_number()
+        number = self.line.latest_number()
         filesystem.touch(self.run.spark, f"{pins}/{number}")
         return number
 
     def base(self, *, for_parsing: bool = False) -> DataFrame:
         """The documents that the run works on; a restart gets the same ones."""
-        number = self._base_number
-        pinned = (version for version in self.output.versions() if version.number == number)
-        return _documents(
-            self.catalogue, None if number == _CATALOGUE else next(pinned), for_parsing
-        )
-
-    def publish(self, build: Callable[[], DataFrame]) -> DataFrame:
-        """Build and publish the run's successor of :meth:`base`, once, and return it as stored."""
-        if published := self.output.labelled(self.run.run_id):
-            return self.run.spark.read.parquet(published.path)
-        documents = build()
-        if self._latest_number() != self._base_number:
+        return self.line.documents(self._base_number, for_parsing=for_parsing)
+
+    def changes(self) -> DataFrame | None:
+        """The change set that the run has published, if it has."""
+        published = self.line.change_sets.labelled(self.run.run_id)
+        return self.run.spark.read.parquet(published.path) if published else None
+
+    def publish(self, changes: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Publish the run's change set, with one row per URI, once; return it as stored."""
+        if (published := self.changes()) is not None:
+            return published
+        changes = changes if isinstance(changes, DataFrame) else changes()
+        if self.line.latest_number() != self._base_number:
             raise StaleRunError(
                 f"Run {self.run.run_id} would undo a newer snapshot; repeat it under a new run id"
             )
-        return self.output.store(documents, self.run.run_id)
+        return self.line.change_sets.store(changes, self.run.run_id)
+
+    def published(self, **of_unchanged: Column) -> DataFrame:
+        """The whole snapshot that the run has published.
 
-    def publish_with(self, changed: DataFrame) -> DataFrame:
-        """Publish :meth:`base` with some of its documents replaced."""
-        return self.publish(lambda: upsert(self.base(), changed))
+        Further columns of its change set are shown if given a value for the unchanged documents.
+        """
+        return _overlaid(self.base().withColumns(of_unchanged), self.changes())

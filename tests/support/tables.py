@@ -9,9 +9,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from fondsmith.sources.catalogue import SCHEMAS
+from fondsmith.sources.catalogue import SCHEMAS, Catalogue
+from fondsmith.sources.snapshots import latest_documents
 from fondsmith.statements import statement
 
 _ARROW_TYPES = {
@@ -44,6 +45,10 @@ class Tables:
     def by_uri(self, name: str) -> dict[str, dict]:
         return {row["uri"]: row for row in self.rows(name)}
 
+    def snapshot(self, spark: SparkSession, output_dir: str) -> DataFrame:
+        """The documents as the runs in an output folder have left them."""
+        return latest_documents(Catalogue(spark, self.folder), output_dir)
+
     def sql(self, name: str) -> pa.Table:
         """The result of one of the library's SQL statements."""
         with duckdb.connect() as database:

@@ -19,8 +19,8 @@ def stored(spark, out, name):
     return Run(spark, out, "r1").output(name).read()
 
 
-def snapshot(spark, out):
-    return Output(spark, f"{out}/snapshots").read().select("uri", "lock_version", "record_json")
+def snapshot(spark, tables, out):
+    return tables.snapshot(spark, out).select("uri", "lock_version", "record_json")
 
 
 def applied_updates(editor):
@@ -58,7 +58,7 @@ def test_bulk_update(spark, tables, out):
     changes = applied_updates(editor)
     assert_rows(stored(spark, out, "changes").select("uri"), zip(changes))
     expected = documents_after(editor, changes)
-    assert_rows(snapshot(spark, out), ((uri, *state) for uri, state in expected.items()))
+    assert_rows(snapshot(spark, tables, out), ((uri, *state) for uri, state in expected.items()))
 
 
 def test_bulk_update_resume(spark, tables):
@@ -90,7 +90,7 @@ def test_bulk_update_rollback(spark, tables, out):
         assert_rows(result, expected)
     assert len(list(Output(spark, f"{out}/snapshots").versions())) == 2
     assert_rows(
-        snapshot(spark, out).drop("lock_version"),
+        snapshot(spark, tables, out).drop("lock_version"),
         ((uri, row["record_json"]) for uri, row in editor.stored.items()),
     )
 
@@ -200,7 +200,7 @@ def test_standard_access_rollout_and_that_a_second_finds_nothing(spark, tables,
 
     assert_rows(campaigns.standard_access_rollout(spark, tables.folder, output_dir=out), expected)
     after = documents_after(editor, changes)
-    assert_rows(snapshot(spark, out), ((uri, *state) for uri, state in after.items()))
+    assert_rows(snapshot(spark, tables, out), ((uri, *state) for uri, state in after.items()))
     again = campaigns.standard_access_rollout(spark, tables.folder, output_dir=out)
     assert again.where("status = 'updated'").isEmpty()
 

@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fondsmith.functions.json_values import MEMBERS
-from fondsmith.operators import screening
+from fondsmith.operators import narrowing
 from fondsmith.operators.components import connected_components
 from fondsmith.operators.numbering import numbered
 from fondsmith.operators.parsing import with_json
@@ -21,6 +21,7 @@ UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 # Made-up damage that one or another of Spark's JSON parsers lets through.
 ALMOST_OBJECTS = [
+    *('{"a":1},null],"end_reached":true} junk', '{"a":1},null],"seal":0} junk', '{1e999:1}'),
     *('{"a":1} x', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1}}', '{"a":1}]', '{"a":1},"b":2'),
     *('{"a":1},null]}', '{"a":1}],"b":[{}', "{'a':1}", '{"b":NaN}', '{"a":01}', '{"b":"\t"}'),
     *(
@@ -65,18 +66,14 @@ def test_lookup_spreads_a_key_that_holds_every_row(spark):
     assert max(loads) < 4000
 
 
-@pytest.mark.parametrize(("words", "most_candidates"), [(1 << 22, 1010), (128, 2000), (1, 20_000)])
-def test_screening_is_exact_however_full_its_filter(spark, monkeypatch, words, most_candidates):
-    monkeypatch.setattr(screening, "FILTER_WORDS", words)
-    monkeypatch.setattr(screening, "LARGE_TABLE_BYTES", 0)
-    monkeypatch.setattr(screening, "SCREENED_KEY_BYTES", range(1 << 40))
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_narrowing_is_exact_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", broadcast_bytes)
     table = spark.range(20_000).selectExpr("string(id) AS uri", "id")
     keys = spark.range(-5, 1000).selectExpr("nullif(string(id), '-1') AS uri")
 
-    passed = {number for _, number in tuples(screening.candidates(table, keys))}
-    assert passed >= set(range(1000))
-    assert len(passed) <= most_candidates
-    assert_rows(screening.without_keys(table, keys).select("id"), zip(range(1000, 20_000)))
+    assert_rows(narrowing.matching(table, keys).select("id"), zip(range(1000)))
+    assert_rows(narrowing.without_keys(table, keys).select("id"), zip(range(1000, 20_000)))
 
 
 @pytest.mark.parametrize("length", [4, 5, 6, 16, 17, 18, 1100])

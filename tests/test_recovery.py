@@ -8,14 +8,10 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from fondsmith.plans.editing.campaigns import bulk_update_in_order
-from fondsmith.plans.editing.create import store_in_instalments
+from fondsmith.plans.editing.create import bulk_create, store_in_instalments
 from fondsmith.plans.editing.sheet_run import DuplicateUriError, SheetRun, require_unique_uris
-from fondsmith.plans.editing.update import (
-    bulk_update,
-    roll_back,
-    stored_state,
-    update_retry_on_latest,
-)
+from fondsmith.plans.editing.undo import roll_back
+from fondsmith.plans.editing.update import bulk_update, stored_state, update_retry_on_latest
 from fondsmith.plans.records.feed import change_feed_merge
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Output, Run
@@ -28,8 +24,8 @@ class Crash(Exception):
     pass
 
 
-def latest(spark, out):
-    rows = Output(spark, f"{out}/snapshots").read().collect()
+def latest(spark, tables, out):
+    rows = tables.snapshot(spark, out).collect()
     return {row.uri: (row.lock_version, json.loads(row.record_json)) for row in rows}
 
 
@@ -72,9 +68,9 @@ def test_an_update_that_crashes_in_every_write_is_applied_once(
             crashes += 1
 
     assert crashes >= 4
-    version, record = latest(spark, out)[uri(1)]
+    version, record = latest(spark, tables, out)[uri(1)]
     assert (version, len(record["dates"])) == (1, 3)
-    state = stored_state(Run(spark, out, "r1"), Output(spark, f"{out}/snapshots").read())
+    state = stored_state(Run(spark, out, "r1"), tables.snapshot(spark, out))
     assert_rows(state.select("audit_rows", "times_applied", "backups"), [(1, 1, 1)])
 
     files = sorted(Path(out).rglob("*"))
@@ -89,14 +85,16 @@ def test_runs_build_on_each_other_and_a_rollback_spares_later_edits(spark, catal
             template_row=[sheet_row(n, n, title=run_id) for n in targets],
         )
         bulk_update(spark, tables.folder, output_dir=out, run_id=run_id)
-        return Catalogue(spark, tables.folder)
+        return tables
 
     retitle("first", 1, 2)
-    catalogue = retitle("second", 2)
+    tables = retitle("second", 2)
+    catalogue = Catalogue(spark, tables.folder)
     roll_back(Run(spark, out, "first"), catalogue)
 
     titles = {
-        key: (version, record["title"]) for key, (version, record) in latest(spark, out).items()
+        key: (version, record["title"])
+        for key, (version, record) in latest(spark, tables, out).items()
     }
     assert titles == {uri(1): (2, "original"), uri(2): (2, "second")}
     log = Run(spark, out, "first").output("rollback_log").read()
@@ -105,21 +103,37 @@ def test_runs_build_on_each_other_and_a_rollback_spares_later_edits(spark, catal
         roll_back(Run(spark, out, "unknown"), catalogue)
 
 
-def test_retries_and_backlogs_can_be_published(spark, catalogue_of, out):
-    theirs = json.dumps({"title": "theirs", "dates": []})
-    folder = catalogue_of(
-        record_document=[document(1), document(2)],
-        record_change=[change(4, 1, record_json=theirs)],
+def test_retries_and_backlogs_can_be_published_and_undone(spark, catalogue_of, out):
+    def states():
+        records = latest(spark, tables, out).values()
+        return sorted((version, record["title"], len(record["dates"])) for version, record in records)
+
+    documents = [document(1), document(2, title="original")]
+    tables = catalogue_of(
+        record_document=documents,
+        record_change=[change(4, 1, record_json=json.dumps({"title": "theirs", "dates": []}))],
         template_row=[sheet_row(1, 1, **A_DATE)],
-    ).folder
-    update_retry_on_latest(spark, folder, publish_snapshot=True, output_dir=out)
-    backlog = catalogue_of(template_row=[sheet_row(n, 2, title=f"take {n}") for n in (1, 2)])
-    bulk_update_in_order(spark, backlog.folder, publish_snapshot=True, output_dir=out)
-
-    states = [
-        (v, record["title"], len(record["dates"])) for v, record in latest(spark, out).values()
-    ]
-    assert sorted(states) == [(2, "take 2", 0), (5, "theirs", 1)]
+    )
+    rows = [sheet_row(n, 2, title=f"take {n}") for n in (1, 2)]
+    backlog = catalogue_of(record_document=documents, template_row=rows)
+    update_retry_on_latest(spark, tables.folder, publish_snapshot=True, output_dir=out, run_id="r1")
+    bulk_update_in_order(spark, backlog.folder, publish_snapshot=True, output_dir=out, run_id="r2")
+    assert states() == [(2, "take 2", 0), (5, "theirs", 1)]
+    for run_id in ("r1", "r2"):
+        roll_back(Run(spark, out, run_id), Catalogue(spark, tables.folder))
+    assert states() == [(3, "original", 0), (6, "theirs", 0)]
+
+
+def test_create_runs_share_no_uri_with_each_other_or_the_feed(spark, catalogue_of, out):
+    tables = catalogue_of(
+        record_document=[document(1)],
+        record_change=[change(1, 2)],
+        template_row=[sheet_row(1, 1, "create")],
+    )
+    for run_id, record_id in (("r1", 3), ("r2", 4)):
+        bulk_create(spark, tables.folder, output_dir=out, run_id=run_id)
+        audit = Run(spark, out, run_id).output("audit").read()
+        assert_rows(audit.select("uri", "parent_uri"), [(uri(record_id), uri(1))])
 
 
 def test_a_run_that_was_overtaken_does_not_publish(spark, catalogue_of, out):

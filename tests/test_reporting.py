@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from fondsmith.config import ReportScope
-from fondsmith.operators import screening
+from fondsmith.operators import narrowing
 from fondsmith.plans.reporting.export import template_export
 from fondsmith.plans.reporting.report import catalogue_flat_table, catalogue_report, report_rows
 from fondsmith.session import using
@@ -71,8 +71,7 @@ def test_a_faithful_report_of_another_scope_shows_the_flat_table(spark, tables):
 
 
 def test_a_selection_too_large_to_broadcast_gives_the_same_report(spark, tables, monkeypatch):
-    monkeypatch.setattr(screening, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(screening, "FILTER_WORDS", 2)
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", 0)
     assert_matches_sql(catalogue_report(spark, tables.folder), tables, "catalogue_report")
 
 
