@@ -10,6 +10,8 @@ times faster than PySpark builds the same tree call by call.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fondsmith.functions.text import as_column
+
 MEMBERS = "map<string, variant>"
 ELEMENTS = "array<variant>"
 
@@ -19,24 +21,49 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# VARIANT rounds numbers of over 38 digits, and holds those with an exponent as doubles. Where that
+# could change a value, the number is parsed as a tagged string and printed as it was written.
+_TAG = "number-c1f09a7e5b3d:"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_UNSAFE = r"-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})"
+_MAY_BE_UNSAFE = r"[0-9](?:[0-9.]{38}|[eE][+-]?[0-9])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_UNSAFE = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_UNSAFE})[0-9eE.+-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
+
+
+def with_exact_numbers(text: Column | str) -> Column:
+    """Prepare a JSON text for VARIANT, so that :func:`json_text` gives every number back."""
+    tagged = F.regexp_replace(text, _UP_TO_UNSAFE, f'$1"{_TAG}$2"')
+    return F.when(F.rlike(text, F.lit(_MAY_BE_UNSAFE)), tagged).otherwise(as_column(text))
+
+
+def json_text(value: str, options: str = "") -> str:
+    """SQL for a value as compact JSON. The members of a VARIANT come out sorted."""
+    printed = f"to_json({value}, {options})" if options else f"to_json({value})"
+    return f"""regexp_replace({printed}, '"{_TAG}([^"]*)"', '$1')"""
+
 
 def parse_enveloped(text: Column | str, schema: str) -> Column:
     """Parse a text inside an envelope, to be opened with :func:`open_envelope`.
 
     Spark's parsers stop after the first value and ignore the rest. The end of the envelope is
-    only reached when nothing but white space follows that value.
+    only reached when nothing but white space follows that value. It is sealed with a hash of the
+    text, so that no text can close the envelope itself.
     """
-    enveloped = F.concat(F.lit('{"items":['), text, F.lit(',null],"end_reached":true}'))
-    return F.from_json(
-        enveloped, f"items array<{schema}>, end_reached boolean, error string", _STRICT
+    seal = F.xxhash64(text)
+    content = with_exact_numbers(text) if "variant" in schema else text
+    enveloped = F.concat(
+        F.lit('{"items":['), content, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}")
     )
+    read = F.from_json(enveloped, f"items array<{schema}>, seal bigint, error string", _STRICT)
+    return F.struct(read.alias("read"), seal.alias("seal"))
 
 
 def open_envelope(envelope: Column) -> Column:
     """The parsed object, or null unless the whole text was exactly one object."""
-    items = envelope["items"]
-    whole = envelope["end_reached"] & envelope["error"].isNull() & (F.array_size(items) == 2)
-    return F.when(whole, F.get(items, 0))
+    read = envelope["read"]
+    is_sealed = (read["seal"] == envelope["seal"]) & read["error"].isNull()
+    return F.when(is_sealed & (F.array_size(read["items"]) == 2), F.get(read["items"], 0))
 
 
 def value_at(variant: str, path: str, data_type: str = "variant") -> str:
@@ -69,9 +96,9 @@ def with_members(members: str, **changes: str) -> str:
     return f"to_variant_object({merged})"
 
 
-def canonical_json(container: Column | str) -> Column:
+def canonical_json(container: str) -> Column:
     """A map or array of VARIANTs as compact JSON with sorted members.
 
     Equal JSON values give equal texts, so this is also how they are compared.
     """
-    return F.to_json(F.to_variant_object(container))
+    return F.expr(json_text(f"to_variant_object({container})"))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import ELEMENTS, value_at
+from fondsmith.functions.json_values import ELEMENTS, json_text, value_at
 from fondsmith.functions.uris import record_uri
 from fondsmith.operators.cells import OWNER, owned
 from fondsmith.operators.parsing import parse_notes, with_json
@@ -25,6 +25,7 @@ _DATE = """struct(
 _RECORD = """struct(
     component_id, coalesce(dates, array()) AS dates, coalesce(extents, array()) AS extents,
     'archival_object' AS jsonmodel_type, level, coalesce(notes, array()) AS notes, title, uri)"""
+_WITHOUT_NULLS = "map('ignoreNullFields', 'true')"
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,7 @@ def documents_from_tables(
         .selectExpr(
             "uri",
             "coalesce(skipped_notes, 0) AS skipped_notes",
-            f"to_json({_RECORD}, map('ignoreNullFields', 'true')) AS record_json",
+            f"{json_text(_RECORD, _WITHOUT_NULLS)} AS record_json",
         )
     )
     lines = named_output(spark, output_dir, "documents")
@@ -152,7 +153,7 @@ def _child_table(elements: DataFrame, name: str) -> DataFrame:
         for column, (path, data_type) in LIST_LAYOUTS[name].columns.items()
     )
     return elements.selectExpr("uri", f"posexplode({name}) AS (element_no, element)").selectExpr(
-        "uri", "element_no", *members, "to_json(element) AS element_json"
+        "uri", "element_no", *members, f"{json_text('element')} AS element_json"
     )
 
 

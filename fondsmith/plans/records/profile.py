@@ -1,71 +1,63 @@
 """The schema that the open record documents have in practice."""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fondsmith.functions.json_values import ELEMENTS, MEMBERS, json_text
+from fondsmith.operators.parsing import readable
+from fondsmith.operators.staging import computed_once
 from fondsmith.sources.catalogue import Catalogue
 
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-_COUNTS = "member_path string, json_type string, occurrences bigint, documents bigint"
+_JSON_TYPE = """CASE left(entry, 1)
+    WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
+    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
 
 
-def document_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which members occur at any depth, with which JSON types, how often and in how many documents.
+def _node(path: str, value: str) -> str:
+    """SQL for a value with its path and the first character of its JSON, which tells its type."""
+    return f"struct(left({json_text(value)}, 1) AS opens, {path} AS path, {value} AS value)"
 
-    Column expressions cannot recurse to an unknown depth, so the walk is done in Python. Each batch
-    of documents is reduced to its counts on the spot, and only those are shuffled.
-    """
 
-    # Defined in here so that they are sent by value and executors need not have the package.
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
+def _member_nodes(path: str, members: str) -> str:
+    node = _node(f"{path} || '/' || member.key", "member.value")
+    return f"transform(map_entries({members}), member -> {node})"
+
 
-    def values_in(text: str) -> list[tuple[str, type]]:
-        try:
-            document = json.loads(text, parse_int=float, parse_constant=refuse)
-        except (ValueError, RecursionError):
-            return []
-        found = [("", document)] if isinstance(document, dict) else []
-        for path, value in found:
-            if isinstance(value, dict):
-                found += [(f"{path}/{name}", member) for name, member in value.items()]
-            elif isinstance(value, list):
-                found += [(f"{path}/*", element) for element in value]
-        return [(path, type(value)) for path, value in found[1:]]
+def _entries() -> str:
+    """SQL for one text per value of a document: its JSON type, then its path.
 
-    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, documents = Counter(), Counter()
-            for values in map(values_in, batch["record_json"].to_pylist()):
-                occurrences.update(values)
-                documents.update(set(values))
-            counts = [
-                {
-                    "member_path": path.encode(errors="replace").decode(),
-                    "json_type": _JSON_TYPES[kind],
-                    "occurrences": count,
-                    "documents": documents[path, kind],
-                }
-                for (path, kind), count in occurrences.items()
-            ]
-            if counts:
-                yield pa.RecordBatch.from_pylist(counts)
+    The document is walked level by level. It has no more levels than opening brackets.
+    """
+    element = _node("node.path || '/*'", "element")
+    children = f"""CASE node.opens
+        WHEN '{{' THEN {_member_nodes("node.path", f"cast(node.value AS {MEMBERS})")}
+        WHEN '[' THEN transform(cast(node.value AS {ELEMENTS}), element -> {element})
+        ELSE array() END"""
+    return f"""aggregate(
+        sequence(1, regexp_count(record_json, '[{{\\\\[]')),
+        struct({_member_nodes("''", "members")} AS level, cast(array() AS array<string>) AS seen),
+        (walk, step) -> if(size(walk.level) = 0, walk, struct(
+            flatten(transform(walk.level, node -> {children})) AS level,
+            concat(walk.seen, transform(walk.level, node -> node.opens || node.path)) AS seen)),
+        walk -> transform(walk.seen, entry -> {_JSON_TYPE} || substr(entry, 2)))"""
 
-    texts = Catalogue(spark, data_dir).for_parsing("record_document").select("record_json")
+
+def document_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which members occur at any depth, with which JSON types, how often and in how many documents.
+
+    Each document is walked where it is read, and only counts are shuffled.
+    """
+    texts = Catalogue(spark, data_dir).for_parsing("record_document")
+    walked = computed_once(readable(texts, "record_json", "members"), "entries", F.expr(_entries()))
     return (
-        texts.mapInArrow(count_values, _COUNTS)
-        .groupBy("member_path", "json_type")
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
+        walked.selectExpr("stack(2, false, entries, true, array_distinct(entries)) AS (once, listed)")
+        .selectExpr("once", "explode(listed) AS entry")
+        .groupBy("entry")
+        .agg(F.expr("count_if(NOT once) AS occurrences"), F.expr("count_if(once) AS documents"))
+        .selectExpr(
+            "substr(entry, instr(entry, '/')) AS member_path",
+            "substring_index(entry, '/', 1) AS json_type",
+            "occurrences",
+            "documents",
+        )
     )

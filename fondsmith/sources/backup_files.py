@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import open_envelope, parse_enveloped
+from fondsmith.functions.json_values import (
+    json_text,
+    open_envelope,
+    parse_enveloped,
+    with_exact_numbers,
+)
 from fondsmith.operators.staging import computed_once
 
 _BLANK = r"[ \t\r\n]*+"
@@ -30,7 +35,8 @@ def split_copies(files: DataFrame) -> DataFrame:
             AS (at, piece)""",
     )
     # The first bad piece may still begin with a whole object, which this lenient parser finds.
-    leading_object = F.when(F.col("piece").startswith("{"), F.try_parse_json("piece"))
+    parsed = F.try_parse_json(with_exact_numbers("piece"))
+    leading_object = F.when(F.col("piece").startswith("{"), parsed)
     return (
         computed_once(pieces, "copy", leading_object)
         .where("copy IS NOT NULL OR coalesce(at, 0) = 0")
@@ -42,6 +48,6 @@ def split_copies(files: DataFrame) -> DataFrame:
             """if(try_variant_get(copy, '$.error') IS NOT NULL, 'error',
                   try_variant_get(copy, '$.jsonmodel_type', 'string')) AS kind""",
             "file_damaged",
-            "to_json(copy) AS record_json",
+            f"{json_text('copy')} AS record_json",
         )
     )
