@@ -1,4 +1,4 @@
-"""Command line: apply a folder of sheets or undo that, or run any job by name."""
+"""Command line: apply a folder of sheets, retry or undo that, or run any job by name."""
 
 import argparse
 import dataclasses
@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fondsmith.config import ApplyConfig
 from fondsmith.jobs import all_jobs
-from fondsmith.plans.editing.apply import apply_folder
-from fondsmith.plans.editing.update import roll_back
+from fondsmith.plans import editing
+from fondsmith.plans.editing.apply import apply_folder, retry_folder
+from fondsmith.plans.editing.undo import undo_run
 from fondsmith.session import build_session
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
@@ -44,7 +45,9 @@ def _add_job(commands, name: str, job: Callable) -> None:
     command.add_argument("data_dir", help="the folder of catalogue tables")
     command.add_argument("--save", metavar="PATH", help="write the result there as Parquet")
     for option in _options(job):
-        if dataclasses.is_dataclass(option.default):
+        if option.name == "output_dir" and job.__module__.startswith(editing.__name__):
+            command.add_argument("--output-dir", required=True, help="keeps backups and snapshots")
+        elif dataclasses.is_dataclass(option.default):
             for field, default in dataclasses.asdict(option.default).items():
                 _add_option(command, field, type(default), default)
         else:
@@ -73,10 +76,15 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     outcomes.groupBy("mode", "status").count().orderBy("mode", "status").show()
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    log = retry_folder(spark, args.settings)
+    log.groupBy("first_status", "status").count().orderBy("first_status", "status").show()
+
+
 def _undo(spark: SparkSession, args: argparse.Namespace) -> None:
     run = Run(spark, args.settings.output_folder, args.settings.run_id)
-    restored = roll_back(run, Catalogue(spark, args.settings.catalogue_folder))
-    print(f"Restored records: {restored.count()}")
+    for fate, count in undo_run(run, Catalogue(spark, args.settings.catalogue_folder)).items():
+        print(f"Records {fate}: {count}")
 
 
 def _settings(path: str) -> ApplyConfig:
@@ -90,7 +98,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fondsmith", description=__doc__)
     parser.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, job, action in (("apply", apply_folder, _apply), ("undo", roll_back, _undo)):
+    for name, job, action in (
+        ("apply", apply_folder, _apply),
+        ("retry", retry_folder, _retry),
+        ("undo", undo_run, _undo),
+    ):
         command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         command.add_argument("settings", type=_settings, help="a JSON file; see the README")
         command.set_defaults(action=action)

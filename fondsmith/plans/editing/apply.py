@@ -1,33 +1,21 @@
 """Runs that both update and create: a folder of uploaded sheets, or the table of received rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording, ApplyConfig
+from fondsmith.operators.narrowing import matching
 from fondsmith.plans.editing.sheet_run import SheetRun
+from fondsmith.plans.editing.update import retry_on_latest
 from fondsmith.sources import sheets
 from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import Run
-from fondsmith.sources.sheets import HEADER_ROW, SHEET_ROW_KEY, SheetFolder
+from fondsmith.sources.sheets import SHEET_ROW_KEY
+from fondsmith.sources.snapshots import Snapshots
 from fondsmith.sources.uploads import unpacked_uploads
 
 
-def _unusable_lines(lines: DataFrame) -> DataFrame:
-    """Audit entries for what never becomes a row: rejected files and malformed records."""
-    is_header = f"row_no = {HEADER_ROW}"
-    return lines.where(
-        f"if(verdict = 'ok', size(cells) != expected_cells, {is_header})"
-    ).selectExpr(
-        *SHEET_ROW_KEY,
-        "mode",
-        f"if({is_header}, verdict, 'malformed') AS status",
-        """CASE verdict
-            WHEN 'ok' THEN size(cells) || ' cells under a header of ' || expected_cells
-            WHEN 'bad_header' THEN 'the header lacks ' || missing_columns
-            WHEN 'no_mode' THEN 'the path says neither create nor update'
-            ELSE 'the file has no header' END AS reason""",
-    )
-
-
 def apply_folder(spark: SparkSession, config: ApplyConfig) -> DataFrame:
     """Apply all sheets in a folder as one run; no bad file or row stops it.
 
@@ -37,7 +25,7 @@ def apply_folder(spark: SparkSession, config: ApplyConfig) -> DataFrame:
     """
     run = Run(spark, config.output_folder, config.run_id)
     folder = SheetFolder(spark, config.input_folder, config.escaped_names)
-    lines = run.keep("sheet_lines", lambda: sheets.sheet_lines(folder.read_all()))
+    lines = run.keep("sheet_lines", lambda: sheets.sheet_lines(folder.read()))
     accepted = lines.where("verdict = 'ok'")
     job = SheetRun(
         run,
@@ -49,10 +37,11 @@ def apply_folder(spark: SparkSession, config: ApplyConfig) -> DataFrame:
     )
     job.settle_outcomes()
     of_rows = job.update_audit().unionByName(job.create_audit())
+    of_lines = run.stamped(sheets.unusable_lines(lines))
     stored = run.keep_all(
         changes=job.updated_records(),
-        new_records=job.new_records(),
-        audit=of_rows.unionByName(run.stamped(_unusable_lines(lines)), allowMissingColumns=True),
+        new_records=job.new_records,
+        audit=of_rows.unionByName(of_lines, allowMissingColumns=True),
         quarantine=job.refused_rows(of_rows),
         quarantine_lines=sheets.malformed_rows(accepted),
         quarantine_files=sheets.rejected_lines(lines),
@@ -68,21 +57,63 @@ def apply_folder(spark: SparkSession, config: ApplyConfig) -> DataFrame:
     )
 
 
+def retry_folder(spark: SparkSession, config: ApplyConfig) -> DataFrame:
+    """Apply a folder of sheets, then give its conflicting rows one more try and publish those too.
+
+    The retry works from the run's quarantine. Returns the final log with each written record.
+    """
+    apply_folder(spark, config)
+    run, key = Run(spark, config.output_folder, config.run_id), list(SHEET_ROW_KEY)
+    catalogue, second = Catalogue(spark, config.catalogue_folder), run.sequel("retry")
+    resources = run.output("update_outcomes").read().select(*key, "resource_uri")
+    lost = run.output("quarantine").read().where("status = 'conflict'").join(resources, key)
+    retries = retry_on_latest(second, catalogue, lost, config.wording, SHEET_ROW_KEY)
+
+    retried = retries.selectExpr(*key, "struct(status, change_id, lock_version) AS retry")
+    entries = run.output("audit").read().join(retried, key, "left").selectExpr(
+        "run_id",
+        *key,
+        "status AS first_status",
+        "coalesce(retry.status, status) AS status",
+        "retry.change_id",
+        "nullif(if(mode = 'create', parent_uri, uri), '') AS sheet_uri",
+        "coalesce(retry.lock_version, lock_version) AS written_version",
+        "if(written_version IS NULL, NULL, uri) AS uri",
+    )
+    log = second.keep("final_log", entries)
+    snapshots = Snapshots(second, catalogue)
+    snapshots.publish(retries.where("status = 'updated'"))
+    return log.join(matching(snapshots.published(), log.select("uri")), "uri", "left").selectExpr(
+        *key,
+        "first_status",
+        "status",
+        "change_id",
+        "sheet_uri",
+        "if(status = 'created', uri, NULL) AS new_uri",
+        "lock_version",
+        "record_json",
+    )
+
+
+def _for_uploads(run: Run, catalogue_folder: str) -> ApplyConfig:
+    inbox = unpacked_uploads(run, Catalogue(run.spark, catalogue_folder))
+    return ApplyConfig(
+        catalogue_folder, inbox.path, run.output_dir, run.run_id, escaped_names=inbox.escaped_names
+    )
+
+
 def apply_template_folder(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
-    """Unpack the table of uploads into a folder and apply that, writing change sets and logs."""
-    run = Run.open(spark, output_dir, run_id)
-    inbox = unpacked_uploads(run, Catalogue(spark, data_dir))
-    config = ApplyConfig(
-        catalogue_folder=data_dir,
-        input_folder=inbox.path,
-        output_folder=run.output_dir,
-        run_id=run.run_id,
-        escaped_names=inbox.escaped_names,
-        publish_snapshot=False,
-    )
-    return apply_folder(spark, config)
+    """Unpack the table of uploads into a folder, apply that and publish the result."""
+    return apply_folder(spark, _for_uploads(Run.open(spark, output_dir, run_id), data_dir))
+
+
+def template_folder_retry(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Unpack the table of uploads into a folder, apply that, and retry its conflicting rows."""
+    return retry_folder(spark, _for_uploads(Run.open(spark, output_dir, run_id), data_dir))
 
 
 def snapshot_publish(
@@ -100,6 +131,7 @@ def snapshot_publish(
     job = SheetRun(run, catalogue, rows, repository=repository, wording=wording)
     job.settle_outcomes()
     run.keep("audit", job.update_audit().unionByName(job.create_audit()))
-    return job.publish_all().select(
+    job.publish_all()
+    return job.snapshots.published(source_key=F.col("uri"), origin=F.lit("kept")).select(
         "source_key", "uri", "origin", "resource_uri", "lock_version", "record_json"
     )

@@ -13,8 +13,9 @@ from fondsmith.operators.overlay import EDITED_LISTS, apply_edits, check_edits
 from fondsmith.operators.staging import staged
 from fondsmith.plans.reporting.report import REPORT_ORDER, report_rows
 from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import named_output
-from fondsmith.sources.sheets import WRITE_OPTIONS, SheetFolder, sheet_lines, well_formed_rows
+from fondsmith.sources.sheets import WRITE_OPTIONS, sheet_lines, well_formed_rows
 from fondsmith.template import TEMPLATE_COLUMNS
 
 # The name of the per-resource folders; it also routes the sheets in them to the update job.

@@ -39,7 +39,7 @@ def _log_warnings(run: Run, check: str, findings: DataFrame) -> DataFrame:
     return run.keep(f"audit_{check}", warnings).select(findings.columns)
 
 
-def _unknown_terms(catalogue: Catalogue) -> DataFrame:
+def unknown_terms(catalogue: Catalogue) -> DataFrame:
     chosen = _stacked(
         catalogue.table("template_row"),
         (
@@ -55,14 +55,14 @@ def template_vocabulary_check(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Warn of drop-down cells that are not exactly a term of their own list."""
-    findings = _unknown_terms(Catalogue(spark, data_dir))
+    findings = unknown_terms(Catalogue(spark, data_dir))
     return _log_warnings(Run.open(spark, output_dir, run_id), "vocabulary", findings)
 
 
 def vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct misspelt drop-down value, the nearest term of its list, if one is near."""
     catalogue = Catalogue(spark, data_dir)
-    misspelt = _unknown_terms(catalogue).groupBy("list_name", "cell").count()
+    misspelt = unknown_terms(catalogue).groupBy("list_name", "cell").count()
     lists = catalogue.terms().groupBy("list_name").agg(F.collect_set("term").alias("terms"))
 
     def scored(term: Column) -> Column:
@@ -82,27 +82,30 @@ def vocabulary_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def template_multi_value_cells(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Warn of cells that hold the report's separator: several values would be saved as one."""
+def joined_cells(catalogue: Catalogue) -> DataFrame:
     separators = dict.fromkeys((*DATE_COLUMNS, *NOTE_COLUMNS), SEPARATOR)
     separators |= dict.fromkeys(RESTRICTION_COLUMNS, ACCESS_SEPARATOR)
     cells = _stacked(
-        Catalogue(spark, data_dir).table("template_row"),
+        catalogue.table("template_row"),
         (
             f"'{name}' AS column_name, {name} AS cell, '{separator}' AS separator"
             for name, separator in separators.items()
         ),
     )
-    findings = cells.where("contains(cell, separator)").selectExpr(
+    return cells.where("contains(cell, separator)").selectExpr(
         "row_id", "column_name", "cell", "size(split(cell, separator)) AS pieces"
     )
+
+
+def template_multi_value_cells(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Warn of cells that hold the report's separator: several values would be saved as one."""
+    findings = joined_cells(Catalogue(spark, data_dir))
     return _log_warnings(Run.open(spark, output_dir, run_id), "multi_value", findings)
 
 
-def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filled cells that a run would pass over because of other cells in their row."""
+def ignored_cells(catalogue: Catalogue) -> DataFrame:
     standard_wins = f"WHEN {edits.WANTS_STANDARD} THEN 'standard_note_wins'"
     no_text = "WHEN coalesce(access_restrict, '') = '' THEN 'no_access_text'"
     reasons = {
@@ -116,7 +119,7 @@ def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     reasons |= {"access_restrict": standard_wins}
     reasons |= dict.fromkeys(RESTRICTION_COLUMNS, f"{standard_wins} {no_text}")
     return _stacked(
-        Catalogue(spark, data_dir).table("template_row"),
+        catalogue.table("template_row"),
         (
             f"'{name}' AS column_name, {name} AS cell, CASE {reason} END AS reason"
             for name, reason in reasons.items()
@@ -124,14 +127,18 @@ def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("cell != '' AND reason IS NOT NULL")
 
 
-def template_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The begin and end cells that name no real period, or that are in the wrong order."""
+def template_ignored_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filled cells that a run would pass over because of other cells in their row."""
+    return ignored_cells(Catalogue(spark, data_dir))
+
+
+def date_problems(catalogue: Catalogue) -> DataFrame:
     pairs = {
         "date": ("date_begin", "date_end"),
         "restriction": (RESTRICTION_BEGIN, RESTRICTION_END),
     }
     periods = _stacked(
-        Catalogue(spark, data_dir).table("template_row"),
+        catalogue.table("template_row"),
         (
             f"'{pair}' AS pair, nullif({begin}, '') AS begin_cell, nullif({end}, '') AS end_cell"
             for pair, (begin, end) in pairs.items()
@@ -150,6 +157,11 @@ def template_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
+def template_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The begin and end cells that name no real period, or that are in the wrong order."""
+    return date_problems(Catalogue(spark, data_dir))
+
+
 def repair_encoding(rows: DataFrame) -> DataFrame:
     """The rows with every cell whose UTF-8 was misread as Latin-1 put right."""
     repaired = F.transform(
@@ -160,18 +172,23 @@ def repair_encoding(rows: DataFrame) -> DataFrame:
     return rows.withColumn("repaired", repaired).selectExpr(*columns)
 
 
-def template_encoding_repair(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
-) -> DataFrame:
-    """Write a copy of all rows with misread cells repaired, and list those cells."""
-    rows = Catalogue(spark, data_dir).for_parsing("template_row")
-    Run.open(spark, output_dir, run_id).keep("repaired_rows", repair_encoding(rows))
+def garbled_cells(catalogue: Catalogue) -> DataFrame:
+    rows = catalogue.for_parsing("template_row")
     cells = _stacked(
         rows, (f"'{name}' AS column_name, {name} AS original" for name in TEMPLATE_COLUMNS)
     )
     return cells.withColumn("repaired", reread_as_utf8("original")).where("repaired IS NOT NULL")
 
 
+def template_encoding_repair(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Write a copy of all rows with misread cells repaired, and list those cells."""
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    run.keep("repaired_rows", repair_encoding(catalogue.for_parsing("template_row")))
+    return garbled_cells(catalogue)
+
+
 def update_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update targets that are unknown or that several rows name, with the cells they disagree on.
 
@@ -200,9 +217,7 @@ def update_target_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def create_parent_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each new record's parent exists where the row says, and has that title beneath it."""
-    catalogue = Catalogue(spark, data_dir)
+def parent_flags(catalogue: Catalogue) -> DataFrame:
     records = catalogue.table("archival_object")
     parents = records.select(
         record_uri().alias("parent_uri"),
@@ -231,3 +246,8 @@ def create_parent_check(spark: SparkSession, data_dir: str) -> DataFrame:
         flag("resource_matches", "resource = its_resource"),
         flag("title_exists", "is_taken"),
     )
+
+
+def create_parent_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each new record's parent exists where the row says, and has that title beneath it."""
+    return parent_flags(Catalogue(spark, data_dir))

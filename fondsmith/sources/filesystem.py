@@ -40,12 +40,6 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme and host."""
-    system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().getPath()
-
-
 def is_small_file(spark: SparkSession, path: str, limit: int) -> bool:
     """Whether the path is a single file of at most ``limit`` bytes."""
     system, location = _locate(spark, path)

@@ -1,20 +1,13 @@
-"""Folders of edit sheets: Latin-1 CSV files that each bring their own header."""
+"""Edit sheets: Latin-1 CSV files that each bring their own header."""
 
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from fondsmith.functions.csv_text import csv_cells, csv_records
 from fondsmith.functions.text import LATIN_1, unix_line_ends
 from fondsmith.functions.uris import sheet_mode
 from fondsmith.operators.skew import spread
 from fondsmith.operators.staging import computed_once
-from fondsmith.session import defaulting
-from fondsmith.sources import filesystem
 from fondsmith.template import TEMPLATE_COLUMNS
 
 HEADER_ROW = -1
@@ -28,9 +21,6 @@ FILE_CHECK_COLUMNS = (
     "data_rows",
 )
 
-# Where an escaped name that has grown too long goes on in a sub-folder.
-NAME_BREAK = "+/+"
-
 WRITE_OPTIONS = {
     "header": True,
     "encoding": LATIN_1,
@@ -40,73 +30,9 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
-_LISTING = {"pathGlobFilter": "*[cC][sS][vV]", "recursiveFileLookup": "true"}
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _TEMPLATE_NAMES = f"array{TEMPLATE_COLUMNS}"
 
 
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-
-@dataclass(frozen=True)
-class SheetFolder:
-    """The ``.csv`` files at any depth under a folder, as rows of ``file_path``, ``file_bytes``.
-
-    ``file_path`` is relative to the folder, whose own name therefore never decides a sheet's mode.
-    As everywhere in Spark, names that start with '.' or '_' are hidden. A folder with
-    ``escaped_names`` stores such names, and other awkward ones, percent-encoded.
-    """
-
-    spark: SparkSession
-    path: str
-    escaped_names: bool = False
-
-    def _relative(self, file_uri: str) -> Column:
-        without_host = F.regexp_replace(file_uri, r"\A[^:/]+:(//[^/]*)?", "")
-        prefix = filesystem.absolute_path(self.spark, self.path).rstrip("/") + "/"
-        relative = F.substr(_percent_decoded(without_host), F.lit(len(prefix) + 1))
-        if self.escaped_names:
-            relative = _percent_decoded(F.replace(relative, F.lit(NAME_BREAK)))
-        return relative.alias("file_path")
-
-    def listing_in_bulk(self) -> AbstractContextManager:
-        """While this holds, Spark looks up many paths in one task per core, not one per path."""
-        tasks = str(self.spark.sparkContext.defaultParallelism)
-        return defaulting(self.spark, {_LISTING_TASKS: tasks})
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        with self.listing_in_bulk():
-            return reader.load(self.path, "binaryFile", _FILE_SCHEMA, **_LISTING)
-
-    def _contents(self, scan: DataFrame) -> DataFrame:
-        content = F.col("content").alias("file_bytes")
-        return scan.select(self._relative("_metadata.file_path"), content)
-
-    def _empty(self, scan: DataFrame) -> DataFrame:
-        uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-        listed = self.spark.createDataFrame(uris).select(self._relative("uri"))
-        unread = listed.join(self._contents(scan).select("file_path"), "file_path", "left_anti")
-        return unread.withColumn("file_bytes", F.lit(b""))
-
-    def read(self) -> DataFrame:
-        """The files that hold anything."""
-        return self._contents(self._scan(self.spark.read))
-
-    def read_empty(self) -> DataFrame:
-        """The zero-byte files, which Spark lists but yields no row for."""
-        return self._empty(self._scan(self.spark.read))
-
-    def read_all(self) -> DataFrame:
-        scan = self._scan(self.spark.read)
-        return self._contents(scan).unionByName(self._empty(scan))
-
-    def watch(self) -> DataFrame:
-        """A stream of the files that hold anything, each once, as they arrive."""
-        return self._contents(self._scan(self.spark.readStream))
-
-
 def check_files(files: DataFrame) -> DataFrame:
     """Cut each file into its ``records`` and check its path and ``header``.
 
@@ -183,3 +109,20 @@ def malformed_rows(lines: DataFrame) -> DataFrame:
         "cells[0] AS first_cell",
         "raw_text",
     )
+
+
+def unusable_lines(lines: DataFrame) -> DataFrame:
+    """Audit entries for what never becomes a row: rejected files and malformed records."""
+    is_header = f"row_no = {HEADER_ROW}"
+    return lines.where(
+        f"if(verdict = 'ok', size(cells) != expected_cells, {is_header})"
+    ).selectExpr(
+        *SHEET_ROW_KEY,
+        "mode",
+        f"if({is_header}, verdict, 'malformed') AS status",
+        """CASE verdict
+            WHEN 'ok' THEN size(cells) || ' cells under a header of ' || expected_cells
+            WHEN 'bad_header' THEN 'the header lacks ' || missing_columns
+            WHEN 'no_mode' THEN 'the path says neither create nor update'
+            ELSE 'the file has no header' END AS reason""",
+    )

@@ -1,22 +1,34 @@
 """Turn the table of uploaded sheets back into the folder of files it stands for."""
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.folders import NAME_BREAK, SheetFolder
 from fondsmith.sources.outputs import Run
-from fondsmith.sources.sheets import NAME_BREAK, SheetFolder
 
 # File systems allow 255 bytes per name, and encoding can triple a name's length.
 _OVERLONG_NAME = "[^/]{200}(?=[^/]{20})"
 
 
+def _stored_name() -> Column:
+    """``file_path`` percent-encoded, so that any store takes it and it cannot leave the folder."""
+    name = F.url_encode("file_path")
+    for encoded, plain in (("+", " "), ("%2F", "/"), ("./", "%2E/"), ("//", "/%2F")):
+        name = F.replace(name, F.lit(encoded), F.lit(plain))
+    return F.regexp_replace(name, _OVERLONG_NAME, f"$0{NAME_BREAK}").alias("name")
+
+
+def upload_entries(uploads: DataFrame) -> DataFrame:
+    """The ``name`` under which each upload is unpacked, and when it ``arrived_at``."""
+    return uploads.select(_stored_name(), F.unix_micros("uploaded_at").alias("arrived_at"))
+
+
 def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -> SheetFolder:
     """Have the executors write each upload under its path in a shared folder.
 
@@ -24,28 +36,25 @@ def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -
     retried task writes the same bytes again. Once ``marker`` is in the folder, nothing is written.
     """
     spark = uploads.sparkSession
-    folder_uri = filesystem.full_uri(spark, folder).replace("s3a://", "s3://", 1)
-
-    # Defined in here so that they are sent by value and executors need not have the package.
-    def escaped(path: str) -> str:
-        unhidden = quote(path, safe="/ ").replace("/.", "/%2E").replace("/_", "/%5F")
-        return re.sub(_OVERLONG_NAME, rf"\g<0>{NAME_BREAK}", unhidden)
+    unpacked = SheetFolder(spark, folder, escaped_names=True)
+    folder_uri = unpacked.uri
 
+    # Defined in here so that it is sent by value and executors need not have the package.
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(folder_uri)
         for batch in batches:
             for upload in batch.to_pylist():
-                path = root + escaped("/" + upload["file_path"])
+                path = f"{root}/{upload['name']}"
                 system.create_dir(path.rpartition("/")[0])
                 with system.open_output_stream(path, compression=None) as sheet:
                     sheet.write(upload["file_bytes"])
-            yield batch.select(["file_path"])
+            yield batch.select(["name"])
 
     if not filesystem.exists(spark, f"{folder}/{marker}"):
-        files = uploads.select("file_path", "file_bytes")
-        files.mapInArrow(write_files, "file_path string").write.format("noop").mode("append").save()
+        files = uploads.select(_stored_name(), "file_bytes")
+        files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
         filesystem.touch(spark, f"{folder}/{marker}")
-    return SheetFolder(spark, folder, escaped_names=True)
+    return unpacked
 
 
 def unpacked_uploads(run: Run, catalogue: Catalogue) -> SheetFolder:

@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.sources import sheets
 from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import Run, side_by_side
-from fondsmith.sources.sheets import SheetFolder
 from fondsmith.sources.uploads import unpack_uploads
+from fondsmith.streaming.arrivals import Arrivals
 from fondsmith.streaming.replay import CATCH_UP, deliveries, start
 from fondsmith.streaming.store import BatchTable
 from fondsmith.template import TEMPLATE_COLUMNS
@@ -49,12 +50,9 @@ class SheetIntake:
         schema = f"{_LINE}, verdict string, raw_text string"
         return BatchTable(self.run.output("quarantine_files"), schema)
 
-    def stage_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """A zero-byte file starts a batch but has no row in it, so those are found by listing."""
-        registered = self.files.read(before=batch_id)
-        empty = self.folder.read_empty().join(registered, "file_path", "left_anti")
+    def stage_batch(self, arrived: DataFrame, batch_id: int) -> None:
         lines = self.run.output("sheet_lines").store(
-            sheets.sheet_lines(empty.unionByName(batch)), f"batch_{batch_id}"
+            sheets.sheet_lines(self.folder.read(arrived)), f"batch_{batch_id}"
         )
         accepted = lines.where("verdict = 'ok'")
         side_by_side(
@@ -66,7 +64,7 @@ class SheetIntake:
         )
 
     def follow(self, trigger: Mapping = CATCH_UP) -> StreamingQuery:
-        arrivals = self.folder.watch()
+        arrivals = Arrivals(self.run, self.folder).stream()
         return start(self.run, arrivals.writeStream.foreachBatch(self.stage_batch), trigger)
 
     def summary(self) -> DataFrame:
@@ -98,6 +96,5 @@ def stream_template_intake(
     for number, uploads in enumerate(deliveries(Catalogue(spark, data_dir), "template_file")):
         folder = unpack_uploads(uploads, run.path("uploads"), f"_DELIVERY_{number}")
         intake = SheetIntake(run, folder)
-        with folder.listing_in_bulk():
-            intake.follow().awaitTermination()
+        intake.follow().awaitTermination()
     return intake.summary()

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from fondsmith.cli import main
-from fondsmith.sources.outputs import Output, Run
+from fondsmith.sources.outputs import Run
 from tests.support.rows import document, note, note_row, sheet_bytes, sheet_row, uri
 from tests.support.tables import assert_rows
 
@@ -18,8 +18,9 @@ def test_apply_a_folder_and_repeat_it(spark, catalogue_of, tmp_path, out, capsys
     (inbox / "create.csv").write_bytes(sheet_bytes(sheet_row(0, 1, title="New"), sheet_row(1, 9)))
     (inbox / "other.csv").write_bytes(b"")
     settings = tmp_path / "settings.json"
+    tables = catalogue_of(record_document=[document(1)])
     folders = {
-        "catalogue_folder": catalogue_of(record_document=[document(1)]).folder,
+        "catalogue_folder": tables.folder,
         "input_folder": str(inbox),
         "output_folder": out,
     }
@@ -37,7 +38,7 @@ def test_apply_a_folder_and_repeat_it(spark, catalogue_of, tmp_path, out, capsys
             ("other.csv", -1, "no_mode"),
         ],
     )
-    snapshot = Output(spark, f"{out}/snapshots").read()
+    snapshot = tables.snapshot(spark, out)
     titles = snapshot.selectExpr("uri", "get_json_object(record_json, '$.title')")
     assert_rows(titles, [(uri(1), "Zoë"), (uri(2), "New")])
 
@@ -62,3 +63,9 @@ def test_incomplete_settings_are_refused_with_the_reason(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["apply", str(settings)])
     assert "input_folder" in capsys.readouterr().err
+
+
+def test_an_edit_command_needs_a_folder_for_its_backups(capsys):
+    with pytest.raises(SystemExit):
+        main(["bulk_update", "catalogue"])
+    assert "--output-dir" in capsys.readouterr().err.splitlines()[-1]
