@@ -6,10 +6,11 @@ handful of earlier edits; and of the writes that replace one another, only the f
 leave a trace. Both are plain aggregates.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.config import AccessWording
+from fondsmith.functions.json_values import json_text
 from fondsmith.operators.access import standard_wording
 from fondsmith.operators.overlay import apply_edits, open_records
 from fondsmith.operators.skew import join_spread, lookup
@@ -110,28 +111,31 @@ def _writes(judged: DataFrame) -> DataFrame:
     )
 
 
-def _merge_edits(judged: DataFrame) -> DataFrame:
-    """One row per readable record with its row counts and the writes that outlast the others.
+def _merge_edits(judged: DataFrame, after_each_row: bool) -> DataFrame:
+    """Per readable record, or per row of it: the row counts and the writes that outlast the others.
 
     Only appended writes are collected, and all of those end up in the record.
     """
+    over = " OVER (PARTITION BY uri ORDER BY row_id)" if after_each_row else ""
 
-    def in_order(name: str, replacing: list[str], appended: str) -> Column:
+    def in_order(name: str, replacing: list[str], appended: str) -> str:
         lasting = f"array_distinct(array_compact(array({', '.join(replacing)})))"
-        return F.expr(f"sort_array(concat({lasting}, {appended})).value AS {name}")
-
-    note_ends = [f"{end}({note_type})" for note_type in NOTE_TYPES for end in ("min", "max")]
-    per_record = _writes(judged).groupBy("uri")
-    return per_record.agg(
-        F.expr("count_if(is_applied) AS newly_applied"),
-        F.expr("count_if(NOT is_applied) AS newly_failed"),
-        F.expr("max(row_id) AS newest_row_id"),
-        F.expr("max(new_title).value AS new_title"),
-        *(F.min(name).alias(f"first_{name}") for name in _SLOTS),
-        *(F.max(name).alias(f"last_{name}") for name in _SLOTS),
-        in_order("new_dates", ["max(dates)"], "collect_list(appended_date)"),
-        in_order("new_notes", note_ends, "flatten(collect_list(appended_notes))"),
-    )
+        return f"sort_array(concat({lasting}, {appended})).value AS {name}"
+
+    note_ends = [f"{end}({kind}){over}" for kind in NOTE_TYPES for end in ("min", "max")]
+    merged = [
+        f"count(nullif(is_applied, false)){over} AS newly_applied",
+        f"count(nullif(is_applied, true)){over} AS newly_failed",
+        f"max(row_id){over} AS newest_row_id",
+        f"(max(new_title){over}).value AS new_title",
+        *(f"min({name}){over} AS first_{name}" for name in _SLOTS),
+        *(f"max({name}){over} AS last_{name}" for name in _SLOTS),
+        in_order("new_dates", [f"max(dates){over}"], f"collect_list(appended_date){over}"),
+        in_order("new_notes", note_ends, f"flatten(collect_list(appended_notes){over})"),
+    ]
+    if after_each_row:
+        return _writes(judged).selectExpr("uri", *merged)
+    return _writes(judged).groupBy("uri").agg(*map(F.expr, merged))
 
 
 def without_history(records: DataFrame) -> DataFrame:
@@ -139,16 +143,19 @@ def without_history(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", "0L AS applied_rows", "0L AS failed_rows")
 
 
-def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording) -> DataFrame:
+def apply_in_order(
+    judged: DataFrame, records: DataFrame, wording: AccessWording, *, after_each_row: bool = False
+) -> DataFrame:
     """The final state of each readable record, given :func:`judge_in_order`'s verdicts.
 
     ``records`` are fetched records with their ``subject`` and the running totals ``applied_rows``
-    and ``failed_rows``. Every applied row raises the version.
+    and ``failed_rows``. Every applied row raises the version. ``after_each_row`` gives all the
+    states on the way instead; only that lines up a record's rows in one task.
     """
     # On an empty extent list, a second slot that comes before any first slot lands in first place.
     moved_up = """(size(extents) = 0 AND first_extent_2 IS NOT NULL
         AND coalesce(first_extent_2.row_id < first_extent_1.row_id, true))"""
-    pairs = join_spread(_merge_edits(judged), records, ["uri"])
+    pairs = join_spread(_merge_edits(judged, after_each_row), records, ["uri"])
     merged = open_records(pairs).selectExpr(
         "*",
         f"coalesce(last_extent_1, if({moved_up}, first_extent_2, NULL)).value AS extent_1",
@@ -162,5 +169,5 @@ def apply_in_order(judged: DataFrame, records: DataFrame, wording: AccessWording
         "failed_rows + newly_failed AS failed_rows",
         "newest_row_id AS last_row_id",
         "int(lock_version + newly_applied) AS lock_version",
-        "to_json(edited) AS record_json",
+        f"{json_text('edited')} AS record_json",
     )

@@ -1,11 +1,12 @@
 """Alerts for records that are changed directly within an hour of a sheet row that edits them.
 
-Either side may arrive days late and no pair may be lost, so no watermark is set and state is kept
-for good. It holds ids and times only, never documents or cells.
+Either side may arrive days late and no pair may be lost. So each row and each change is stored
+once, as ids and times, by record and slot of time, and a batch looks up only the slots it touches.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,58 +14,85 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.functions.periods import HOUR_MICROS, HOUR_SECONDS, clock_slot
 from fondsmith.operators.edits import update_rows
+from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.streaming.replay import CATCH_UP, replay, start
+from fondsmith.streaming.store import BatchTable
 
-# The hour either side of a change always touches exactly two slots of this width.
+# The hour either side of a moment always touches exactly two slots of this width.
 _SLOT_SECONDS = 2 * HOUR_SECONDS
+_PLACE = ["uri", "slot"]
 
+_TYPES = {
+    "row_id": "bigint",
+    "change_id": "bigint",
+    "uri": "string",
+    "change_kind": "string",
+    "editor": "string",
+    "submitted_at": "timestamp_ltz",
+    "changed_at": "timestamp_ltz",
+}
+_OF_ROW = ("row_id", "uri", "submitted_at")
+_OF_CHANGE = ("change_id", "uri", "change_kind", "editor", "changed_at")
 
-def colliding(rows: DataFrame, changes: DataFrame, shards: int) -> DataFrame:
-    """Pair update rows with the distinct changes of their record at most an hour away.
-
-    The two sides meet on record and time slot, which spreads a much-edited record over time. One
-    sheet can still name a record many times at one instant, so rows are also dealt out over
-    ``shards``, at the price of keeping each change once per shard.
-    """
-    edits = update_rows(rows).select(
-        "row_id",
-        "uri",
-        "submitted_at",
-        clock_slot("submitted_at", _SLOT_SECONDS).alias("slot"),
-        F.expr(f"int(pmod(xxhash64(row_id), {shards})) AS shard"),
-    )
-    hour_before = F.expr(f"timestamp_micros(unix_micros(changed_at) - {HOUR_MICROS})")
-    first_slot = clock_slot(hour_before, _SLOT_SECONDS)
-    direct = (
-        changes.select("change_id", "uri", "change_kind", "editor", "changed_at")
-        .dropDuplicates(["change_id"])
-        .withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .withColumn("shard", F.expr(f"explode(sequence(0, {shards - 1}))"))
-    )
-    return (
-        edits.join(direct, ["uri", "slot", "shard"])
-        .where(f"abs(unix_micros(changed_at) - unix_micros(submitted_at)) <= {HOUR_MICROS}")
-        .select("row_id", "change_id", "uri", "change_kind", "editor", "submitted_at", "changed_at")
-    )
+
+def _in_slot(events: DataFrame, moment: str) -> DataFrame:
+    return events.withColumn("slot", clock_slot(moment, _SLOT_SECONDS).cast("bigint"))
+
+
+def _in_slots_around(events: DataFrame, moment: str) -> DataFrame:
+    hour_before = F.expr(f"timestamp_micros(unix_micros({moment}) - {HOUR_MICROS})")
+    first = clock_slot(hour_before, _SLOT_SECONDS).cast("bigint")
+    return events.withColumn("slot", F.explode(F.array(first, first + 1)))
 
 
 @dataclass(frozen=True)
 class EditCollisions:
-    """Appends each collision once to a table, through Spark's own file sink."""
+    """Appends each collision once to a table, in the batch in which its later side arrives."""
 
     run: Run
-    shards: int = 4
+
+    def _side(self, name: str, columns: tuple[str, ...]) -> BatchTable:
+        schema = ", ".join(f"{column} {_TYPES[column]}" for column in columns)
+        return BatchTable(self.run.output(name), f"{schema}, slot bigint", found_by=_PLACE)
+
+    @cached_property
+    def rows(self) -> BatchTable:
+        return self._side("rows", _OF_ROW)
+
+    @cached_property
+    def changes(self) -> BatchTable:
+        return self._side("changes", _OF_CHANGE)
+
+    @cached_property
+    def alerts(self) -> BatchTable:
+        return BatchTable(self.run.output("alerts"), ", ".join(map(" ".join, _TYPES.items())))
+
+    def pair_batch(self, batch: DataFrame, batch_id: int) -> None:
+        def meeting(arrived: DataFrame, moment: str, other: BatchTable, before: int) -> DataFrame:
+            around = _in_slots_around(arrived, moment)
+            pairs = around.join(other.read(before=before, matching=around.select(_PLACE)), _PLACE)
+            apart = "abs(unix_micros(changed_at) - unix_micros(submitted_at))"
+            return pairs.where(f"{apart} <= {HOUR_MICROS}").select(*_TYPES)
+
+        batch = staged(batch.where("uri IS NOT NULL").distinct())
+        sent = _in_slot(batch.where("row_id IS NOT NULL").select(*_OF_ROW), "submitted_at")
+        made = _in_slot(batch.where("row_id IS NULL").select(*_OF_CHANGE), "changed_at")
+        seen = self.changes.read(before=batch_id, matching=made.select(_PLACE))
+        rows = self.rows.write(sent, batch_id)
+        changes = self.changes.write(made.join(seen, "change_id", "left_anti"), batch_id)
+        pairs = meeting(rows, "submitted_at", self.changes, batch_id + 1).union(
+            meeting(changes, "changed_at", self.rows, batch_id)
+        )
+        self.alerts.write(pairs, batch_id)
 
     def follow(
         self, rows: DataFrame, changes: DataFrame, trigger: Mapping = CATCH_UP
     ) -> StreamingQuery:
-        writer = colliding(rows, changes, self.shards).writeStream.format("parquet")
-        return start(self.run, writer.option("path", self.run.path("alerts")), trigger)
-
-    def alerts(self) -> DataFrame:
-        return self.run.spark.read.parquet(self.run.path("alerts"))
+        edits = update_rows(rows).select(*_OF_ROW)
+        both = edits.unionByName(changes.select(*_OF_CHANGE), allowMissingColumns=True)
+        return start(self.run, both.writeStream.foreachBatch(self.pair_batch), trigger)
 
 
 def stream_edit_collisions(
@@ -74,4 +102,4 @@ def stream_edit_collisions(
     catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
     collisions = EditCollisions(run)
     replay(run, catalogue, collisions.follow, "template_row", "record_change")
-    return collisions.alerts()
+    return collisions.alerts.read()

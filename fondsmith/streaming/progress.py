@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.config import FILE_LEVEL
 from fondsmith.operators.parsing import with_json
+from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import newest_states
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
@@ -61,13 +62,13 @@ def _moves(arrived: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
-def _summed(tallies: DataFrame, *also: Column) -> DataFrame:
-    return tallies.groupBy("resource_ref").agg(*(F.sum(name).alias(name) for name in COUNTS), *also)
+def _summed(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("resource_ref").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
 @dataclass(frozen=True)
 class CollectionProgress:
-    """The snapshot is parsed once. After that, a batch rewrites only the counts that it moves."""
+    """The snapshot is parsed once. After that, a batch touches only the rows that it moves."""
 
     run: Run
 
@@ -80,12 +81,14 @@ class CollectionProgress:
             f"tally struct<resource_ref: string, {counts}>",
             key=["uri"],
             order=_PRECEDENCE,
+            found_by=["uri"],
         )
 
     @cached_property
     def counts(self) -> BatchTable:
         schema = ", ".join(["resource_ref string", *(f"{name} bigint" for name in COUNTS)])
-        return BatchTable(self.run.output("counts"), schema, key=["resource_ref"])
+        key = ["resource_ref"]
+        return BatchTable(self.run.output("counts"), schema, key=key, found_by=key)
 
     def seed(self, documents: DataFrame) -> None:
         versions = documents.selectExpr("*", "bigint(NULL) AS change_id")
@@ -95,10 +98,9 @@ class CollectionProgress:
     def count_batch(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.tallies.write(_tallied(newest_states(batch)), batch_id)
         standing = self.tallies.read(before=batch_id, matching=arrived.select("uri"))
-        moves = _moves(arrived, standing).withColumn("is_moved", F.lit(True))
-        entries = moves.unionByName(self.counts.read(before=batch_id), allowMissingColumns=True)
-        totals = _summed(entries, F.bool_or("is_moved").alias("is_moved"))
-        self.counts.write(totals.where("is_moved").drop("is_moved"), batch_id)
+        moves = staged(_summed(_moves(arrived, standing)))
+        so_far = self.counts.read(before=batch_id, matching=moves.select("resource_ref"))
+        self.counts.write(_summed(moves.unionByName(so_far)), batch_id)
 
     def follow(self, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
         return start(self.run, changes.writeStream.foreachBatch(self.count_batch), trigger)

@@ -1,8 +1,8 @@
 """Each editor's working sessions: runs of changes at most half an hour apart.
 
 Spark's session windows would drop late changes at a watermark and keep a busy editor in one task.
-Here the changes are logged, and a batch works out anew only the stretch of each editor's time that
-it falls into. Times are held in microseconds, which lets Parquet skip the older log files.
+Here changes and sessions are stored by editor and day, and a batch works out anew only the days
+that it falls into, however late it comes.
 """
 
 from collections.abc import Mapping
@@ -10,12 +10,11 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.functions.periods import HOUR_MICROS
 from fondsmith.operators.sessions import sessions_of
-from fondsmith.operators.staging import staged_with
+from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
 from fondsmith.streaming.replay import CATCH_UP, replay, start
@@ -23,65 +22,64 @@ from fondsmith.streaming.store import BatchTable
 
 GAP_MICROS = HOUR_MICROS // 2
 
+_DAY_MICROS = 24 * HOUR_MICROS
+_EDITOR_DAY = ["editor", "day"]
+
+
+def _days(first: str, last: str) -> str:
+    return f"explode(sequence(({first}) div {_DAY_MICROS}, ({last}) div {_DAY_MICROS})) AS day"
+
 
 @dataclass(frozen=True)
 class EditorSessions:
-    """A session that a late change has merged into another stays in the table, no longer live."""
+    """A session has a row for each day it touches. One merged into another stays, no longer live."""
 
     run: Run
 
     @cached_property
     def log(self) -> BatchTable:
-        schema = "editor string, change_id bigint, uri string, at bigint"
-        return BatchTable(self.run.output("activity_log"), schema)
+        schema = "editor string, change_id bigint, uri string, at bigint, day bigint"
+        return BatchTable(self.run.output("activity_log"), schema, found_by=_EDITOR_DAY)
 
     @cached_property
     def sessions(self) -> BatchTable:
         return BatchTable(
             self.run.output("sessions"),
             "editor string, first_at bigint, last_at bigint, changes bigint, records bigint, "
-            "is_live boolean",
-            key=["editor", "first_at"],
+            "day bigint, is_live boolean",
+            key=[*_EDITOR_DAY, "first_at"],
             order=["batch_id", "is_live"],
-        )
-
-    def _within_reach(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        """Each active editor's stored sessions that the arrivals may extend, or one row of nulls.
-
-        ``since`` and ``until`` cover the arrivals and that session.
-        """
-        reach = arrived.groupBy("editor").agg(
-            F.expr(f"min(at) - {GAP_MICROS} AS since"), F.expr(f"max(at) + {GAP_MICROS} AS until")
-        )
-        stored = self.sessions.read(before=batch_id).where("is_live")
-        touches = F.expr("editor = its_editor AND last_at >= since AND first_at <= until")
-        pairs = reach.join(stored.withColumnRenamed("editor", "its_editor"), touches, "left")
-        return pairs.selectExpr(
-            "editor",
-            "first_at",
-            "least(since, first_at) AS since",
-            "greatest(until, last_at) AS until",
+            found_by=_EDITOR_DAY,
         )
 
     def regroup_batch(self, batch: DataFrame, batch_id: int) -> None:
-        timed = batch.selectExpr("editor", "change_id", "uri", "unix_micros(changed_at) AS at")
-        arrived = self.log.write(timed.where("editor IS NOT NULL"), batch_id)
-        reopened, overall = staged_with(self._within_reach(arrived, batch_id), since=F.min("since"))
-        stretches = reopened.groupBy("editor").agg(
-            F.min("since").alias("since"), F.max("until").alias("until")
+        timed = batch.where("editor IS NOT NULL").selectExpr(
+            "editor", "change_id", "uri", "unix_micros(changed_at) AS at"
+        )
+        arrived = self.log.write(timed.selectExpr("*", _days("at", "at")), batch_id)
+        reach = _days(f"at - {GAP_MICROS}", f"at + {GAP_MICROS}")
+        touched = staged(arrived.selectExpr("editor", reach).distinct())
+        reopened = staged(
+            self.sessions.read(before=batch_id, matching=touched)
+            .where("is_live")
+            .selectExpr("editor", "first_at", _days("first_at", "last_at"), "false AS is_live")
+            .distinct()
         )
-        activity = self.log.read(before=batch_id + 1).where(F.col("at") >= F.lit(overall["since"]))
-        regrouped = sessions_of(activity, stretches, GAP_MICROS).withColumn("is_live", F.lit(True))
-        withdrawn = reopened.where("first_at IS NOT NULL").selectExpr(
-            "editor", "first_at", "false AS is_live"
+        # The further days of reopened sessions are read too, but only to complete those sessions.
+        needed = touched.union(reopened.select(_EDITOR_DAY))
+        activity = self.log.read(before=batch_id + 1, matching=needed)
+        found = staged(sessions_of(activity, GAP_MICROS)).selectExpr(
+            "*", _days("first_at", "last_at"), "true AS is_live"
         )
-        self.sessions.write(regrouped.unionByName(withdrawn, allowMissingColumns=True), batch_id)
+        whole = found.join(touched, _EDITOR_DAY, "left_semi").select("editor", "first_at")
+        regrouped = found.join(whole, whole.columns, "left_semi")
+        self.sessions.write(regrouped.unionByName(reopened, allowMissingColumns=True), batch_id)
 
     def follow(self, changes: DataFrame, trigger: Mapping = CATCH_UP) -> StreamingQuery:
         return start(self.run, changes.writeStream.foreachBatch(self.regroup_batch), trigger)
 
     def current(self) -> DataFrame:
-        live = self.sessions.read().where("is_live")
+        live = self.sessions.read().where(f"is_live AND day = first_at div {_DAY_MICROS}")
         return live.selectExpr(
             "editor",
             "timestamp_micros(first_at) AS first_change",

@@ -3,13 +3,16 @@
 A batch writes only its own rows, as one layer labelled with the batch id, so its cost does not
 grow with the table and a replayed batch writes nothing. Readers resolve the layers. Every so often
 the newest layers are merged into one, which keeps their number logarithmic.
+
+Rows that batches look up are sorted into cells by a hash, in small Parquet row groups. A look-up
+filters on its own cells, so the reader skips the rest of the table.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fondsmith.operators.versions import greatest_per_key
@@ -19,6 +22,8 @@ from fondsmith.sources.outputs import Output, Version
 SEED_BATCH = -1
 
 MERGE_WIDTH = 16
+CELLS = 1 << 14
+ROW_GROUP_BYTES = 4 << 20
 
 
 def _label(first: int, last: int) -> str:
@@ -35,33 +40,55 @@ class BatchTable:
     """A table of ``schema`` plus ``batch_id``.
 
     With a ``key``, writing is upserting: the row that is greatest by ``order`` stands for its key.
-    Without one, it is appending.
+    Without one, it is appending. ``found_by`` names the columns by which rows are looked up.
     """
 
     output: Output
     schema: str
     key: Sequence[str] = ()
     order: Sequence[str] = ("batch_id",)
+    found_by: Sequence[str] = ()
+
+    def _cell(self) -> Column:
+        return F.pmod(F.xxhash64(*self.found_by), F.lit(CELLS)).cast("int")
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        if not self.found_by:
+            return rows
+        in_cells = rows.withColumn("cell", self._cell()).hint("rebalance", "cell")
+        return in_cells.sortWithinPartitions("cell")
+
+    def _publish(self, rows: DataFrame, label: str) -> Version:
+        options = {"parquet.block.size": str(ROW_GROUP_BYTES)} if self.found_by else {}
+        return self.output.publish(self._laid_out(rows), label, **options)
+
+    def history(
+        self, since: float = -math.inf, before: float = math.inf, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """What the batches in a range wrote, including rows that have been superseded.
 
-    def history(self, since: float = -math.inf, before: float = math.inf) -> DataFrame:
-        """What the batches in a range wrote, including rows that have been superseded."""
+        ``matching`` has the ``found_by`` columns and perhaps more; only rows equal in all are read.
+        """
         paths = []
         for version in self.output.attempts():
             first, last = _span(version)
             if since <= first and last < before and self.output.is_complete(version):
                 paths.append(version.path)
                 before = first
-        return self.output.spark.read.schema(f"{self.schema}, batch_id bigint").parquet(*paths)
+        reader = self.output.spark.read.schema(f"{self.schema}, batch_id bigint, cell int")
+        rows = reader.parquet(*paths)
+        if matching is not None:
+            cells = matching.agg(F.collect_set(self._cell())).first()[0] or [CELLS]
+            rows = rows.where(f"cell IN ({', '.join(map(str, cells))})")
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return rows.drop("cell")
 
     def _resolved(self, rows: DataFrame) -> DataFrame:
         return greatest_per_key(rows, self.key, *self.order) if self.key else rows
 
     def read(self, *, before: float = math.inf, matching: DataFrame | None = None) -> DataFrame:
         """The table as it stood before a batch, optionally only for some keys."""
-        rows = self.history(before=before)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return self._resolved(rows).drop("batch_id")
+        return self._resolved(self.history(before=before, matching=matching)).drop("batch_id")
 
     def has(self, batch_id: int) -> bool:
         return self.output.labelled(_label(batch_id, batch_id)) is not None
@@ -69,12 +96,12 @@ class BatchTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows unless they are stored already, and return them as stored."""
         layer = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        stored = self.output.store(layer, _label(batch_id, batch_id))
+        version = self._publish(layer, _label(batch_id, batch_id))
         width = 1
         while batch_id > 0 and (batch_id + 1) % (width * MERGE_WIDTH) == 0:
             width *= MERGE_WIDTH
         if width > 1:
             first = batch_id + 1 - width
             merged = self._resolved(self.history(first, batch_id + 1))
-            self.output.publish(merged, _label(first, batch_id))
-        return stored.drop("batch_id")
+            self._publish(merged, _label(first, batch_id))
+        return self.output.spark.read.schema(layer.schema).parquet(version.path).drop("batch_id")

@@ -8,56 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
-from fondsmith.operators.backlog import apply_in_order, judge_in_order, without_history
+from fondsmith.operators.backlog import apply_in_order, judge_in_order
 from fondsmith.operators.edits import as_edits, update_rows
-from fondsmith.operators.fetch import fetch_objects, fetch_records, narrowed_to, with_subjects
 from fondsmith.operators.staging import staged
-from fondsmith.operators.versions import greatest_per_key
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Run, side_by_side
+from fondsmith.streaming.records import StoredRecords
 from fondsmith.streaming.replay import CATCH_UP, replay, start
 from fondsmith.streaming.store import BatchTable
 
-_TOTALS = "applied_rows bigint, failed_rows bigint, last_row_id bigint"
-_STATE = f"{SCHEMAS['record_document']}, {_TOTALS}"
-
 
 @dataclass(frozen=True)
-class ContinuousUpdate:
-    """Applies update rows in ``row_id`` order to records that start out as ``documents``.
-
-    A batch reads the store as it stood before that batch, so replaying it gives the same result.
-    """
+class ContinuousUpdate(StoredRecords):
+    """Applies update rows in ``row_id`` order."""
 
-    run: Run
-    documents: DataFrame
-    objects: DataFrame
     wording: AccessWording = DEFAULT_WORDING
 
-    @cached_property
-    def edited(self) -> BatchTable:
-        return BatchTable(self.run.output("records"), _STATE, key=["uri"])
-
-    @cached_property
-    def backups(self) -> BatchTable:
-        return BatchTable(self.run.output("backup_records"), _STATE)
-
     @cached_property
     def quarantine(self) -> BatchTable:
         schema = f"{SCHEMAS['template_row']}, status string"
         return BatchTable(self.run.output("quarantine"), schema)
 
-    def _current(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """The records that the rows name, in their latest state and with their running totals."""
-        earlier = self.edited.history(before=batch_id)
-        states = earlier.unionByName(without_history(self.documents), allowMissingColumns=True)
-        return greatest_per_key(fetch_records(rows, narrowed_to(rows, states)), ["uri"], "batch_id")
-
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = update_rows(batch)
-        records = self.backups.write(self._current(rows, batch_id), batch_id)
+        records, with_subject = self.fetch(rows, batch_id)
         judged = staged(judge_in_order(as_edits(rows, "row_id", "uri"), records))
-        with_subject = with_subjects(records, fetch_objects(records, self.objects))
         refused = judged.where("status != 'applied'").select("row_id", "status")
         side_by_side(
             self.run.spark,

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fondsmith.sources.catalogue import Catalogue
+from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import Output, Run
-from fondsmith.sources.sheets import SheetFolder
 from fondsmith.streaming import replay, store
 from fondsmith.streaming.activity import stream_edit_activity
 from fondsmith.streaming.collisions import stream_edit_collisions
@@ -108,6 +108,25 @@ def test_a_late_change_joins_two_sessions(spark, catalogue_of, out):
     assert_rows(sessions.current().select("changes", "records"), [(3, 2)])
 
 
+def test_a_session_over_several_days_is_extended_at_both_ends(spark, catalogue_of, out):
+    middle = [change(n, n % 7, 30 * n) for n in range(1, 200)]
+    tables = catalogue_of(record_change=[change(0, 8, 0), *middle, change(200, 9, 6000)])
+    sessions = EditorSessions(Run(spark, out, "r1"))
+    changes = Catalogue(spark, tables.folder).table("record_change")
+    for batch_id, ids in enumerate(["BETWEEN 1 AND 199", "= 0", "= 200"]):
+        sessions.regroup_batch(changes.where(f"change_id {ids}"), batch_id)
+    assert_rows(sessions.current().select("changes", "records"), [(201, 9)])
+
+
+def test_a_look_up_in_the_store_is_pushed_down_to_its_cells(spark, out, capsys):
+    table = store.BatchTable(Output(spark, out), "id bigint", found_by=["id"])
+    table.write(spark.range(1000), store.SEED_BATCH)
+    found = table.read(matching=spark.range(998, 1003))
+    found.explain()
+    assert "PushedFilters: [In(cell" in capsys.readouterr().out
+    assert_rows(found, [(998,), (999,)])
+
+
 def test_a_replayed_batch_of_rows_is_not_applied_again(spark, catalogue_of, out):
     tables = catalogue_of(
         record_document=[document(1, dates=[{}, {}])],
@@ -130,11 +149,11 @@ def test_intake_sees_each_file_once_even_if_it_is_empty(spark, tmp_path, out):
     inbox = tmp_path / "create inbox"
     inbox.mkdir()
     intake = SheetIntake(Run(spark, out, "r1"), SheetFolder(spark, str(inbox)))
-    for name, content in [("update 50%.csv", sheet_bytes(sheet_row(1, 1))), ("update.csv", b"")]:
+    for name, content in [("_update 50%.csv", sheet_bytes(sheet_row(1, 1))), ("update.csv", b"")]:
         (inbox / name).write_bytes(content)
         intake.follow().awaitTermination()
     intake.follow().awaitTermination()
     assert_rows(
         intake.summary(),
-        [("update 50%.csv", "update", "ok", 1, 0, 1), ("update.csv", "update", "empty", 0, 0, 0)],
+        [("_update 50%.csv", "update", "ok", 1, 0, 1), ("update.csv", "update", "empty", 0, 0, 0)],
     )
