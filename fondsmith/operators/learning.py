@@ -1,21 +1,19 @@
-"""Small MLlib models that fill gaps in the catalogue, each judged on rows it has never seen."""
+"""Small models that fill gaps in the catalogue, each judged on rows it has never seen."""
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.functions.text import null_text, text_array
+from fondsmith.functions.text import null_text
+from fondsmith.operators.numbering import numbered
+from fondsmith.operators.staging import staged, staged_with
 
 HELD_OUT_ONE_IN = 5
 
-# A model's size is fixed: tokens are hashed, and it suggests only the commonest labels. Those come
-# from controlled lists, so the limit is reached only if free text has got into them.
 _FEATURES = 1 << 15
-_MOST_LABELS = 256
-
-_SCORE_STEPS = 10_000
+_SMOOTHING = 0.1
 
 
 def split_of(row_id: str, label: Column) -> Column:
@@ -27,28 +25,53 @@ def split_of(row_id: str, label: Column) -> Column:
 def _scored(training: DataFrame, examples: DataFrame) -> DataFrame:
     """Fit naive Bayes, which takes a single aggregation over the training rows, and apply it."""
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    model = NaiveBayes(smoothing=0.1).fit(hashing.transform(training))
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(training))
     return model.transform(hashing.transform(examples))
 
 
 def classify(examples: DataFrame) -> DataFrame:
     """Add ``predicted_type`` and ``confidence`` to rows of ``split``, ``known_type``, ``tokens``.
 
-    Without training rows, both are null.
+    The model is naive Bayes with its counts kept as a table, so it learns any number of labels and
+    tokens. A row is compared with the commonest label and with all that share a token with it.
+    Equal token lists are scored once. Without training rows, both results are null.
     """
-    training = examples.where("split = 'train'")
-    by_use = training.groupBy("known_type").count().orderBy(F.desc("count"), "known_type")
-    labels = [row.known_type for row in by_use.limit(_MOST_LABELS).collect()]
-    if not labels:
+    training = examples.where("split = 'train'").selectExpr("known_type AS label", "tokens")
+    labels, figures = staged_with(
+        training.groupBy("label").agg(
+            F.count("*").alias("rows"), F.sum(F.size("tokens")).alias("total")
+        ),
+        commonest=F.expr("max(struct(rows, label)).label"),
+    )
+    if figures["commonest"] is None:
         return examples.withColumns(
             {"predicted_type": null_text(), "confidence": F.lit(None).cast("double")}
         )
-    indexer = StringIndexerModel.from_labels(labels, "known_type", "label", handleInvalid="skip")
-    return _scored(indexer.transform(training), examples).select(
-        *examples.columns,
-        F.get(text_array(labels), F.col("prediction").cast("int")).alias("predicted_type"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    uses = training.selectExpr("label", "explode(tokens) AS token")
+    counts = staged(uses.groupBy("label", "token").count())
+    vocabulary = counts.select("token").distinct().count() + 1
+
+    keyed = examples.withColumn("bag", F.md5(F.to_json("tokens")))
+    bags = staged(keyed.selectExpr("bag", "tokens", "size(tokens) AS length").distinct())
+    shared = bags.selectExpr("bag", "length", "explode(tokens) AS token").join(counts, "token")
+    default = bags.select("bag", "length", F.lit(figures["commonest"]), F.lit(0))
+    # Decimals add up to the same in any order, so a rerun breaks ties alike.
+    evidence = F.sum(F.log1p(F.col("count") / _SMOOTHING).cast("decimal(18, 12)"))
+    unseen = f"ln({_SMOOTHING}d / (total + {_SMOOTHING * vocabulary}d))"
+    scores = (
+        shared.select("bag", "length", "label", "count")
+        .union(default)
+        .groupBy("bag", "length", "label")
+        .agg(evidence.alias("evidence"))
+        .join(labels, "label")
+        .selectExpr("bag", "label", f"ln(rows) + length * {unseen} + evidence AS score")
+        .selectExpr("*", "exp(score - max(score) OVER (PARTITION BY bag)) AS odds")
     )
+    verdicts = scores.groupBy("bag").agg(
+        F.expr("max(struct(score, label)).label AS predicted_type"),
+        F.expr("1 / sum(odds) AS confidence"),
+    )
+    return keyed.join(staged(verdicts), "bag").drop("bag")
 
 
 def held_out_accuracy(predictions: DataFrame) -> DataFrame:
@@ -79,16 +102,14 @@ def estimate_probability(examples: DataFrame, outcome: str) -> DataFrame:
 def held_out_auc(predictions: DataFrame, outcome: str, score: str) -> DataFrame:
     """One row: the area under the ROC curve on the test rows, ties counting half.
 
-    Scores are taken to four decimals, which bounds the number of rows that are ranked.
+    It follows from the positives' ranks, which come from a range partition of the exact scores.
     """
-    steps = (
-        predictions.where("split = 'test'")
-        .groupBy("split", F.floor(F.col(score) * _SCORE_STEPS).alias("step"))
-        .agg(F.count_if(outcome).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives"))
-    )
-    at_or_below = F.sum("negatives").over(Window.partitionBy("split").orderBy("step"))
-    return steps.withColumn("at_or_below", at_or_below).selectExpr(
-        "coalesce(sum(positives + negatives), 0) AS test_rows",
-        """try_divide(sum(positives * (at_or_below - negatives / 2)),
-                      double(sum(positives)) * sum(negatives)) AS area_under_roc""",
+    tested = predictions.where("split = 'test'").select(outcome, score)
+    ties = numbered(tested, "rank", order=[score]).groupBy(score)
+    return ties.agg(
+        F.avg("rank").alias("rank"), F.count_if(outcome).alias("positives"), F.count("*").alias("n")
+    ).selectExpr(
+        "coalesce(sum(n), 0) AS test_rows",
+        """try_divide(sum(positives * rank) - sum(positives) / 2 * (sum(positives) + 1),
+                      double(sum(positives)) * sum(n - positives)) AS area_under_roc""",
     )

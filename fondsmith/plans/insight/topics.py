@@ -1,12 +1,9 @@
 """Group records by subject, so that related material can be enhanced in one sheet."""
 
-import math
-
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, StopWordsRemover
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, StopWordsRemover
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fondsmith.functions.text import words
@@ -17,7 +14,6 @@ from fondsmith.operators.staging import staged, staged_with
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.template import SCOPE_TYPE
 
-VOCABULARY_SIZE = 2048
 TERMS_PER_TOPIC = 5
 
 # Words for carriers, file formats and kinds of material: what a thing is, not what it is about.
@@ -28,24 +24,17 @@ FORM_WORDS = """
     clippings contracts correspondence databases diaries drafts email interviews itineraries ledgers
     letters minutes newsletters notes pages papers photographs posters press proofs proposals
     recordings records reports rosters sketches slides speeches spreadsheets web
-""".split()
-
-# A word that no title uses is more often a turn of phrase than a subject.
-_NOTE_ONLY_WEIGHT = 0.25
-
-# A word belongs to a topic if it weighs at least this share of the topic's heaviest.
-_BELONGING_SHARE = 0.2
+"""
 
+# Words are hashed, so that all of them count while the model keeps a fixed size.
+_FEATURES = 1 << 14
+# Keeps a word that every record uses from weighing nothing at all.
+_LEAST_WEIGHT = 0.01
 _SEED = 7
 
 
-def _is_among(candidates: list[str]) -> str:
-    """SQL for whether ``word`` is one of the candidates, which consist of letters only."""
-    return "word IN ('" + "', '".join(candidates) + "')"
-
-
-def _word_uses(catalogue: Catalogue) -> DataFrame:
-    """One row per use of a meaningful word in a title or scope note."""
+def _record_words(catalogue: Catalogue, ignored: list[str]) -> DataFrame:
+    """The ``words`` of each record's title and scope notes, in a fixed order so that a seed repeats."""
     records = catalogue.for_parsing("archival_object")
     notes = notes_of_type(catalogue.for_parsing("record_note"), SCOPE_TYPE)
     texts = records.selectExpr(f"id AS {OWNER}", "title AS text", "true AS in_title").unionByName(
@@ -54,73 +43,60 @@ def _word_uses(catalogue: Catalogue) -> DataFrame:
             catalogue.table("archival_object"),
         )
     )
-    ignored = [*filter(str.isalpha, StopWordsRemover.loadDefaultStopWords("english")), *FORM_WORDS]
-    uses = texts.select(OWNER, "in_title", F.explode(F.array_distinct(words("text"))).alias("word"))
-    return uses.where(f"octet_length(word) > 2 AND NOT {_is_among(ignored)}")
-
+    meaningful = F.array_except(words("text"), words(F.lit(" ".join(ignored))))
+    uses = spread(texts.select(OWNER, F.explode(meaningful).alias("word")), OWNER)
+    return uses.groupBy(OWNER).agg(F.collect_set("word").alias("words")).sortWithinPartitions(OWNER)
 
-def _word_weights(uses: DataFrame, total: int) -> dict[str, float]:
-    """The most widespread words, each weighing the more the rarer it is."""
-    widespread = (
-        uses.groupBy("word")
-        .agg(F.count("*").alias("uses"), F.bool_or("in_title"))
-        .where("uses > 1")
-        .orderBy(F.desc("uses"), "word")
-        .limit(VOCABULARY_SIZE)
-    )
-    return {
-        word: math.log(1 + total / count) * (1 if in_title else _NOTE_ONLY_WEIGHT)
-        for word, count, in_title in widespread.collect()
-    }
 
-
-def _record_vectors(uses: DataFrame, weights: dict[str, float]) -> DataFrame:
-    """Each record's known ``words`` and ``features``, in a fixed order so that a seed repeats."""
-    vocabulary = list(weights)
-    bags = uses.where(_is_among(vocabulary)).groupBy(OWNER).agg(
-        F.collect_set("word").alias("words")
-    )
-    ordered = spread(bags, OWNER).sortWithinPartitions(OWNER)
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(ordered)
+def _clustered(bags: DataFrame, topics: int) -> DataFrame:
+    """Add ``topic_id`` by spherical k-means; a word weighs the more the rarer it is."""
+    hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES).transform(bags)
+    rarity = IDF(inputCol="counts").fit(hashed).idf.toArray() + _LEAST_WEIGHT
     weighting = ElementwiseProduct(
-        scalingVec=Vectors.dense(list(weights.values())), inputCol="counts", outputCol="features"
+        scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features"
+    )
+    vectors = staged(weighting.transform(hashed).drop("counts"))
+    kmeans = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=_SEED)
+    return kmeans.fit(vectors).transform(vectors).selectExpr(OWNER, "words", "prediction AS topic_id")
+
+
+def _topic_words(assigned: DataFrame) -> DataFrame:
+    """Per topic, the words that are most used in it and least outside it."""
+    telling = Window.partitionBy("topic_id").orderBy(F.desc("weight"), "word")
+    return (
+        assigned.selectExpr("topic_id", "explode(words) AS word")
+        .groupBy("topic_id", "word")
+        .count()
+        .selectExpr("*", "count / sum(count) OVER (PARTITION BY word) * count AS weight")
+        .withColumn("place", F.row_number().over(telling))
+        .where(F.col("place") <= TERMS_PER_TOPIC)
+        .groupBy("topic_id")
+        .agg(F.expr("sort_array(collect_list(struct(place, word))).word AS topic_words"))
     )
-    return weighting.transform(counted).drop("counts")
-
-
-def _topic_words(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """The words that belong to a topic, heaviest first."""
-    belonging = np.count_nonzero(centre >= _BELONGING_SHARE * centre.max())
-    return " ".join(vocabulary[at] for at in np.argsort(-centre, kind="stable")[:belonging])
 
 
-def scope_note_topics(spark: SparkSession, data_dir: str, *, topics: int = 50) -> DataFrame:
+def scope_note_topics(
+    spark: SparkSession, data_dir: str, *, topics: int = 50, form_words: str = FORM_WORDS
+) -> DataFrame:
     """Give every record a ``topic_id`` and that topic's most telling ``topic_terms``.
 
-    Records are clustered by spherical k-means over the words of their title and scope notes. The
-    model's vocabulary has a fixed size. ``record_terms`` are the topic's words that the record
-    itself uses; one that uses none is left without a topic rather than put into an arbitrary one.
+    All words of a record's title and scope notes count, except English stop words and
+    ``form_words``. Only a record without any other word is left without a topic. ``record_terms``
+    are the topic's terms that the record itself uses.
     """
     catalogue = Catalogue(spark, data_dir)
     records = catalogue.table("archival_object").selectExpr(f"id AS {OWNER}")
-    uses, counted = staged_with(_word_uses(catalogue), uses=F.count("*"))
-    weights = _word_weights(uses, counted["uses"])
-    if not weights:
+    ignored = [*filter(str.isalpha, StopWordsRemover.loadDefaultStopWords("english")), form_words]
+    bags, figures = staged_with(_record_words(catalogue, ignored), records=F.count("*"))
+    if not figures["records"]:
         no_terms = ("string(NULL) AS topic_terms", "string(NULL) AS record_terms")
         return records.selectExpr("*", "int(NULL) AS topic_id", *no_terms)
 
-    vectors = staged(_record_vectors(uses, weights))
-    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=_SEED).fit(vectors)
-    of_topics = F.lit([_topic_words(centre, list(weights)) for centre in model.clusterCenters()])
-    assigned = (
-        model.transform(vectors)
-        .withColumn("topic_words", F.split(F.get(of_topics, F.col("prediction")), " "))
-        .selectExpr(
-            OWNER,
-            "prediction AS topic_id",
-            f"array_join(slice(topic_words, 1, {TERMS_PER_TOPIC}), ', ') AS topic_terms",
-            "array_join(array_intersect(topic_words, words), ', ') AS record_terms",
-        )
-        .where("record_terms != ''")
+    assigned = staged(_clustered(bags, topics))
+    named = assigned.join(F.broadcast(_topic_words(assigned)), "topic_id").selectExpr(
+        OWNER,
+        "topic_id",
+        "array_join(topic_words, ', ') AS topic_terms",
+        "array_join(array_intersect(topic_words, words), ', ') AS record_terms",
     )
-    return records.join(assigned, OWNER, "left")
+    return records.join(named, OWNER, "left")

@@ -165,7 +165,7 @@ def test_level_model_ranks_held_out_files_first(spark, sample, out):
     area = beaten / (len(files) * len(others))
     assert area > 0.8
     reported = Run(spark, out, "r1").output("evaluation").read().first()
-    assert reported.area_under_roc == pytest.approx(area, abs=0.005)
+    assert reported.area_under_roc == pytest.approx(area)
 
 
 def test_no_prediction_depends_on_a_held_out_level(spark, tables, catalogue_of):
@@ -210,3 +210,23 @@ def test_topics_recover_planted_subjects(spark, catalogue_of):
     assert len({(row.archival_object_id % 3, row.topic_id) for row in described}) == 3
     for row in described:
         assert set(row.topic_terms.split(", ")) == set(subjects[row.archival_object_id % 3])
+
+
+def made_up_word(number):
+    return "q" + "".join("abcdefghij"[int(digit)] for digit in str(number))
+
+
+def test_every_worded_record_gets_a_topic_however_many_words_there_are(spark, catalogue_of):
+    records = [{"id": n, "repo_id": 12, "title": made_up_word(n)} for n in range(4000)]
+    result = scope_note_topics(spark, catalogue_of(archival_object=records).folder, topics=5)
+    assert result.where("topic_id IS NOT NULL").count() == len(records)
+
+
+def test_hundreds_of_restriction_types_are_all_learned(spark, catalogue_of):
+    def typed(word):
+        restriction = {"local_access_restriction_type": [word]}
+        return note("accessrestrict", f"closed by {word}", rights_restriction=restriction)
+
+    notes = [note_row(n, typed(made_up_word(n // 5))) for n in range(1500)]
+    result = suggestions.restriction_type_model(spark, catalogue_of(record_note=notes).folder)
+    assert result.where("predicted_type = known_type").count() == len(notes)
