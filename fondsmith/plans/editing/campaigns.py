@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_WORDING, FILE_LEVEL, AccessWording
+from fondsmith.functions.json_values import ELEMENTS, json_text, with_members
 from fondsmith.operators.backlog import apply_in_order, judge_in_order, without_history
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
 from fondsmith.operators.outcomes import next_versions
 from fondsmith.operators.overlay import check_edits
-from fondsmith.operators.parsing import with_links
+from fondsmith.operators.parsing import readable, with_json, with_links
 from fondsmith.operators.staging import staged
-from fondsmith.plans.editing.backups import back_up
-from fondsmith.plans.editing.sheet_run import DOCUMENT_COLUMNS
+from fondsmith.plans.editing.backups import RECORD_BACKUP, back_up
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.outputs import Run
-from fondsmith.sources.snapshots import Snapshots
+from fondsmith.sources.snapshots import DOCUMENT_COLUMNS, Snapshots
 from fondsmith.template import ACCESS_TYPE, STANDARD_FLAG, STANDARD_REQUESTED
 
+# The lists to which a row that is applied again appends.
+_APPENDED_LISTS = ("dates", "notes")
+
 
 def bulk_update_in_order(
     spark: SparkSession,
@@ -44,7 +47,7 @@ def bulk_update_in_order(
         audit=run.stamped(judged.select("row_id", "uri", "status")),
     )["changes"]
     if publish_snapshot:
-        snapshots.publish_with(changes)
+        snapshots.publish(changes)
     return changes.drop("resource_uri", "last_row_id")
 
 
@@ -82,5 +85,53 @@ def standard_access_rollout(
     outcomes = run.keep("rollout_outcomes", edited)
     reason = "if(status = 'failed', 'the record has no list of notes', NULL) AS reason"
     run.keep("audit", run.stamped(outcomes.selectExpr("uri", "status", reason)))
-    snapshots.publish_with(outcomes.where("status = 'updated'"))
+    snapshots.publish(outcomes.where("status = 'updated'"))
     return outcomes.drop("resource_uri", "lock_version")
+
+
+def _with_repeats(documents: DataFrame) -> DataFrame:
+    """The documents in which a date or note equals an earlier one as a JSON value."""
+    schema = f"struct<{', '.join(f'{name}: {ELEMENTS}' for name in _APPENDED_LISTS)}>"
+    repeats = (
+        f"""size(lists.{name}) > 1 AND size(lists.{name}) >
+            size(array_distinct(transform(lists.{name}, element -> to_json(element))))"""
+        for name in _APPENDED_LISTS
+    )
+    parsed = readable(documents, "record_json", "lists", schema)
+    return parsed.where(" OR ".join(repeats)).drop("lists")
+
+
+def _without_repeats(documents: DataFrame) -> DataFrame:
+    opened = with_json(documents, "record_json", "members").selectExpr(
+        "*",
+        *(
+            f"transform(try_cast(members['{name}'] AS {ELEMENTS}), one -> to_json(one)) AS {name}"
+            for name in _APPENDED_LISTS
+        ),
+    )
+    lists = {
+        name: f"parse_json('[' || array_join(array_distinct({name}), ',') || ']')"
+        for name in _APPENDED_LISTS
+    }
+    return opened.selectExpr(
+        "uri",
+        *(f"coalesce(size({n}) - size(array_distinct({n})), 0) AS {n}_removed" for n in lists),
+        "lock_version + 1 AS lock_version",
+        f"{json_text(with_members('members', **lists))} AS record_json",
+        "resource_uri",
+    )
+
+
+def repeated_elements_cleanup(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Remove the repeated dates and notes that a sheet leaves when it is applied more than once.
+
+    The first of equal elements stays. A second run over the published result finds nothing.
+    """
+    catalogue, run = Catalogue(spark, data_dir), Run.open(spark, output_dir, run_id)
+    snapshots = Snapshots(run, catalogue)
+    affected = run.keep(RECORD_BACKUP, run.stamped(_with_repeats(snapshots.base(for_parsing=True))))
+    cleaned = run.keep("changes", _without_repeats(affected))
+    run.keep("audit", run.stamped(cleaned.selectExpr("* EXCEPT (record_json)", "'updated' AS status")))
+    return snapshots.publish(cleaned).drop("resource_uri")
