@@ -9,6 +9,12 @@ from tests.support.tables import Tables
 QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+def _sample(name: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
@@ -45,13 +51,13 @@ def tables(request, tmp_path_factory) -> Tables:
     kind, _, seed = request.param.partition("-")
     if kind == "built":
         return Tables.write(tmp_path_factory.mktemp("catalogue"), **odd_catalogue(int(seed)))
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.param))
+    return _sample(request.param)
 
 
 @pytest.fixture(scope="session")
 def sample() -> Tables:
     """A catalogue of realistic make-up that is large enough to learn from."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample("sf0.01")
 
 
 @pytest.fixture
