@@ -10,7 +10,7 @@ from fondsmith.operators.staging import staged_with
 from fondsmith.session import task_count
 from fondsmith.sources.filesystem import fresh_folder
 
-BROADCAST_ROWS = 500_000
+BROADCAST_ROWS = 100_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 

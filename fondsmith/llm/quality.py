@@ -5,7 +5,9 @@ the labelled sample maps those to a small latent-semantic space. The sample's la
 broadcast, and every document is compared with all of them, block by block, without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +22,7 @@ PHRASE_LENGTHS = (1, 2, 4, 8)
 TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS + 2 * len(PHRASE_LENGTHS)
 ACCEPT_FROM = 0.3
 
+_MODEL_PARTS = ["basis", "references", "labels"]
 _PRODUCTS_PER_BLOCK = 1 << 20
 # Cosines this close are a tie; they differ only by the order of floating-point additions.
 _TIE = 1e-9
@@ -114,9 +117,26 @@ class QualityModel:
         return pa.array(scores.round(9))
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    starts = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
 def _term_lists(texts: pa.Array) -> pa.Array:
-    values = term_vectors(texts).astype(np.float32).ravel()
-    return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * TERMS, values)
+    return _as_lists(term_vectors(texts).astype(np.float32))
+
+
+def _decomposed(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """The sample's leading singular directions, latent vectors and labels, as one flat row."""
+    if batches := list(batches):
+        examples = pa.Table.from_batches(batches).sort_by("doc_id")
+        terms = examples["terms"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
+        worded = terms.any(axis=1)
+        terms = terms[worded].astype(np.float64)
+        strengths, directions = np.linalg.eigh(terms.T @ terms)
+        basis = directions[:, strengths > 1e-9][:, -dimensions:]
+        parts = basis, _unit_rows(terms @ basis), examples["label"].to_numpy()[worded]
+        yield pa.record_batch([_as_lists(part.ravel()[None]) for part in parts], _MODEL_PARTS)
 
 
 def fit_quality_model(
@@ -130,7 +150,7 @@ def fit_quality_model(
     """Learn from ``labels`` (``doc_id``, ``quality`` 0 or 1) and the whole texts they point to.
 
     At most ``sample_size`` labelled documents are used, picked by a hash of their ids. That bounds
-    what is gathered for the decomposition (``TERMS`` floats each) and what is broadcast.
+    what one task gathers for the decomposition (``TERMS`` floats each) and what is broadcast.
 
     Labels that are null or have no document are ignored, and so are texts without words. Several
     labels of one id are averaged, and of several texts with one id the last in sort order counts.
@@ -148,17 +168,16 @@ def fit_quality_model(
         .join(F.broadcast(sample), "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.max("text").alias("text"))
-        .select("doc_id", "label", map_texts(F.col("text"), _term_lists, "array<float>").alias("t"))
-        .toArrow()
-        .sort_by("doc_id")
+        .withColumn("terms", map_texts(F.col("text"), _term_lists, "array<float>"))
+    )
+    schema = ", ".join(f"`{name}` array<double>" for name in _MODEL_PARTS)
+    decompose = partial(_decomposed, dimensions=dimensions)
+    fitted = examples.drop("text").repartition(1).mapInArrow(decompose, schema).toArrow()
+    basis, references, known = (part.combine_chunks().flatten().to_numpy() for part in fitted)
+    kept = len(basis) // TERMS
+    return QualityModel(
+        basis.reshape(TERMS, kept), references.reshape(len(known), kept), known, neighbours
     )
-    terms = examples["t"].combine_chunks().flatten().to_numpy().reshape(-1, TERMS)
-    worded = terms.any(axis=1)
-    terms = terms[worded].astype(np.float64)
-    strengths, directions = np.linalg.eigh(terms.T @ terms)
-    basis = directions[:, strengths > 1e-9][:, -dimensions:]
-    known = examples["label"].to_numpy()[worded]
-    return QualityModel(basis, _unit_rows(terms @ basis), known, neighbours)
 
 
 def score_quality(
