@@ -27,7 +27,7 @@ END_ID = 1
 LENGTH_CLASSES = 512
 
 # The larger a portion of texts, the smaller the share of its words that are distinct.
-_PORTION_BYTES = 6 << 20
+_PORTION_BYTES = 4 << 20
 
 
 def default_tokenizer_path() -> str:
