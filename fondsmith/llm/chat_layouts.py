@@ -134,13 +134,13 @@ def schema_census(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
 
 
 def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame:
-    """Add ``fingerprint``, ``layout`` and ``turns`` (``role``, ``text``) for the JSON in ``record``.
+    """Add ``fingerprint``, ``layout`` and ``turns`` (``role``, ``text``) of the JSON ``record``.
 
     Neither the order of fields, nor their values, nor the length of lists affect the fingerprint.
     Fields that a layout does not name are ignored. A null or missing role or text is empty, and
     texts of any length are kept whole. A record that is null, is not JSON or fits no layout keeps
-    its row, with ``layout`` and ``turns`` null. Repeated rows are each converted, and an empty table
-    gives an empty result. Other columns are kept, unless named like one of the three results.
+    its row, with ``layout`` and ``turns`` null. Repeated rows are each converted, and an empty
+    table gives an empty result. Other columns are kept, unless named like one of the results.
     """
 
     def convert(texts: pa.Array, names: pa.Array) -> pa.Array:

@@ -109,9 +109,9 @@ def _pairs_across_groups(prefixes: DataFrame, percent: int) -> DataFrame:
         prefixes.groupBy("shingle", "component")
         .count()
         .groupBy("shingle")
-        .agg(F.expr("max(struct(count, component)).component AS lead"), F.count("*").alias("groups"))
-        .where("groups > 1")
-        .drop("groups")
+        .agg(F.expr("max(struct(count, component)).component AS lead"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
     )
     marked = prefixes.join(leads, "shingle").selectExpr(
         "shingle", "component = lead AS leads", "struct(doc_id, component, size, `left`) AS set"
@@ -159,7 +159,9 @@ def _groups(texts: DataFrame, originals: DataFrame, minhash: MinHash, percent: i
         return groups
     doubtful = grouped.join(unsettled, "bucket").selectExpr("member AS doc_id", "component")
     doubtful, _ = lookup_table(doubtful.distinct())
-    prefixes, figures = staged_with(_prefixes(sets.join(doubtful, "doc_id"), percent), n=F.count("*"))
+    prefixes, figures = staged_with(
+        _prefixes(sets.join(doubtful, "doc_id"), percent), n=F.count("*")
+    )
     if not figures["n"]:
         return groups
     missed = _confirmed(_pairs_across_groups(prefixes, percent), sets, percent)

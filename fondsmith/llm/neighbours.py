@@ -147,7 +147,7 @@ class _Search:
         return self.queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
 
     def nearest(self, queries: DataFrame, count: int, family: HashFamily | None = None) -> DataFrame:
-        """The neighbours of ``count`` queries, through the index or, without one, by a full scan."""
+        """The neighbours of ``count`` queries, through the index or else by a full scan."""
         vectors = self.vectors
         if family:
             queries = queries.withColumn("keys", _keys_column(family, probing=True))

@@ -45,7 +45,13 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", record_size(text).alias("size"), F.crc32(text.cast("binary")).alias("text_crc32")
     )
     return assign_shards(staged(sized), SHARDS, F.col("size")).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 

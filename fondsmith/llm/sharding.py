@@ -86,5 +86,5 @@ def assign_shards(documents: DataFrame, shards: int, size: Column | None = None)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write the result of :func:`assign_shards` as one new sub-folder of Parquet files per shard."""
+    """Write the result of :func:`assign_shards` to a new folder, with a sub-folder per shard."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

@@ -35,7 +35,8 @@ def with_clashes(frame: DataFrame) -> DataFrame:
 
 def prose(seed: int, words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioulmnrst", k=draw.randint(2, 7))) for _ in range(words))
+    letters = (draw.choices("aeioulmnrst", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, letters))
 
 
 def odd_rows() -> list[tuple]:
