@@ -28,13 +28,15 @@ FORM_WORDS = """
 
 # Words are hashed, so that all of them count while the model keeps a fixed size.
 _FEATURES = 1 << 14
-# Keeps a word that every record uses from weighing nothing at all.
+# A word that all records use, or hardly any, groups nothing. It still weighs a little, so that a
+# record with only such words gets a topic too.
+_FEWEST_USES = 4
 _LEAST_WEIGHT = 0.01
 _SEED = 7
 
 
 def _record_words(catalogue: Catalogue, ignored: list[str]) -> DataFrame:
-    """The ``words`` of each record's title and scope notes, in a fixed order so that a seed repeats."""
+    """The ``words`` of each record's title and scope notes, ordered so that a seed repeats."""
     records = catalogue.for_parsing("archival_object")
     notes = notes_of_type(catalogue.for_parsing("record_note"), SCOPE_TYPE)
     texts = records.selectExpr(f"id AS {OWNER}", "title AS text", "true AS in_title").unionByName(
@@ -51,13 +53,14 @@ def _record_words(catalogue: Catalogue, ignored: list[str]) -> DataFrame:
 def _clustered(bags: DataFrame, topics: int) -> DataFrame:
     """Add ``topic_id`` by spherical k-means; a word weighs the more the rarer it is."""
     hashed = HashingTF(inputCol="words", outputCol="counts", numFeatures=_FEATURES).transform(bags)
-    rarity = IDF(inputCol="counts").fit(hashed).idf.toArray() + _LEAST_WEIGHT
+    rarity = IDF(inputCol="counts", minDocFreq=_FEWEST_USES).fit(hashed).idf.toArray()
     weighting = ElementwiseProduct(
-        scalingVec=Vectors.dense(rarity), inputCol="counts", outputCol="features"
+        scalingVec=Vectors.dense(rarity + _LEAST_WEIGHT), inputCol="counts", outputCol="features"
     )
     vectors = staged(weighting.transform(hashed).drop("counts"))
     kmeans = KMeans(k=topics, distanceMeasure="cosine", maxIter=8, seed=_SEED)
-    return kmeans.fit(vectors).transform(vectors).selectExpr(OWNER, "words", "prediction AS topic_id")
+    assigned = kmeans.fit(vectors).transform(vectors)
+    return assigned.selectExpr(OWNER, "words", "prediction AS topic_id")
 
 
 def _topic_words(assigned: DataFrame) -> DataFrame:
