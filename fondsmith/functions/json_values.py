@@ -28,7 +28,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UNSAFE = r"-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})"
 _MAY_BE_UNSAFE = r"[0-9](?:[0-9.]{38}|[eE][+-]?[0-9])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_UP_TO_UNSAFE = rf'\G((?:[^"0-9-]++|{_STRING}|(?!{_UNSAFE})[0-9eE.+-]++)*+)({_NUMBER})(?=\s*[,\]}}])'
+_SAFE = rf'[^"0-9-]++|{_STRING}|(?!{_UNSAFE})[0-9eE.+-]++'
+_UP_TO_UNSAFE = rf"\G((?:{_SAFE})*+)({_NUMBER})(?=\s*[,\]}}])"
 
 
 def with_exact_numbers(text: Column | str) -> Column:

@@ -133,5 +133,6 @@ def repeated_elements_cleanup(
     snapshots = Snapshots(run, catalogue)
     affected = run.keep(RECORD_BACKUP, run.stamped(_with_repeats(snapshots.base(for_parsing=True))))
     cleaned = run.keep("changes", _without_repeats(affected))
-    run.keep("audit", run.stamped(cleaned.selectExpr("* EXCEPT (record_json)", "'updated' AS status")))
+    entries = cleaned.selectExpr("* EXCEPT (record_json)", "'updated' AS status")
+    run.keep("audit", run.stamped(entries))
     return snapshots.publish(cleaned).drop("resource_uri")

@@ -40,7 +40,8 @@ def edited_cells(catalogue: Catalogue, rows: DataFrame) -> DataFrame:
 
     pairs = lookup(rows, _exported_cells(catalogue, rows.select(_TARGET)), _TARGET, ROW_KEY, "left")
     edited = ", ".join(if_edited(*item) for item in _GROUPS.items())
-    return pairs.selectExpr("*", f"if(exported IS NULL, NULL, array({edited})) AS edited").selectExpr(
+    compared = pairs.selectExpr("*", f"if(exported IS NULL, NULL, array({edited})) AS edited")
+    return compared.selectExpr(
         "row_id",
         _TARGET,
         "array_join(edited, ',') AS edited_groups",

@@ -124,7 +124,7 @@ def retry_on_latest(
     wording: AccessWording,
     key: Sequence[str] = ROW_KEY,
 ) -> DataFrame:
-    """Back up the newest version of each row's record in the feed, apply the row to that, log it."""
+    """Back up the feed's newest version of each row's record, apply the row to it and log that."""
     entry = (*key, "uri", "change_id", "status")
 
     def build() -> DataFrame:

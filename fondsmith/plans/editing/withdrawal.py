@@ -32,7 +32,9 @@ def later_changes(edits: DataFrame, created: DataFrame, documents: DataFrame) ->
     )
     own = effective.where("edit_kind IN ('save', 'delete')").groupBy("uri").agg(
         F.expr("count_if(edit_kind = 'save') AS saves"),
-        F.expr("max_by(title, if(edit_kind = 'save' AND title IS NOT NULL, edit_id, NULL)) AS title"),
+        F.expr(
+            "max_by(title, if(edit_kind = 'save' AND isnotnull(title), edit_id, NULL)) AS title"
+        ),
         F.expr("bool_or(edit_kind = 'delete') AS removed"),
     )
     moves = effective.where("edit_kind = 'adopt'").groupBy("child_uri").agg(

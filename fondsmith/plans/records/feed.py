@@ -52,7 +52,8 @@ def record_version_history(
 
     Each document is reduced to a digest per member where it is read, so none is shuffled.
     """
-    changes = with_json(Catalogue(spark, data_dir).for_parsing("record_change"), "record_json", "new")
+    feed = Catalogue(spark, data_dir).for_parsing("record_change")
+    changes = with_json(feed, "record_json", "new")
     digests = F.transform_values("new", lambda _, value: F.unhex(F.md5(F.to_json(value))))
     digested = changes.withColumn("new", digests).drop("record_json", "received_at")
     versions = staged(greatest_per_key(digested, ["uri", "lock_version"], "change_id"))

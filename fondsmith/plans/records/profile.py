@@ -50,8 +50,8 @@ def document_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = Catalogue(spark, data_dir).for_parsing("record_document")
     walked = computed_once(readable(texts, "record_json", "members"), "entries", F.expr(_entries()))
     return (
-        walked.selectExpr("stack(2, false, entries, true, array_distinct(entries)) AS (once, listed)")
-        .selectExpr("once", "explode(listed) AS entry")
+        walked.selectExpr("stack(2, false, entries, true, array_distinct(entries)) AS (once, list)")
+        .selectExpr("once", "explode(list) AS entry")
         .groupBy("entry")
         .agg(F.expr("count_if(NOT once) AS occurrences"), F.expr("count_if(once) AS documents"))
         .selectExpr(

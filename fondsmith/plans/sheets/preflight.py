@@ -25,8 +25,10 @@ from fondsmith.sources.uploads import unpacked_uploads
 
 
 def _parent_problems(catalogue: Catalogue) -> DataFrame:
-    wrong = "if(NOT repository_matches, 'repository', NULL), if(NOT resource_matches, 'resource', NULL)"
-    cells = f"array_compact(array({wrong}, if(title_exists, 'title', NULL)))"
+    off = ", ".join(
+        f"if(NOT {cell}_matches, '{cell}', NULL)" for cell in ("repository", "resource")
+    )
+    cells = f"array_compact(array({off}, if(title_exists, 'title', NULL)))"
     return checks.parent_flags(catalogue).selectExpr("row_id", f"explode({cells}) AS column_name")
 
 

@@ -96,8 +96,9 @@ class SnapshotLine:
         if not self.bases.labelled(label := f"{number}_{buckets}"):
             base = self.bases.next_version(label)
             writer = self.documents(number).repartition(buckets, "uri").write
+            writer = writer.bucketBy(buckets, "uri")
             writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            writer.bucketBy(buckets, "uri").saveAsTable(_table_name(base), "parquet", path=base.path)
+            writer.saveAsTable(_table_name(base), "parquet", path=base.path)
 
 
 def latest_documents(

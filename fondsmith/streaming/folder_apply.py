@@ -131,4 +131,6 @@ def stream_folder_apply(
         job = ContinuousApply(run, documents, objects, folder, repository, wording)
         job.follow().awaitTermination()
     new_uri = "if(status = 'created', uri, NULL) AS new_uri"
-    return job.log.read().selectExpr(*_KEY, "mode", "status", new_uri, "lock_version", "record_json")
+    return job.log.read().selectExpr(
+        *_KEY, "mode", "status", new_uri, "lock_version", "record_json"
+    )

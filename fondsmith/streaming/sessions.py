@@ -32,7 +32,7 @@ def _days(first: str, last: str) -> str:
 
 @dataclass(frozen=True)
 class EditorSessions:
-    """A session has a row for each day it touches. One merged into another stays, no longer live."""
+    """A session has a row per day it touches. One merged into another stays, no longer live."""
 
     run: Run
 
