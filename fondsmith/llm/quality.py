@@ -21,6 +21,8 @@ WORD_TERMS, SHAPE_TERMS, LENGTH_TERMS = 512, 256, 24
 PHRASE_LENGTHS = (1, 2, 4, 8)
 TERMS = WORD_TERMS + SHAPE_TERMS + LENGTH_TERMS + 2 * len(PHRASE_LENGTHS)
 ACCEPT_FROM = 0.3
+# Any two texts share many terms, so a vote weighs a high power of its cosine.
+VOTE_POWER = 16
 
 _MODEL_PARTS = ["basis", "references", "labels"]
 _PRODUCTS_PER_BLOCK = 1 << 20
@@ -103,7 +105,7 @@ class QualityModel:
         last = max(len(self.labels) - self.neighbours, 0)
         least = np.partition(cosines, last, axis=1)[:, last, None]
         rows, voters = np.divmod(np.flatnonzero(cosines >= least - _TIE), len(self.labels))
-        weights = np.maximum(cosines[rows, voters], _TIE)
+        weights = np.maximum(cosines[rows, voters], _TIE) ** VOTE_POWER
         return np.bincount(rows, weights * self.labels[voters]) / np.bincount(rows, weights)
 
     def scores(self, texts: pa.Array) -> pa.Array:

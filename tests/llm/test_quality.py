@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fondsmith.llm.quality import fit_quality_model, score_quality, term_vectors
+from fondsmith.llm.quality import VOTE_POWER, fit_quality_model, score_quality, term_vectors
 from fondsmith.llm.queries import quality_scores
 from tests.llm.support import documents, odd_rows, prose, sample_rows, table, with_clashes
 
@@ -39,7 +39,8 @@ def test_scores_equal_a_brute_force_vote(spark, model):
     for row in rows:
         latent = term_vectors(pa.array([row.text]))[0] @ model.basis
         cosines = [one @ latent / np.linalg.norm(latent) for one in model.references]
-        weights, labels = zip(*sorted(zip(cosines, model.labels))[-model.neighbours :])
+        nearest, labels = zip(*sorted(zip(cosines, model.labels))[-model.neighbours :])
+        weights = np.power(nearest, VOTE_POWER)
         assert row.score == pytest.approx(np.average(labels, weights=weights), abs=1e-8)
         assert row.predicted == (row.score >= 0.3)
     assert {row.predicted for row in rows} == {0, 1}
