@@ -146,7 +146,9 @@ class _Search:
     def sample(self, size: int) -> DataFrame:
         return self.queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
 
-    def nearest(self, queries: DataFrame, count: int, family: HashFamily | None = None) -> DataFrame:
+    def nearest(
+        self, queries: DataFrame, count: int, family: HashFamily | None = None
+    ) -> DataFrame:
         """The neighbours of ``count`` queries, through the index or else by a full scan."""
         vectors = self.vectors
         if family:
@@ -203,7 +205,11 @@ def nearest_neighbours(
 
 
 def measured_recall(
-    found: DataFrame, queries: DataFrame, candidates: DataFrame, k: int = 10, sample_size: int = 1000
+    found: DataFrame,
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int = 10,
+    sample_size: int = 1000,
 ) -> float:
     """The share of the true neighbours in ``found``, by a full scan for a sample of the queries."""
     search = _Search(queries, candidates, k, None)

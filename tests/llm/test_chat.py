@@ -14,7 +14,9 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 
 
 def records(spark, values):
-    texts = [value if value is None or isinstance(value, str) else json.dumps(value) for value in values]
+    texts = [
+        value if value is None or isinstance(value, str) else json.dumps(value) for value in values
+    ]
     return table(spark, enumerate(texts), "id long, record string")
 
 
@@ -28,7 +30,9 @@ def test_each_layout_gives_the_same_turns(spark):
     spoken = [{"author": {"role": role}, "body": {"text": text}} for role, text in EXCHANGE]
     layouts = {
         "messages": {"prompt": "Hi", "messages": [{"role": r, "content": t} for r, t in EXCHANGE]},
-        "speakers": {"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]},
+        "speakers": {
+            "conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Hello"}]
+        },
         "dialogue": {"dialogue": {"turns": spoken}},
         "instruction": {"instruction": "Hi", "input": "", "output": "Hello"},
         "context": {"response": "Hello", "instruction": "Hi"},
@@ -39,12 +43,13 @@ def test_each_layout_gives_the_same_turns(spark):
 
 
 def test_odd_records(spark):
-    long_text = "x" * 21_000_000
+    huge = "x" * 21_000_000
     listed = [{"role": None, "content": [{"text": "a"}, "b"]}, {"role": "tool"}, None]
+    unfit = [None, "", "{", "[1]", "[" * 200_000, {"a": 1}, {"a": 1}]
     cases = [
-        *((value, (None, None)) for value in (None, "", "{", "[1]", "[" * 200_000, {"a": 1}, {"a": 1})),
+        *((value, (None, None)) for value in unfit),
         ({"messages": listed}, ("messages", [("", "ab"), ("tool", ""), ("", "")])),
-        ({"prompt": 7, "completion": long_text}, ("completion", [("user", "7"), ("assistant", long_text)])),
+        ({"prompt": 7, "completion": huge}, ("completion", [("user", "7"), ("assistant", huge)])),
         (
             {"system": "s", "instruction": "i", "input": "c", "output": "\ud800"},
             ("instruction", [("system", "s"), ("user", "i\n\nc"), ("assistant", "?")]),

@@ -60,7 +60,9 @@ def test_the_encoder_equals_the_tokenizer(tokenizer_dir, name):
     path = f"{tokenizer_dir}/{name}"
     with open(path, encoding="utf-8") as file:
         encoder = TextEncoder(file.read(), 1, "<u4")
-    tricky = ["ΟΔΟΣ İ e \u0301 e\u0301", "a<|endoftext|>b 's it's", "\u00a0 \u2003x\x1c\x85", "", "1 22"]
+    tricky = [
+        "ΟΔΟΣ İ e \u0301 e\u0301", "a<|endoftext|>b 's it's", "\u00a0 \u2003x\x1c\x85", "", "1 22"
+    ]
     for texts in (tricky, [""], ["\u00a0"], tricky):
         pieces = encoder.pieces(pa.array(texts), 3).to_pylist()
         ids = [np.frombuffer(b"".join(own), "<u4").tolist() for own in pieces]

@@ -64,7 +64,9 @@ def test_blocks_reach_aliases_unless_they_are_allowed(spark):
 
 
 def test_odd_rows(spark):
-    urls = [None, "", "example.org/es/", "://", "x://ORG", "x://É.Example.ORG/en/19?a#b", "x://.org/"]
+    urls = [
+        None, "", "example.org/es/", "://", "x://ORG", "x://É.Example.ORG/en/19?a#b", "x://.org/"
+    ]
     urls += ["x://notexample.org/es/", "x://a.com:8080/de/", "x://a.com/DE/", "?u=x://a.com/de/\n"]
     urls += ["x://" + "a." * 100_000 + "com/de/", BLOCKED, BLOCKED]
     pages = with_clashes(table(spark, [(None, url, None) for url in urls], PAGES))

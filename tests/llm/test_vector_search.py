@@ -11,7 +11,9 @@ from tests.support.tables import assert_rows, tuples
 
 UNUSABLE = [(90, None), (91, [1.0, None]), (92, [math.nan]), (93, [-math.inf]), (None, [1.0, 1.0])]
 ZERO = [(10, [0.0, -0.0]), (11, [])]
-AWKWARD = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (-3, [-2e6, 0.5]), (4, [2e6] + [1] * 5000)]
+AWKWARD = [
+    (1, [1.0, 0.0]), (2, [1.0, 0.0]), (2, [1.0, 0.0]), (-3, [-2e6, 0.5]), (4, [2e6] + [1] * 5000)
+]
 
 
 def vectors(spark, rows):
@@ -42,7 +44,9 @@ def recall(found: list[tuple], truth: list[tuple]) -> float:
 
 
 def test_sample_products_match_brute_force(spark, corpus):
-    assert_matches_statement(highest_inner_products(spark, corpus), corpus, "highest_inner_products")
+    assert_matches_statement(
+        highest_inner_products(spark, corpus), corpus, "highest_inner_products"
+    )
 
 
 @pytest.mark.parametrize("spread", [0.0, 1.5])
