@@ -68,7 +68,9 @@ def test_one_set_of_files_from_export_to_undo(spark, catalogue_of, out):
         sheet.write_bytes(sheet_bytes(*edited))
     (inbox / "_create.csv").write_bytes(sheet_bytes(sheet_row(0, 1, title="old")) + b"short\n")
 
-    checked = template_folder_preflight(spark, tables.folder, input_folder=str(inbox), output_dir=out)
+    checked = template_folder_preflight(
+        spark, tables.folder, input_folder=str(inbox), output_dir=out
+    )
     assert_rows(
         checked.drop("file_path", "row_no"),
         [
@@ -101,7 +103,9 @@ def test_template_folder_retry(spark, tables):
         expected += [(sheet.path, at, fault, fault, *[None] * 4) for at, fault in unusable(sheet)]
         if sheet.verdict == "ok":
             rows[sheet.mode] += sheet.rows
-    created = ((row, status, text and 0, text) for row, status, text in editor.create(rows["create"]))
+    created = (
+        (row, status, text and 0, text) for row, status, text in editor.create(rows["create"])
+    )
     for row, status, *written in (*editor.update(rows["update"]), *created):
         final = retried(row) if status == "conflict" else (status, None, row[URI] or None, *written)
         expected.append((row["file_path"], row["row_no"], status, *final))
@@ -117,7 +121,9 @@ def test_stream_folder_apply(spark, tables):
     for sheet in map(Sheet.parse, uploads):
         entries = [(row_no, fault, None, None) for row_no, fault in unusable(sheet)]
         if (sheet.verdict, sheet.mode) == ("ok", "create"):
-            entries += [(r["row_no"], s, text and 0, text) for r, s, text in editor.create(sheet.rows)]
+            entries += [
+                (r["row_no"], s, text and 0, text) for r, s, text in editor.create(sheet.rows)
+            ]
         elif sheet.verdict == "ok":
             for row, status, version, text in editor.update(sheet.rows):
                 entries.append((row["row_no"], status, version, text))

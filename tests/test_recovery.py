@@ -106,7 +106,9 @@ def test_runs_build_on_each_other_and_a_rollback_spares_later_edits(spark, catal
 def test_retries_and_backlogs_can_be_published_and_undone(spark, catalogue_of, out):
     def states():
         records = latest(spark, tables, out).values()
-        return sorted((version, record["title"], len(record["dates"])) for version, record in records)
+        return sorted(
+            (version, record["title"], len(record["dates"])) for version, record in records
+        )
 
     documents = [document(1), document(2, title="original")]
     tables = catalogue_of(
