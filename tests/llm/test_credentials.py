@@ -12,8 +12,9 @@ ACCESS = "AKIA" + "MADEUP00" * 2
 OPAQUE = "MadeUp0/For+Tests1" * 2
 ENDPOINT = "postgres://db.example.org:5432/shop"
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 ON_SIGHT = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 8),
+    ("assign", ASSIGNMENT, 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 )
