@@ -23,7 +23,8 @@ SEED_BATCH = -1
 
 MERGE_WIDTH = 16
 CELLS = 1 << 14
-ROW_GROUP_BYTES = 4 << 20
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "2048"}
+_MOST_RANGES = 64
 
 
 def _label(first: int, last: int) -> str:
@@ -35,6 +36,14 @@ def _span(version: Version) -> tuple[int, int]:
     return int(first), int(last)
 
 
+def _in_cells(cells: list[int]) -> str:
+    """SQL for ascending cells. Unlike the list, ranges rule out row groups by the footer alone."""
+    step = -(-len(cells) // _MOST_RANGES)
+    runs = (cells[at : at + step] for at in range(0, len(cells), step))
+    ranges = " OR ".join(f"cell >= {run[0]} AND cell <= {run[-1]}" for run in runs)
+    return f"cell IN ({', '.join(map(str, cells))}) AND ({ranges})"
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table of ``schema`` plus ``batch_id``.
@@ -59,7 +68,7 @@ class BatchTable:
         return in_cells.sortWithinPartitions("cell")
 
     def _publish(self, rows: DataFrame, label: str) -> Version:
-        options = {"parquet.block.size": str(ROW_GROUP_BYTES)} if self.found_by else {}
+        options = _SMALL_ROW_GROUPS if self.found_by else {}
         return self.output.publish(self._laid_out(rows), label, **options)
 
     def history(
@@ -79,7 +88,7 @@ class BatchTable:
         rows = reader.parquet(*paths)
         if matching is not None:
             cells = matching.agg(F.collect_set(self._cell())).first()[0] or [CELLS]
-            rows = rows.where(f"cell IN ({', '.join(map(str, cells))})")
+            rows = rows.where(_in_cells(sorted(cells)))
             rows = rows.join(matching, matching.columns, "left_semi")
         return rows.drop("cell")
 
