@@ -3,68 +3,122 @@
 Records are open: members that no job knows about must survive an edit. An object is therefore
 held as a map from member name to VARIANT, and only the members that change are rebuilt.
 
-The editing helpers deal in SQL text. Their expressions nest deeply, and Spark parses one text many
-times faster than PySpark builds the same tree call by call.
+The helpers deal in SQL text. Their expressions nest deeply, and Spark parses one text many times
+faster than PySpark builds the same tree call by call.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fondsmith.functions.text import as_column
-
 MEMBERS = "map<string, variant>"
 ELEMENTS = "array<variant>"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_UNLIMITED = 2**31 - 1
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxStringLen', '{_UNLIMITED}', 'maxNumLen', '{_UNLIMITED}', 'maxNestingDepth', '{_UNLIMITED}',
+    'columnNameOfCorruptRecord', 'error')"""
+
+# What VARIANT cannot hold is parsed as a string that begins with a tag, and printed as it was
+# written. Quotes and backslashes within it have stand-ins.
+_TAG = "verbatim-c1f09a7e5b3d:"
+_QUOTE, _BACKSLASH = f"{_TAG}q", f"{_TAG}b"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
-# VARIANT rounds numbers of over 38 digits, and holds those with an exponent as doubles. Where that
-# could change a value, the number is parsed as a tagged string and printed as it was written.
-_TAG = "number-c1f09a7e5b3d:"
+# VARIANT rounds numbers of over 38 digits, and holds those with an exponent as doubles.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UNSAFE = r"-?(?:[0-9.]{39}|[0-9.]{16,}+[eE]|[0-9.]++[eE][+-]?[0-9]{3})"
 _MAY_BE_UNSAFE = r"[0-9](?:[0-9.]{38}|[eE][+-]?[0-9])"
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _SAFE = rf'[^"0-9-]++|{_STRING}|(?!{_UNSAFE})[0-9eE.+-]++'
 _UP_TO_UNSAFE = rf"\G((?:{_SAFE})*+)({_NUMBER})(?=\s*[,\]}}])"
 
+# VARIANT is built and printed by recursion, so it is given no more levels than this.
+_LEVELS = 500
+_MAY_BE_DEEP = rf"^(?:[^\[{{]*+[\[{{]){{{_LEVELS}}}+"
+_UP_TO_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{_STRING})*+[\[\]{{}}]'
+
+
+def _tagging_numbers(text: str) -> str:
+    return f"""regexp_replace({text}, r'{_UP_TO_UNSAFE}', '$1"{_TAG}$2"')"""
+
+
+def _tagging_depths(text: str) -> str:
+    """SQL for a valid JSON text in which each container below ``_LEVELS`` is a tagged string.
 
-def with_exact_numbers(text: Column | str) -> Column:
-    """Prepare a JSON text for VARIANT, so that :func:`json_text` gives every number back."""
-    tagged = F.regexp_replace(text, _UP_TO_UNSAFE, f'$1"{_TAG}$2"')
-    return F.when(F.rlike(text, F.lit(_MAY_BE_UNSAFE)), tagged).otherwise(as_column(text))
+    One walk over the brackets finds the byte offsets at which the text passes that level.
+    """
+    opens, reached = "right(run, 1) IN ('[', '{')", "walk.offset + octet_length(run)"
+    stretch = f"string(substring(binary({text}), walk.cuts[n] + 1, cut - walk.cuts[n]))"
+    compact = rf"regexp_replace({stretch}, r'({_STRING})|\s++', '$1')"
+    hidden = f"""replace(replace({compact}, '"', '{_QUOTE}'), chr(92), '{_BACKSLASH}')"""
+    return f"""aggregate(
+        regexp_extract_all({text}, r'{_UP_TO_BRACKET}', 0),
+        struct(0 AS depth, 0 AS offset, array(0) AS cuts),
+        (walk, run) -> struct(
+            walk.depth + if({opens}, 1, -1) AS depth,
+            {reached} AS offset,
+            if(walk.depth + int({opens}) = {_LEVELS + 1},
+               array_append(walk.cuts, {reached} - int({opens})), walk.cuts) AS cuts),
+        walk -> array_join(
+            transform(
+                array_append(slice(walk.cuts, 2, size(walk.cuts)), octet_length({text})),
+                (cut, n) -> if(n % 2 = 0, {stretch}, '"{_TAG}' || {hidden} || '"')),
+            ''))"""
+
+
+def with_exact_numbers(text: str) -> str:
+    """SQL that prepares a text for VARIANT, so that :func:`json_text` gives every number back."""
+    return f"if({text} RLIKE r'{_MAY_BE_UNSAFE}', {_tagging_numbers(text)}, {text})"
+
+
+def _for_variant(text: str, is_valid: str = "true") -> str:
+    """Like :func:`with_exact_numbers`, at any depth.
+
+    What is tagged escapes the parser's checks, so a deep text becomes null unless ``is_valid``.
+    """
+    return f"""CASE
+        WHEN octet_length({text}) <= {2 * _LEVELS} OR {text} NOT RLIKE r'{_MAY_BE_DEEP}'
+            THEN {with_exact_numbers(text)}
+        WHEN {is_valid} THEN {_tagging_numbers(_tagging_depths(text))} END"""
 
 
 def json_text(value: str, options: str = "") -> str:
     """SQL for a value as compact JSON. The members of a VARIANT come out sorted."""
     printed = f"to_json({value}, {options})" if options else f"to_json({value})"
-    return f"""regexp_replace({printed}, '"{_TAG}([^"]*)"', '$1')"""
+    untagged = f"""regexp_replace({printed}, '"{_TAG}([^"]*)"', '$1')"""
+    return f"""replace(replace({untagged}, '{_QUOTE}', '"'), '{_BACKSLASH}', chr(92))"""
+
+
+def json_value(text: str, schema: str = "variant") -> str:
+    """SQL for the object or array in a text that is known to be valid, of any length and depth."""
+    return f"get(from_json('[' || {_for_variant(text)} || ']', 'array<{schema}>', {_STRICT}), 0)"
 
 
-def parse_enveloped(text: Column | str, schema: str) -> Column:
-    """Parse a text inside an envelope, to be opened with :func:`open_envelope`.
+def parse_enveloped(text: str, schema: str) -> str:
+    """SQL that parses a text inside an envelope, to be opened with :func:`open_envelope`.
 
     Spark's parsers stop after the first value and ignore the rest. The end of the envelope is
     only reached when nothing but white space follows that value. It is sealed with a hash of the
     text, so that no text can close the envelope itself.
     """
-    seal = F.xxhash64(text)
-    content = with_exact_numbers(text) if "variant" in schema else text
-    enveloped = F.concat(
-        F.lit('{"items":['), content, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}")
-    )
-    read = F.from_json(enveloped, f"items array<{schema}>, seal bigint, error string", _STRICT)
-    return F.struct(read.alias("read"), seal.alias("seal"))
-
-
-def open_envelope(envelope: Column) -> Column:
-    """The parsed object, or null unless the whole text was exactly one object."""
-    read = envelope["read"]
-    is_sealed = (read["seal"] == envelope["seal"]) & read["error"].isNull()
-    return F.when(is_sealed & (F.array_size(read["items"]) == 2), F.get(read["items"], 0))
+    seal = f"xxhash64({text})"
+    content = _for_variant(text, is_readable(text)) if "variant" in schema else text
+    enveloped = f"""concat('{{"items":[', {content}, ',null],"seal":', string({seal}), '}}')"""
+    fields = f"items array<{schema}>, seal bigint, error string"
+    return f"struct(from_json({enveloped}, '{fields}', {_STRICT}) AS read, {seal} AS seal)"
+
+
+def open_envelope(envelope: str) -> str:
+    """SQL for the parsed object, which is null unless the whole text was exactly one object."""
+    read = f"{envelope}.read"
+    is_whole = f"{read}.seal = {envelope}.seal AND {read}.error IS NULL"
+    return f"if({is_whole} AND array_size({read}.items) = 2, get({read}.items, 0), NULL)"
+
+
+def is_readable(text: str) -> str:
+    """SQL for whether all of a text is one object. Its members are skipped, without recursion."""
+    envelope = parse_enveloped(text, "struct<>")
+    return f"exists(array({envelope}), one -> {open_envelope('one')} IS NOT NULL)"
 
 
 def value_at(variant: str, path: str, data_type: str = "variant") -> str:

@@ -37,13 +37,13 @@ RECORD_SCHEMA = """struct<
 _INSTANCES = "instances: array<struct<digital_object: struct<ref: string>>>"
 
 
-def with_json(frame: DataFrame, text: Column | str, name: str, schema: str = MEMBERS) -> DataFrame:
-    """Add the parsed text as column ``name``, which is null where the text is unreadable."""
-    enveloped = computed_once(frame, name, parse_enveloped(text, schema))
-    return enveloped.withColumn(name, open_envelope(F.col(name)))
+def with_json(frame: DataFrame, text: str, name: str, schema: str = MEMBERS) -> DataFrame:
+    """Parse ``text``, given as SQL, into column ``name``: null where it is unreadable."""
+    enveloped = computed_once(frame, name, F.expr(parse_enveloped(text, schema)))
+    return enveloped.withColumn(name, F.expr(open_envelope(name)))
 
 
-def readable(frame: DataFrame, text: Column | str, name: str, schema: str = MEMBERS) -> DataFrame:
+def readable(frame: DataFrame, text: str, name: str, schema: str = MEMBERS) -> DataFrame:
     """Like :func:`with_json`, but keep only the readable rows."""
     return with_json(frame, text, name, schema).where(F.isnotnull(name))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_WORDING, FILE_LEVEL, AccessWording
-from fondsmith.functions.json_values import ELEMENTS, json_text, with_members
+from fondsmith.functions.json_values import ELEMENTS, json_text, json_value, with_members
 from fondsmith.operators.backlog import apply_in_order, judge_in_order, without_history
 from fondsmith.operators.edits import as_edits, update_rows
 from fondsmith.operators.fetch import fetch_records, with_subjects
@@ -110,7 +110,7 @@ def _without_repeats(documents: DataFrame) -> DataFrame:
         ),
     )
     lists = {
-        name: f"parse_json('[' || array_join(array_distinct({name}), ',') || ']')"
+        name: json_value(f"concat('[', array_join(array_distinct({name}), ','), ']')")
         for name in _APPENDED_LISTS
     }
     return opened.selectExpr(

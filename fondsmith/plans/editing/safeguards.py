@@ -133,7 +133,7 @@ def update_conflict_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     pairs = conflicts.join(newest_documents(changes, conflicts), "uri")
     return (
-        with_json(pairs, F.expr("if(change_kind = 'delete', NULL, record_json)"), "newest")
+        with_json(pairs, "if(change_kind = 'delete', NULL, record_json)", "newest")
         .selectExpr("*", f"if(newest IS NULL, NULL, array_compact(array({changed}))) AS theirs")
         .selectExpr(
             "row_id",

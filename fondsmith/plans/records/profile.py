@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import ELEMENTS, MEMBERS, json_text
+from fondsmith.functions.json_values import ELEMENTS, MEMBERS, json_text, json_value
 from fondsmith.operators.parsing import readable
 from fondsmith.operators.staging import computed_once
 from fondsmith.sources.catalogue import Catalogue
@@ -23,6 +23,12 @@ def _member_nodes(path: str, members: str) -> str:
     return f"transform(map_entries({members}), member -> {node})"
 
 
+def _opened(schema: str) -> str:
+    """SQL for a container's content. One that lay too deep to be parsed before is parsed now."""
+    parsed = json_value(json_text("node.value"), schema)
+    return f"coalesce(try_cast(node.value AS {schema}), {parsed})"
+
+
 def _entries() -> str:
     """SQL for one text per value of a document: its JSON type, then its path.
 
@@ -30,8 +36,8 @@ def _entries() -> str:
     """
     element = _node("node.path || '/*'", "element")
     children = f"""CASE node.opens
-        WHEN '{{' THEN {_member_nodes("node.path", f"cast(node.value AS {MEMBERS})")}
-        WHEN '[' THEN transform(cast(node.value AS {ELEMENTS}), element -> {element})
+        WHEN '{{' THEN {_member_nodes("node.path", _opened(MEMBERS))}
+        WHEN '[' THEN transform({_opened(ELEMENTS)}, element -> {element})
         ELSE array() END"""
     return f"""aggregate(
         sequence(1, regexp_count(record_json, '[{{\\\\[]')),

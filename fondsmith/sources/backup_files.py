@@ -3,12 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import (
-    json_text,
-    open_envelope,
-    parse_enveloped,
-    with_exact_numbers,
-)
+from fondsmith.functions.json_values import is_readable, json_text, json_value, with_exact_numbers
 from fondsmith.operators.staging import computed_once
 
 _BLANK = r"[ \t\r\n]*+"
@@ -24,21 +19,21 @@ def split_copies(files: DataFrame) -> DataFrame:
     A file without any gives one row whose ``record_json`` is null. ``file_damaged`` tells whether
     text was left unread.
     """
-    envelopes = F.transform("pieces", lambda piece: parse_enveloped(piece, "struct<uri: string>"))
-    is_whole = F.transform(envelopes, lambda envelope: open_envelope(envelope).isNotNull())
+    is_whole = F.expr(f"transform(pieces, piece -> {is_readable('piece')})")
     cut = files.withColumn("pieces", F.regexp_extract_all("file_text", F.lit(_PIECE), 1))
     pieces = computed_once(cut, "first_bad", F.array_position(is_whole, False)).selectExpr(
         "file_path",
         "written_at",
+        "first_bad",
         "first_bad > 0 AS file_damaged",
         """posexplode_outer(if(first_bad > 0, slice(pieces, 1, int(first_bad)), pieces))
             AS (at, piece)""",
     )
     # The first bad piece may still begin with a whole object, which this lenient parser finds.
-    parsed = F.try_parse_json(with_exact_numbers("piece"))
-    leading_object = F.when(F.col("piece").startswith("{"), parsed)
+    leading = f"if(startswith(piece, '{{'), try_parse_json({with_exact_numbers('piece')}), NULL)"
+    copy = F.expr(f"if(at + 1 = first_bad, {leading}, {json_value('piece')})")
     return (
-        computed_once(pieces, "copy", leading_object)
+        computed_once(pieces, "copy", copy)
         .where("copy IS NOT NULL OR coalesce(at, 0) = 0")
         .selectExpr(
             "file_path",
