@@ -148,7 +148,7 @@ def top_inner_products(
     )
     search = partial(
         search_in_blocks,
-        query_blocks=asked["rows"] // block_rows(width) + 1,
+        block_size=block_rows(width),
         search=partial(_search_bucket, width=width, k=k),
         score_type="int64",
     )

@@ -2,12 +2,15 @@
 
 Each hash table cuts a few random Gaussian projections into slots, and a vector's slots make its
 bucket (Datar and others, 2004). A query visits its own bucket and those across the slot boundaries
-that it lies closest to, most promising first (Lv and others, 2007). The index is split into parts
-of equal size by id, so a crowded bucket is shared among all tasks. In each part, the candidates of
-all tables are merged and ranked by their exact distance.
+that it lies closest to, most promising first (Lv and others, 2007).
+
+The index is sorted by the first table's slots and cut into parts of equal size, so near vectors lie
+together and a crowded bucket spans many parts. A join on bucket keys sends each query only to the
+parts that hold a bucket it visits, unless most parts do. In each part, the candidates of all tables
+are merged and ranked by their exact distance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,9 +30,13 @@ from fondsmith.llm.vectors import (
     smallest,
 )
 from fondsmith.llm.words import offsets_of
+from fondsmith.operators.numbering import numbered
+from fondsmith.operators.skew import join_summary, used_salts, with_salt
 from fondsmith.operators.staging import staged, staged_with
 
 _VECTORS_AT_ONCE = 256
+# Where queries need a greater share of the parts, finding out which costs more than it saves.
+_MOST_ROUTED_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -60,12 +67,18 @@ class HashFamily:
         self.factors = random.integers(-(2**63), 2**63, size) | 1
         self.table_keys = random.integers(-(2**63), 2**63, shape.tables)
 
+    def _places(self, vectors: np.ndarray) -> np.ndarray:
+        return (np.tensordot(vectors, self.directions, 1) + self.shifts).clip(-(2**62), 2**62)
+
     def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's bucket in each table, and where in its slots it lies, from 0 to 1."""
-        places = (np.tensordot(vectors, self.directions, 1) + self.shifts).clip(-(2**62), 2**62)
+        places = self._places(vectors)
         slots = np.floor(places)
         return (slots.astype(np.int64) * self.factors).sum(axis=2) + self.table_keys, places - slots
 
+    def first_slots(self, vectors: np.ndarray) -> np.ndarray:
+        return np.floor(self._places(vectors)[:, 0]).astype(np.int64)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         return self._locate(vectors)[0]
 
@@ -86,16 +99,47 @@ class HashFamily:
         return keys
 
 
-def _keys_column(family: HashFamily, probing: bool) -> Column:
-    def keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def _hashed(hashing: Callable[[np.ndarray], np.ndarray], width: int) -> Column:
+    """The integers that ``hashing`` makes of each ``vector``, as one flat list."""
+
+    def hashes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
-                vectors = as_matrix(batch.slice(start, _VECTORS_AT_ONCE), family.width)
-                found = family.probes(vectors) if probing else family.buckets(vectors)
-                starts = np.arange(len(vectors) + 1, dtype=np.int32) * found[0].size
+                found = hashing(as_matrix(batch.slice(start, _VECTORS_AT_ONCE), width))
+                starts = np.arange(len(found) + 1, dtype=np.int32) * found[0].size
                 yield pa.ListArray.from_arrays(starts, found.ravel())
 
-    return F.arrow_udf(keys, "array<long>")("vector")
+    # The mark only keeps the optimiser from evaluating the function again in filters.
+    return F.arrow_udf(hashes, "array<long>").asNondeterministic()("vector")
+
+
+def indexed(vectors: DataFrame, family: HashFamily, part_size: int) -> DataFrame:
+    """Each ``vec_id`` and ``vector`` with its bucket ``keys``, and as ``bucket`` its part."""
+    located = vectors.withColumn("slots", _hashed(family.first_slots, family.width))
+    return numbered(located, "place", order=["slots", "vec_id"]).select(
+        "vec_id",
+        "vector",
+        _hashed(family.buckets, family.width).alias("keys"),
+        F.expr(f"int((place - 1) div {part_size}) AS bucket"),
+    )
+
+
+def routed(queries: DataFrame, index: DataFrame, family: HashFamily) -> DataFrame:
+    """One row per query and part of the index that it visits, with the ``keys`` it finds there.
+
+    Only keys meet in the join, which is salted because many queries may probe one bucket.
+    """
+    named = queries.withColumn("query", F.xxhash64("vec_id", "vector"))
+    keys = F.explode(_hashed(family.probes, family.width)).alias("key")
+    probes = with_salt(named.select("query", keys), "query")
+    directory = index.select(F.explode("keys").alias("key"), "bucket").distinct()
+    probed = directory.join(probes.groupBy("key").agg(used_salts()).hint("shuffle_hash"), "key")
+    visits = (
+        join_summary(probes.hint("merge"), probed, ["key"])
+        .groupBy("query", "bucket")
+        .agg(F.collect_set("key").alias("keys"))  # at most the query's probes
+    )
+    return named.join(visits.hint("merge"), "query").drop("query")
 
 
 def _probed_rows(queries: pa.Table, part: pa.Table) -> Iterator[np.ndarray]:
@@ -103,7 +147,8 @@ def _probed_rows(queries: pa.Table, part: pa.Table) -> Iterator[np.ndarray]:
     keys = as_matrix(part["keys"], len(part["keys"][0]))
     order = np.argsort(keys, axis=None)
     entries, rows = keys.ravel()[order], order // keys.shape[1]
-    for probes in np.sort(as_matrix(queries["keys"], len(queries["keys"][0]))):
+    for visited in queries["keys"]:
+        probes = np.sort(visited.values.to_numpy())
         starts = np.searchsorted(entries, probes)
         sizes = np.searchsorted(entries, probes, side="right") - starts
         bounds = offsets_of(sizes)
@@ -137,31 +182,39 @@ class _Search:
 
     def __init__(self, queries: DataFrame, candidates: DataFrame, k: int, part_size: int | None):
         self.queries, asked = _searchable(queries.select("vec_id", "embedding").distinct())
-        vectors, offered = _searchable(candidates)
+        self.vectors, offered = _searchable(candidates)
         self.k, self.query_count = k, asked["rows"]
         self.width = max(asked["width"] or 1, offered["width"] or 1)
         self.parts = offered["rows"] // (part_size or block_rows(self.width)) + 1
-        self.vectors = vectors.withColumn("bucket", block_of("vec_id", self.parts))
+        self.part_size = offered["rows"] // self.parts + 1
 
     def sample(self, size: int) -> DataFrame:
         return self.queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
 
-    def nearest(
-        self, queries: DataFrame, count: int, family: HashFamily | None = None
-    ) -> DataFrame:
-        """The neighbours of ``count`` queries, through the index or else by a full scan."""
-        vectors = self.vectors
-        if family:
-            queries = queries.withColumn("keys", _keys_column(family, probing=True))
-            vectors = vectors.withColumn("keys", _keys_column(family, probing=False))
-        found = search_in_blocks(
+    def _nearest(self, visits: DataFrame, parts: DataFrame) -> DataFrame:
+        search = partial(_search_part, width=self.width, k=self.k)
+        found = search_in_blocks(visits, parts, block_rows(self.width), search, "float64")
+        return ranked(found, F.asc("score"), self.k)
+
+    def scan(self, queries: DataFrame) -> DataFrame:
+        """The true neighbours of these queries, each compared with every candidate."""
+        return self._nearest(
             queries.withColumn("bucket", every_block(self.parts)),
-            vectors,
-            count // block_rows(self.width) + 1,
-            partial(_search_part, width=self.width, k=self.k),
-            "float64",
+            self.vectors.withColumn("bucket", block_of("vec_id", self.parts)),
         )
-        return ranked(found, F.asc("score"), self.k)
+
+    def probe(self, family: HashFamily) -> DataFrame:
+        """The neighbours of all queries among the rows of the buckets that they visit.
+
+        Sampled queries show whether routing pays. The neighbours are the same either way.
+        """
+        index = indexed(self.vectors, family, self.part_size)
+        sampled = min(family.shape.sample_size, self.query_count)
+        affordable = _MOST_ROUTED_SHARE * sampled * self.parts
+        if self.parts > 1 and routed(self.sample(sampled), index, family).count() <= affordable:
+            return self._nearest(staged(routed(self.queries, index, family)), index)
+        keyed = staged(self.queries.withColumn("keys", _hashed(family.probes, self.width)))
+        return self._nearest(keyed.withColumn("bucket", every_block(self.parts)), index)
 
 
 def nearest_neighbours(
@@ -185,23 +238,19 @@ def nearest_neighbours(
     """
     search = _Search(queries, candidates, k, part_size)
     reaches = (
-        search.nearest(search.sample(shape.sample_size), shape.sample_size)
+        search.scan(search.sample(shape.sample_size))
         .groupBy("query_id")
         .agg(F.max("score").alias("reach"))
         .where("reach > 0 AND reach < double('inf')")
     )
     radius = reaches.agg(F.percentile("reach", 0.95)).first()[0] or 1.0
     family = HashFamily(shape, search.width, radius)
-    found, figures = staged_with(
-        search.nearest(search.queries, search.query_count, family),
-        answered=F.count_if(F.col("rank") == k),
-    )
+    found, figures = staged_with(search.probe(family), answered=F.count_if(F.col("rank") == k))
     if figures["answered"] == search.query_count:
         return found
     answered = found.where(F.col("rank") == k).select("query_id")
     short = search.queries.join(answered.toDF("vec_id"), "vec_id", "left_anti")
-    scanned = search.nearest(short, search.query_count - figures["answered"])
-    return found.join(answered, "query_id", "left_semi").unionByName(scanned)
+    return found.join(answered, "query_id", "left_semi").unionByName(search.scan(short))
 
 
 def measured_recall(
@@ -213,6 +262,6 @@ def measured_recall(
 ) -> float:
     """The share of the true neighbours in ``found``, by a full scan for a sample of the queries."""
     search = _Search(queries, candidates, k, None)
-    truth = staged(search.nearest(search.sample(sample_size), sample_size))
+    truth = staged(search.scan(search.sample(sample_size)))
     missed = truth.join(found, ["query_id", "vec_id"], "left_anti")
     return 1 - missed.count() / max(truth.count(), 1)

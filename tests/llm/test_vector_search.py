@@ -1,10 +1,19 @@
 import math
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from fondsmith.llm import neighbours
 from fondsmith.llm.inner_products import LengthBucket, top_inner_products
-from fondsmith.llm.neighbours import HashFamily, IndexShape, measured_recall, nearest_neighbours
+from fondsmith.llm.neighbours import (
+    HashFamily,
+    IndexShape,
+    indexed,
+    measured_recall,
+    nearest_neighbours,
+    routed,
+)
 from fondsmith.llm.queries import approximate_neighbours, highest_inner_products
 from tests.llm.support import assert_matches_statement, sample_rows, table, with_clashes
 from tests.support.tables import assert_rows, tuples
@@ -94,6 +103,41 @@ def test_recall_on_clusters_with_a_crowded_bucket(spark):
     assert reached >= 0.9 and measured_recall(found, queries, candidates) == pytest.approx(reached)
 
 
+def test_a_query_goes_only_to_the_parts_that_hold_its_buckets(spark):
+    random = np.random.default_rng(3)
+    points = np.tile(random.normal(0, 100, (40, 8)), (75, 1)) + random.normal(0, 1, (3000, 8))
+    points[2000:] = points[0]
+    frame = vectors(spark, enumerate(points.tolist())).withColumnRenamed("embedding", "vector")
+    family = HashFamily(IndexShape(), 8, 3.0)
+    index = indexed(frame, family, 100)
+    entries, holders = tuples(index.select("keys", "bucket")), defaultdict(set)
+    assert Counter(part for _, part in entries) == dict.fromkeys(range(30), 100)
+    for keys, part in entries:
+        for key in keys:
+            holders[key].add(part)
+
+    expected = {
+        (31 * number, part, key)
+        for number, probes in enumerate(family.probes(points[::31]))
+        for key in probes.ravel().tolist()
+        for part in holders[key]
+    }
+    visits = routed(frame.where("vec_id % 31 = 0"), index, family)
+    assert_rows(visits.selectExpr("vec_id", "bucket", "explode(keys)"), expected)
+    ordinary = Counter(n for (n,) in tuples(visits.select("vec_id")) if n < 2000 and n % 40)
+    assert max(ordinary.values()) <= 4
+
+
+def test_routing_does_not_change_the_neighbours(spark, monkeypatch):
+    rows = list(enumerate(np.random.default_rng(4).standard_normal((1500, 6)).tolist()))
+    results = []
+    for share in (0, 1):
+        monkeypatch.setattr(neighbours, "_MOST_ROUTED_SHARE", share)
+        found = nearest_neighbours(vectors(spark, rows[::15]), vectors(spark, rows), part_size=100)
+        results.append(sorted(tuples(found)))
+    assert results[0] == results[1] and len(results[0]) == 1000
+
+
 def test_probes_come_in_order_of_their_distance():
     family = HashFamily(IndexShape(tables=1, projections=2, probes=5), 2, 1.0)
     family.directions, family.shifts = np.eye(2)[:, None], np.zeros((1, 2))
