@@ -4,10 +4,10 @@ Each hash table cuts a few random Gaussian projections into slots, and a vector'
 bucket (Datar and others, 2004). A query visits its own bucket and those across the slot boundaries
 that it lies closest to, most promising first (Lv and others, 2007).
 
-The index is sorted by the first table's slots and cut into parts of equal size, so near vectors lie
-together and a crowded bucket spans many parts. A join on bucket keys sends each query only to the
-parts that hold a bucket it visits, unless most parts do. In each part, the candidates of all tables
-are merged and ranked by their exact distance.
+The index is cut into parts of equal size, so a crowded bucket is shared among many tasks. In each
+part, the candidates of all tables are merged and ranked by their exact distance. Where probes reach
+few rows, near vectors are sorted into the same parts, and a join on bucket keys sends each query
+only to the parts that hold a bucket it visits. Otherwise every query looks into every part.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,8 +35,8 @@ from fondsmith.operators.skew import join_summary, used_salts, with_salt
 from fondsmith.operators.staging import staged, staged_with
 
 _VECTORS_AT_ONCE = 256
-# Where queries need a greater share of the parts, finding out which costs more than it saves.
-_MOST_ROUTED_SHARE = 0.5
+# Probes that reach a greater share of the rows lead to most parts, so routing would save nothing.
+_MOST_ROUTED_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -177,6 +177,10 @@ def _searchable(frame: DataFrame) -> tuple[DataFrame, dict]:
     return staged_with(vectors, rows=F.count("*"), width=F.max(F.size("vector")))
 
 
+def _sample(vectors: DataFrame, size: int) -> DataFrame:
+    return vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
+
+
 class _Search:
     """Staged queries and candidates, and the search of any of the former among the latter."""
 
@@ -188,33 +192,43 @@ class _Search:
         self.parts = offered["rows"] // (part_size or block_rows(self.width)) + 1
         self.part_size = offered["rows"] // self.parts + 1
 
-    def sample(self, size: int) -> DataFrame:
-        return self.queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(size)
-
     def _nearest(self, visits: DataFrame, parts: DataFrame) -> DataFrame:
         search = partial(_search_part, width=self.width, k=self.k)
         found = search_in_blocks(visits, parts, block_rows(self.width), search, "float64")
         return ranked(found, F.asc("score"), self.k)
 
-    def scan(self, queries: DataFrame) -> DataFrame:
-        """The true neighbours of these queries, each compared with every candidate."""
+    def _nearest_in_all_parts(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:
         return self._nearest(
             queries.withColumn("bucket", every_block(self.parts)),
-            self.vectors.withColumn("bucket", block_of("vec_id", self.parts)),
+            vectors.withColumn("bucket", block_of("vec_id", self.parts)),
         )
 
+    def _probed_share(self, family: HashFamily) -> float:
+        """The share of the sampled candidates that the median sampled query reaches."""
+        queries, vectors = (
+            as_matrix(_sample(side, family.shape.sample_size).toArrow()["vector"], self.width)
+            for side in (self.queries, self.vectors)
+        )
+        buckets = family.buckets(vectors)
+        shares = [np.isin(buckets, probes).any(axis=1).mean() for probes in family.probes(queries)]
+        return np.median(shares or 1.0)
+
+    def scan(self, queries: DataFrame) -> DataFrame:
+        """The true neighbours of these queries, each compared with every candidate."""
+        return self._nearest_in_all_parts(queries, self.vectors)
+
     def probe(self, family: HashFamily) -> DataFrame:
         """The neighbours of all queries among the rows of the buckets that they visit.
 
-        Sampled queries show whether routing pays. The neighbours are the same either way.
+        A sample of each side shows whether routing pays. The neighbours are the same either way.
         """
-        index = indexed(self.vectors, family, self.part_size)
-        sampled = min(family.shape.sample_size, self.query_count)
-        affordable = _MOST_ROUTED_SHARE * sampled * self.parts
-        if self.parts > 1 and routed(self.sample(sampled), index, family).count() <= affordable:
+        if self.parts > 1 and self._probed_share(family) <= _MOST_ROUTED_SHARE:
+            index = indexed(self.vectors, family, self.part_size)
             return self._nearest(staged(routed(self.queries, index, family)), index)
-        keyed = staged(self.queries.withColumn("keys", _hashed(family.probes, self.width)))
-        return self._nearest(keyed.withColumn("bucket", every_block(self.parts)), index)
+        return self._nearest_in_all_parts(
+            self.queries.withColumn("keys", _hashed(family.probes, self.width)),
+            self.vectors.withColumn("keys", _hashed(family.buckets, self.width)),
+        )
 
 
 def nearest_neighbours(
@@ -238,7 +252,7 @@ def nearest_neighbours(
     """
     search = _Search(queries, candidates, k, part_size)
     reaches = (
-        search.scan(search.sample(shape.sample_size))
+        search.scan(_sample(search.queries, shape.sample_size))
         .groupBy("query_id")
         .agg(F.max("score").alias("reach"))
         .where("reach > 0 AND reach < double('inf')")
@@ -262,6 +276,6 @@ def measured_recall(
 ) -> float:
     """The share of the true neighbours in ``found``, by a full scan for a sample of the queries."""
     search = _Search(queries, candidates, k, None)
-    truth = staged(search.scan(search.sample(sample_size)))
+    truth = staged(search.scan(_sample(search.queries, sample_size)))
     missed = truth.join(found, ["query_id", "vec_id"], "left_anti")
     return 1 - missed.count() / max(truth.count(), 1)

@@ -131,7 +131,7 @@ def test_a_query_goes_only_to_the_parts_that_hold_its_buckets(spark):
 def test_routing_does_not_change_the_neighbours(spark, monkeypatch):
     rows = list(enumerate(np.random.default_rng(4).standard_normal((1500, 6)).tolist()))
     results = []
-    for share in (0, 1):
+    for share in (-1, 1):
         monkeypatch.setattr(neighbours, "_MOST_ROUTED_SHARE", share)
         found = nearest_neighbours(vectors(spark, rows[::15]), vectors(spark, rows), part_size=100)
         results.append(sorted(tuples(found)))
@@ -150,6 +150,14 @@ def test_neighbours_of_odd_rows_are_complete(spark):
     assert_rows(nearest_neighbours(frame, frame), brute_force(AWKWARD, AWKWARD, distance))
 
 
+def test_odd_rows_and_no_queries_can_be_routed(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_MOST_ROUTED_SHARE", 1)
+    frame = with_clashes(vectors(spark, AWKWARD + ZERO + UNUSABLE))
+    found = nearest_neighbours(frame, frame, part_size=2)
+    assert_rows(found, brute_force(AWKWARD, AWKWARD, distance))
+    assert nearest_neighbours(vectors(spark, []), frame, part_size=2).collect() == []
+
+
 @pytest.mark.parametrize("search", [top_inner_products, nearest_neighbours])
 def test_empty_tables(spark, search):
     nothing, something = vectors(spark, []), vectors(spark, AWKWARD[:2])
