@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.llm.frames import lookup_table
 from fondsmith.llm.vectors import (
     as_matrix,
     block_of,
@@ -193,8 +194,12 @@ class _Search:
         self.part_size = offered["rows"] // self.parts + 1
 
     def _nearest(self, visits: DataFrame, parts: DataFrame) -> DataFrame:
+        """A part is copied once per block of its visitors, so not at all if it has none."""
+        blocks = F.ceil(F.count("*") / block_rows(self.width)).cast("int").alias("blocks")
+        demand, _ = lookup_table(visits.groupBy("bucket").agg(blocks))
+        visits, parts = visits.join(demand, "bucket"), parts.join(demand, "bucket")
         search = partial(_search_part, width=self.width, k=self.k)
-        found = search_in_blocks(visits, parts, block_rows(self.width), search, "float64")
+        found = search_in_blocks(visits, parts, F.col("blocks"), search, "float64")
         return ranked(found, F.asc("score"), self.k)
 
     def _nearest_in_all_parts(self, queries: DataFrame, vectors: DataFrame) -> DataFrame:

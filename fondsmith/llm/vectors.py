@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fondsmith.llm.frames import lookup_table
 from fondsmith.operators.skew import spread
 
 # A task holds one block of queries and one of candidates, each of at most about so many numbers.
@@ -50,7 +49,7 @@ def every_block(blocks: Column | int) -> Column:
 def search_in_blocks(
     queries: DataFrame,
     candidates: DataFrame,
-    block_size: int,
+    query_blocks: Column | int,
     search: Callable[[pa.Table, pa.Table], Iterable[tuple[int, np.ndarray, np.ndarray]]],
     score_type: str,
 ) -> DataFrame:
@@ -58,12 +57,8 @@ def search_in_blocks(
 
     Both sides have ``vec_id`` and ``bucket``. ``search`` yields a query's id with the ids and
     scores of its best candidates in that bucket; they become ``query_id``, ``vec_id``, ``score``.
-
-    A bucket is copied once per ``block_size`` queries that ask for it. So a popular bucket is
-    searched by many tasks, and one that no query asks for is not shuffled at all.
+    As a column of both sides, ``query_blocks`` may differ from bucket to bucket.
     """
-    blocks = F.ceil(F.count("*") / block_size).cast("int").alias("blocks")
-    demand, _ = lookup_table(queries.groupBy("bucket").agg(blocks))
     schema = pa.schema([("query_id", "int64"), ("vec_id", "int64"), ("score", score_type)])
 
     def search_block(asking: pa.Table, offered: pa.Table) -> pa.Table:
@@ -75,14 +70,14 @@ def search_in_blocks(
         return pa.table([repeated, np.concatenate(ids), np.concatenate(scores)], schema=schema)
 
     def grouped(frame: DataFrame, block: Column):
-        keyed = frame.join(demand, "bucket").withColumn("block", block).drop("blocks")
+        keyed = frame.withColumn("block", block)
         # Fresh attributes keep two sides that derive from one table apart.
         return spread(keyed.toDF(*keyed.columns), "bucket", "block").groupBy("bucket", "block")
 
     sql_type = {"int64": "long", "float64": "double"}[score_type]
     return (
-        grouped(queries, block_of("vec_id", F.col("blocks")))
-        .cogroup(grouped(candidates, every_block(F.col("blocks"))))
+        grouped(queries, block_of("vec_id", query_blocks))
+        .cogroup(grouped(candidates, every_block(query_blocks)))
         .applyInArrow(search_block, f"query_id long, vec_id long, score {sql_type}")
     )
 
