@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fondsmith.llm.credentials import redact_secrets
-from fondsmith.llm.curriculum import assign_positions, training_order
+from fondsmith.llm.curriculum import assign_positions, stored_positions, training_order
 from fondsmith.llm.near_duplicates import drop_near_duplicates
 from fondsmith.llm.packing import cut_documents, place_pieces
 from fondsmith.llm.quality import score_quality
@@ -64,9 +64,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every row, as pieces with their place in a sequence.
 
-    Each use of a repeated document is packed. A null or empty text is just the end token.
+    Sequence ids follow, phase by phase, the order in which the mix was stored. Each use of a
+    repeated document is packed. A null or empty text is just the end token.
     """
-    return place_pieces(cut_documents(docs, id_bytes=ID_BYTES))
+    pieces = cut_documents(stored_positions(docs), id_bytes=ID_BYTES, keep=["position"])
+    return place_pieces(pieces, position=F.col("position"))
 
 
 STAGES = [

@@ -7,10 +7,12 @@ shuffled documents, repeated as often as its target needs, and a document's trai
 the moment at which the demand reaches it. Everything here is a column expression.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fondsmith.llm.frames import boxed, total_before, unboxed, word_count
+from fondsmith.llm.frames import boxed, lookup_table, total_before, unboxed, word_count
+from fondsmith.operators.numbering import numbered
 from fondsmith.operators.staging import staged_with
 
 MOST_EPOCHS = 3
@@ -131,3 +133,28 @@ def training_order(placed: DataFrame, keep_unused: bool = False) -> DataFrame:
     rows = boxed(placed).select("row", uses("row.positions").alias("epoch", "position"))
     ordered = rows.orderBy(F.asc_nulls_last("position"), "row.source", "row.doc_id")
     return unboxed(ordered, "epoch", "position")
+
+
+def stored_positions(table: DataFrame) -> DataFrame:
+    """Add ``position``, from 0 to below 1, to a Parquet table that was written in training order.
+
+    Spark reads files in any order, so the order is recovered from their names and the rows' places
+    in them; each file stands for an equal stretch of training. No value of a row matters. A frame
+    that is not read straight from Parquet has no order and gets null positions. Other columns are
+    kept, except one named ``position``.
+    """
+    try:
+        origin = table.metadataColumn("_metadata")
+        rows = boxed(table, file=origin["file_path"], index=origin["row_index"])
+    except AnalysisException:
+        return table.withColumn("position", F.lit(None).cast("double"))
+    sizes = rows.groupBy("file").agg((F.max("index") + 1).alias("rows"))
+    files, count = lookup_table(
+        # Part numbers grow a digit beyond 99,999.
+        numbered(sizes, "number", order=[F.length("file"), "file"]).select(
+            F.xxhash64("file").alias("key"), "number", "rows"
+        )
+    )
+    position = (F.col("number") - 1 + F.col("index") / F.col("rows")) / max(count, 1)
+    located = rows.withColumn("key", F.xxhash64("file")).join(files, "key")
+    return unboxed(located.withColumn("position", position), "position")

@@ -3,17 +3,18 @@
 Only documents longer than a sequence are cut. The pieces are counted by length, a cutting-stock
 program over that histogram says how many sequences follow which pattern of lengths, and the pieces
 of each length are ranked and dealt to the patterns' places. The program has the same size for any
-corpus, and the pieces never leave the cluster.
+corpus, and the pieces never leave the cluster. A curriculum is packed phase by phase, so that the
+sequences keep its order.
 """
 
 import os
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fondsmith.llm.cutting_stock import cutting_plan
@@ -25,6 +26,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 # Lengths are rounded up to this many classes, each a row of the linear program.
 LENGTH_CLASSES = 512
+PHASES = 8
 
 # The larger a portion of texts, the smaller the share of its words that are distinct.
 _PORTION_BYTES = 4 << 20
@@ -41,6 +43,7 @@ def cut_documents(
     sequence_length: int = SEQUENCE_LENGTH,
     end_id: int = END_ID,
     id_bytes: int = 4,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenise each ``text``, append ``end_id``, and cut the ids where a sequence is full.
 
@@ -49,7 +52,8 @@ def cut_documents(
 
     A null or empty text is one piece holding ``end_id``. Texts of any length are taken whole.
     Every row is cut on its own, so a repeated row gives its pieces again, and a null id is passed
-    on. Other columns are ignored. An empty table gives an empty result.
+    on. Of the other columns, the pieces carry those in ``keep``, unless they are named like a
+    result. An empty table gives an empty result.
     """
     path = Path(tokenizer_path or default_tokenizer_path())
     definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
@@ -62,41 +66,58 @@ def cut_documents(
 
     pieces = F.arrow_udf(encode, "array<binary>").asNondeterministic()(F.col("text").cast("string"))
     full, last = "bigint(size(pieces) - 1)", f"length(element_at(pieces, -1)) div {id_bytes}"
-    return (
-        documents.select("doc_id", pieces.alias("pieces"))
-        .selectExpr("doc_id", f"{full} * {sequence_length} + {last} AS doc_tokens", "pieces")
-        .selectExpr("doc_id", "doc_tokens", "posexplode(pieces) AS (number, ids)")
-        .selectExpr(
-            "doc_id",
-            f"bigint(number) * {sequence_length} AS start",
-            f"length(ids) div {id_bytes} AS length",
-            "doc_tokens",
-            "ids",
-        )
+    cut = (
+        documents.select(F.struct("doc_id", *keep).alias("row"), pieces.alias("pieces"))
+        .selectExpr("row", f"{full} * {sequence_length} + {last} AS doc_tokens", "pieces")
+        .selectExpr("row", "doc_tokens", "posexplode(pieces) AS (number, ids)")
+        .withColumn("start", F.col("number").cast("long") * sequence_length)
+        .withColumn("length", F.expr(f"length(ids) div {id_bytes}"))
     )
-
-
-def _places(plan: list[tuple[dict[int, int], int]]) -> pa.Table:
-    """For each pattern and length class, the ranks of the pieces that fill its places."""
-    names = ("size", "first_rank", "end_rank", "sequences", "first_sequence")
-    places, dealt, sequences = [], Counter(), 0
-    for pattern, uses in plan:
-        for size, count in pattern.items():
-            places.append((size, dealt[size], dealt[size] + count * uses, uses, sequences))
-            dealt[size] += count * uses
-        sequences += uses
+    return unboxed(cut, "start", "length", "doc_tokens", "ids")
+
+
+def _places(histograms: dict[int, dict[int, int]], capacity: int) -> pa.Table:
+    """For each phase, pattern and length class, the ranks of the pieces that fill its places."""
+    names = ("phase", "size", "first_rank", "end_rank", "sequences", "first_sequence")
+    places, sequences = [], 0
+    for phase, histogram in sorted(histograms.items()):
+        dealt = Counter()
+        for pattern, uses in cutting_plan(histogram, capacity):
+            for size, count in pattern.items():
+                first, dealt[size] = dealt[size], dealt[size] + count * uses
+                places.append((phase, size, first, dealt[size], uses, sequences))
+            sequences += uses
     schema = pa.schema((name, pa.int64()) for name in names)
     return pa.Table.from_pylist([dict(zip(names, place)) for place in places], schema)
 
 
-def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
+def _phase_of(position: Column | None, phases: int) -> Column:
+    if position is None:
+        return F.lit(0)
+    # least() passes over null, and NaN is greater than every number.
+    return F.floor(F.greatest(F.least(position * phases, F.lit(phases - 1)), F.lit(0)))
+
+
+def place_pieces(
+    pieces: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    *,
+    position: Column | None = None,
+    phases: int = PHASES,
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to pieces of documents.
 
     ``pieces`` has ``doc_id``, ``start`` and a ``length`` from 1 to ``sequence_length``; any other
     length is an error. Pieces of equal length are ranked by a hash of these three, and repeated
     pieces each get their own place. An empty table gives an empty result. Other columns are kept,
     unless they are named like one of the two results.
+
+    ``position`` is a piece's moment in training, from 0 to 1. If it is given, that time is cut into
+    equal ``phases``: no sequence mixes two of them, and later phases get higher ids. A position out
+    of range counts as the nearer end, and a null or undefined one comes last.
     """
+    if phases < 1:
+        raise ValueError("There must be at least one phase")
     granule = -(-sequence_length // LENGTH_CLASSES)
     capacity = sequence_length // granule
     pieces = stored(pieces)
@@ -105,17 +126,21 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
         pieces,
         identity=F.xxhash64("doc_id", "start"),
         length=F.col("length"),
+        phase=_phase_of(position, phases),
         size=F.when(F.col("length").between(1, sequence_length), size),
     )
-    histogram = dict(rows.groupBy("size").count().collect())
-    if None in histogram:
-        raise ValueError(f"Every piece needs a length from 1 to {sequence_length}")
-    places = pieces.sparkSession.createDataFrame(_places(cutting_plan(histogram, capacity)))
-
+    histograms = defaultdict(dict)
+    for phase, length_class, count in rows.groupBy("phase", "size").count().collect():
+        if length_class is None:
+            raise ValueError(f"Every piece needs a length from 1 to {sequence_length}")
+        histograms[phase][length_class] = count
+    places = pieces.sparkSession.createDataFrame(_places(histograms, capacity))
+
+    queued = rows.withColumn("queue", F.col("phase") * capacity + F.col("size"))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "before")
     placed = (
-        total_before(rows, "size", F.lit(1), ["identity", "length"])
-        .join(F.broadcast(places), "size")  # a few patterns per length class
+        total_before(queued, "queue", F.lit(1), ["identity", "length"])
+        .join(F.broadcast(places), ["phase", "size"])  # a few patterns per phase and length class
         .where("before >= first_rank AND before < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) % sequences"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))

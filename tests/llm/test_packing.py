@@ -1,3 +1,4 @@
+import math
 import zlib
 from collections import Counter, defaultdict
 
@@ -5,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fondsmith.llm.cutting_stock import cutting_plan
@@ -86,6 +88,23 @@ def test_a_plan_covers_any_histogram_exactly(histogram):
     assert covered == histogram
 
 
+def test_sequences_follow_the_phases_of_training(spark):
+    odd = {-1: (-3.0, 0), -2: (1.0, 3), -3: (math.inf, 3), -4: (math.nan, 3), -5: (None, 3)}
+    moments = {n: (n / 800, n // 200) for n in range(800)} | odd
+    rows = [(n, 0, n * 7 % 40 + 1, position) for n, (position, _) in moments.items()]
+    pieces = table(spark, rows, "doc_id long, start long, length long, phase double")
+    placed = place_pieces(pieces, 64, position=F.col("phase"), phases=4).collect()
+    phases, filled = defaultdict(set), Counter()
+    for piece in sorted(placed, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id]
+        filled[piece.sequence_id] += piece.length
+        phases[piece.sequence_id].add(moments[piece.doc_id][1])
+    in_order = [phase for number in range(len(filled)) for phase in phases[number]]
+    assert sorted(piece.doc_id for piece in placed) == sorted(moments)
+    assert in_order == sorted(in_order) and len(in_order) == len(filled)
+    assert max(filled.values()) <= 64 and filled.total() >= 0.97 * 64 * len(filled)
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="length"):
         place_pieces(table(spark, [(1, 0, 9)], "doc_id long, start long, length long"), 8)

@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from fondsmith.llm.credentials import find_secrets
+from fondsmith.llm.packing import PHASES
 from fondsmith.sources.outputs import Run
 from tests.llm.support import documents, odd_rows, sample_rows, with_clashes
 
@@ -31,6 +32,20 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus, tokenizer_dir,
     )
 
 
+def test_packing_keeps_the_stored_order(spark, corpus, tokenizer_dir, out):
+    docs = with_clashes(documents(spark, [(n, "word " * (n % 300) or None) for n in range(900)]))
+    docs.repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id").write.parquet(out)
+    pieces = sorted(STAGES["packing"](spark, spark.read.parquet(out), corpus).collect())
+    positions = [piece.position for piece in pieces]
+    assert len(pieces) == 900 and positions == sorted(set(positions))
+    by_sequence = sorted({(piece.sequence_id, int(piece.position * PHASES)) for piece in pieces})
+    sequences, phases = map(list, zip(*by_sequence))
+    assert sequences == list(range(len(sequences)))
+    assert phases == sorted(phases) and set(phases) == set(range(PHASES))
+    nothing = spark.read.parquet(out).where("doc_id < 0")
+    assert STAGES["packing"](spark, nothing, corpus).collect() == []
+
+
 @pytest.mark.parametrize(
     ("name", "uses"),
     [
