@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fondsmith.llm.frames import boxed, lookup_table, unboxed
 from fondsmith.llm.words import map_texts
+from fondsmith.operators.skew import spread
 
 TURNS_TYPE = "array<struct<role string, text string>>"
 _TURNS_ARROW = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
@@ -159,3 +160,16 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
         .withColumn("turns", F.arrow_udf(convert, TURNS_TYPE)("row.record", "layout"))
     )
     return unboxed(converted, "fingerprint", "layout", "turns")
+
+
+def gathered_turns(rows: DataFrame) -> DataFrame:
+    """``conv_id`` and canonical ``turns`` from rows of ``conv_id``, ``turn``, ``role``, ``text``.
+
+    Turns ascend, null ones last, and ties go by role and then text. A null role or text is empty,
+    a repeated row is a further turn, and the rows without an id form one conversation. Texts are
+    kept whole, so a conversation must fit in one row. Other columns are ignored. An empty table
+    gives an empty result.
+    """
+    turn = "struct(turn IS NULL, turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
+    turns = f"transform(sort_array(collect_list({turn})), one -> struct(one.role, one.text))"
+    return spread(rows, "conv_id").groupBy("conv_id").agg(F.expr(turns).alias("turns"))

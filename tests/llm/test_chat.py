@@ -6,8 +6,15 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fondsmith.llm.chat_layouts import TURNS_TYPE, Said, canonical_turns, schema_census
+from fondsmith.llm.chat_layouts import (
+    TURNS_TYPE,
+    Said,
+    canonical_turns,
+    gathered_turns,
+    schema_census,
+)
 from fondsmith.llm.chat_template import ChatTemplate, format_chats
+from fondsmith.llm.tables import SCHEMAS
 from tests.llm.support import table, with_clashes
 
 EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
@@ -59,6 +66,26 @@ def test_odd_records(spark):
     assert converted(spark, values) == list(expected)
 
 
+def test_rows_of_turns_are_gathered_in_order(spark):
+    rows = [
+        (1, None, "user", "late"),
+        (1, 10, "assistant", "Hello"),
+        (1, 2, "user", "Hi"),
+        (2, 0, "user", "b"),
+        (2, 0, "user", "a"),
+        (2, 0, "user", "a"),
+        (None, 0, None, None),
+    ]
+    chats = gathered_turns(with_clashes(table(spark, rows, SCHEMAS["conversations"])))
+    parsed = format_chats(chats).select("conv_id", ChatTemplate().parsed(F.col("formatted")))
+    assert {conv_id: list(map(tuple, turns)) for conv_id, turns in parsed.collect()} == {
+        1: [*EXCHANGE, ("user", "late")],
+        2: [("user", "a"), ("user", "a"), ("user", "b")],
+        None: [("", "")],
+    }
+    assert gathered_turns(table(spark, [], SCHEMAS["conversations"])).collect() == []
+
+
 def test_fingerprints_depend_on_the_paths_alone(spark):
     values = [{"a": {"b": 1}, "c": [{"d": 1}]}, {"c": [{"d": None}, {}], "a": {"b": "x"}}, {"b": 1}]
     census = schema_census(records(spark, values), {"own": [Said("user", "a.b")]})
