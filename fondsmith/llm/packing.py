@@ -77,15 +77,15 @@ def cut_documents(
 
 
 def _places(histograms: dict[int, dict[int, int]], capacity: int) -> pa.Table:
-    """For each phase, pattern and length class, the ranks of the pieces that fill its places."""
-    names = ("phase", "size", "first_rank", "end_rank", "sequences", "first_sequence")
+    """Per pattern and ``queue`` (one length class of one phase), the ranks that fill its places."""
+    names = ("queue", "first_rank", "end_rank", "sequences", "first_sequence")
     places, sequences = [], 0
     for phase, histogram in sorted(histograms.items()):
         dealt = Counter()
         for pattern, uses in cutting_plan(histogram, capacity):
             for size, count in pattern.items():
                 first, dealt[size] = dealt[size], dealt[size] + count * uses
-                places.append((phase, size, first, dealt[size], uses, sequences))
+                places.append((phase * capacity + size, first, dealt[size], uses, sequences))
             sequences += uses
     schema = pa.schema((name, pa.int64()) for name in names)
     return pa.Table.from_pylist([dict(zip(names, place)) for place in places], schema)
@@ -140,7 +140,7 @@ def place_pieces(
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "before")
     placed = (
         total_before(queued, "queue", F.lit(1), ["identity", "length"])
-        .join(F.broadcast(places), ["phase", "size"])  # a few patterns per phase and length class
+        .join(F.broadcast(places), "queue")  # a few patterns per phase and length class
         .where("before >= first_rank AND before < end_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (before - first_rank) % sequences"))
         .withColumn("offset", F.sum("length").over(in_sequence) - F.col("length"))
