@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fondsmith.operators.access import access_subjects, link_rows
 from fondsmith.operators.edits import WANTS_STANDARD
-from fondsmith.operators.narrowing import measured_keys, staged_with_narrowing
+from fondsmith.operators.narrowing import KeySet, staged_with_narrowing
 from fondsmith.operators.parsing import with_links
 from fondsmith.operators.skew import join_spread
 
@@ -23,9 +23,7 @@ def count_fetches(rows: DataFrame) -> DataFrame:
 
 def fetch_records(rows: DataFrame, documents: DataFrame) -> DataFrame:
     """The documents that the rows name, with the counts of :func:`count_fetches`."""
-    counts = measured_keys(count_fetches(rows))
-    # Unlike the inner join, the semi-join is pushed down to each part of a snapshot.
-    return documents.join(counts, "uri", "left_semi").join(counts, "uri")
+    return KeySet.of(count_fetches(rows)).attach(documents)
 
 
 def with_documents(rows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -53,7 +51,7 @@ def wanted_objects(records: DataFrame) -> DataFrame:
 
 def fetch_objects(records: DataFrame, objects: DataFrame) -> DataFrame:
     """The :func:`wanted_objects` themselves."""
-    return objects.join(measured_keys(wanted_objects(records)), "uri")
+    return KeySet.of(wanted_objects(records)).attach(objects)
 
 
 def with_subjects(records: DataFrame, objects: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Keep a huge table out of the shuffle when a join concerns only a small part of it.
 
-The keys are measured first. Few are broadcast. Many are joined in the ordinary way, which still
-leaves a table in place if it is bucketed by them, as a compacted snapshot is.
+The keys are measured first. Few are broadcast. Of many, a bitmap of their hashes is broadcast,
+whose size is bounded, and only the rows that it cannot rule out go on to the exact join. Even those
+stay in place if the table is bucketed by the keys, as a compacted snapshot is.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,35 +19,78 @@ BROADCAST_BYTES = 32 << 20
 # What a key and a few numbers take in a broadcast beyond the key's own length.
 _BYTES_PER_KEY = 48
 
-
-def _staged_and_small(frame: DataFrame, key: Column) -> tuple[DataFrame, bool]:
-    size = F.sum(F.octet_length(key.cast("string")) + _BYTES_PER_KEY)
-    stored, measured = staged_with(frame, size=size)
-    return stored, (measured["size"] or 0) <= BROADCAST_BYTES
-
-
-def measured_keys(keys: DataFrame) -> DataFrame:
-    """Stage a narrow frame to join with on its first column, as a broadcast if it is small."""
-    key = F.col(keys.columns[0])
-    stored, is_small = _staged_and_small(keys.where(key.isNotNull()), key)
-    return F.broadcast(stored) if is_small else stored
+# Each key sets a few bits in one 64-bit word of the bitmap.
+_WORD_INDEX_BITS = 19
+_BITS_PER_KEY = 3
+
+
+def _word_and_bits(key: Column) -> tuple[Column, Column]:
+    hashed = F.xxhash64(key.cast("string"))
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    word = F.shiftrightunsigned(hashed, 64 - _WORD_INDEX_BITS)
+    return word, reduce(lambda so_far, bit: so_far.bitwiseOR(bit), bits)
+
+
+@dataclass(frozen=True)
+class KeySet:
+    """Staged ``rows``, and the ways to hold a table against their column ``key``."""
+
+    rows: DataFrame
+    key: str
+    is_small: bool
+
+    @classmethod
+    def of(cls, frame: DataFrame, key: str | None = None) -> "KeySet":
+        """Stage a frame and measure its keys, by default those in its first column."""
+        key = key or frame.columns[0]
+        size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY)
+        stored, measured = staged_with(frame, size=size)
+        return cls(stored, key, (measured["size"] or 0) <= BROADCAST_BYTES)
+
+    def _joined(self, table: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        rows = rows.where(F.isnotnull(self.key))
+        return table.join(F.broadcast(rows) if self.is_small else rows, self.key, how)
+
+    def _sieved(self, table: DataFrame, how: str) -> DataFrame:
+        """Join with the bitmap, in which every key finds its bits set and few other values do."""
+        word, bits = _word_and_bits(F.col(self.key))
+        bitmap = self.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        is_set = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return table.join(F.broadcast(bitmap), is_set, how)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """The table's rows that have one of the keys."""
+        candidates = table if self.is_small else self._sieved(table, "left_semi")
+        return self._joined(candidates, self.rows.select(self.key), "left_semi")
+
+    def exclude(self, table: DataFrame) -> DataFrame:
+        """The table's rows that have none of the keys."""
+        keys = self.rows.select(self.key)
+        if self.is_small:
+            return self._joined(table, keys, "left_anti")
+        cleared = self._joined(self._sieved(table, "left_semi"), keys, "left_anti")
+        return cleared.unionByName(self._sieved(table, "left_anti"))
+
+    def attach(self, table: DataFrame) -> DataFrame:
+        """The inner join of a table with the staged rows, which must be narrow."""
+        # Unlike the inner join, the semi-join is pushed down to each part of a snapshot.
+        return self._joined(self.narrow(table), self.rows, "inner")
 
 
 def matching(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match a one-column frame."""
-    return table.join(measured_keys(keys), keys.columns, "left_semi")
+    return KeySet.of(keys).narrow(table)
 
 
 def without_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of the keys."""
-    return table.join(measured_keys(keys), keys.columns, "left_anti")
+    return KeySet.of(keys).exclude(table)
 
 
 def staged_with_narrowing(
     frame: DataFrame, key: Column
 ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
     """Stage a frame, and return it with a function that narrows tables to its keys."""
-    stored, is_small = _staged_and_small(frame, key)
-    keys = stored.select(key).dropna()
-    keys = F.broadcast(keys) if is_small else keys
-    return stored, lambda table: table.join(keys, keys.columns, "left_semi")
+    keys = KeySet.of(frame, frame.select(key).columns[0])
+    return keys.rows, keys.narrow

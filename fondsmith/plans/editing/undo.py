@@ -35,7 +35,7 @@ def roll_back(run: Run, catalogue: Catalogue) -> DataFrame:
     backups = run.output(RECORD_BACKUP).read().select("uri", "record_json")
 
     def build_log() -> DataFrame:
-        current = matching(snapshots.base(), written.select("uri"))
+        current = snapshots.find(written)
         titled = with_json(current, "record_json", "document", "struct<title: string>")
         now = titled.selectExpr("uri", "lock_version AS version", "document.title AS undone_title")
         return run.stamped(
@@ -59,9 +59,7 @@ def withdraw(run: Run, catalogue: Catalogue) -> DataFrame:
     _published_changes(run, catalogue)
     snapshots = Snapshots(run.sequel("withdrawal"), catalogue)
     created = run.output("audit").read().where("status = 'created'").drop("lock_version")
-    current = snapshots.run.keep(
-        RECORD_BACKUP, lambda: matching(snapshots.base(), created.select("uri"))
-    )
+    current = snapshots.run.keep(RECORD_BACKUP, lambda: snapshots.find(created))
 
     def build_log() -> DataFrame:
         named = matching(parent_uris(snapshots.base(for_parsing=True)), created.select("uri"))

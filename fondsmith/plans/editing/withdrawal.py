@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fondsmith.config import DEFAULT_REPOSITORY, DEFAULT_WORDING, AccessWording
 from fondsmith.functions.json_values import json_object, json_text, with_members
-from fondsmith.operators.narrowing import matching
 from fondsmith.operators.parsing import readable
 from fondsmith.operators.skew import lookup
 from fondsmith.operators.staging import staged
@@ -17,7 +16,7 @@ from fondsmith.sources.record_ids import RecordIds
 from fondsmith.sources.snapshots import Snapshots
 
 
-def later_changes(edits: DataFrame, created: DataFrame, documents: DataFrame) -> DataFrame:
+def later_changes(edits: DataFrame, created: DataFrame, snapshots: Snapshots) -> DataFrame:
     """The change set of staff edits to the ``created`` records, taken in ``edit_id`` order.
 
     Nothing after a record's first delete counts. The last given title stands, and a document that
@@ -41,7 +40,7 @@ def later_changes(edits: DataFrame, created: DataFrame, documents: DataFrame) ->
         F.count("*").alias("saves"), F.max_by("uri", "edit_id").alias("parent")
     )
     changes = own.unionByName(moves.withColumnRenamed("child_uri", "uri"), allowMissingColumns=True)
-    pairs = matching(documents, changes.select("uri")).join(changes, "uri")
+    pairs = snapshots.find(changes).join(changes, "uri")
     edited = with_members(
         "members",
         title="cast(title AS variant)",
@@ -80,10 +79,10 @@ def bulk_create_rollback(
 
     created = job.snapshots.publish(new_records)
     later = Snapshots(run.sequel("later_edits"), catalogue)
-    later.publish(lambda: later_changes(catalogue.table("later_edit"), created, later.base()))
+    later.publish(lambda: later_changes(catalogue.table("later_edit"), created, later))
 
     log = withdraw(run, catalogue)
-    final = Snapshots(run.sequel("withdrawal"), catalogue).published()
-    return log.join(matching(final, log.select("uri")), "uri", "left").select(
+    final = Snapshots(run.sequel("withdrawal"), catalogue).find_published(log)
+    return log.join(final, "uri", "left").select(
         "row_id", "uri", "outcome", "children", "lock_version", "record_json"
     )

@@ -13,6 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.operators.narrowing import matching
 from fondsmith.operators.versions import greatest_per_key, upsert
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
@@ -36,9 +37,12 @@ def _table_name(base: Version) -> str:
     return f"snapshot_{hashlib.sha256(base.path.encode()).hexdigest()[:24]}"
 
 
+def _saved(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT removed <=> true") if "removed" in changes.columns else changes
+
+
 def _overlaid(documents: DataFrame, changes: DataFrame) -> DataFrame:
-    saved = changes.where("NOT removed <=> true") if "removed" in changes.columns else changes
-    return upsert(documents, saved, replaced=changes)
+    return upsert(documents, _saved(changes), replaced=changes)
 
 
 @dataclass(frozen=True)
@@ -76,8 +80,8 @@ class SnapshotLine:
         read = self.catalogue.for_parsing if for_parsing else self.catalogue.table
         return _CATALOGUE, read(_TABLE)
 
-    def documents(self, number: int, *, for_parsing: bool = False) -> DataFrame:
-        since, base = self._base_of(number, for_parsing)
+    def _changes(self, since: int, number: int) -> DataFrame | None:
+        """Each record's last change after one snapshot and up to another, if any lies between."""
         reader = self.catalogue.spark.read.schema(_CHANGE_SCHEMA)
         layers = [
             reader.parquet(version.path).withColumn("number", F.lit(version.number))
@@ -85,10 +89,26 @@ class SnapshotLine:
             if since < version.number <= number
         ]
         if not layers:
-            return base
+            return None
         changes = reduce(DataFrame.union, layers)
-        newest = greatest_per_key(changes, ["uri"], "number") if layers[1:] else changes
-        return _overlaid(base, newest)
+        return greatest_per_key(changes, ["uri"], "number") if layers[1:] else changes
+
+    def documents(self, number: int, *, for_parsing: bool = False) -> DataFrame:
+        since, base = self._base_of(number, for_parsing)
+        changes = self._changes(since, number)
+        return base if changes is None else _overlaid(base, changes)
+
+    def find(self, number: int, wanted: DataFrame) -> DataFrame:
+        """A snapshot's documents with a ``uri`` in ``wanted``.
+
+        The base is searched only for those that no later change set has.
+        """
+        since, base = self._base_of(number, for_parsing=False)
+        uris, changes = wanted.select("uri"), self._changes(since, number)
+        if changes is None:
+            return matching(base, uris)
+        changed = matching(_saved(changes), uris).select(base.columns)
+        return matching(base, uris.join(changes, "uri", "left_anti")).unionByName(changed)
 
     def compact(self, buckets: int) -> None:
         """Write the latest snapshot as a base. No snapshot's content changes."""
@@ -136,6 +156,14 @@ class Snapshots:
         """The documents that the run works on; a restart gets the same ones."""
         return self.line.documents(self._base_number, for_parsing=for_parsing)
 
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """Those documents of :meth:`base` that have a ``uri`` in ``wanted``."""
+        return self.line.find(self._base_number, wanted)
+
+    def find_published(self, wanted: DataFrame) -> DataFrame:
+        """Those documents of :meth:`published` that have a ``uri`` in ``wanted``."""
+        return self.line.find(self.line.change_sets.labelled(self.run.run_id).number, wanted)
+
     def changes(self) -> DataFrame | None:
         """The change set that the run has published, if it has."""
         published = self.line.change_sets.labelled(self.run.run_id)

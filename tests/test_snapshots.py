@@ -2,16 +2,21 @@
 
 import re
 
+import pytest
+
 from fondsmith.operators import narrowing
 from fondsmith.operators.edits import update_rows
 from fondsmith.operators.fetch import fetch_records
 from fondsmith.plans.editing.previews import record_overlay
 from fondsmith.plans.editing.update import bulk_update
+from fondsmith.plans.editing.withdrawal import bulk_create_rollback
 from fondsmith.plans.records.compaction import snapshot_compact
 from fondsmith.plans.records.profile import document_member_profile
 from fondsmith.session import using
 from fondsmith.sources.catalogue import Catalogue
-from fondsmith.sources.outputs import Output
+from fondsmith.sources.outputs import Output, Run
+from fondsmith.sources.snapshots import Snapshots
+from tests.support.costs import shuffled_rows
 from tests.support.rows import document, sheet_row, uri
 from tests.support.tables import assert_rows, tuples
 
@@ -47,6 +52,48 @@ def test_runs_write_their_changes_and_never_shuffle_a_compacted_snapshot(
     assert_rows(named.select("uri", "lock_version"), ((uri(n), 2) for n in range(10)))
 
 
+def test_a_withdrawal_too_large_to_broadcast_moves_no_bystanders(spark, catalogue_of, monkeypatch):
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(Catalogue, "for_parsing", Catalogue.table)
+    tables = catalogue_of(
+        record_document=[document(n) for n in range(3000)],
+        template_row=[sheet_row(n, 1, "create") for n in (1, 2)],
+        later_edit=[{"edit_id": 1, "row_id": 2, "edit_kind": "adopt", "child_uri": uri(7)}],
+    )
+
+    def withdraw():
+        outcomes = bulk_create_rollback(spark, tables.folder).select("outcome", "children")
+        assert_rows(outcomes, [("withdrawn", 0), ("has_children", 1)])
+
+    assert shuffled_rows(spark, withdraw) < 3500, "only the URIs move, once, to find the parents"
+
+
+@pytest.mark.parametrize("word_index_bits", [1, 6])
+def test_a_crowded_bitmap_of_keys_changes_no_match(spark, monkeypatch, word_index_bits):
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(narrowing, "_WORD_INDEX_BITS", word_index_bits)
+    table = spark.range(-1, 3000).selectExpr("nullif(id, -1) AS id")
+    keys = narrowing.KeySet.of(spark.range(-1, 2000).selectExpr("int(nullif(id, -1) % 1000) AS id"))
+    assert_rows(keys.narrow(table), zip(range(1000)))
+    assert_rows(keys.exclude(table), zip([None, *range(1000, 3000)]))
+
+
+def test_documents_are_found_as_their_last_change_left_them(spark, catalogue_of, out):
+    tables = catalogue_of(record_document=[document(n) for n in range(5)])
+    catalogue = Catalogue(spark, tables.folder)
+    documents = catalogue.table("record_document")
+    for version, (saved, removed) in enumerate([(1, 2), (2, 3)], 1):
+        snapshots = Snapshots(Run(spark, out, f"r{version}"), catalogue)
+        changed = documents.where(documents.uri.isin(uri(saved), uri(removed))).drop("lock_version")
+        marks = (f"{version} AS lock_version", f"uri = '{uri(removed)}' AS removed")
+        snapshots.publish(changed.selectExpr("*", *marks))
+
+    wanted = documents.where(documents.uri != uri(4))
+    before, after = snapshots.find(wanted), snapshots.find_published(wanted)
+    assert_rows(before.select("uri", "lock_version"), [(uri(0), 0), (uri(1), 1), (uri(3), 0)])
+    assert_rows(after.select("uri", "lock_version"), [(uri(0), 0), (uri(1), 1), (uri(2), 2)])
+
+
 def test_an_overlay_moves_each_fetched_document_once(spark, tables, capsys):
     with using(spark, NO_BROADCASTS):
         assert document_shuffles(record_overlay(spark, tables.folder), capsys) == 1
