@@ -21,6 +21,9 @@ NAME_BREAK = "+/+"
 
 FILE_ENTRY = "name string, arrived_at bigint"
 
+# Small sheets are handed to Spark together, up to this many bytes at a time.
+_BUNDLE_BYTES = 4 << 20
+
 
 @dataclass(frozen=True)
 class SheetFolder:
@@ -85,11 +88,18 @@ class SheetFolder:
         def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = FileSystem.from_uri(uri)
             is_single = system.get_file_info(root).is_file
-            for batch in batches:
-                for row, name in enumerate(batch["name"].to_pylist()):
-                    with system.open_input_file(root if is_single else f"{root}/{name}") as file:
-                        columns = [batch["file_path"].slice(row, 1), pa.array([file.read()])]
-                    yield pa.record_batch(columns, ["file_path", "file_bytes"])
+            bundle, size = [], 0
+            for entry in (entry for batch in batches for entry in batch.to_pylist()):
+                path = root if is_single else f"{root}/{entry['name']}"
+                with system.open_input_file(path) as file:
+                    content = file.read()
+                if bundle and size + len(content) > _BUNDLE_BYTES:
+                    yield pa.RecordBatch.from_pylist(bundle)
+                    bundle, size = [], 0
+                bundle.append({"file_path": entry["file_path"], "file_bytes": content})
+                size += len(path) + len(content)
+            if bundle:
+                yield pa.RecordBatch.from_pylist(bundle)
 
         names = self.with_paths(self.listing() if listed is None else listed)
         return spread(names, "name").mapInArrow(contents, "file_path string, file_bytes binary")

@@ -7,6 +7,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.operators.skew import spread
 from fondsmith.sources import filesystem
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.folders import NAME_BREAK, SheetFolder
@@ -51,7 +52,7 @@ def unpack_uploads(uploads: DataFrame, folder: str, marker: str = "_UNPACKED") -
             yield batch.select(["name"])
 
     if not filesystem.exists(spark, f"{folder}/{marker}"):
-        files = uploads.select(_stored_name(), "file_bytes")
+        files = spread(uploads.select(_stored_name(), "file_bytes"), "name")
         files.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
         filesystem.touch(spark, f"{folder}/{marker}")
     return unpacked

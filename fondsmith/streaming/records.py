@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from fondsmith.operators.backlog import without_history
+from fondsmith.operators.backlog import judge_in_order, without_history
 from fondsmith.operators.fetch import count_fetches, wanted_objects, with_subjects
+from fondsmith.operators.narrowing import KeySet
 from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import greatest_per_key
 from fondsmith.sources.catalogue import SCHEMAS
@@ -52,23 +53,35 @@ class StoredRecords:
     def object_backups(self) -> BatchTable:
         return BatchTable(self.run.output("backup_digital_objects"), SCHEMAS["digital_object"])
 
-    def fetch(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Back up the records that update rows name, and the objects that those need.
-
-        Returns the records in their latest state, once as they are and once with their subjects.
-        """
+    def seed(self) -> None:
+        """Lay out the documents and objects, unless that has been done."""
         side_by_side(
             self.run.spark,
             lambda: self.originals.write(self.documents, SEED_BATCH),
             lambda: self.linked.write(self.objects, SEED_BATCH),
         )
-        counts = staged(count_fetches(rows))
-        named = counts.select("uri")
+
+    def fetch(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Back up the records that update rows name, and return them in their latest state."""
+        named = KeySet.of(count_fetches(rows))
         states = self.edited.history(before=batch_id, matching=named).unionByName(
             without_history(self.originals.history(matching=named)), allowMissingColumns=True
         )
         latest = greatest_per_key(states, ["uri"], "batch_id")
-        records = self.backups.write(latest.join(counts, "uri"), batch_id)
-        needed = staged(wanted_objects(records).select("uri"))
+        return self.backups.write(latest.join(named.rows, "uri"), batch_id)
+
+    def _with_subjects(self, records: DataFrame, batch_id: int) -> DataFrame:
+        needed = KeySet.of(wanted_objects(records).select("uri"))
         objects = self.object_backups.write(self.linked.history(matching=needed), batch_id)
-        return records, with_subjects(records, objects)
+        return with_subjects(records, objects)
+
+    def prepare(self, edits: DataFrame, records: DataFrame, batch_id: int) -> list[DataFrame]:
+        """Judge edits of fetched records, and meanwhile back up the objects that those need.
+
+        Returns the judged edits, and the records with their subjects.
+        """
+        return side_by_side(
+            self.run.spark,
+            lambda: staged(judge_in_order(edits, records)),
+            lambda: self._with_subjects(records, batch_id),
+        )

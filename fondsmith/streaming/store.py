@@ -5,7 +5,8 @@ grow with the table and a replayed batch writes nothing. Readers resolve the lay
 the newest layers are merged into one, which keeps their number logarithmic.
 
 Rows that batches look up are sorted into cells by a hash, in small Parquet row groups. A look-up
-filters on its own cells, so the reader skips the rest of the table.
+filters on its own cells, so the reader skips the rest of the table. Every row group is held against
+all those cells, though, so a look-up that touches many is faster as a plain scan.
 """
 
 import math
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fondsmith.operators.narrowing import KeySet
 from fondsmith.operators.versions import greatest_per_key
 from fondsmith.sources.outputs import Output, Version
 
@@ -25,6 +27,7 @@ MERGE_WIDTH = 16
 CELLS = 1 << 14
 _SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "2048"}
 _MOST_RANGES = 64
+_MOST_CELLS = 512
 
 
 def _label(first: int, last: int) -> str:
@@ -71,12 +74,20 @@ class BatchTable:
         options = _SMALL_ROW_GROUPS if self.found_by else {}
         return self.output.publish(self._laid_out(rows), label, **options)
 
+    def _in_cells_of(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        cells = keys.agg(F.collect_set(self._cell())).first()[0] or [CELLS]
+        return rows if len(cells) > _MOST_CELLS else rows.where(_in_cells(sorted(cells)))
+
     def history(
-        self, since: float = -math.inf, before: float = math.inf, matching: DataFrame | None = None
+        self,
+        since: float = -math.inf,
+        before: float = math.inf,
+        matching: DataFrame | KeySet | None = None,
     ) -> DataFrame:
         """What the batches in a range wrote, including rows that have been superseded.
 
         ``matching`` has the ``found_by`` columns and perhaps more; only rows equal in all are read.
+        Given as a ``KeySet``, it also keeps the other rows of its cells out of the shuffle.
         """
         paths = []
         for version in self.output.attempts():
@@ -86,10 +97,10 @@ class BatchTable:
                 before = first
         reader = self.output.spark.read.schema(f"{self.schema}, batch_id bigint, cell int")
         rows = reader.parquet(*paths)
-        if matching is not None:
-            cells = matching.agg(F.collect_set(self._cell())).first()[0] or [CELLS]
-            rows = rows.where(_in_cells(sorted(cells)))
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if isinstance(matching, KeySet):
+            rows = matching.narrow(self._in_cells_of(rows, matching.rows))
+        elif matching is not None:
+            rows = self._in_cells_of(rows, matching).join(matching, matching.columns, "left_semi")
         return rows.drop("cell")
 
     def _resolved(self, rows: DataFrame) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fondsmith.config import DEFAULT_WORDING, AccessWording
-from fondsmith.operators.backlog import apply_in_order, judge_in_order
+from fondsmith.operators.backlog import apply_in_order
 from fondsmith.operators.edits import as_edits, update_rows
-from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Run, side_by_side
 from fondsmith.streaming.records import StoredRecords
@@ -30,9 +29,10 @@ class ContinuousUpdate(StoredRecords):
         return BatchTable(self.run.output("quarantine"), schema)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.seed()
         rows = update_rows(batch)
-        records, with_subject = self.fetch(rows, batch_id)
-        judged = staged(judge_in_order(as_edits(rows, "row_id", "uri"), records))
+        records = self.fetch(rows, batch_id)
+        judged, with_subject = self.prepare(as_edits(rows, "row_id", "uri"), records, batch_id)
         refused = judged.where("status != 'applied'").select("row_id", "status")
         side_by_side(
             self.run.spark,

@@ -9,12 +9,16 @@ from fondsmith.plans.editing.apply import retry_folder, template_folder_retry
 from fondsmith.plans.editing.undo import undo_run
 from fondsmith.plans.reporting.export import template_export
 from fondsmith.plans.sheets.preflight import template_folder_preflight
+from fondsmith.session import using
+from fondsmith.sources import folders
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import Run
+from fondsmith.streaming import store
 from fondsmith.streaming.arrivals import Arrivals
-from fondsmith.streaming.folder_apply import stream_folder_apply
+from fondsmith.streaming.folder_apply import ContinuousApply, stream_folder_apply
 from tests.support.brute_force import Editor, Sheet, compact, read_object, sheets_of
+from tests.support.costs import shuffled_rows
 from tests.support.odd_catalogue import START
 from tests.support.rows import A_DATE, change, document, sheet_bytes, sheet_row, uri
 from tests.support.tables import assert_rows, tuples
@@ -154,3 +158,31 @@ def test_sheets_of_one_batch_build_on_each_other_and_back_up_objects(spark, cata
     )
     backups = spark.read.parquet(f"{out}/runs/r1/backup_digital_objects/*")
     assert_rows(backups.select("uri"), [("a",)])
+
+
+def test_a_batch_of_sheets_moves_only_the_records_it_names(
+    spark, catalogue_of, tmp_path, out, monkeypatch
+):
+    """With a single cell, every stored record shares its cell with a named one."""
+    monkeypatch.setattr(store, "CELLS", 1)
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "create.csv").write_bytes(sheet_bytes(sheet_row(0, 1)))
+    (inbox / "update.csv").write_bytes(sheet_bytes(*(sheet_row(0, n) for n in (1, 2, 2, -1, -1))))
+    tables = catalogue_of(record_document=[document(n) for n in range(3000)])
+    table, folder = Catalogue(spark, tables.folder).table, SheetFolder(spark, str(inbox))
+    run = Run(spark, out, "r1")
+    job = ContinuousApply(run, table("record_document"), table("digital_object"), folder)
+    job.originals.write(job.documents, store.SEED_BATCH)
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: job.apply_batch(folder.listing(), 0)) < 500
+    statuses = ["created", "updated", *["duplicate_target", "not_found"] * 2]
+    assert_rows(job.log.read().select("status"), zip(statuses))
+
+
+def test_sheets_are_read_whole_across_bundles(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "_BUNDLE_BYTES", 1000)
+    contents = {f"{n}.csv": bytes([n]) * n * n for n in range(40)}
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert_rows(SheetFolder(spark, str(tmp_path)).read(), contents.items())

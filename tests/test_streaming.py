@@ -127,6 +127,15 @@ def test_a_look_up_in_the_store_is_pushed_down_to_its_cells(spark, out, capsys):
     assert_rows(found, [(998,), (999,)])
 
 
+def test_a_look_up_in_many_cells_is_a_plain_scan(spark, out, capsys):
+    table = store.BatchTable(Output(spark, out), "id bigint", found_by=["id"])
+    table.write(spark.range(3000), store.SEED_BATCH)
+    found = table.read(matching=spark.range(1000, 5000))
+    found.explain()
+    assert "In(cell" not in capsys.readouterr().out
+    assert_rows(found, zip(range(1000, 3000)))
+
+
 def test_a_replayed_batch_of_rows_is_not_applied_again(spark, catalogue_of, out):
     tables = catalogue_of(
         record_document=[document(1, dates=[{}, {}])],
