@@ -6,6 +6,8 @@ handful of earlier edits; and of the writes that replace one another, only the f
 leave a trace. Both are plain aggregates.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +29,29 @@ _CLAIMANTS = """aggregate(
         array_append(so_far.row_ids, edit.row_id) AS row_ids))
 ).row_ids"""
 
+# What each aggregate function makes of a group of one row.
+_OF_ONE_ROW = {
+    "min": "{}",
+    "max": "{}",
+    "count": "bigint(isnotnull({}))",
+    "collect_list": "array_compact(array({}))",
+}
+
 
 def _candidates(edits: DataFrame) -> DataFrame:
     """Per record, the earliest edit for each set of parts, of which seven parts make 128.
 
-    No later edit of the same parts can claim a single-use part.
+    No later edit of the same parts can claim a single-use part. ``is_only_edit`` marks the records
+    that have just one.
     """
     return (
         edits.groupBy("uri", "parts")
-        .agg(F.min("row_id").alias("row_id"))
+        .agg(F.min("row_id").alias("row_id"), F.count("*").alias("edits"))
         .groupBy("uri")
-        .agg(F.sort_array(F.collect_list(F.struct("row_id", "parts"))).alias("candidates"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("row_id", "parts"))).alias("candidates"),
+            (F.sum("edits") == 1).alias("is_only_edit"),
+        )
     )
 
 
@@ -52,6 +66,7 @@ def _write_rules(edits: DataFrame, records: DataFrame) -> DataFrame:
     return shapes.withColumn("single_use", single_use).selectExpr(
         "uri",
         "members IS NOT NULL AS is_readable",
+        "is_only_edit",
         "blocked",
         "single_use",
         f"{_CLAIMANTS} AS claimants",
@@ -70,6 +85,7 @@ def judge_in_order(edits: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(edits, _write_rules(edits, records), "uri", ["row_id"], "left").selectExpr(
         *edits.columns,
         "appending",
+        "is_only_edit",
         """CASE WHEN is_readable IS NULL THEN 'not_found'
                 WHEN NOT is_readable THEN 'unreadable'
                 WHEN array_contains(claimants, row_id) THEN 'applied'
@@ -111,31 +127,41 @@ def _writes(judged: DataFrame) -> DataFrame:
     )
 
 
-def _merge_edits(judged: DataFrame, after_each_row: bool) -> DataFrame:
-    """Per readable record, or per row of it: the row counts and the writes that outlast the others.
-
-    Only appended writes are collected, and all of those end up in the record.
-    """
-    over = " OVER (PARTITION BY uri ORDER BY row_id)" if after_each_row else ""
+def _merged(of: Callable[[str, str], str]) -> list[str]:
+    """SQL for the merged writes, given SQL for an aggregate function ``of`` a value."""
 
     def in_order(name: str, replacing: list[str], appended: str) -> str:
-        lasting = f"array_distinct(array_compact(array({', '.join(replacing)})))"
+        lasting = f"array_distinct(array_compact(array({', '.join(dict.fromkeys(replacing))})))"
         return f"sort_array(concat({lasting}, {appended})).value AS {name}"
 
-    note_ends = [f"{end}({kind}){over}" for kind in NOTE_TYPES for end in ("min", "max")]
-    merged = [
-        f"count(nullif(is_applied, false)){over} AS newly_applied",
-        f"count(nullif(is_applied, true)){over} AS newly_failed",
-        f"max(row_id){over} AS newest_row_id",
-        f"(max(new_title){over}).value AS new_title",
-        *(f"min({name}){over} AS first_{name}" for name in _SLOTS),
-        *(f"max({name}){over} AS last_{name}" for name in _SLOTS),
-        in_order("new_dates", [f"max(dates){over}"], f"collect_list(appended_date){over}"),
-        in_order("new_notes", note_ends, f"flatten(collect_list(appended_notes){over})"),
+    note_ends = [of(end, kind) for kind in NOTE_TYPES for end in ("min", "max")]
+    return [
+        f"{of('count', 'nullif(is_applied, false)')} AS newly_applied",
+        f"{of('count', 'nullif(is_applied, true)')} AS newly_failed",
+        f"{of('max', 'row_id')} AS newest_row_id",
+        f"({of('max', 'new_title')}).value AS new_title",
+        *(f"{of('min', name)} AS first_{name}" for name in _SLOTS),
+        *(f"{of('max', name)} AS last_{name}" for name in _SLOTS),
+        in_order("new_dates", [of("max", "dates")], of("collect_list", "appended_date")),
+        in_order("new_notes", note_ends, f"flatten({of('collect_list', 'appended_notes')})"),
     ]
+
+
+def _merge_edits(judged: DataFrame, after_each_row: bool) -> DataFrame:
+    """Per readable record, or per row of it: the row counts and the writes that outlast the others.
+
+    Only appended writes are collected, and all of those end up in the record. A record's only edit
+    is a group of its own, whose aggregates need no sort or shuffle.
+    """
+    over = " OVER (PARTITION BY uri ORDER BY row_id)" if after_each_row else ""
+    of_several = _merged(lambda function, value: f"{function}({value}){over}")
+    several = _writes(judged.where("NOT is_only_edit"))
     if after_each_row:
-        return _writes(judged).selectExpr("uri", *merged)
-    return _writes(judged).groupBy("uri").agg(*map(F.expr, merged))
+        merged = several.selectExpr("uri", *of_several)
+    else:
+        merged = several.groupBy("uri").agg(*map(F.expr, of_several))
+    of_one = _merged(lambda function, value: _OF_ONE_ROW[function].format(value))
+    return merged.unionByName(_writes(judged.where("is_only_edit")).selectExpr("uri", *of_one))
 
 
 def without_history(records: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fondsmith.operators import narrowing
+from fondsmith.session import using
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import Output, Run
@@ -17,6 +19,7 @@ from fondsmith.streaming.progress import CollectionProgress, stream_collection_p
 from fondsmith.streaming.sessions import EditorSessions, stream_editor_sessions
 from fondsmith.streaming.updates import ContinuousUpdate
 from fondsmith.streaming.uploads import SheetIntake
+from tests.support.costs import shuffled_rows
 from tests.support.rows import A_DATE, change, document, sheet_bytes, sheet_row, uri
 from tests.support.tables import assert_matches_sql, assert_rows
 
@@ -154,6 +157,28 @@ def test_a_replayed_batch_of_rows_is_not_applied_again(spark, catalogue_of, out)
     assert_rows(update.quarantine.read().select("title", "status"), [("lost", "not_found")])
 
 
+def test_a_large_batch_of_rows_moves_only_the_records_it_names(
+    spark, catalogue_of, out, monkeypatch
+):
+    """The batch touches every cell of the store, and its keys are too many to broadcast."""
+    monkeypatch.setattr(store, "CELLS", 1)
+    monkeypatch.setattr(narrowing, "BROADCAST_BYTES", 0)
+    tables = catalogue_of(
+        record_document=[document(n, dates=[{}, {}]) for n in range(3000)],
+        template_row=[sheet_row(n, target, **A_DATE) for n, target in enumerate([1, 2, 2])],
+    )
+    table = Catalogue(spark, tables.folder).table
+    update = ContinuousUpdate(
+        Run(spark, out, "r1"), table("record_document"), table("digital_object")
+    )
+    update.originals.write(update.documents, store.SEED_BATCH)
+    with using(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert shuffled_rows(spark, lambda: update.apply_batch(table("template_row"), 0)) < 500
+    dates = "json_array_length(get_json_object(record_json, '$.dates'))"
+    edited = update.edited.read().selectExpr("uri", "applied_rows", "last_row_id", dates)
+    assert_rows(edited, [(uri(1), 1, 0, 3), (uri(2), 2, 2, 4)])
+
+
 def test_intake_sees_each_file_once_even_if_it_is_empty(spark, tmp_path, out):
     inbox = tmp_path / "create inbox"
     inbox.mkdir()
