@@ -14,22 +14,25 @@ def object_titles(objects: DataFrame) -> DataFrame:
     return parsed.selectExpr("uri AS object_uri", "object.title")
 
 
-def link_rows(documents: DataFrame) -> DataFrame:
+def link_rows(documents: DataFrame, *keep: str) -> DataFrame:
     """One row per ``link`` of each readable document, or a single one with a null link."""
     return with_links(documents, "component_id: string").selectExpr(
-        "uri", "nullif(document.component_id, '') AS label", "explode_outer(links) AS link"
+        "uri", "nullif(document.component_id, '') AS label", "explode_outer(links) AS link", *keep
     )
 
 
-def access_subjects(links: DataFrame, objects: DataFrame) -> DataFrame:
+def access_subjects(
+    links: DataFrame, objects: DataFrame, most_per_link: int | None = None
+) -> DataFrame:
     """Per document in :func:`link_rows`: ``links``, ``subject`` and ``subject_source``.
 
     The subject is the title of the one linked object, or the range of titles of several. If there
     is no link, or any linked title is unknown, the record's own label stands in.
+    ``most_per_link`` bounds the rows of one link, as :func:`lookup` takes it.
     """
     titles = object_titles(objects).withColumnRenamed("object_uri", "link")
     titled = (
-        lookup(links, titles, "link", ["uri"], "left")
+        lookup(links, titles, "link", ["uri"], "left", most_per_link)
         .groupBy("uri", "label")
         .agg(
             F.expr("int(count(link)) AS links"),

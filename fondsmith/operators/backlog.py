@@ -77,12 +77,16 @@ def _write_rules(edits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def judge_in_order(edits: DataFrame, records: DataFrame) -> DataFrame:
+def judge_in_order(
+    edits: DataFrame, records: DataFrame, most_per_uri: int | None = None
+) -> DataFrame:
     """Add each edit's ``status`` when all are applied in ``row_id`` order.
 
-    It is 'applied', 'failed', 'unreadable' or 'not_found'.
+    It is 'applied', 'failed', 'unreadable' or 'not_found'. ``most_per_uri`` bounds the edits of
+    one target, as :func:`lookup` takes it.
     """
-    return lookup(edits, _write_rules(edits, records), "uri", ["row_id"], "left").selectExpr(
+    rules = _write_rules(edits, records)
+    return lookup(edits, rules, "uri", ["row_id"], "left", most_per_uri).selectExpr(
         *edits.columns,
         "appending",
         "is_only_edit",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from fondsmith.operators.access import access_subjects, link_rows
 from fondsmith.operators.edits import WANTS_STANDARD
 from fondsmith.operators.narrowing import KeySet, staged_with_narrowing
-from fondsmith.operators.parsing import with_links
 from fondsmith.operators.skew import join_spread
 
 
@@ -39,25 +38,36 @@ def _needing_subject(records: DataFrame) -> DataFrame:
     return records.where("standard_fetches > 0")
 
 
-def wanted_objects(records: DataFrame) -> DataFrame:
-    """The ``uri`` and ``fetches`` of the digital objects whose titles the fetched records need."""
-    return (
-        with_links(_needing_subject(records))
-        .selectExpr("explode(links) AS uri", "standard_fetches")
-        .groupBy("uri")
-        .agg(F.sum("standard_fetches").alias("fetches"))
-    )
+def wanted_links(records: DataFrame) -> DataFrame:
+    """The :func:`link_rows` and ``standard_fetches`` of the fetched records that need a subject."""
+    return link_rows(_needing_subject(records), "standard_fetches")
+
+
+def wanted_objects(links: DataFrame) -> DataFrame:
+    """The ``uri`` and ``fetches`` of the digital objects in :func:`wanted_links`.
+
+    Records without a link are counted under a null ``uri``.
+    """
+    per_object = links.groupBy(F.col("link").alias("uri"))
+    return per_object.agg(F.sum("standard_fetches").alias("fetches"))
 
 
 def fetch_objects(records: DataFrame, objects: DataFrame) -> DataFrame:
-    """The :func:`wanted_objects` themselves."""
-    return KeySet.of(wanted_objects(records)).attach(objects)
+    """The fetched records' :func:`wanted_objects` themselves."""
+    return KeySet.of(wanted_objects(wanted_links(records))).attach(objects)
 
 
-def with_subjects(records: DataFrame, objects: DataFrame) -> DataFrame:
+def with_subjects(
+    records: DataFrame,
+    objects: DataFrame,
+    links: DataFrame | None = None,
+    most_per_link: int | None = None,
+) -> DataFrame:
     """Add the ``subject`` of the standard access note to the fetched records that need one.
 
-    The records come out spread over all tasks, ready to be edited.
+    The records come out spread over all tasks, ready to be edited. A caller that has staged their
+    :func:`wanted_links` passes them as ``links``, so that they are not parsed again.
     """
-    subjects = access_subjects(link_rows(_needing_subject(records)), objects)
+    links = wanted_links(records) if links is None else links
+    subjects = access_subjects(links, objects, most_per_link)
     return join_spread(records, subjects.select("uri", "subject"), ["uri"], "left")

@@ -6,7 +6,7 @@ stay in place if the table is bucketed by the keys, as a compacted snapshot is.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,14 +39,18 @@ class KeySet:
     rows: DataFrame
     key: str
     is_small: bool
+    figures: dict = field(default_factory=dict)
 
     @classmethod
-    def of(cls, frame: DataFrame, key: str | None = None) -> "KeySet":
-        """Stage a frame and measure its keys, by default those in its first column."""
+    def of(cls, frame: DataFrame, key: str | None = None, **figures: Column) -> "KeySet":
+        """Stage a frame and measure its keys, by default those in its first column.
+
+        Further aggregate ``figures`` are taken in the same pass.
+        """
         key = key or frame.columns[0]
         size = F.sum(F.octet_length(F.col(key).cast("string")) + _BYTES_PER_KEY)
-        stored, measured = staged_with(frame, size=size)
-        return cls(stored, key, (measured["size"] or 0) <= BROADCAST_BYTES)
+        stored, measured = staged_with(frame, size=size, **figures)
+        return cls(stored, key, (measured["size"] or 0) <= BROADCAST_BYTES, measured)
 
     def _joined(self, table: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         rows = rows.where(F.isnotnull(self.key))

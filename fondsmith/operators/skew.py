@@ -55,15 +55,22 @@ def _hot_keys(rows: DataFrame, key: str, most: int) -> list:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    how: str = "inner",
+    most_per_key: int | None = None,
 ) -> DataFrame:
     """Join rows to a table with one row per key, leaving the pairs spread evenly over all tasks.
 
     The keys are counted first, and only the hot ones are salted. A table that is already spread by
-    the key does not move unless there are any.
+    the key does not move unless there are any. A caller that has counted already can give
+    ``most_per_key``, a bound on the rows of any key, null included; a low one spares the count.
     """
     salts = _SALTS_PER_TASK * task_count(rows.sparkSession)
-    hot = _hot_keys(rows, key, salts)
+    may_be_hot = most_per_key is None or most_per_key > _HOT_ROWS
+    hot = _hot_keys(rows, key, salts) if may_be_hot else []
     if not hot:
         return spread(rows, key).join(table, key, how)
     is_hot = F.col(key).isNull() | F.col(key).isin(hot)

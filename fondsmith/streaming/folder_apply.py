@@ -66,10 +66,11 @@ class ContinuousApply(StoredRecords):
     def _updates(self, rows: DataFrame, queue: DataFrame, batch_id: int) -> DataFrame:
         """Each update row's status, and its record as the row leaves it."""
         rows = update_rows(rows)
+        named = self.targets(rows)
         records, edits = side_by_side(
-            self.run.spark, lambda: self.fetch(rows, batch_id), lambda: staged(_edits(rows, queue))
+            self.run.spark, lambda: self.fetch(named, batch_id), lambda: staged(_edits(rows, queue))
         )
-        judged, with_subject = self.prepare(edits.where("rivals IS NULL"), records, batch_id)
+        judged, with_subject = self.prepare(edits.where("rivals IS NULL"), named, records, batch_id)
         states = apply_in_order(
             judged.where("status = 'applied'"), with_subject, self.wording, after_each_row=True
         )

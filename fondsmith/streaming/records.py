@@ -4,9 +4,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fondsmith.operators.backlog import judge_in_order, without_history
-from fondsmith.operators.fetch import count_fetches, wanted_objects, with_subjects
+from fondsmith.operators.fetch import count_fetches, wanted_links, wanted_objects, with_subjects
 from fondsmith.operators.narrowing import KeySet
 from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import greatest_per_key
@@ -18,6 +19,11 @@ _TOTALS = "applied_rows bigint, failed_rows bigint, last_row_id bigint"
 _STATE = f"{SCHEMAS['record_document']}, {_TOTALS}"
 
 
+def _keys_for(table: BatchTable, counts: DataFrame) -> KeySet:
+    """Stage the ``fetches`` per URI. Their highest tells later joins whether a key may be hot."""
+    return table.key_set(counts, most_fetches=F.coalesce(F.max("fetches"), F.lit(0)))
+
+
 @dataclass(frozen=True)
 class StoredRecords:
     """Records that start out as ``documents``, and the digital ``objects`` they link to.
@@ -61,9 +67,12 @@ class StoredRecords:
             lambda: self.linked.write(self.objects, SEED_BATCH),
         )
 
-    def fetch(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Back up the records that update rows name, and return them in their latest state."""
-        named = KeySet.of(count_fetches(rows))
+    def targets(self, rows: DataFrame) -> KeySet:
+        """The URIs that update rows name, counted once for all steps of their batch."""
+        return _keys_for(self.originals, count_fetches(rows))
+
+    def fetch(self, named: KeySet, batch_id: int) -> DataFrame:
+        """Back up the records of a batch's targets, and return them in their latest state."""
         states = self.edited.history(before=batch_id, matching=named).unionByName(
             without_history(self.originals.history(matching=named)), allowMissingColumns=True
         )
@@ -71,17 +80,20 @@ class StoredRecords:
         return self.backups.write(latest.join(named.rows, "uri"), batch_id)
 
     def _with_subjects(self, records: DataFrame, batch_id: int) -> DataFrame:
-        needed = KeySet.of(wanted_objects(records).select("uri"))
+        links = staged(wanted_links(records))
+        needed = _keys_for(self.linked, wanted_objects(links))
         objects = self.object_backups.write(self.linked.history(matching=needed), batch_id)
-        return with_subjects(records, objects)
+        return with_subjects(records, objects, links, needed.figures["most_fetches"])
 
-    def prepare(self, edits: DataFrame, records: DataFrame, batch_id: int) -> list[DataFrame]:
+    def prepare(
+        self, edits: DataFrame, named: KeySet, records: DataFrame, batch_id: int
+    ) -> list[DataFrame]:
         """Judge edits of fetched records, and meanwhile back up the objects that those need.
 
         Returns the judged edits, and the records with their subjects.
         """
         return side_by_side(
             self.run.spark,
-            lambda: staged(judge_in_order(edits, records)),
+            lambda: staged(judge_in_order(edits, records, named.figures["most_fetches"])),
             lambda: self._with_subjects(records, batch_id),
         )

@@ -74,8 +74,16 @@ class BatchTable:
         options = _SMALL_ROW_GROUPS if self.found_by else {}
         return self.output.publish(self._laid_out(rows), label, **options)
 
-    def _in_cells_of(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        cells = keys.agg(F.collect_set(self._cell())).first()[0] or [CELLS]
+    def key_set(self, keys: DataFrame, **figures: Column) -> KeySet:
+        """Stage keys and note their cells, which hold for all tables with the same ``found_by``."""
+        return KeySet.of(keys, cells=F.collect_set(self._cell()), **figures)
+
+    def _in_cells_of(
+        self, rows: DataFrame, keys: DataFrame, cells: list[int] | None = None
+    ) -> DataFrame:
+        if cells is None:
+            cells = keys.agg(F.collect_set(self._cell())).first()[0]
+        cells = cells or [CELLS]
         return rows if len(cells) > _MOST_CELLS else rows.where(_in_cells(sorted(cells)))
 
     def history(
@@ -98,7 +106,8 @@ class BatchTable:
         reader = self.output.spark.read.schema(f"{self.schema}, batch_id bigint, cell int")
         rows = reader.parquet(*paths)
         if isinstance(matching, KeySet):
-            rows = matching.narrow(self._in_cells_of(rows, matching.rows))
+            cells = matching.figures.get("cells")
+            rows = matching.narrow(self._in_cells_of(rows, matching.rows, cells))
         elif matching is not None:
             rows = self._in_cells_of(rows, matching).join(matching, matching.columns, "left_semi")
         return rows.drop("cell")

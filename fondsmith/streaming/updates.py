@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fondsmith.config import DEFAULT_WORDING, AccessWording
 from fondsmith.operators.backlog import apply_in_order
 from fondsmith.operators.edits import as_edits, update_rows
+from fondsmith.operators.staging import staged
 from fondsmith.sources.catalogue import SCHEMAS, Catalogue
 from fondsmith.sources.outputs import Run, side_by_side
 from fondsmith.streaming.records import StoredRecords
@@ -30,9 +31,10 @@ class ContinuousUpdate(StoredRecords):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.seed()
-        rows = update_rows(batch)
-        records = self.fetch(rows, batch_id)
-        judged, with_subject = self.prepare(as_edits(rows, "row_id", "uri"), records, batch_id)
+        # Every use of a micro-batch would read all its rows and columns from the source again.
+        rows = staged(update_rows(batch))
+        named, edits = self.targets(rows), as_edits(rows, "row_id", "uri")
+        judged, with_subject = self.prepare(edits, named, self.fetch(named, batch_id), batch_id)
         refused = judged.where("status != 'applied'").select("row_id", "status")
         side_by_side(
             self.run.spark,

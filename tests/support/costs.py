@@ -8,8 +8,7 @@ from pyspark.sql import SparkSession
 _JOB_GROUP = "spark.jobGroup.id"
 
 
-def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the jobs of an action write to shuffles."""
+def _stages(spark: SparkSession, action: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty(_JOB_GROUP, group)
     try:
@@ -21,4 +20,14 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds}
     attempts = map(scheduler.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
-    return sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    return list(attempts)
+
+
+def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, action))
+
+
+def read_rows(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from tables; checkpoints do not count."""
+    return sum(stage.inputRecords() for stage in _stages(spark, action))

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fondsmith.operators import narrowing
+from fondsmith.operators import narrowing, skew
 from fondsmith.session import using
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.folders import SheetFolder
@@ -19,7 +19,7 @@ from fondsmith.streaming.progress import CollectionProgress, stream_collection_p
 from fondsmith.streaming.sessions import EditorSessions, stream_editor_sessions
 from fondsmith.streaming.updates import ContinuousUpdate
 from fondsmith.streaming.uploads import SheetIntake
-from tests.support.costs import shuffled_rows
+from tests.support.costs import read_rows, shuffled_rows
 from tests.support.rows import A_DATE, change, document, sheet_bytes, sheet_row, uri
 from tests.support.tables import assert_matches_sql, assert_rows
 
@@ -179,6 +179,73 @@ def test_a_large_batch_of_rows_moves_only_the_records_it_names(
     assert_rows(edited, [(uri(1), 1, 0, 3), (uri(2), 2, 2, 4)])
 
 
+def continuous_update(spark, tables, out):
+    """The job on a catalogue, and all of that catalogue's rows as one batch."""
+    table = Catalogue(spark, tables.folder).table
+    stored = table("record_document"), table("digital_object")
+    return ContinuousUpdate(Run(spark, out, "r1"), *stored), table("template_row")
+
+
+def test_a_batch_of_rows_is_read_once(spark, catalogue_of, out):
+    """So is the store. The backup is read to find links, to judge and to edit."""
+    tables = catalogue_of(
+        record_document=[document(n) for n in range(100)],
+        template_row=[sheet_row(n, n, use_standard_access_note="Y") for n in range(100)],
+    )
+    update, batch = continuous_update(spark, tables, out)
+    update.seed()
+    assert read_rows(spark, lambda: update.apply_batch(batch, 0)) <= (1 + 1 + 3) * 100
+    assert_rows(update.edited.read().select("applied_rows"), [(1,)] * 100)
+
+
+@pytest.mark.parametrize("hot_rows", [1, 2000])
+def test_blank_repeated_and_unlinked_rows_and_an_empty_batch(
+    spark, catalogue_of, out, monkeypatch, hot_rows
+):
+    monkeypatch.setattr(skew, "_HOT_ROWS", hot_rows)
+    linked = document(1, instances=[{"digital_object": {"ref": "a"}}] * 2)
+    # The damaged text is made up for this test.
+    damaged = document(3) | {"record_json": '{"title":'}
+    asking = [sheet_row(n, n, use_standard_access_note="Y") for n in (1, 1, 2, 3, 404, 404)]
+    tables = catalogue_of(
+        record_document=[linked, linked, document(2, component_id="Box 2"), damaged],
+        digital_object=[{"uri": name, "record_json": '{"title": "Disk"}'} for name in ("a", None)],
+        template_row=[
+            *asking,
+            sheet_row(5, 1, archival_object_uri=""),
+            sheet_row(6, 1, archival_object_uri=None),
+            sheet_row(7, 1, file_path=None),
+        ],
+    )
+    update, batch = continuous_update(spark, tables, out)
+    update.apply_batch(batch, 0)
+    update.apply_batch(batch.limit(0), 1)
+
+    subject = "regexp_extract(record_json, 'copy of (.*) at the desk')"
+    edited = update.edited.read().selectExpr("uri", "applied_rows", subject)
+    assert_rows(edited, [(uri(1), 2, "Disk-Disk"), (uri(2), 1, "Box 2")])
+    assert_rows(update.object_backups.read().select("uri"), [("a",)])
+    lost = [(row_id, "not_found") for row_id in (5, 6, *[404] * 4)]
+    assert_rows(update.quarantine.read().select("row_id", "status"), [(3, "unreadable"), *lost])
+
+
+def test_staged_keys_bring_their_cells_to_a_look_up(spark, out, capsys):
+    table = store.BatchTable(Output(spark, out), "id bigint", found_by=["id"])
+    table.write(spark.range(1000), store.SEED_BATCH)
+    keys = table.key_set(spark.range(998, 1003))
+    assert shuffled_rows(spark, lambda: table.history(matching=keys).explain()) == 0
+    assert "In(cell" in capsys.readouterr().out
+    assert_rows(table.history(matching=keys).select("id"), [(998,), (999,)])
+
+
+def test_a_known_bound_spares_counting_keys_unless_one_may_be_hot(spark):
+    rows, table = spark.range(3000).selectExpr("id", "0L AS key"), spark.range(1).toDF("key")
+    few = rows.where("id < 10")
+    assert shuffled_rows(spark, lambda: skew.lookup(few, table, "key", ["id"], "left", 10)) == 0
+    pairs = skew.lookup(rows, table, "key", ["id"], "left", 3000)
+    assert pairs.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_intake_sees_each_file_once_even_if_it_is_empty(spark, tmp_path, out):
     inbox = tmp_path / "create inbox"
     inbox.mkdir()
