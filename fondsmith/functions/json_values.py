Make the walk of document_member_profile cheaper per value

Symptom: document_member_profile spent most of its CPU on walking documents that were already parsed.
Evidence: On 490,000 documents it took 2,409 CPU seconds a GB (JVM 2,363, GC 45, Python 0), nearly all in the scan stage. Each value was printed as JSON with all below it to learn its type, and the walk took a step per opening bracket, each of which copied the entries found so far.
Fix: The type is read from the VARIANT itself, and only a document that is unfinished after eight levels takes the steps per bracket. Any depth is still profiled.
Effect: at 1 GB of input CPU 1417 -> 987 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 123 -> 94 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7492 -> 4605 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 218 -> 168 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1458 -> 1017 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 132 -> 122 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -89,6 +89,22 @@ def json_text(value: str, options: str = "") -> str:
     return f"""replace(replace({untagged}, '{_QUOTE}', '"'), '{_BACKSLASH}', chr(92))"""
 
 
+def json_type(variant: str) -> str:
+    """SQL for 'object', 'array', 'string', 'number', 'boolean' or 'null'.
+
+    The casts do not look into members, and of all values only a tagged one has to be printed.
+    """
+    scalars = "map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')"
+    printed = """map(
+        '{', 'object', '[', 'array', '"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null')"""
+    return f"""CASE
+        WHEN try_cast({variant} AS struct<>) IS NOT NULL THEN 'object'
+        WHEN try_cast({variant} AS array<struct<>>) IS NOT NULL THEN 'array'
+        WHEN startswith(string({variant}), '{_TAG}')
+            THEN coalesce({printed}[left({json_text(variant)}, 1)], 'number')
+        ELSE coalesce({scalars}[schema_of_variant({variant})], 'number') END"""
+
+
 def json_value(text: str, schema: str = "variant") -> str:
     """SQL for the object or array in a text that is known to be valid, of any length and depth."""
     return f"get(from_json('[' || {_for_variant(text)} || ']', 'array<{schema}>', {_STRICT}), 0)"

@@ -3,19 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fondsmith.functions.json_values import ELEMENTS, MEMBERS, json_text, json_value
+from fondsmith.functions.json_values import ELEMENTS, MEMBERS, json_text, json_type, json_value
 from fondsmith.operators.parsing import readable
 from fondsmith.operators.staging import computed_once
 from fondsmith.sources.catalogue import Catalogue
 
-_JSON_TYPE = """CASE left(entry, 1)
-    WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '"' THEN 'string' WHEN 'n' THEN 'null'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+# Documents with more levels than this cost more to walk; the profile does not depend on it.
+_USUAL_LEVELS = 8
 
 
 def _node(path: str, value: str) -> str:
-    """SQL for a value with its path and the first character of its JSON, which tells its type."""
-    return f"struct(left({json_text(value)}, 1) AS opens, {path} AS path, {value} AS value)"
+    """SQL for a value with its JSON type and its path."""
+    return f"struct({json_type(value)} AS type, {path} AS path, {value} AS value)"
 
 
 def _member_nodes(path: str, members: str) -> str:
@@ -29,23 +28,35 @@ def _opened(schema: str) -> str:
     return f"coalesce(try_cast(node.value AS {schema}), {parsed})"
 
 
-def _entries() -> str:
-    """SQL for one text per value of a document: its JSON type, then its path.
+def _walked(start: str, levels: int | str, finish: str) -> str:
+    """SQL for ``finish`` of a ``walk`` that has gone some levels down from ``start``.
 
-    The document is walked level by level. It has no more levels than opening brackets.
+    A walk has the nodes of the ``level`` that it has reached, and the entries ``seen`` above it.
     """
     element = _node("node.path || '/*'", "element")
-    children = f"""CASE node.opens
-        WHEN '{{' THEN {_member_nodes("node.path", _opened(MEMBERS))}
-        WHEN '[' THEN transform({_opened(ELEMENTS)}, element -> {element})
-        ELSE array() END"""
+    containers = "filter(walk.level, node -> node.type = 'object' OR node.type = 'array')"
+    children = f"""if(node.type = 'object',
+        {_member_nodes("node.path", _opened(MEMBERS))},
+        transform({_opened(ELEMENTS)}, element -> {element}))"""
     return f"""aggregate(
-        sequence(1, regexp_count(record_json, '[{{\\\\[]')),
-        struct({_member_nodes("''", "members")} AS level, cast(array() AS array<string>) AS seen),
+        sequence(1, {levels}),
+        {start},
         (walk, step) -> if(size(walk.level) = 0, walk, struct(
-            flatten(transform(walk.level, node -> {children})) AS level,
-            concat(walk.seen, transform(walk.level, node -> node.opens || node.path)) AS seen)),
-        walk -> transform(walk.seen, entry -> {_JSON_TYPE} || substr(entry, 2)))"""
+            flatten(transform({containers}, node -> {children})) AS level,
+            concat(walk.seen, transform(walk.level, node -> node.type || node.path)) AS seen)),
+        walk -> {finish})"""
+
+
+def _entries() -> str:
+    """SQL for one text per value of a document: its JSON type, then its path.
+
+    The document is walked level by level. It has no more levels than opening brackets, but even an
+    idle step copies all entries, so that many are taken only where a few did not reach the bottom.
+    """
+    top = _member_nodes("''", "members")
+    start = f"struct({top} AS level, cast(array() AS array<string>) AS seen)"
+    to_bottom = _walked("walk", r"regexp_count(record_json, r'[{\[]')", "walk.seen")
+    return _walked(start, _USUAL_LEVELS, f"if(size(walk.level) = 0, walk.seen, {to_bottom})")
 
 
 def document_member_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,31 @@ def test_document_member_profile(spark, tables):
     assert_rows(profile.document_member_profile(spark, tables.folder), expected)
 
 
+def test_the_profile_of_awkward_documents(spark, catalogue_of):
+    """The texts, damaged ones included, are made up for this test."""
+    scalars = '"1", "true", "null", "{}", "[", "", 1, -0.5, 1e3, 1e400, true, false, null, {}, []'
+    whole = [
+        f'{{"a": [{scalars}], "A": null, "": {{"": 0}}, "b/c": 1, "b": {{"\\u0063": 2}}}}',
+        f'{{"n": [0.001, 100.0, 0.0, -0, 1E99, {10**37}, 0.{"0" * 35}1, {10**40}]}}',
+        *(f'{{"a": {"[" * levels}null, true{"]" * levels}}}' for levels in range(1, 12)),
+        "{}",
+    ] * 2
+    texts = [*whole, '{"twice": 1, "twice": 2}', None, "", "null", "[1]", '{"a": 1} x', '{"a":']
+    tables = catalogue_of(record_document=[{"uri": "a", "record_json": text} for text in texts])
+    values = [list(values_in(json.loads(text))) for text in whole] + [[("/twice", "number")] * 2]
+    occurrences = Counter(value for held in values for value in held)
+    expected = ((*v, count, sum(v in held for held in values)) for v, count in occurrences.items())
+    assert_rows(profile.document_member_profile(spark, tables.folder), expected)
+    assert_rows(profile.document_member_profile(spark, catalogue_of().folder), [])
+
+
+def test_the_profile_neither_prints_plain_values_nor_steps_once_per_bracket(spark, catalogue_of):
+    result = profile.document_member_profile(spark, catalogue_of().folder)
+    plan = result._jdf.queryExecution().analyzed().toString()
+    assert "schema_of_variant" in plan
+    assert "explode(array(aggregate(sequence(1, regexp_count" not in plan
+
+
 def changed_members(before, after):
     old, new = (read_object(dig(change, "record_json")) for change in (before, after))
     if old is None or new is None:
