@@ -52,6 +52,12 @@ class KeySet:
         stored, measured = staged_with(frame, size=size, **figures)
         return cls(stored, key, (measured["size"] or 0) <= BROADCAST_BYTES, measured)
 
+    def union(self, other: "KeySet") -> "KeySet":
+        """The keys of both sets, which need not be staged or measured again."""
+        size = (self.figures["size"] or 0) + (other.figures["size"] or 0)
+        keys = self.rows.select(self.key).union(other.rows.select(other.key))
+        return KeySet(keys, self.key, size <= BROADCAST_BYTES, {"size": size})
+
     def _joined(self, table: DataFrame, rows: DataFrame, how: str) -> DataFrame:
         rows = rows.where(F.isnotnull(self.key))
         return table.join(F.broadcast(rows) if self.is_small else rows, self.key, how)

@@ -72,10 +72,18 @@ def update_outcomes(
     return next_versions(judged, wording, *key, "uri", "status", reason, "resource_uri")
 
 
-def judge_creates(rows: DataFrame, documents: DataFrame, key: Sequence[str] = ROW_KEY) -> DataFrame:
-    """Add each create row's ``status``, which depends only on whether its parent exists."""
+def judge_creates(
+    rows: DataFrame,
+    documents: DataFrame,
+    key: Sequence[str] = ROW_KEY,
+    most_per_parent: int | None = None,
+) -> DataFrame:
+    """Add each create row's ``status``, which depends only on whether its parent exists.
+
+    ``most_per_parent`` bounds the rows under one parent, as :func:`lookup` takes it.
+    """
     parents = documents.selectExpr("uri AS parent_uri", "true AS has_parent")
-    return lookup(rows, parents, "parent_uri", key, "left").selectExpr(
+    return lookup(rows, parents, "parent_uri", key, "left", most_per_parent).selectExpr(
         "* EXCEPT (has_parent)", "if(has_parent, 'created', 'parent_not_found') AS status"
     )
 

@@ -1,10 +1,10 @@
 """URIs for new records, none of which is given out twice in one output folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fondsmith.operators.numbering import numbered
@@ -28,11 +28,21 @@ class RecordIds:
     def _mark(self, record_id: int) -> None:
         filesystem.touch(self.run.spark, f"{self._marks}/{record_id}")
 
-    def reserve(self, taken: DataFrame) -> None:
-        """Keep every ``uri`` of this frame from being given out."""
+    def reserve(self, taken: DataFrame, write: Callable[[DataFrame], object] | None = None) -> None:
+        """Keep every ``uri`` of this frame from being given out.
+
+        Any rows are also handed to ``write``, if given, and one pass over them serves for both.
+        """
         record_id = F.substring_index("uri", "/", -1)
         number = F.when(record_id.rlike(r"\A[0-9]{1,37}\z"), record_id.try_cast("decimal(38, 0)"))
-        self._mark(int(taken.agg(F.max(number)).first()[0] or 0))
+        highest = F.max(number).alias("highest")
+        # Spark drops an observation from a plan that turns out to have no rows.
+        if write and not taken.isEmpty():
+            write(taken.observe(observation := Observation(), highest))
+            figures = observation.get
+        else:
+            figures = taken.agg(highest).first()
+        self._mark(int(figures["highest"] or 0))
 
     def assign(self, created: DataFrame, key: Sequence[str]) -> DataFrame:
         """A ``uri`` under its ``target`` for each key, counting on from the highest id."""

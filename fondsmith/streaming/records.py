@@ -13,7 +13,7 @@ from fondsmith.operators.staging import staged
 from fondsmith.operators.versions import greatest_per_key
 from fondsmith.sources.catalogue import SCHEMAS
 from fondsmith.sources.outputs import Run, side_by_side
-from fondsmith.streaming.store import SEED_BATCH, BatchTable
+from fondsmith.streaming.store import SEED_BATCH, BatchTable, needs_scan
 
 _TOTALS = "applied_rows bigint, failed_rows bigint, last_row_id bigint"
 _STATE = f"{SCHEMAS['record_document']}, {_TOTALS}"
@@ -68,13 +68,24 @@ class StoredRecords:
         )
 
     def targets(self, rows: DataFrame) -> KeySet:
-        """The URIs that update rows name, counted once for all steps of their batch."""
+        """The URIs that rows name in ``uri``, counted once for all steps of their batch."""
         return _keys_for(self.originals, count_fetches(rows))
 
-    def fetch(self, named: KeySet, batch_id: int) -> DataFrame:
-        """Back up the records of a batch's targets, and return them in their latest state."""
+    def find_originals(self, named: KeySet, parents: KeySet) -> list[DataFrame]:
+        """The original documents of a batch's targets, and those of its parents.
+
+        Where the targets take a scan of the store, that scan also finds the parents. Otherwise it
+        is cheaper to look for those apart, since only their URIs are read.
+        """
+        if needs_scan(named) and parents.figures["most_fetches"] > 0:
+            found = staged(named.union(parents).narrow(self.originals.history()))
+            return [keys.narrow(found) for keys in (named, parents)]
+        return [self.originals.history(matching=keys) for keys in (named, parents)]
+
+    def fetch(self, named: KeySet, originals: DataFrame, batch_id: int) -> DataFrame:
+        """Back up a batch's targets and return their latest state, given their ``originals``."""
         states = self.edited.history(before=batch_id, matching=named).unionByName(
-            without_history(self.originals.history(matching=named)), allowMissingColumns=True
+            without_history(originals), allowMissingColumns=True
         )
         latest = greatest_per_key(states, ["uri"], "batch_id")
         return self.backups.write(latest.join(named.rows, "uri"), batch_id)

@@ -47,6 +47,11 @@ def _in_cells(cells: list[int]) -> str:
     return f"cell IN ({', '.join(map(str, cells))}) AND ({ranges})"
 
 
+def needs_scan(keys: KeySet) -> bool:
+    """Whether a look-up of a :meth:`BatchTable.key_set` reads the whole table."""
+    return len(keys.figures["cells"]) > _MOST_CELLS
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A table of ``schema`` plus ``batch_id``.

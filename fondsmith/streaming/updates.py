@@ -34,7 +34,8 @@ class ContinuousUpdate(StoredRecords):
         # Every use of a micro-batch would read all its rows and columns from the source again.
         rows = staged(update_rows(batch))
         named, edits = self.targets(rows), as_edits(rows, "row_id", "uri")
-        judged, with_subject = self.prepare(edits, named, self.fetch(named, batch_id), batch_id)
+        records = self.fetch(named, self.originals.history(matching=named), batch_id)
+        judged, with_subject = self.prepare(edits, named, records, batch_id)
         refused = judged.where("status != 'applied'").select("row_id", "status")
         side_by_side(
             self.run.spark,

@@ -4,6 +4,8 @@ import csv
 import json
 from pathlib import Path
 
+import pytest
+
 from fondsmith.config import ApplyConfig
 from fondsmith.plans.editing.apply import retry_folder, template_folder_retry
 from fondsmith.plans.editing.undo import undo_run
@@ -14,11 +16,12 @@ from fondsmith.sources import folders
 from fondsmith.sources.catalogue import Catalogue
 from fondsmith.sources.folders import SheetFolder
 from fondsmith.sources.outputs import Run
+from fondsmith.sources.record_ids import RecordIds
 from fondsmith.streaming import store
 from fondsmith.streaming.arrivals import Arrivals
 from fondsmith.streaming.folder_apply import ContinuousApply, stream_folder_apply
 from tests.support.brute_force import Editor, Sheet, compact, read_object, sheets_of
-from tests.support.costs import shuffled_rows
+from tests.support.costs import read_rows, shuffled_rows
 from tests.support.odd_catalogue import START
 from tests.support.rows import A_DATE, change, document, sheet_bytes, sheet_row, uri
 from tests.support.tables import assert_rows, tuples
@@ -180,6 +183,79 @@ def test_a_batch_of_sheets_moves_only_the_records_it_names(
     assert_rows(job.log.read().select("status"), zip(statuses))
 
 
+def continuous_apply(spark, tables, inbox, out, sheets):
+    """The job on a catalogue and a new folder of sheets, given by name."""
+    inbox.mkdir()
+    for name, content in sheets.items():
+        (inbox / name).write_bytes(content)
+    table, folder = Catalogue(spark, tables.folder).table, SheetFolder(spark, str(inbox))
+    stored = table("record_document"), table("digital_object")
+    return ContinuousApply(Run(spark, out, "r1"), *stored, folder)
+
+
+def test_a_large_batch_of_sheets_reads_the_catalogue_and_the_store_once(
+    spark, catalogue_of, tmp_path, out, monkeypatch
+):
+    """Besides those two passes, the first 4,096 documents are read to see if there are any."""
+    monkeypatch.setattr(store, "CELLS", 1)
+    monkeypatch.setattr(store, "_MOST_CELLS", 0)
+    tables = catalogue_of(record_document=[document(n) for n in range(10_000)])
+    sheets = dict.fromkeys(["create.csv", "update.csv"], sheet_bytes(sheet_row(0, 1)))
+    job = continuous_apply(spark, tables, tmp_path / "inbox", out, sheets)
+    assert read_rows(spark, lambda: job.apply_batch(job.folder.listing(), 0)) < 25_000
+    written = job.log.read().selectExpr("status", "substring_index(uri, '/', -1)")
+    assert_rows(written, [("created", "10000"), ("updated", "1")])
+
+
+def test_awkward_sheets_in_a_batch_that_scans_the_store(
+    spark, catalogue_of, tmp_path, out, monkeypatch
+):
+    """Parents are not backed up. The damaged sheets are made up for this test."""
+    monkeypatch.setattr(store, "_MOST_CELLS", 0)
+    monkeypatch.setattr("fondsmith.operators.narrowing.BROADCAST_BYTES", 0)
+    odd = [document(3) | {"record_json": None}, document(4) | {"uri": None}]
+    tables = catalogue_of(record_document=[document(1), document(1), document(2), *odd])
+    blank = sheet_row(0, 0, archival_object_uri="", title="lost")
+    sheets = {
+        "create.csv": sheet_bytes(*(sheet_row(0, n) for n in (2, 2, 3, 404)), blank),
+        "update.csv": sheet_bytes(*(sheet_row(0, n) for n in (1, 3, 404)), blank) + b"short\n",
+        "update empty.csv": b"",
+        "update headless.csv": b"a\nb\n",
+        "other.csv": b"a\n",
+    }
+    job = continuous_apply(spark, tables, tmp_path / "inbox", out, sheets)
+    job.apply_batch(job.folder.listing(), 0)
+
+    number = "substring_index(uri, '/', -1)"
+    assert_rows(job.backups.read().selectExpr(number), zip("13"))
+    assert_rows(job.edited.read().selectExpr(number), zip("1456"))
+    assert_rows(
+        job.quarantine.read().selectExpr("mode", "row_no", "status", "raw_text IS NOT NULL"),
+        [
+            *(("create", row_no, "parent_not_found", True) for row_no in (3, 4)),
+            ("update", 1, "failed", True),
+            *(("update", row_no, "not_found", True) for row_no in (2, 3)),
+            ("update", 4, "malformed", True),
+            ("update", -1, "empty", False),
+            *(("update", row_no, "bad_header", True) for row_no in (-1, 0)),
+            (None, -1, "no_mode", True),
+        ],
+    )
+
+
+@pytest.mark.parametrize(("numbers", "is_laid_out"), [([], False), ([7], False), ([7], True)])
+def test_seeding_reserves_ids_even_if_empty_or_resumed(
+    spark, catalogue_of, tmp_path, out, numbers, is_laid_out
+):
+    tables = catalogue_of(record_document=[document(n) for n in numbers])
+    job = continuous_apply(spark, tables, tmp_path / "inbox", out, {})
+    if is_laid_out:
+        job.originals.write(job.documents, store.SEED_BATCH)
+    job.seed()
+    assert RecordIds(job.run).highest() == max(numbers, default=0)
+    assert job.originals.history().count() == len(numbers)
+
+
 def test_sheets_are_read_whole_across_bundles(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(folders, "_BUNDLE_BYTES", 1000)
     contents = {f"{n}.csv": bytes([n]) * n * n for n in range(40)}
